@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wardlake.analytics import queries, rates, risk
 from wardlake.analytics.measures import mean_stay, readmission_rate, stay_totals
-from wardlake.scratch import scratch_scope
 from wardlake.session import concurrently, small_frame
 from wardlake.sources.store import Draft, Snapshot, TableStore
 from wardlake.warehouse.updates import refresh_readmission_flags
@@ -60,7 +59,7 @@ def run_analytics(warehouse: TableStore, output: TableStore, as_of: date) -> Dat
         queries.run_history,
         queries.data_quality_trend,
     ]
-    with scratch_scope(spark), output.change() as draft:
+    with output.change() as draft:
 
         def write_and_count(tables: Snapshot, report: Report) -> int:
             return _write(draft, tables, report).count()
@@ -94,7 +93,7 @@ def run_exploration(tables: Snapshot, output: TableStore, as_of: date) -> DataFr
         queries.abnormal_rate_by_test,
         queries.monthly_running_total,
     ]
-    with scratch_scope(tables.spark), output.change() as draft:
+    with output.change() as draft:
         _write_all(draft, tables, reports)
         tiers = draft.replace("risk_tier_profile", risk.risk_tier_profile(draft["patient_risk_tiers_coalesced"]))
         high_risk = tiers.where(F.col("risk_tier") == risk.HIGH_RISK).select("patient_count")
@@ -131,7 +130,7 @@ def refresh_dashboard(tables: Snapshot, output: TableStore, as_of: date) -> Data
     ]
     health_page = [queries.run_history, queries.run_health_kpis]
     overview_page = [queries.monthly_running_total, queries.rate_by_department, queries.admissions_by_type]
-    with scratch_scope(tables.spark), output.change() as draft:
+    with output.change() as draft:
         pages = partial(_write_all, draft, tables, risk_page + health_page + overview_page)
         cards = partial(draft.replace, "headline_figures", headline_figures(tables))
         return concurrently(tables.spark, [pages, cards])[1]

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from wardlake.filesystem import Folder, OwnFolder
 from wardlake.operators.dedup import last_per_key
 from wardlake.schema import ALL_TABLES
-from wardlake.scratch import scratch_path
+from wardlake.scratch import scratch_path, scratch_scope
 from wardlake.session import small_frame, union_all
 
 _VERSIONS = "_versions"
@@ -95,8 +95,12 @@ class Draft(Snapshot):
         super().__init__(base.spark, base.tables, base.marks)
         self._folder = folder
 
+    def new_path(self, label: str) -> str:
+        """An unused path that is kept if this change is published and removed if it fails."""
+        return f"{self._folder}/{label}-{uuid4().hex[:8]}"
+
     def _write(self, label: str, rows: DataFrame, *partition_by: str) -> str:
-        path = f"{self._folder}/{label}-{uuid4().hex[:8]}"
+        path = self.new_path(label)
         rows.write.parquet(path, partitionBy=list(partition_by))
         return path
 
@@ -216,12 +220,16 @@ class TableStore:
 
     @contextmanager
     def change(self) -> Iterator[Draft]:
-        """Publish everything that the block writes if it ends normally, and nothing if it raises."""
+        """Publish everything that the block writes if it ends normally, and nothing if it raises.
+
+        Intermediate results made inside the block end with it.
+        """
         version = self.version()
         folder = OwnFolder(self.spark, f"{self.root}/data", "change")
         draft = Draft(self.snapshot(version), folder.uri)
         try:
-            yield draft
+            with scratch_scope(self.spark):
+                yield draft
             tables = {name: asdict(table) for name, table in draft.tables.items()}
             folder.write_text("manifest.json", json.dumps({"tables": tables, "marks": draft.marks}))
         except BaseException:
