@@ -264,8 +264,9 @@ def admission_mart(
 
 def approx_distinct_patients(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """Store patient summaries per department and month, and estimate distinct patients for all subtotals."""
+    admissions = read_table(spark, location, "admissions")
     with output_store(spark, output).change() as draft:
-        sketches = draft.replace("patient_sketches", dashboard.patient_sketches(read_table(spark, location, "admissions")))
+        sketches = draft.replace("patient_sketches", dashboard.patient_sketches(admissions))
     return dashboard.approx_distinct_patients(sketches)
 
 

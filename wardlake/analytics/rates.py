@@ -138,7 +138,7 @@ def los_by_department_type(admissions: DataFrame, departments: DataFrame) -> Dat
 
 
 def executive_summary(admissions: DataFrame) -> DataFrame:
-    """One row with patients, stays, rate, mean stay and the commonest code of readmissions; no row if there are none."""
+    """One row: patients, stays, rate, mean stay and the commonest code of readmissions. No row if there are none."""
     flagged_codes = admissions.where("readmission_flag").groupBy("primary_diagnosis_code").count()
     commonest = flagged_codes.orderBy(F.desc("count"), "primary_diagnosis_code").limit(1).drop("count")
     return (

@@ -120,7 +120,8 @@ def readmission_definitions_compared(admissions: DataFrame, window_days: int = R
     per_patient = stays.withColumn("after_admission", has_return()).groupBy(*marks, "patient_id").count()
     combinations = per_patient.groupBy(*marks).agg(F.sum("count").alias("admissions"), F.count("*").alias("patients"))
     all_eight = Window.partitionBy()
-    return combinations.withColumn("share_pct", percent("admissions", F.sum("admissions").over(all_eight))).orderBy(marks)
+    share = percent("admissions", F.sum("admissions").over(all_eight))
+    return combinations.withColumn("share_pct", share).orderBy(marks)
 
 
 def time_to_readmission_curve(

@@ -219,7 +219,9 @@ def frequent_patients(
     )
 
 
-def risk_tier_migration(admissions: DataFrame, patients: DataFrame, weights: RiskWeights = STANDARD_WEIGHTS) -> DataFrame:
+def risk_tier_migration(
+    admissions: DataFrame, patients: DataFrame, weights: RiskWeights = STANDARD_WEIGHTS
+) -> DataFrame:
     """How many patients move from each care tier to each other one when the readmission flags are refreshed."""
     totals = (
         with_refreshed_flags(admissions)

@@ -9,7 +9,8 @@ WITH stays AS (
     FROM admissions LEFT JOIN diagnoses USING (admission_id)
     GROUP BY 1, 2
 )
-SELECT worst_severity, has_comorbidity, count(*) AS total_admissions, count(*) FILTER (readmission_flag) AS readmissions,
+SELECT worst_severity, has_comorbidity, count(*) AS total_admissions,
+       count(*) FILTER (readmission_flag) AS readmissions,
        round(10000 * readmissions / total_admissions) / 100 AS readmission_rate_pct
 FROM stays
 GROUP BY 1, 2

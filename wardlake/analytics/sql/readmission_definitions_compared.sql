@@ -3,7 +3,8 @@ WITH marked AS (
     SELECT patient_id, readmission_flag AS reported,
            admission_id IN (SELECT first_admission_id FROM stay_pairs) AS after_discharge,
            EXISTS (FROM admissions back
-                   WHERE back.patient_id = stay.patient_id AND back.admission_date - stay.admission_date BETWEEN 1 AND 30)
+                   WHERE back.patient_id = stay.patient_id
+                     AND back.admission_date - stay.admission_date BETWEEN 1 AND 30)
                AS after_admission
     FROM admissions stay
 )

@@ -45,7 +45,9 @@ def monthly_cohorts(admissions: DataFrame) -> DataFrame:
     ).orderBy("cohort_month")
 
 
-def daily_department_census(admissions: DataFrame, departments: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def daily_department_census(
+    admissions: DataFrame, departments: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """Stays begun, ended and in house at the end of every day in every department, empty days included.
 
     A stay contributes one arrival and one departure, not a row per day; occupancy is their running balance. Stays

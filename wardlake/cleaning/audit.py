@@ -1,27 +1,35 @@
 """What is wrong with the feeds, and how often."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.cleaning.feeds import ADMISSION_CLEANER, LAB_CLEANER, STANDARD_CLEANING, Cleaner, CleaningOptions
-from wardlake.functions.clinical import canonical_code, is_icd10
+from wardlake.cleaning.feeds import (
+    ADMISSION_CLEANER,
+    LAB_CLEANER,
+    STANDARD_CLEANING,
+    Cleaner,
+    CleaningOptions,
+    with_reference_limits,
+)
+from wardlake.functions.clinical import canonical_code, is_icd10, parse_flag
 from wardlake.functions.dates import DATE_FORMATS, date_format_number, parse_date
-from wardlake.functions.numbers import rejection_points
+from wardlake.functions.numbers import number_text, rejection_points, to_double
 from wardlake.functions.text import strip
 from wardlake.operators.sizing import use_all_cores
 
 
+def _occurrences() -> list[Column]:
+    return [F.count("*").alias("row_count"), F.min("raw_id").alias("first_raw_id")]
+
+
 def standardize_dates(raw: DataFrame, columns: Sequence[str], formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """One row per staged row and date column, with the date and the number of the format that it was written in."""
     values = use_all_cores(raw, "raw_id").unpivot("raw_id", list(columns), "source_column", "text")
-    return values.select(
-        "source_column",
-        "raw_id",
-        parse_date("text", formats).alias("parsed_date"),
-        date_format_number("text", formats).alias("format_number"),
-    )
+    format_number = F.when(F.isnotnull("parsed_date"), date_format_number("text", formats))
+    parsed = values.withColumn("parsed_date", parse_date("text", formats))
+    return parsed.select("source_column", "raw_id", "parsed_date", format_number.alias("format_number"))
 
 
 def validate_icd10(admissions_raw: DataFrame) -> DataFrame:
@@ -78,24 +86,51 @@ def cleaning_stats(cleaner: Cleaner, raw: DataFrame, options: CleaningOptions =
     )
 
 
-def value_mapping(raw: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Every distinct delivered value of the ruled columns, what cleaning makes of it, and how often it came.
+def coded_value_mapping(cleaner: Cleaner, raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every distinct delivered value of the columns, what cleaning makes of it, and how often it came."""
+    rows = cleaner.standardized(raw.withColumn("_delivered", F.struct(*columns)))
 
-    A data steward reads this to find spellings that the rules do not know yet.
-    """
-    mappings = [
-        F.struct(
-            F.lit(column).alias("column_name"), F.col(column).alias("raw_value"), rule.cast("string").alias("clean_value")
+    def mapping(column: str) -> Column:
+        return F.struct(
+            F.lit(cleaner.feed.name).alias("feed"),
+            F.lit(column).alias("column_name"),
+            F.col("_delivered")[column].alias("raw_value"),
+            F.col(column).cast("string").alias("clean_value"),
         )
-        for column, rule in rules.items()
-    ]
-    return (
-        raw.select("raw_id", F.inline(F.array(*mappings)))
-        .groupBy("column_name", "raw_value", "clean_value")
-        .agg(F.count("*").alias("row_count"), F.min("raw_id").alias("first_raw_id"))
+
+    mappings = rows.select(F.inline(F.array(*[mapping(column) for column in columns])), "raw_id")
+    return mappings.groupBy(mappings.columns[:-1]).agg(*_occurrences())
+
+
+def admission_repairs(admissions_raw: DataFrame) -> DataFrame:
+    """One row per staged stay and value that cleaning overrules because it contradicts another value of the row."""
+    stated = {"stated_discharge": parse_date("discharge_date"), "stated_flag": parse_flag("readmission_flag")}
+    rows = ADMISSION_CLEANER.standardized(admissions_raw.withColumns(stated))
+    repairs = {
+        "Discharge before admission dropped": F.isnotnull("stated_discharge") & F.isnull("discharge_date"),
+        "Readmission flag without days cleared": F.col("stated_flag") & ~F.col("readmission_flag"),
+    }
+    repair = F.explode(F.array(*[F.when(made, name) for name, made in repairs.items()]))
+    repaired = rows.select("raw_id", "admission_id", "admission_date", "stated_discharge", repair.alias("repair"))
+    return repaired.where(F.isnotnull("repair"))
+
+
+def reference_ranges(lab_results_raw: DataFrame) -> DataFrame:
+    """Every normal range that each test came with, and its limits. Without limits, no result can be abnormal."""
+    ranges = lab_results_raw.groupBy("test_name", "reference_range").agg(*_occurrences())
+    lower, upper = F.col("reference_min"), F.col("reference_max")
+    status = F.when(lower <= upper, "usable").when(lower > upper, "reversed").otherwise("unparsed")
+    return with_reference_limits(ranges).select(
+        "test_name", "reference_range", lower, upper, status.alias("status"), "row_count", "first_raw_id"
     )
 
 
+def unparseable_lab_values(lab_results_raw: DataFrame) -> DataFrame:
+    """The stripped result texts that are no numbers, per test. They load as null and never as abnormal, even '>999'."""
+    unparseable = lab_results_raw.where(F.isnull(to_double(number_text("result_value"))))
+    return unparseable.groupBy("test_name", strip("result_value").alias("result_text")).agg(*_occurrences())
+
+
 def dominant_values(raw: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:
     """The stripped values, null counting as '', that fill at least `min_share` of a column.
 

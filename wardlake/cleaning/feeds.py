@@ -19,7 +19,7 @@ from wardlake.functions.clinical import (
     range_limit_texts,
 )
 from wardlake.functions.dates import DATE_FORMATS, parse_date
-from wardlake.functions.numbers import parse_count, parse_number
+from wardlake.functions.numbers import number_text, to_count, to_double
 from wardlake.functions.text import first_that_holds, fold, in_domain, strip_to_null
 from wardlake.operators.dedup import first_per_key, mark_repeats
 from wardlake.operators.sizing import use_all_cores
@@ -44,6 +44,7 @@ NO_ADMISSION_ID = "Missing admission_id"
 # What exporting programs write for a missing insurance id.
 INSURANCE_ID_PLACEHOLDERS = ("nan", "None")
 DEFAULT_ADMISSION_TYPE = "Elective"
+LAB_NUMBERS = ("result_value", "reference_min", "reference_max")
 
 ACCEPTED, REJECTED, DUPLICATE = "accepted", "rejected", "duplicate"
 
@@ -84,7 +85,7 @@ def standardize_admissions(raw: DataFrame, options: CleaningOptions = STANDARD_C
         "admission_type": in_domain("admission_type", ADMISSION_TYPES, DEFAULT_ADMISSION_TYPE),
         "discharge_disposition": in_domain("discharge_disposition", DISPOSITIONS),
         "readmission_flag": parse_flag("readmission_flag"),
-        "days_to_readmission": parse_count("days_to_readmission"),
+        "days_to_readmission": to_count("days_to_readmission"),
     }
     if options.canonical_codes:
         values["primary_diagnosis_code"] = canonical_code("primary_diagnosis_code")
@@ -93,7 +94,17 @@ def standardize_admissions(raw: DataFrame, options: CleaningOptions = STANDARD_C
     if options.repair_flags:
         repairs["readmission_flag"] = F.col("readmission_flag") & F.isnotnull("days_to_readmission")
     faults = {BAD_ADMISSION_DATE: F.isnull("admission_date"), BAD_CODE: ~is_icd10("primary_diagnosis_code")}
-    return raw.withColumns(values).withColumns(repairs | {"rejection_reason": first_that_holds(faults)})
+    rows = raw.withColumn("days_to_readmission", number_text("days_to_readmission"))
+    return rows.withColumns(values).withColumns(repairs | {"rejection_reason": first_that_holds(faults)})
+
+
+def with_reference_limits(rows: DataFrame) -> DataFrame:
+    """Add `reference_min` and `reference_max` from `reference_range`; both are null unless both are numbers."""
+    names = ("reference_min", "reference_max")
+    texts = {f"{name}_text": number_text(text) for name, text in zip(names, range_limit_texts("reference_range"))}
+    numbers = {name: to_double(f"{name}_text") for name in names}
+    both = F.isnotnull("reference_min") & F.isnotnull("reference_max")
+    return rows.withColumns(texts).withColumns(numbers).withColumns({name: F.when(both, F.col(name)) for name in names})
 
 
 def standardize_lab_results(raw: DataFrame, options: CleaningOptions = STANDARD_CLEANING) -> DataFrame:
@@ -102,18 +113,17 @@ def standardize_lab_results(raw: DataFrame, options: CleaningOptions = STANDARD_
     A result that is no number, such as 'PENDING', becomes null and is kept. The three numbers also stay available as
     written, in columns ending in `_text`, so that they can later be rounded in decimal.
     """
-    lower_text, upper_text = range_limit_texts("reference_range")
-    texts = {"result_value_text": F.col("result_value"), "reference_min_text": lower_text, "reference_max_text": upper_text}
-    values = {name.removesuffix("_text"): parse_number(name) for name in texts}
-    values["test_date"] = parse_date("test_date", options.date_formats)
-    both_limits = F.isnotnull("reference_min") & F.isnotnull("reference_max")
-    limits = {name: F.when(both_limits, F.col(name)) for name in ("reference_min", "reference_max")}
+    rows = with_reference_limits(raw).withColumn("result_value_text", number_text("result_value"))
+    values = {
+        "test_date": parse_date("test_date", options.date_formats),
+        "result_value": to_double("result_value_text"),
+    }
     faults = {BAD_TEST_DATE: F.isnull("test_date"), NO_ADMISSION_ID: F.isnull(strip_to_null("admission_id"))}
     judgements = {
         "is_abnormal": is_abnormal("result_value", "reference_min", "reference_max"),
         "rejection_reason": first_that_holds(faults),
     }
-    return raw.withColumns(texts).withColumns(values).withColumns(limits).withColumns(judgements)
+    return rows.withColumns(values).withColumns(judgements)
 
 
 def _same_person(options: CleaningOptions) -> list[Column]:
@@ -143,7 +153,8 @@ class Cleaner:
         rows = self.standardized(raw, options).select(*self.columns, "rejection_reason")
         if self.repeat_key is None:
             return rows
-        return first_per_key(rows.withColumn("_key", F.struct(*self.repeat_key(options))), ["_key"], "raw_id").drop("_key")
+        keyed = rows.withColumn("_key", F.struct(*self.repeat_key(options)))
+        return first_per_key(keyed, ["_key"], "raw_id").drop("_key")
 
     def accepted(self, raw: DataFrame, options: CleaningOptions = STANDARD_CLEANING) -> DataFrame:
         """The cleaned feed."""

@@ -24,7 +24,8 @@ def store_survivors(draft: Draft, cleaner: Cleaner, survivors: DataFrame, append
     """Write accepted rows to the feed's clean table and the others, with their reason, to its rejected table."""
     accepted, rejected = clean_table(cleaner.feed), rejected_table(cleaner.feed)
     target = F.when(F.isnull("rejection_reason"), accepted).otherwise(rejected)
-    draft.route(survivors, target, {accepted: cleaner.columns, rejected: [*cleaner.columns, "rejection_reason"]}, append)
+    columns = {accepted: cleaner.columns, rejected: [*cleaner.columns, "rejection_reason"]}
+    draft.route(survivors, target, columns, append)
 
 
 def turned_away(cleaner: Cleaner, raw: DataFrame, options: CleaningOptions = STANDARD_CLEANING) -> DataFrame:

@@ -16,6 +16,10 @@ DATE_COLUMNS = {
     "admissions_raw": ["admission_date", "discharge_date"],
     "lab_results_raw": ["test_date"],
 }
+CODED_COLUMNS = {
+    PATIENT_CLEANER: ["gender", "blood_type"],
+    ADMISSION_CLEANER: ["admission_type", "discharge_disposition", "readmission_flag", "days_to_readmission"],
+}
 # Columns in which a catch-all value would distort the reports.
 WATCHED_COLUMNS = {
     "admissions_raw": ["patient_id", "doctor_id", "primary_diagnosis_code"],
@@ -75,6 +79,30 @@ def validate_icd10(spark: SparkSession, location: Location) -> DataFrame:
     return audit.validate_icd10(read_table(spark, location, "admissions_raw"))
 
 
+def coded_value_mapping(spark: SparkSession, location: Location) -> DataFrame:
+    """What cleaning makes of each spelling of the coded columns, so that unrecognised spellings come to light."""
+    tables = open_tables(spark, location)
+    return union_all(
+        audit.coded_value_mapping(cleaner, tables[cleaner.feed.staged.name], columns)
+        for cleaner, columns in CODED_COLUMNS.items()
+    )
+
+
+def admission_repairs(spark: SparkSession, location: Location) -> DataFrame:
+    """The discharges that cleaning drops and the flags that it clears, which no reject report would show."""
+    return audit.admission_repairs(read_table(spark, location, "admissions_raw"))
+
+
+def split_reference_range(spark: SparkSession, location: Location) -> DataFrame:
+    """The normal ranges of each lab test with their limits, marking those that are reversed or cannot be read."""
+    return audit.reference_ranges(read_table(spark, location, "lab_results_raw"))
+
+
+def unparseable_lab_values(spark: SparkSession, location: Location) -> DataFrame:
+    """What each lab test reports instead of a number, and how often."""
+    return audit.unparseable_lab_values(read_table(spark, location, "lab_results_raw"))
+
+
 def approx_dominant_feed_values(spark: SparkSession, location: Location, min_share: float = 0.01) -> DataFrame:
     """Catch-all ids and placeholders that fill a noticeable share of a feed column."""
     tables = open_tables(spark, location)

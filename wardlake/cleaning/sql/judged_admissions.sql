@@ -16,7 +16,9 @@ WITH stripped AS (
     JOIN standardize_dates went ON went.raw_id = r.raw_id AND went.source_column = 'discharge_date'
 ),
 counted AS (
-    SELECT * REPLACE (if(days_to_readmission >= 0, try_cast(days_to_readmission AS BIGINT), NULL) AS days_to_readmission),
+    SELECT * REPLACE (
+               if(days_to_readmission >= 0, try_cast(days_to_readmission AS BIGINT), NULL) AS days_to_readmission
+           ),
            coalesce(upper(trim(primary_diagnosis_code, (FROM white_space))), '')
                IN (SELECT code FROM validate_icd10 WHERE NOT is_valid) AS bad_code
     FROM stripped

@@ -8,49 +8,63 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardlake.functions import ColumnOrName, as_column
-from wardlake.functions.text import SPACE_PATTERN, strip
+from wardlake.functions.text import SPACE_PATTERN
 
 # The forms in which feeds write dates, in the order in which they are tried: '05/04/2023' is 4 May.
 DATE_FORMATS = ("yyyy-M-d", "M/d/yyyy", "d-M-yyyy", "d/M/yyyy", "yyyy/M/d", "MMM d, yyyy", "d MMMM yyyy")
 
+_MONTHS = "january february march april may june july august september october november december".split()
+# Each token captures one part of the date; a month name captures its first three letters.
 _TOKEN_SHAPES = {
-    "yyyy": "(?!0000)[0-9]{4}",
-    "MMMM": "[A-Za-z]{3,9}",
-    "MMM": "[A-Za-z]{3}",
-    "M": "(?:0?[1-9]|1[0-2])",
-    "d": "[0-9]{1,2}",
-    " ": f"{SPACE_PATTERN}++",
+    "yyyy": "(?!0000)([0-9]{4})",
+    "MMMM": f"(?=([a-z]{{3}}))(?:{'|'.join(_MONTHS)})",
+    "MMM": f"({'|'.join(month[:3] for month in _MONTHS)})",
+    "M": "(0?[1-9]|1[0-2])",
+    "d": "([0-9]{1,2})",
 }
 
 
-def _shape(date_format: str) -> str:
-    """A regular expression for text that could be a date in this format."""
+def _tokens(date_format: str) -> list[str]:
     tokens = [match.group() for match in re.finditer(r"([A-Za-z])\1*|.", date_format)]
-    unknown = [token for token in tokens if token.isalpha() and token not in _TOKEN_SHAPES]
-    if unknown:
-        raise ValueError(f"Date format {date_format!r} uses {unknown}; supported are yyyy, M, MMM, MMMM and d")
-    body = "".join(_TOKEN_SHAPES.get(token, re.escape(token)) for token in tokens)
-    return rf"^{SPACE_PATTERN}*+{body}{SPACE_PATTERN}*+\z"
+    parts = [token for token in tokens if token.isalpha()]
+    if sorted(part[0] for part in parts) != ["M", "d", "y"] or not set(parts) <= set(_TOKEN_SHAPES):
+        raise ValueError(f"Date format {date_format!r} must consist of yyyy, d, one of M, MMM and MMMM, and separators")
+    return tokens
 
 
-def _attempt(text: Column, date_format: str) -> Column:
-    # The shape test spares the parser an exception per mismatch, and refuses the years 0000 and +12023.
-    tidy = F.regexp_replace(strip(text), f"{SPACE_PATTERN}++", " ") if " " in date_format else strip(text)
-    return F.when(text.rlike(_shape(date_format)), F.try_to_date(tidy, date_format))
+def _shape(formats: Sequence[str]) -> str:
+    """A regular expression for padded text in any of the formats, with three groups per format."""
+    shapes = _TOKEN_SHAPES | {" ": f"{SPACE_PATTERN}++"}
+    forms = ["".join(shapes.get(token, re.escape(token)) for token in _tokens(form)) for form in formats]
+    return rf"\A(?i){SPACE_PATTERN}*+(?:{'|'.join(forms)}){SPACE_PATTERN}*+\z"
+
+
+def _year_month_day(text: Column, formats: Sequence[str]) -> Column:
+    """Text in one of the formats rearranged as year-month-day; null for other text."""
+    groups = [token[0] for form in formats for token in _tokens(form) if token.isalpha()]
+    # Only the groups of the format that matched are filled; the others expand to nothing.
+    parts = ["".join(f"${number}" for number, group in enumerate(groups, start=1) if group == part) for part in "yMd"]
+    return F.when(text.rlike(_shape(formats)), F.regexp_replace(text, _shape(formats), "-".join(parts)))
 
 
 def parse_date(text: ColumnOrName, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """The date by the first format that fits the whole stripped text and names a real day; otherwise null."""
-    return F.coalesce(*[_attempt(as_column(text), date_format) for date_format in formats])
+    """The date by the first format that fits the whole stripped text; null if none does or the day does not exist.
+
+    Trying a parser per format would cost an exception per mismatch, so one pattern picks the format instead.
+    """
+    text = as_column(text)
+    attempts = []
+    if numeric := [form for form in formats if "MMM" not in form]:
+        attempts.append(_year_month_day(text, numeric).try_cast("date"))
+    if named := [form for form in formats if "MMM" in form]:
+        attempts.append(F.try_to_date(_year_month_day(text, named), "yyyy-MMM-d"))
+    return F.coalesce(*attempts)
 
 
 def date_format_number(text: ColumnOrName, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """Which format `parse_date` uses for the text, counting from 1; null if none fits."""
-    numbers = [
-        F.when(_attempt(as_column(text), date_format).isNotNull(), number)
-        for number, date_format in enumerate(formats, start=1)
-    ]
-    return F.coalesce(*numbers).cast("long")
+    """The first format that fits the text, counting from 1, whether or not the day exists; null if none fits."""
+    fits = [F.when(as_column(text).rlike(_shape([form])), number) for number, form in enumerate(formats, start=1)]
+    return F.coalesce(*fits).cast("long")
 
 
 def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:

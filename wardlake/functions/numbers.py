@@ -1,5 +1,7 @@
 """Strict number parsing and exactly rounded ratios."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -11,30 +13,30 @@ from wardlake.functions.text import SPACE_PATTERN
 _NUMBER = rf"^{SPACE_PATTERN}*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?){SPACE_PATTERN}*+\z"
 
 
-def _number_text(text: ColumnOrName) -> Column:
-    return F.when(as_column(text).rlike(_NUMBER), F.regexp_extract(text, _NUMBER, 1))
+def number_text(text: ColumnOrName) -> Column:
+    """The stripped text if it is an ASCII decimal number with optional sign, fraction and exponent; otherwise null."""
+    return F.nullif(F.regexp_extract(text, _NUMBER, 1), F.lit(""))
 
 
-def parse_number(text: ColumnOrName) -> Column:
-    """A finite double from an ASCII decimal number with optional sign, fraction and exponent; otherwise null."""
-    # An exponent beyond a double's range casts to infinity, and infinity times zero is NaN.
-    value = _number_text(text).cast("double")
-    return F.when(~F.isnan(value * 0), value)
+def to_double(digits: ColumnOrName) -> Column:
+    """A `number_text` as a double; null beyond a double's range."""
+    # The remainder leaves finite numbers as they are and turns infinity into NaN, with a single cast.
+    return F.nanvl(as_column(digits).cast("double") % math.inf, F.lit(None))
 
 
-def parse_decimal(text: ColumnOrName, target: DecimalType) -> Column:
-    """The number rounded as written, halves away from zero; null if it is no number or does not fit `target`."""
-    digits = _number_text(text)
+def to_decimal(digits: ColumnOrName, target: DecimalType) -> Column:
+    """A `number_text` rounded as written, halves away from zero; null if it does not fit `target`."""
+    digits = as_column(digits)
     # Rounding a number such as 1e-999999999 digit by digit would not finish.
     negligible = F.abs(digits.cast("double")) < 10.0 ** -(target.scale + 1)
     return F.when(negligible, "0").otherwise(digits).try_cast(target)
 
 
-def parse_count(text: ColumnOrName) -> Column:
-    """The number truncated toward zero as a bigint; null if it is no number, then negative or beyond 64 bits."""
-    without_plain_fraction = F.regexp_replace(_number_text(text), r"\.[0-9]*\z", ".0")
-    whole = parse_decimal(without_plain_fraction, DecimalType(38, 19)).try_cast("long")
-    return F.when(whole >= 0, whole)
+def to_count(digits: ColumnOrName) -> Column:
+    """A `number_text` truncated toward zero as a bigint; null if it is then negative or beyond 64 bits."""
+    without_plain_fraction = F.regexp_replace(digits, r"\.[0-9]*\z", ".0")
+    whole = to_decimal(without_plain_fraction, DecimalType(38, 19)).try_cast("long")
+    return F.nullif(F.greatest(whole, F.lit(-1)), F.lit(-1))
 
 
 def whole_quotient(numerator: Column, denominator: Column) -> Column:

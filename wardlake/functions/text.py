@@ -26,22 +26,24 @@ def fold(text: ColumnOrName) -> Column:
     return F.lower(strip(text))
 
 
-def strip_to_null(text: ColumnOrName, placeholders: Iterable[str] = ()) -> Column:
+def strip_to_null(text: ColumnOrName, placeholders: Sequence[str] = ()) -> Column:
     """The stripped text, or null where nothing or only one of the `placeholders` is left."""
     stripped = strip(text)
-    return F.when(~stripped.isin("", *placeholders), stripped)
+    return F.when(~stripped.isin("", *placeholders), stripped) if placeholders else F.nullif(stripped, F.lit(""))
+
+
+def _look_up(table: Mapping[str, str], key: Column) -> Column:
+    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)
 
 
 def in_domain(text: ColumnOrName, allowed: Iterable[str], default: str | None = None) -> Column:
     """The stripped text if it is exactly one of `allowed`, otherwise `default`."""
-    stripped = strip(text)
-    return F.when(stripped.isin(*allowed), stripped).otherwise(F.lit(default))
+    return F.coalesce(_look_up({value: value for value in allowed}, strip(text)), F.lit(default))
 
 
 def respell(text: ColumnOrName, spellings: Mapping[str, str]) -> Column:
     """Look the text up among lower-case `spellings`, ignoring its case and padding; null if it is not there."""
-    table = F.map_from_arrays(F.lit(list(spellings)), F.lit(list(spellings.values())))
-    return F.try_element_at(table, fold(text))
+    return _look_up(spellings, fold(text))
 
 
 def label_at(labels: Sequence[str], number: ColumnOrName) -> Column:

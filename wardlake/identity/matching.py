@@ -59,11 +59,12 @@ def _slip_keys(column: str) -> Column:
     def key(variant: Column) -> Column:
         return F.xxhash64(F.lit(column), *others, variant)
 
-    keys = F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda place: key(F.overlay(text, F.lit(""), place, 1)))
+    places = F.sequence(F.lit(1), F.length(text) + 1)
+    keys = F.transform(places, lambda place: key(F.overlay(text, F.lit(""), place, 1)))
     if column == "birth_date":
         # Feeds write both month/day and day/month, so those two get exchanged as well.
-        month, day = text.substr(5, 2), text.substr(7, 2)
-        keys = F.array_append(keys, key(F.concat_ws("/", text.substr(1, 4), F.least(month, day), F.greatest(month, day))))
+        year, month, day = text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)
+        keys = F.array_append(keys, key(F.concat_ws("/", year, F.least(month, day), F.greatest(month, day))))
     return F.array_distinct(keys)
 
 
@@ -121,7 +122,8 @@ class MatchModel:
         patterns = compared.groupBy("difference", *EVIDENCE).count().collect()
 
         def table(cell, labels) -> np.ndarray:
-            return np.array([[cell(row, label) for label in labels] for row in patterns], float).reshape(-1, len(labels))
+            cells = [[cell(row, label) for label in labels] for row in patterns]
+            return np.array(cells, float).reshape(-1, len(labels))
 
         kind = table(lambda row, difference: row.difference == difference, DIFFERENCES)
         agree = table(lambda row, detail: row[detail] is True, EVIDENCE)

@@ -16,7 +16,8 @@ def fuzzy_patient_matching(
     spark: SparkSession, location: Location, output: str | None = None, min_probability: float = 0.5
 ) -> DataFrame:
     """Store and return the feed and warehouse records that are probably one person despite a typing error."""
+    patients_raw, patients = read_tables(spark, location, "patients_raw", "patients")
     with output_store(spark, output).change() as draft:
-        proposals, parameters = propose_merges(*read_tables(spark, location, "patients_raw", "patients"), min_probability)
+        proposals, parameters = propose_merges(patients_raw, patients, min_probability)
         draft.replace("match_model", parameters)
         return draft.replace("merge_proposals", proposals)

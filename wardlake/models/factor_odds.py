@@ -57,7 +57,7 @@ def _ridge_logistic(design: np.ndarray, stays: np.ndarray, flagged: np.ndarray,
 
 
 def odds_ratios(table: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFrame:
-    """Per factor and for the intercept, the stays that have it and its odds ratio. No rows unless both outcomes occur."""
+    """The stays and the odds ratio of each factor and of the intercept. No rows unless both outcomes occur."""
     cells = np.array(sorted(table.collect()), dtype=float).reshape(-1, len(FACTORS) + 2)
     design, stays, flagged = np.insert(cells[:, :-2], 0, 1.0, axis=1), cells[:, -2], cells[:, -1]
     rows = []

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.clinical import length_of_stay
 from wardlake.models.training import ADMISSION_FEATURES, feature_hasher, save_model, with_admission_features
 from wardlake.scratch import materialize
+from wardlake.session import small_frame
 from wardlake.sources.store import Draft
 
 MODEL_NAME = "length_of_stay_model"
@@ -53,7 +54,7 @@ def train_and_predict(draft: Draft, features: DataFrame, split_day: date) -> Dat
     # The exact median keeps one counter per distinct length.
     stays, median = training.agg(F.count("*"), F.median("actual_days")).first()
     if not stays:
-        return features.select("admission_id", "actual_days", F.lit(None).cast("double").alias("predicted_days")).limit(0)
+        return small_frame(draft.spark, [], "admission_id long, actual_days long, predicted_days double")
     model = fit(training, stays)
     predictions = draft.replace(PREDICTIONS, predict(model, features.where(F.col("admission_date") >= split_day)))
 

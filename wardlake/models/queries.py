@@ -24,7 +24,8 @@ def readmission_risk_model(
 
     That period starts once every training outcome is known, and ends 30 days before the data does.
     """
-    features = readmission_risk.discharge_features(*read_tables(spark, location, "admissions", "patients", "lab_results"))
+    tables = read_tables(spark, location, "admissions", "patients", "lab_results")
+    features = readmission_risk.discharge_features(*tables)
     with output_store(spark, output).change() as draft:
         return readmission_risk.train_and_score(draft, features, train_before, first_day, last_day)
 

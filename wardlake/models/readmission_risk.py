@@ -15,6 +15,7 @@ from wardlake.models.training import ADMISSION_FEATURES, feature_hasher, save_mo
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.returns import has_return, with_return_dates
 from wardlake.scratch import materialize
+from wardlake.session import small_frame
 from wardlake.sources.store import Draft
 
 MODEL_NAME = "readmission_risk_model"
@@ -83,13 +84,15 @@ def score(model: PipelineModel, stays: DataFrame) -> DataFrame:
     return model.transform(stays).select("admission_id", "readmitted", probability.alias("probability"))
 
 
-def train_and_score(draft: Draft, features: DataFrame, train_before: date, first_day: date, last_day: date) -> DataFrame:
+def train_and_score(
+    draft: Draft, features: DataFrame, train_before: date, first_day: date, last_day: date
+) -> DataFrame:
     """Fit on the earlier discharges, score those of a later period, and store the scores, the model and its quality."""
     features = materialize(features)
     discharged = F.col("discharge_date")
     model = fit(features.where(discharged < train_before))
     if model is None:
-        return features.select("admission_id", "readmitted", F.lit(None).cast("double").alias("probability")).limit(0)
+        return small_frame(draft.spark, [], "admission_id long, readmitted boolean, probability double")
     scores = draft.replace(SCORES, score(model, features.where(discharged.between(first_day, last_day))))
     labelled = scores.withColumn("label", F.col("readmitted").cast("double"))
     quality = labelled.agg(
@@ -98,7 +101,8 @@ def train_and_score(draft: Draft, features: DataFrame, train_before: date, first
         F.avg("probability").alias("predicted_rate"),
         F.avg((F.col("probability") - F.col("label")) ** 2).alias("brier_score"),
     ).first()
-    has_both_outcomes = quality.scored_stays and 0 < quality.observed_rate < 1
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled) if has_both_outcomes else None
+    area = None
+    if quality.scored_stays and 0 < quality.observed_rate < 1:
+        area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
     save_model(draft, MODEL_NAME, model, quality.asDict() | {"area_under_roc": area})
     return scores

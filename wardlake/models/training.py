@@ -33,7 +33,7 @@ def with_admission_features(stays: DataFrame, patients: DataFrame, sample_from:
 
 
 def feature_hasher(columns: Sequence[str]) -> FeatureHasher:
-    """Hashing needs no pass to learn a vocabulary, keeps the model's size fixed, and accepts nulls and unseen values."""
+    """Hashing needs no pass to learn a vocabulary, fixes the model's size, and accepts nulls and unseen values."""
     return FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=HASHED_FEATURES)
 
 

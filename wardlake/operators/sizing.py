@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame
 
 from wardlake.scratch import materialize
 
+# Parsing less compressed input than this takes less time than starting a task for it.
+MIN_BYTES_PER_TASK = 256 * 1024
+
 
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _largest_input(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether each input of the plan is within `spark.sql.autoBroadcastJoinThreshold`. Unknown sizes are not."""
-    limit = _broadcast_limit(rows)
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(inputs.apply(index).stats().sizeInBytes() <= limit for index in range(inputs.size()))
+    return _largest_input(rows) <= _broadcast_limit(rows)
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:
@@ -30,4 +36,5 @@ def use_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
     """Spread a small input before costly parsing. A large one already has enough partitions and is not shuffled."""
     if rows.isStreaming or not is_small(rows):
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, spread_by)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _largest_input(rows) // MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks, spread_by) if tasks > 1 else rows

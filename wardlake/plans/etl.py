@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from wardlake.cleaning.feeds import DUPLICATE, REJECTED
 from wardlake.plans.staging import stage_files
-from wardlake.schema import FEEDS, RUN_LOG, Feed
+from wardlake.schema import FEEDS, Feed
 from wardlake.session import concurrently, utc_now
 from wardlake.sources.exports import read_export
 from wardlake.sources.feed_files import read_folder
 from wardlake.sources.store import Draft, Snapshot, TableStore
-from wardlake.warehouse.keys import next_key
-from wardlake.warehouse.load import DeliveryLoad, LoadOptions, outcomes_table
-from wardlake.warehouse.run_log import RowCounts, append_run
+from wardlake.warehouse.load import LoadOptions, LoadRun, load_delivery
+from wardlake.warehouse.outcomes import RowCounts, has_outcome, outcomes_table
+from wardlake.warehouse.run_log import append_run, next_log_id
 from wardlake.warehouse.seeds import create_and_seed
 
 logger = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ class LoadResult:
 
     def accepted_outcomes(self, feed: Feed) -> DataFrame:
         """The `outcomes` of the rows that cleaning accepted."""
-        return self.outcomes(feed).where(~F.col("outcome").isin(DUPLICATE, REJECTED))
+        return self.outcomes(feed).where(~has_outcome(DUPLICATE, REJECTED))
 
 
 def _log_progress(table: str) -> None:
@@ -92,8 +92,11 @@ class Loader:
         spark, started = self.warehouse.spark, utc_now()
         try:
             with self.warehouse.change() as draft:
-                log_id, staged = concurrently(spark, [partial(self._open, draft, started), partial(extract, draft, started)])
-                counts = DeliveryLoad(draft, log_id, started, self.options or LoadOptions()).run(staged, self.on_written)
+                seed = partial(create_and_seed, draft, started, self.departments, self.doctors)
+                preparations = [partial(extract, draft, started), partial(next_log_id, draft), seed]
+                staged, log_id, _ = concurrently(spark, preparations)
+                run = LoadRun(draft, log_id, started, self.options or LoadOptions())
+                counts = load_delivery(run, staged, self.on_written)
                 append_run(draft, log_id, started, source, sum(counts.values(), RowCounts()))
         except Exception as error:
             self._log_failure(started, source, error)
@@ -101,17 +104,10 @@ class Loader:
         logger.info("Run %d published %s", log_id, counts)
         return LoadResult(log_id, counts, Snapshot(spark, draft.tables, draft.marks))
 
-    def _open(self, draft: Draft, now: datetime) -> int:
-        create_and_seed(draft, now, self.departments, self.doctors)
-        return next_key(draft[RUN_LOG.name], RUN_LOG.key)
-
     def _log_failure(self, started: datetime, source: str, error: Exception) -> None:
         try:
             with self.warehouse.change() as draft:
-                if RUN_LOG.name not in draft:
-                    draft.clear(RUN_LOG.name, RUN_LOG.struct)
-                log_id = next_key(draft[RUN_LOG.name], RUN_LOG.key)
-                append_run(draft, log_id, started, source, RowCounts(), f"{type(error).__name__}: {error}")
+                append_run(draft, next_log_id(draft), started, source, RowCounts(), f"{type(error).__name__}: {error}")
         except Exception:
             # The caller needs the first error, not the one that followed from it.
             logger.exception("The failed run could not be logged")

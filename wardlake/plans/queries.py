@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.cleaning.feeds import LAB_NUMBERS
 from wardlake.plans import reporting, staging
 from wardlake.plans.etl import Loader, LoadResult
 from wardlake.schema import (
@@ -25,7 +26,8 @@ from wardlake.schema import (
 from wardlake.session import small_frame, union_all, utc_now
 from wardlake.sources.feed_files import read_folder
 from wardlake.sources.store import Location, Snapshot, TableStore, open_tables, output_store, read_table, working_copy
-from wardlake.warehouse.load import CROSSWALK, LAB_NUMBERS, LoadOptions
+from wardlake.warehouse.crosswalk import CROSSWALK
+from wardlake.warehouse.load import LoadOptions
 
 
 def stage_feed_files(
@@ -78,7 +80,9 @@ def etl_incremental_run(
         for table in (PATIENTS, ADMISSIONS, LAB_RESULTS)
     )
     sizes = keys.groupBy("table_name").agg(
-        F.count("before").alias("rows_before"), F.count("after").alias("rows_after"), F.max("after").alias("largest_key")
+        F.count("before").alias("rows_before"),
+        F.count("after").alias("rows_after"),
+        F.max("after").alias("largest_key"),
     )
     counts = ["extracted", "rejected", "transformed", "quarantined", "skipped", "loaded"]
     return (
@@ -107,7 +111,7 @@ def patient_id_crosswalk(
 def load_admissions(
     spark: SparkSession, location: Location, output: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """Load patients and then stays into a copy of the warehouse, and show the outcome and links of each cleaned stay."""
+    """Load patients and then stays into a copy of the warehouse, and show each cleaned stay's outcome and links."""
     result = _load_copy(spark, location, output, as_of, PATIENT_FEED, ADMISSION_FEED)
     links = ["admission_id", "patient_id", "doctor_id", "department_id", "length_of_stay"]
     return result.accepted_outcomes(ADMISSION_FEED).select("raw_id", "outcome", *links)

@@ -73,8 +73,8 @@ def run_analytics(warehouse: TableStore, output: TableStore, as_of: date) -> Dat
         refresh_readmission_flags(warehouse)
         flagged_after, last_steps = step_through(warehouse.snapshot(), [queries.executive_summary])
         # The refresh never clears a flag, so the difference is the number of stays that it changed.
-        steps = [*first_steps, ("refresh_readmission_flags", flagged_after - flagged_before, flagged_after), *last_steps]
-        numbered = [(number, *step) for number, step in enumerate(steps, start=1)]
+        refresh = ("refresh_readmission_flags", flagged_after - flagged_before, flagged_after)
+        numbered = [(number, *step) for number, step in enumerate([*first_steps, refresh, *last_steps], start=1)]
         schema = "step_number long, step_name string, row_count long, flagged_admissions long"
         return draft.replace("analytics_steps", small_frame(spark, numbered, schema))
 
@@ -109,7 +109,7 @@ def run_exploration(tables: Snapshot, output: TableStore, as_of: date) -> DataFr
 
 
 def headline_figures(tables: Snapshot) -> DataFrame:
-    """The dashboard's five cards: stays, readmission rate, high-risk patients, mean stay and the time of the last load."""
+    """The dashboard's five cards: stays, rate, high-risk patients, mean stay and the time of the last load."""
     admissions = tables["admissions"]
     return stay_totals(admissions).select(
         F.col("stays").alias("total_admissions"),

@@ -17,7 +17,8 @@ decided AS (
     FROM checked
 ),
 fresh AS (
-    SELECT source_id, (SELECT coalesce(max(patient_id), 0) FROM patients) + row_number() OVER (ORDER BY raw_id) AS new_id
+    SELECT source_id,
+           (SELECT coalesce(max(patient_id), 0) FROM patients) + row_number() OVER (ORDER BY raw_id) AS new_id
     FROM decided
     WHERE outcome = 'inserted'
 )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.ordering import with_total_before
 from wardlake.schema import FEEDS, Feed
-from wardlake.scratch import materialize
 from wardlake.session import concurrently, timestamp_literal, union_all
 from wardlake.sources.feed_files import UNREADABLE, account_for_files, extract_records
 from wardlake.sources.store import Draft, Snapshot
@@ -37,22 +36,21 @@ def stage_files(draft: Draft, files: DataFrame, now: datetime, append: bool = Fa
     so the records themselves are never sorted. Every file is entered in the ledger, and unreadable ones are set aside
     whole without holding up the others.
     """
-    ledger = materialize(account_for_files(files))
-    counts = ledger.where(F.col("record_count") > 0).select("feed", "file_id", "record_count")
-    offsets = with_total_before(counts, "feed", ["file_id"], "record_count", "records_before")
-    offsets = materialize(offsets.drop("record_count"))
     staged_before = {}
     if append and FILE_LEDGER in draft:
         known_feeds = draft[FILE_LEDGER].where(F.col("record_count") > 0)
         staged_before = dict(known_feeds.groupBy("feed").sum("record_count").collect())
     write = draft.append if append else draft.replace
+    ledger = write(FILE_LEDGER, account_for_files(files))
+    counts = ledger.where(F.col("record_count") > 0).select("feed", "file_id", "record_count")
+    offsets = with_total_before(counts, "feed", ["file_id"], "record_count", "records_before").drop("record_count")
 
     def stage(feed: Feed) -> None:
         write(feed.staged.name, _staged_rows(files, offsets, feed, staged_before.get(feed.name, 0), now))
 
     problems = ledger.where(F.col("status") == UNREADABLE).select("file_id", "problem")
-    bookkeeping = [partial(write, FILE_LEDGER, ledger), partial(write, UNREADABLE_FILES, files.join(problems, "file_id"))]
-    concurrently(draft.spark, [*[partial(stage, feed) for feed in FEEDS], *bookkeeping])
+    set_aside = partial(write, UNREADABLE_FILES, files.join(problems, "file_id"))
+    concurrently(draft.spark, [*[partial(stage, feed) for feed in FEEDS], set_aside])
 
 
 def staging_report(tables: Snapshot) -> DataFrame:

@@ -48,7 +48,8 @@ def _places(names: str, feed: Feed) -> Column:
 
 
 def _split_csv(files: DataFrame, feed: Feed) -> DataFrame:
-    text = F.when(F.col("content").startswith(_BYTE_ORDER_MARK), F.substr("content", F.lit(2))).otherwise(F.col("content"))
+    content = F.col("content")
+    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     return (
         files.withColumn("_lines", F.regexp_extract_all(text, F.lit(_NON_EMPTY_RECORD), 0))
         .withColumn("_header", F.transform(_csv_fields(F.get("_lines", 0)), fold))
@@ -118,7 +119,8 @@ def extract_records(files: DataFrame, feed: Feed, keep: Sequence[str] = ("file_i
 def account_for_files(files: DataFrame) -> DataFrame:
     """One row per file with its `status`, its `record_count` and, if it is unreadable, the `problem`."""
     described = ["file_id", "feed", "file_name"]
-    known = [_split(files, feed).select(*described, "problem", F.array_size("_records").alias("size")) for feed in FEEDS]
+    size = F.array_size("_records").alias("size")
+    known = [_split(files, feed).select(*described, "problem", size) for feed in FEEDS]
     strays = files.where(~F.col("feed").isin([feed.name for feed in FEEDS]))
     return union_all([*known, strays.select(*described, F.lit("Unknown feed").alias("problem"))]).select(
         *described,

@@ -45,7 +45,7 @@ def extract_lab_results_json(
 def unreadable_feed_files(spark: SparkSession, location: Location, from_folder: bool = False) -> DataFrame:
     """The delivered files that have to be asked for again, and what is wrong with each."""
     files = read_folder(spark, location) if from_folder else read_table(spark, location, "feed_files")
-    return account_for_files(files).where(F.col("status") == UNREADABLE).select("file_id", "feed", "file_name", "problem")
+    return account_for_files(files).where(F.col("status") == UNREADABLE).drop("status", "record_count")
 
 
 def database_round_trip(

@@ -1,7 +1,8 @@
 -- DuckDB respells bare numbers such as 4.250, so that detail is left to the tests.
 -- uses: white_space, json_arrays
 WITH numbered AS (
-    SELECT file_id, generate_subscripts(objects, 1) AS record_number, unnest(objects) AS item, (FROM white_space) AS blanks
+    SELECT file_id, generate_subscripts(objects, 1) AS record_number, unnest(objects) AS item,
+           (FROM white_space) AS blanks
     FROM json_arrays
 ),
 records AS (

@@ -71,6 +71,10 @@ class Snapshot:
             return self._current_versions(table, schema)
         return self._scan(schema, *table.paths)
 
+    def get(self, name: str) -> DataFrame | None:
+        """The table, or None if there is none of this name yet."""
+        return self[name] if name in self else None
+
     def _scan(self, schema: StructType, *paths: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 

@@ -23,7 +23,7 @@ READMISSION_ALERTS = "readmission_alerts"
 
 
 def abnormal_lab_alerts(lab_results: DataFrame, admissions: DataFrame) -> StreamJob:
-    """Raise one alert per abnormal result once its stay is known. Only results still without a stay are kept waiting."""
+    """Raise one alert per abnormal result once its stay is known. Only results without a stay are kept waiting."""
     care_team = ["patient_id", "doctor_id", "department_id"]
     finding = ["test_name", "test_date", "result_value"]
     result_columns, stay_columns = ["lab_result_id", "admission_id", *finding], ["admission_id", *care_team]
@@ -35,7 +35,7 @@ def abnormal_lab_alerts(lab_results: DataFrame, admissions: DataFrame) -> Stream
         if WAITING_RESULTS in draft:
             results = results.unionByName(draft[WAITING_RESULTS])
         matched = lookup_join(results, draft[KNOWN_STAYS], "admission_id", row_id="lab_result_id")
-        raised = draft.append(ABNORMAL_LAB_ALERTS, matched.select("lab_result_id", "admission_id", *care_team, *finding))
+        raised = draft.append(ABNORMAL_LAB_ALERTS, matched.select("lab_result_id", *stay_columns, *finding))
         draft.replace(WAITING_RESULTS, results.join(raised, "lab_result_id", "left_anti"))
 
     both = union_all([lab_results.where("is_abnormal").select(result_columns), admissions.select(stay_columns)])
@@ -56,7 +56,7 @@ def readmission_alerts(admissions: DataFrame, window_days: int = READMISSION_WIN
         )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        earlier = draft[KNOWN_STAYS] if KNOWN_STAYS in draft else None
+        earlier = draft.get(KNOWN_STAYS)
         new = draft.append(KNOWN_STAYS, batch)
         if earlier is None:
             draft.append(READMISSION_ALERTS, pairs(new, new))

@@ -24,7 +24,7 @@ def file_intake(uploads: DataFrame) -> StreamJob:
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         files = materialize(batch)
-        earlier = draft[UPLOADS] if UPLOADS in draft else None
+        earlier = draft.get(UPLOADS)
         digest = F.coalesce(F.sha2("content", 256), F.lit("no content"))
         arrived = draft.append(UPLOADS, files.withColumn("digest", digest).drop("content"))
         new = arrived.groupBy(version).agg(F.min("file_id").alias("file_id"))

@@ -40,7 +40,8 @@ def stream_feed_quality(spark: SparkSession, location: str, output: str | None =
 
 def stream_abnormal_lab_alerts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Tell the attending doctor of each abnormal result, whether the result or its stay arrives first."""
-    job = alerts.abnormal_lab_alerts(read_stream(spark, location, LAB_RESULTS), read_stream(spark, location, ADMISSIONS))
+    results, stays = read_stream(spark, location, LAB_RESULTS), read_stream(spark, location, ADMISSIONS)
+    job = alerts.abnormal_lab_alerts(results, stays)
     return job.catch_up(output_store(spark, output))[alerts.ABNORMAL_LAB_ALERTS]
 
 

@@ -8,7 +8,17 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.schema import ADMISSIONS, DEPARTMENTS, DOCTORS, LAB_RESULTS, MEDICATIONS, PATIENTS, TIMESTAMP, Field, Table
+from wardlake.schema import (
+    ADMISSIONS,
+    DEPARTMENTS,
+    DOCTORS,
+    LAB_RESULTS,
+    MEDICATIONS,
+    PATIENTS,
+    TIMESTAMP,
+    Field,
+    Table,
+)
 from wardlake.session import timestamp_literal
 
 EARLIEST_BIRTH_DATE = date(1900, 1, 1)

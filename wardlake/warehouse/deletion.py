@@ -11,7 +11,8 @@ from wardlake.schema import ADMISSIONS, DOCTORS, FEEDS, FOREIGN_KEYS, PATIENTS,
 from wardlake.scratch import materialize
 from wardlake.session import concurrently, union_all
 from wardlake.sources.store import Draft, TableStore
-from wardlake.warehouse.load import CROSSWALK, outcomes_table
+from wardlake.warehouse.crosswalk import CROSSWALK
+from wardlake.warehouse.outcomes import outcomes_table
 
 DELETED, BLOCKED, SET_NULL = "deleted", "blocked", "set_null"
 DELETION_LOG = "deletion_log"

@@ -19,8 +19,8 @@ def _findings(tables: Snapshot, table: Table, conditions: Mapping[str, Column])
     """One row per table row and condition that holds for it. Sound rows are dropped before anything is expanded."""
     offending = tables[table.name].where(F.isnotnull(first_that_holds(conditions)))
     found = F.explode(F.array(*[F.when(condition, name) for name, condition in conditions.items()]))
-    rows = offending.select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id"), found.alias("finding"))
-    return rows.where(F.isnotnull("finding"))
+    identity = [F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id")]
+    return offending.select(*identity, found.alias("finding")).where(F.isnotnull("finding"))
 
 
 def _counted(findings: Sequence[DataFrame]) -> DataFrame:
@@ -73,8 +73,8 @@ def check_unique_keys(tables: Snapshot) -> DataFrame:
         rows = lookup_join(_key_values(tables, table), own, ["key_name", "key_value"], row_id=table.key)
         return rows.distinct().select(repeated.columns)
 
-    different = union_all([repeated.limit(0), *[versions(table) for table in WAREHOUSE_TABLES if table.name in affected]])
-    return different.groupBy(repeated.columns).agg(F.count("*").alias("distinct_rows"))
+    different = [versions(table) for table in WAREHOUSE_TABLES if table.name in affected]
+    return union_all([repeated.limit(0), *different]).groupBy(repeated.columns).agg(F.count("*").alias("distinct_rows"))
 
 
 def check_foreign_keys(tables: Snapshot) -> DataFrame:

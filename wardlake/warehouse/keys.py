@@ -5,10 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.ordering import number_rows
-from wardlake.operators.sizing import materialize_if_large
-
-# What the load does with a row that cleaning accepted.
-INSERTED, EXISTS, INVALID, ORPHAN = "inserted", "exists", "invalid", "orphan"
+from wardlake.warehouse.outcomes import EXISTS, INSERTED, ORPHAN
 
 
 def following_key(key: str) -> Column:
@@ -32,7 +29,6 @@ def decide_inserts(rows: DataFrame, stored: DataFrame, source_id: str, key: str,
     lacks is inserted. Such rows and orphans whose id is stored, or was inserted by an earlier row, exist already
     and get that row's `key`. All other rows keep their outcome and get no key.
     """
-    rows = materialize_if_large(rows)
     known = key_per_source_id(stored, source_id, key)
     claims = rows.where(F.isnull("outcome")).groupBy(source_id).agg(F.min("raw_id").alias("_claim"))
     new = number_rows(claims.join(known, source_id, "left_anti"), ["_claim"], key, first_key).rows

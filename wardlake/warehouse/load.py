@@ -1,72 +1,57 @@
 """Loading one delivery of staged feeds into a draft of the warehouse.
 
-Every staged row ends with exactly one outcome: `duplicate` or `rejected` by cleaning; `invalid` if it breaks a
-constraint; `exists` if the warehouse has it; `orphan` if a parent is missing; otherwise `inserted`. Outcomes are
-decided on ids alone and stored as lineage, so the wide rows are shuffled only to be inserted or marked.
+Outcomes and keys are decided on ids alone and stored as lineage. The wide rows are shuffled only once more, to be
+inserted.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.cleaning.feeds import (
-    ACCEPTED,
-    ADMISSION_CLEANER,
-    DUPLICATE,
-    LAB_CLEANER,
-    PATIENT_CLEANER,
-    REJECTED,
-    STANDARD_CLEANING,
-    CleaningOptions,
-)
+from wardlake.cleaning.feeds import STANDARD_CLEANING, CleaningOptions
 from wardlake.cleaning.quarantine import quarantine_table
 from wardlake.functions.clinical import length_of_stay
-from wardlake.functions.numbers import parse_decimal
-from wardlake.functions.text import first_that_holds, strip
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.ordering import number_rows
+from wardlake.operators.sizing import materialize_if_large
 from wardlake.schema import (
     ADMISSION_FEED,
     ADMISSIONS,
     DEPARTMENTS,
     DOCTORS,
-    FEEDS,
     LAB_FEED,
     LAB_RESULTS,
-    LAB_VALUE,
     PATIENT_FEED,
     PATIENTS,
     Feed,
     Table,
 )
 from wardlake.scratch import materialize
-from wardlake.session import concurrently, small_frame, union_all
+from wardlake.session import concurrently, small_frame
 from wardlake.sources.store import Draft
-from wardlake.warehouse.constraints import conform, row_faults
-from wardlake.warehouse.keys import (
+from wardlake.warehouse.constraints import conform
+from wardlake.warehouse.crosswalk import CROSSWALK, patient_crosswalk
+from wardlake.warehouse.keys import assign_missing_parents, decide_inserts, following_key, key_per_source_id, next_key
+from wardlake.warehouse.outcomes import (
+    DECISION_COLUMNS,
     EXISTS,
     INSERTED,
-    INVALID,
     ORPHAN,
-    assign_missing_parents,
-    decide_inserts,
-    following_key,
-    key_per_source_id,
-    next_key,
+    RowCounts,
+    has_outcome,
+    outcomes_table,
+    refuse,
 )
-from wardlake.warehouse.run_log import RowCounts
-
-CROSSWALK = "patient_id_crosswalk"
-UNKNOWN_DEPARTMENT = "Unknown"
-# Day counts are exchanged with databases as 16-bit integers.
-MAX_DAYS = 32767
-LAB_NUMBERS = ("result_value", "reference_min", "reference_max")
+from wardlake.warehouse.validation import validate_admissions, validate_lab_results, validate_patients
 
-_DECISION = ["raw_id", "outcome", "rejection_reason", "kept_raw_id"]
+# Stays of a department that the warehouse does not know go to this one: name, type, floor and beds.
+UNKNOWN_DEPARTMENT = ("Unknown", "General", 1, 1)
 
 
 class QuarantineError(RuntimeError):
@@ -84,256 +69,206 @@ class LoadOptions:
     assign_parents: tuple[str, ...] = ()
 
 
-def outcomes_table(feed: Feed) -> str:
-    return f"{feed.name}_outcomes"
-
-
-def _refuse(rows: DataFrame, outcome: str, faults: Mapping[str, Column]) -> DataFrame:
-    """Give the undecided rows that have one of the faults this outcome, with the first fault as the reason."""
-    found = rows.withColumn("_fault", F.when(F.isnull("outcome"), first_that_holds(faults)))
-    decision = {
-        "outcome": F.coalesce("outcome", F.when(F.isnotnull("_fault"), outcome)),
-        "rejection_reason": F.coalesce("rejection_reason", "_fault"),
-    }
-    return found.withColumns(decision).drop("_fault")
-
-
-def _validated(judged: DataFrame, columns: list[str], faults: Mapping[str, Column]) -> DataFrame:
-    rows = judged.withColumn("outcome", F.when(F.col("verdict") != ACCEPTED, F.col("verdict")))
-    return _refuse(rows, INVALID, faults).select(*_DECISION, *columns)
-
-
-def _no_id(column: str) -> dict[str, Column]:
-    return {f"{column} is missing": F.isnull(column) | (F.col(column) == "")}
-
-
-def validate_patients(raw: DataFrame, options: LoadOptions) -> DataFrame:
-    """Every staged registration in the warehouse's terms; `outcome` is null where it is fit to be inserted."""
-    rows = PATIENT_CLEANER.judged(raw, options.cleaning).withColumn("source_patient_id", strip("patient_id"))
-    details = list(PATIENT_FEED.columns[1:])
-    faults = _no_id("source_patient_id") | row_faults(PATIENTS, details, options.as_of)
-    return _validated(rows, ["source_patient_id", *details], faults)
-
-
-def validate_admissions(raw: DataFrame, options: LoadOptions) -> DataFrame:
-    """Every staged stay in the warehouse's terms. A flag at odds with its days is left for the audit to report."""
-    ids = {
-        "source_admission_id": strip("admission_id"),
-        "source_patient_id": strip("patient_id"),
-        "source_doctor_id": strip("doctor_id"),
-        "department_name": strip("department"),
-    }
-    checked = [
-        "admission_date",
-        "discharge_date",
-        "admission_type",
-        "discharge_disposition",
-        "primary_diagnosis_code",
-        "days_to_readmission",
-    ]
-    faults = _no_id("source_admission_id") | row_faults(ADMISSIONS, checked, options.as_of)
-    faults["days_to_readmission is too large"] = F.col("days_to_readmission") > MAX_DAYS
-    faults["length_of_stay is too large"] = length_of_stay() > MAX_DAYS
-    rows = ADMISSION_CLEANER.judged(raw, options.cleaning).withColumns(ids)
-    return _validated(rows, [*ids, *checked, "readmission_flag"], faults)
-
-
-def validate_lab_results(raw: DataFrame, options: LoadOptions) -> DataFrame:
-    """Every staged result in the warehouse's terms. `is_abnormal` stays as judged before the numbers were rounded."""
-    rounded = {name: F.when(F.isnotnull(name), parse_decimal(f"{name}_text", LAB_VALUE)) for name in LAB_NUMBERS}
-    present = {f"_had_{name}": F.isnotnull(name) for name in LAB_NUMBERS}
-    details = ["test_name", "test_date", "result_unit", *LAB_NUMBERS, "is_abnormal"]
-    faults = row_faults(LAB_RESULTS, details, options.as_of)
-    faults |= {f"{name} is too large": F.col(f"_had_{name}") & F.isnull(name) for name in LAB_NUMBERS}
-    rows = LAB_CLEANER.judged(raw, options.cleaning)
-    rows = rows.withColumns(present | rounded | {"source_admission_id": strip("admission_id")})
-    return _validated(rows, ["source_admission_id", *details], faults)
-
-
-def delivery_fingerprint(raw: DataFrame, feed: Feed) -> str:
-    """Identifies a delivery by its rows and their order, whenever it was landed and however it is laid out."""
-    # The hash skips nulls, so which values are null is hashed too.
-    content = ["raw_id", *feed.columns, *[F.isnull(column) for column in feed.columns]]
-    totals = raw.agg(F.count("*"), *[F.bit_xor(F.xxhash64(F.lit(seed), *content)) for seed in range(2)]).first()
-    return "/".join(str(total or 0) for total in totals)
+@dataclass(frozen=True)
+class LoadRun:
+    """What the feeds of one run share. The caller publishes or discards the draft."""
+
+    draft: Draft
+    log_id: int
+    now: datetime
+    options: LoadOptions
+
+
+class FeedLoad(ABC):
+    """The load of one feed: it is validated on construction, then decided, then inserted and marked."""
+
+    feed: ClassVar[Feed]
+    table: ClassVar[Table]
+    validate: ClassVar[Callable[[DataFrame, CleaningOptions, date], DataFrame]]
+
+    def __init__(self, run: LoadRun, raw: DataFrame):
+        self.run = run
+        self.draft = run.draft
+        self.raw = raw
+        self.stored = run.draft[self.table.name]
+        self.rows, self.first_key, _ = concurrently(
+            self.draft.spark,
+            [
+                lambda: materialize(self.validate(raw, run.options.cleaning, run.options.as_of)),
+                lambda: next_key(self.stored, self.table.key),
+                self.look_ahead,
+            ],
+        )
 
+    def look_ahead(self) -> None:
+        """Find out whatever the decision needs that does not depend on the parents being loaded."""
 
-def patient_crosswalk(patients: DataFrame, outcomes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Map each source patient id to a key: `direct`ly, through the survivor of a dropped `duplicate`, or not at all.
+    @abstractmethod
+    def decide(self) -> DataFrame:
+        """Settle and record every row's outcome and keys. The parents' new rows must have been inserted."""
 
-    Links that `earlier` deliveries established stay, so that later stays under such an id still find their patient.
-    """
-    survivors = outcomes.where(F.isnotnull("patient_id")).select(
-        F.col("raw_id").alias("kept_raw_id"), F.col("patient_id").alias("via_survivor")
-    )
-    repeats = outcomes.where(F.col("outcome") == DUPLICATE).select("raw_id", "kept_raw_id", "source_patient_id")
-    mentions = [
-        patients.select("source_patient_id", F.col("patient_id").alias("direct"), F.lit(None).cast("long").alias("kept")),
-        lookup_join(repeats, survivors, "kept_raw_id", row_id="raw_id").select("source_patient_id", "via_survivor"),
-        outcomes.where(F.isnull("patient_id")).select("source_patient_id"),
-    ]
-    if earlier is not None:
-        redirected = earlier.where(F.col("link") != "direct")
-        mentions.append(redirected.select("source_patient_id", F.col("patient_id").alias("kept")))
-    candidates = (
-        union_all(mentions)
-        .where(F.col("source_patient_id") != "")
-        .groupBy("source_patient_id")
-        .agg(*[F.min(name).alias(name) for name in ("direct", "kept", "via_survivor")])
-    )
-    patient_id = F.coalesce("direct", "kept", "via_survivor")
-    link = F.when(F.isnotnull("direct"), "direct").when(F.isnotnull(patient_id), "duplicate").otherwise("unresolved")
-    return candidates.select("source_patient_id", patient_id.alias("patient_id"), link.alias("link"))
-
-
-def count_outcomes(outcomes: DataFrame) -> RowCounts:
-    groups = ([DUPLICATE], [REJECTED], [INVALID, ORPHAN], [EXISTS], [INSERTED])
-    return RowCounts(*outcomes.agg(*[F.count_if(F.col("outcome").isin(group)) for group in groups]).first())
+    def insert(self, outcomes: DataFrame) -> None:
+        keys = [name for name in outcomes.columns if name in self.table.columns and name not in self.rows.columns]
+        inserted = outcomes.where(has_outcome(INSERTED)).select("raw_id", *keys)
+        rows = self.rows.where(F.isnull("outcome")).join(inserted, "raw_id")
+        self.draft.append(self.table.name, conform(rows, self.table, self.run.now))
 
-
-@dataclass(frozen=True)
-class _Batch:
-    """A feed's rows, ready to be linked and inserted."""
-
-    feed: Feed
-    table: Table
-    raw: DataFrame
-    rows: DataFrame
-    first_key: int
-
-
-class DeliveryLoad:
-    """The load of one delivery. It writes to a draft, which the caller publishes or discards."""
-
-    def __init__(self, draft: Draft, log_id: int, now: datetime, options: LoadOptions):
-        self.draft = draft
-        self.log_id = log_id
-        self.now = now
-        self.options = options
-
-    def run(
-        self, staged: Mapping[str, DataFrame], on_written: Callable[[str], None] | None = None
-    ) -> dict[str, RowCounts]:
-        """Load the staged feeds, by feed name, parents first. `on_written` hears of each table once it is written."""
-        if unknown := sorted(set(staged) - {feed.name for feed in FEEDS}):
-            raise ValueError(f"Unknown feeds: {unknown}")
-        steps = [
-            (PATIENT_FEED, PATIENTS, validate_patients, self._decide_patients),
-            (ADMISSION_FEED, ADMISSIONS, validate_admissions, self._decide_admissions),
-            (LAB_FEED, LAB_RESULTS, validate_lab_results, self._decide_lab_results),
-        ]
-        steps = [step for step in steps if step[0].name in staged]
-        spark = self.draft.spark
-        batches = concurrently(
-            spark, [partial(self._prepare, feed, table, validate, staged[feed.name]) for feed, table, validate, _ in steps]
-        )
-        settlements = []
-        for batch, (*_, decide) in zip(batches, steps):
-            outcomes = decide(batch)
-            self._insert(batch, outcomes)
-            settlements.append(partial(self._settle, batch, outcomes))
-            if on_written:
-                on_written(batch.table.name)
-        counts = dict(zip([batch.feed.name for batch in batches], concurrently(spark, settlements)))
-        refused = {name: count.quarantined for name, count in counts.items() if count.quarantined}
-        if self.options.strict and refused:
-            raise QuarantineError(f"Rows break a constraint or lack a parent: {refused}")
-        return counts
-
-    def _prepare(self, feed: Feed, table: Table, validate: Callable, raw: DataFrame) -> _Batch:
-        rows = materialize(validate(raw, self.options))
-        return _Batch(feed, table, raw, rows, next_key(self.draft[table.name], table.key))
-
-    def _link(self, rows: DataFrame, batch: _Batch, keys: DataFrame, parent: Table) -> DataFrame:
+    def mark_and_quarantine(self, outcomes: DataFrame) -> None:
+        """Mark the staged rows as processed, and add those turned away, as they were delivered, to the quarantine."""
+        lineage = {"source_file": "string", "load_timestamp": "timestamp_ntz"}
+        marks = {name: F.lit(None).cast(kind) for name, kind in lineage.items() if name not in self.raw.columns}
+        marks |= {"is_processed": F.lit(True), "log_id": F.lit(self.run.log_id).cast("long")}
+        turned_away = outcomes.where(~has_outcome(INSERTED, EXISTS)).select("raw_id", *DECISION_COLUMNS)
+        marked = self.raw.drop(*DECISION_COLUMNS).withColumns(marks).join(turned_away, "raw_id", "left")
+        quarantined = self.draft.replace(self.feed.staged.name, marked).where(F.isnotnull("outcome"))
+        columns = ["log_id", *self.feed.staged.columns, "source_file", *DECISION_COLUMNS]
+        self.draft.append(quarantine_table(self.feed), quarantined.select(columns))
+
+    def _link(self, rows: DataFrame, keys: DataFrame, parent: Table) -> DataFrame:
         """Add the parent's key by the source id in the first column of `keys`; rows without one become orphans."""
         source_id = keys.columns[0]
-        linked = lookup_join(rows, keys, source_id, "left", row_id="raw_id", sample_from=batch.rows)
-        if parent.name in self.options.assign_parents:
+        linked = lookup_join(rows, keys, source_id, "left", row_id="raw_id", sample_from=self.rows)
+        if parent.name in self.run.options.assign_parents:
             linked = assign_missing_parents(linked, self.draft[parent.name], parent.key, F.xxhash64(source_id))
-        return _refuse(linked, ORPHAN, {f"{source_id} is not among the {parent.name}": F.isnull(parent.key)})
-
-    def _record(self, batch: _Batch, decided: DataFrame, *details: str | Column) -> DataFrame:
-        reason = F.when(F.col("outcome") != EXISTS, F.col("rejection_reason"))
-        decided = decided.withColumns({"log_id": F.lit(self.log_id).cast("long"), "rejection_reason": reason})
-        return self.draft.append(outcomes_table(batch.feed), decided.select("log_id", *_DECISION, *details))
-
-    def _decide_patients(self, batch: _Batch) -> DataFrame:
-        stored = self.draft[PATIENTS.name]
-        rows = batch.rows.select(*_DECISION, "source_patient_id")
-        decided = decide_inserts(rows, stored, "source_patient_id", "patient_id", batch.first_key)
-        outcomes = self._record(batch, decided, "source_patient_id", "patient_id")
-        patients = union_all([stored, outcomes.where(F.col("outcome") == INSERTED)])
-        earlier = self.draft[CROSSWALK] if CROSSWALK in self.draft else None
-        self.draft.replace(CROSSWALK, patient_crosswalk(patients, outcomes, earlier))
-        return outcomes
-
-    def _decide_admissions(self, batch: _Batch) -> DataFrame:
-        departments = self.draft[DEPARTMENTS.name]
-        is_unknown = F.col("department_name") == UNKNOWN_DEPARTMENT
-        stored_id, new_id = departments.agg(
-            F.min(F.when(is_unknown, F.col("department_id"))), following_key("department_id")
-        ).first()
-        fallback_id = new_id if stored_id is None else stored_id
-
-        patient_keys = self.draft[CROSSWALK].where(F.isnotnull("patient_id")).drop("link")
+        return refuse(linked, ORPHAN, {f"{source_id} is not among the {parent.name}": F.isnull(parent.key)})
+
+    def _record(self, decided: DataFrame, *details: str | Column) -> DataFrame:
+        reason = F.when(~has_outcome(EXISTS), F.col("rejection_reason"))
+        decided = decided.withColumns({"log_id": F.lit(self.run.log_id).cast("long"), "rejection_reason": reason})
+        lineage = decided.select("log_id", "raw_id", *DECISION_COLUMNS, *details)
+        return self.draft.append(outcomes_table(self.feed), lineage)
+
+
+def _if_inserted(*columns: str) -> list[Column]:
+    inserted = has_outcome(INSERTED)
+    return [F.when(inserted, F.col(column)).alias(column) for column in columns]
+
+
+class PatientLoad(FeedLoad):
+    """Inserts the patients whose source id is new, and brings the crosswalk up to date."""
+
+    feed = PATIENT_FEED
+    table = PATIENTS
+    validate = staticmethod(validate_patients)
+
+    def decide(self) -> DataFrame:
+        rows = self.rows.select("raw_id", *DECISION_COLUMNS, "source_patient_id")
+        decided = decide_inserts(rows, self.stored, "source_patient_id", "patient_id", self.first_key)
+        return self._record(decided, "source_patient_id", "patient_id")
+
+    def insert(self, outcomes: DataFrame) -> None:
+        def update_crosswalk() -> None:
+            self.draft.replace(CROSSWALK, patient_crosswalk(self.stored, outcomes, self.draft.get(CROSSWALK)))
+
+        concurrently(self.draft.spark, [partial(super().insert, outcomes), update_crosswalk])
+
+
+class AdmissionLoad(FeedLoad):
+    """Inserts the stays whose source id is new and whose patient and doctor are known."""
+
+    feed = ADMISSION_FEED
+    table = ADMISSIONS
+    validate = staticmethod(validate_admissions)
+
+    def look_ahead(self) -> None:
+        stored_id = F.min(F.when(F.col("department_name") == UNKNOWN_DEPARTMENT[0], F.col("department_id")))
+        fallback = [F.coalesce(stored_id, following_key("department_id")), F.isnull(stored_id)]
+        self.fallback_id, self.fallback_is_new = self.draft[DEPARTMENTS.name].agg(*fallback).first()
+
+    def decide(self) -> DataFrame:
+        if CROSSWALK in self.draft:
+            patient_keys = self.draft[CROSSWALK].drop("link")
+        else:
+            patient_keys = key_per_source_id(self.draft[PATIENTS.name], "source_patient_id", "patient_id")
         doctor_keys = key_per_source_id(self.draft[DOCTORS.name], "source_doctor_id", "doctor_id")
-        department_keys = key_per_source_id(departments, "department_name", "department_id")
-        rows = self._link(self._link(batch.rows, batch, patient_keys, PATIENTS), batch, doctor_keys, DOCTORS)
-        rows = lookup_join(rows, department_keys, "department_name", "left", row_id="raw_id", sample_from=batch.rows)
-        links = {
-            "patient_id": F.col("patient_id"),
-            "doctor_id": F.col("doctor_id"),
-            "department_id": F.coalesce("department_id", F.lit(fallback_id)),
-            "length_of_stay": length_of_stay(),
-        }
-        rows = rows.withColumns(links).select(*_DECISION, "source_admission_id", *links)
-        stored = self.draft[ADMISSIONS.name]
-        decided = decide_inserts(rows, stored, "source_admission_id", "admission_id", batch.first_key)
-        outcomes = self._record(batch, decided, *_if_inserted("admission_id", *links))
-
-        if stored_id is None and not outcomes.where(F.col("department_id") == new_id).isEmpty():
-            unknown = small_frame(self.draft.spark, [(new_id, UNKNOWN_DEPARTMENT, "General", 1, 1)], DEPARTMENTS.struct[:5])
-            self.draft.append(DEPARTMENTS.name, conform(unknown, DEPARTMENTS, self.now))
-        return outcomes
-
-    def _decide_lab_results(self, batch: _Batch) -> DataFrame:
-        """Results have no id and may truly repeat, so one exists only if a load of this same delivery inserted it."""
-        delivery = delivery_fingerprint(batch.raw, batch.feed)
-        rows = batch.rows.select(*_DECISION, "source_admission_id")
-        if outcomes_table(batch.feed) in self.draft:
-            receipts = self.draft[outcomes_table(batch.feed)]
-            receipts = receipts.where((F.col("delivery") == delivery) & (F.col("outcome") == INSERTED))
-            if not receipts.isEmpty():
-                rows = rows.join(receipts.select("raw_id", F.lit(EXISTS).alias("_loaded")), "raw_id", "left")
-                rows = rows.withColumn("outcome", F.coalesce("outcome", "_loaded"))
+        department_keys = key_per_source_id(self.draft[DEPARTMENTS.name], "department_name", "department_id")
+        rows = self._link(self._link(self.rows, patient_keys, PATIENTS), doctor_keys, DOCTORS)
+        rows = lookup_join(rows, department_keys, "department_name", "left", row_id="raw_id", sample_from=self.rows)
+        links = ["patient_id", "doctor_id", "department_id", "length_of_stay"]
+        department_id = F.coalesce("department_id", F.lit(self.fallback_id))
+        rows = rows.withColumns({"department_id": department_id, "length_of_stay": length_of_stay()})
+        rows = materialize_if_large(rows.select("raw_id", *DECISION_COLUMNS, "source_admission_id", *links))
+        decided = decide_inserts(rows, self.stored, "source_admission_id", "admission_id", self.first_key)
+        return self._record(decided, *_if_inserted("admission_id", *links))
+
+    def insert(self, outcomes: DataFrame) -> None:
+        def add_fallback_if_used() -> None:
+            if self.fallback_is_new and not outcomes.where(F.col("department_id") == self.fallback_id).isEmpty():
+                row = small_frame(self.draft.spark, [(self.fallback_id, *UNKNOWN_DEPARTMENT)], DEPARTMENTS.struct[:5])
+                self.draft.append(DEPARTMENTS.name, conform(row, DEPARTMENTS, self.run.now))
+
+        concurrently(self.draft.spark, [partial(super().insert, outcomes), add_fallback_if_used])
+
+
+class LabLoad(FeedLoad):
+    """Appends the results whose stay is known.
+
+    Results have no id and may truly repeat, so one exists only if an earlier load of this same delivery inserted it.
+    """
+
+    feed = LAB_FEED
+    table = LAB_RESULTS
+    validate = staticmethod(validate_lab_results)
+
+    def look_ahead(self) -> None:
+        self.delivery = delivery_fingerprint(self.raw, self.feed)
+        self.receipts = None
+        if (earlier := self.draft.get(outcomes_table(self.feed))) is not None:
+            receipts = earlier.where((F.col("delivery") == self.delivery) & has_outcome(INSERTED)).select("raw_id")
+            self.receipts = None if receipts.isEmpty() else receipts
+
+    def decide(self) -> DataFrame:
+        rows = self.rows.select("raw_id", *DECISION_COLUMNS, "source_admission_id")
+        if self.receipts is not None:
+            rows = rows.join(self.receipts.withColumn("_loaded", F.lit(EXISTS)), "raw_id", "left")
+            rows = rows.withColumn("outcome", F.coalesce("outcome", "_loaded"))
         stay_keys = key_per_source_id(self.draft[ADMISSIONS.name], "source_admission_id", "admission_id")
-        rows = self._link(rows, batch, stay_keys, ADMISSIONS).fillna({"outcome": INSERTED})
+        rows = self._link(rows, stay_keys, ADMISSIONS).select("raw_id", *DECISION_COLUMNS, "admission_id")
         # Inserted rows sort first and so take the consecutive numbers; the numbers of the others are discarded.
-        order = [F.col("outcome") != INSERTED, "raw_id"]
-        decided = number_rows(rows.select(*_DECISION, "admission_id"), order, "lab_result_id", batch.first_key).rows
-        return self._record(batch, decided, *_if_inserted("lab_result_id", "admission_id"), F.lit(delivery).alias("delivery"))
-
-    def _insert(self, batch: _Batch, outcomes: DataFrame) -> None:
-        keys = [name for name in outcomes.columns if name in batch.table.columns and name not in batch.rows.columns]
-        inserted = outcomes.where(F.col("outcome") == INSERTED).select("raw_id", *keys)
-        rows = batch.rows.where(F.isnull("outcome")).join(inserted, "raw_id")
-        self.draft.append(batch.table.name, conform(rows, batch.table, self.now))
-
-    def _settle(self, batch: _Batch, outcomes: DataFrame) -> RowCounts:
-        """Mark the staged rows as processed, quarantine those turned away as they were delivered, and count."""
-        feed = batch.feed
-        raw = batch.raw.drop(*_DECISION[1:])
-        lineage = {"source_file": "string", "load_timestamp": "timestamp_ntz"}
-        marks = {name: F.lit(None).cast(kind) for name, kind in lineage.items() if name not in raw.columns}
-        turned_away = outcomes.where(~F.col("outcome").isin(INSERTED, EXISTS)).select(_DECISION)
-        marked = raw.withColumns(marks | {"is_processed": F.lit(True)}).join(turned_away, "raw_id", "left")
-        marked = self.draft.replace(feed.staged.name, marked)
-        quarantined = marked.where(F.isnotnull("outcome")).select(
-            F.lit(self.log_id).cast("long").alias("log_id"), *feed.staged.columns, "source_file", *_DECISION[1:]
-        )
-        self.draft.append(quarantine_table(feed), quarantined)
-        return count_outcomes(outcomes)
+        numbered = number_rows(rows, [F.isnotnull("outcome"), "raw_id"], "lab_result_id", self.first_key).rows
+        decided = numbered.fillna({"outcome": INSERTED}).withColumn("delivery", F.lit(self.delivery))
+        return self._record(decided, *_if_inserted("lab_result_id", "admission_id"), "delivery")
 
 
-def _if_inserted(*columns: str) -> list[Column]:
-    return [F.when(F.col("outcome") == INSERTED, F.col(column)).alias(column) for column in columns]
+def delivery_fingerprint(raw: DataFrame, feed: Feed) -> str:
+    """Identifies a delivery by its rows and their order, whenever it was landed and however it is laid out."""
+    # The hash skips nulls, so which values are null is hashed too.
+    content = ["raw_id", *feed.columns, *[F.isnull(column) for column in feed.columns]]
+    totals = raw.agg(F.count("*"), *[F.bit_xor(F.xxhash64(F.lit(seed), *content)) for seed in range(2)]).first()
+    return "/".join(str(total or 0) for total in totals)
+
+
+def load_delivery(
+    run: LoadRun, staged: Mapping[str, DataFrame], on_written: Callable[[str], None]
+) -> dict[str, RowCounts]:
+    """Load staged feeds, given by feed name, parents first. `on_written` hears of each table once it is written."""
+    kinds = {kind.feed.name: kind for kind in (PatientLoad, AdmissionLoad, LabLoad)}
+    if unknown := sorted(set(staged) - set(kinds)):
+        raise ValueError(f"Unknown feeds {unknown}; there are {list(kinds)}")
+    spark = run.draft.spark
+    loads = concurrently(spark, [partial(kind, run, staged[name]) for name, kind in kinds.items() if name in staged])
+    counts = dict.fromkeys((load.feed.name for load in loads), RowCounts())
+
+    def count(load: FeedLoad, outcomes: DataFrame) -> None:
+        counts[load.feed.name] = RowCounts.of(outcomes)
+
+    def load_from(position: int) -> None:
+        """A feed's children wait only for its insert; its marking and counting go on beside them."""
+        if position == len(loads):
+            return
+        load = loads[position]
+        outcomes = load.decide()
+
+        def insert_and_go_on() -> None:
+            load.insert(outcomes)
+            on_written(load.table.name)
+            load_from(position + 1)
+
+        bookkeeping = [partial(load.mark_and_quarantine, outcomes), partial(count, load, outcomes)]
+        concurrently(spark, [insert_and_go_on, *bookkeeping])
+
+    load_from(0)
+    refused = {name: totals.quarantined for name, totals in counts.items() if totals.quarantined}
+    if run.options.strict and refused:
+        raise QuarantineError(f"Rows break a constraint or lack a parent: {refused}")
+    return counts

@@ -1,43 +1,18 @@
 """The audit trail: one row for every load, whether it succeeded or not."""
 
-from dataclasses import astuple, dataclass, fields
 from datetime import datetime
-
-from pyspark.sql import functions as F
+from decimal import Decimal
 
 from wardlake.functions.numbers import rejection_points
 from wardlake.schema import RUN_LOG
-from wardlake.session import small_frame, timestamp_literal, utc_now
+from wardlake.session import small_frame, utc_now
 from wardlake.sources.store import Draft
-from wardlake.warehouse.constraints import conform
-
-
-@dataclass(frozen=True)
-class RowCounts:
-    """What became of the rows of a feed, or of several added together."""
-
-    duplicate: int = 0
-    rejected: int = 0
-    quarantined: int = 0
-    skipped: int = 0
-    loaded: int = 0
-
-    @property
-    def transformed(self) -> int:
-        """The rows that cleaning accepted."""
-        return self.quarantined + self.skipped + self.loaded
-
-    @property
-    def extracted(self) -> int:
-        return self.duplicate + self.rejected + self.transformed
+from wardlake.warehouse.keys import next_key
+from wardlake.warehouse.outcomes import RowCounts
 
-    def __add__(self, other: "RowCounts") -> "RowCounts":
-        return RowCounts(*[mine + theirs for mine, theirs in zip(astuple(self), astuple(other))])
 
-    def columns(self) -> dict[str, int]:
-        """All counts under their column names."""
-        names = ["extracted", "transformed", *[field.name for field in fields(self)]]
-        return {f"rows_{name}": getattr(self, name) for name in names}
+def next_log_id(draft: Draft) -> int:
+    return next_key(draft[RUN_LOG.name], RUN_LOG.key) if RUN_LOG.name in draft else 1
 
 
 def append_run(
@@ -51,16 +26,20 @@ def append_run(
 ) -> None:
     """Log a run that has just ended: as SUCCESS, or as FAILED if there is an `error`."""
     now = utc_now()
-    totals = counts.columns()
-    entry = small_frame(draft.spark, [list(totals.values())], ", ".join(f"{name} long" for name in totals))
-    details = {
-        "log_id": F.lit(log_id),
-        "run_timestamp": timestamp_literal(started),
-        "run_stage": F.lit(stage),
-        "source_file": F.lit(source[-RUN_LOG.field("source_file").width :]),
-        "rejection_rate": rejection_points("rows_rejected", "rows_extracted") / 100,
-        "status": F.lit("SUCCESS" if error is None else "FAILED"),
-        "error_message": F.lit(error),
-        "duration_seconds": F.lit((now - started).total_seconds()),
+    entry = {
+        "log_id": log_id,
+        "run_timestamp": started,
+        "run_stage": stage,
+        "source_file": source[-RUN_LOG.field("source_file").width :],
+        "rows_extracted": counts.extracted,
+        "rows_transformed": counts.transformed,
+        "rows_loaded": counts.loaded,
+        "rows_rejected": counts.rejected,
+        "status": "SUCCESS" if error is None else "FAILED",
+        "error_message": error,
+        "duration_seconds": round(Decimal((now - started).total_seconds()), 2),
+        "created_at": now,
     }
-    draft.append(RUN_LOG.name, conform(entry.withColumns(details), RUN_LOG, now))
+    row = small_frame(draft.spark, [[entry.get(column) for column in RUN_LOG.columns]], RUN_LOG.struct)
+    rate = (rejection_points("rows_rejected", "rows_extracted") / 100).cast(RUN_LOG.field("rejection_rate").type)
+    draft.append(RUN_LOG.name, row.withColumn("rejection_rate", rate))

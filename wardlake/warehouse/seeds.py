@@ -46,7 +46,7 @@ def standard_departments(spark: SparkSession) -> DataFrame:
 
 
 def placeholder_doctors(departments: DataFrame, count: int = PLACEHOLDER_DOCTORS) -> DataFrame:
-    """A numbered roster for a hospital that supplies none. Specialists without a department of their type are left out."""
+    """A numbered roster for a hospital that supplies none, less the specialists whose department type it lacks."""
     index = F.col("id")
     turn = index % len(SPECIALISTS) + 1
     roster = departments.sparkSession.range(count).select(

@@ -1,6 +1,7 @@
 -- uses: stored_rows
 WITH cells AS (
-    SELECT table_name, row_id, unnest(json_keys(stored)) AS column_name, unnest(json_extract_string(stored, '$.*')) AS cell
+    SELECT table_name, row_id, unnest(json_keys(stored)) AS column_name,
+           unnest(json_extract_string(stored, '$.*')) AS cell
     FROM stored_rows
 ),
 widths AS (

@@ -5,7 +5,8 @@ WITH stripped AS (
     WHERE load_timestamp IS NOT NULL
 ),
 latest AS (
-    SELECT * FROM stripped QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY load_timestamp DESC, raw_id DESC) = 1
+    SELECT * FROM stripped
+    QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY load_timestamp DESC, raw_id DESC) = 1
 ),
 merged AS (
     SELECT p.patient_id, p.updated_at, f.load_timestamp,
