@@ -1,10 +1,16 @@
 """The few file operations that jobs need, on any file system that Spark can reach (HDFS, object stores, local)."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """Spark's readers take every path as a glob pattern. This is the pattern that matches just the path itself."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", str(path))
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system."""
 
@@ -21,10 +27,6 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The full addresses of the entries that match."""
-        return [status.getPath().toString() for status in self._fs.globStatus(self._child(pattern)) or []]
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -67,6 +67,15 @@ def _scaling(points: DataFrame) -> SegmentModel | None:
     return None if None in means else SegmentModel(list(means), list(scales), [])
 
 
+def _centres(vectors: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    if len(few := vectors.take(segments + 1)) <= segments:
+        return sorted(row.features.toArray().tolist() for row in few)
+    runs = [KMeans(k=segments, weightCol="patients", seed=seed + run, maxIter=100, tol=1e-3) for run in range(RESTARTS)]
+    fitted = concurrently(vectors.sparkSession, [partial(run.fit, vectors) for run in runs])
+    best = min(fitted, key=lambda clustering: clustering.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def fit(measures: DataFrame, segments: int = 4, seed: int = 0) -> SegmentModel:
     """The best of several k-means runs, with segments numbered from the most stays per patient to the fewest.
 
@@ -77,10 +86,7 @@ def fit(measures: DataFrame, segments: int = 4, seed: int = 0) -> SegmentModel:
     if model is None:
         return SegmentModel([], [], [])
     vectors = points.select(array_to_vector(F.array(*model.point())).alias("features"), "patients")
-    runs = [KMeans(k=segments, weightCol="patients", seed=seed + run, maxIter=100, tol=1e-3) for run in range(RESTARTS)]
-    fitted = concurrently(measures.sparkSession, [partial(run.fit, vectors) for run in runs])
-    best = min(fitted, key=lambda clustering: clustering.summary.trainingCost)
-    model = replace(model, centres=[centre.tolist() for centre in best.clusterCenters()])
+    model = replace(model, centres=_centres(vectors, segments, seed))
     mean_stays = F.sum(F.col("total_admissions") * F.col("patients")) / F.sum("patients")
     ranking = sorted(model.assign(points).groupBy("segment").agg(mean_stays).collect(), key=lambda row: -row[1])
     return replace(model, centres=[model.centres[row.segment - 1] for row in ranking])

@@ -27,6 +27,7 @@ from wardlake.session import small_frame, union_all, utc_now
 from wardlake.sources.feed_files import read_folder
 from wardlake.sources.store import Location, Snapshot, TableStore, open_tables, output_store, read_table, working_copy
 from wardlake.warehouse.crosswalk import CROSSWALK
+from wardlake.warehouse.keys import table_growth
 from wardlake.warehouse.load import LoadOptions
 
 
@@ -74,23 +75,11 @@ def etl_incremental_run(
     warehouse = working_copy(spark, source, output)
     before = warehouse.snapshot()
     result = _load(source, warehouse, as_of, FEEDS)
-    keys = union_all(
-        tables[table.name].select(F.lit(table.name).alias("table_name"), F.col(table.key).alias(moment))
-        for moment, tables in (("before", before), ("after", result.published))
-        for table in (PATIENTS, ADMISSIONS, LAB_RESULTS)
-    )
-    sizes = keys.groupBy("table_name").agg(
-        F.count("before").alias("rows_before"),
-        F.count("after").alias("rows_after"),
-        F.max("after").alias("largest_key"),
-    )
-    counts = ["extracted", "rejected", "transformed", "quarantined", "skipped", "loaded"]
-    return (
-        _counts_per_feed(result, "table_name", counts)
-        .join(sizes, "table_name", "left")
-        .fillna(0, ["rows_before", "rows_after"])
-        .select("table_name", "rows_before", *[f"rows_{count}" for count in counts], "rows_after", "largest_key")
-    )
+    sizes = table_growth(before, result.published, (PATIENTS, ADMISSIONS, LAB_RESULTS))
+    reported = ["extracted", "rejected", "transformed", "quarantined", "skipped", "loaded"]
+    counts = _counts_per_feed(result, "table_name", reported)
+    columns = ["table_name", "rows_before", *counts.columns[1:], "rows_after", "largest_key"]
+    return sizes.join(counts, "table_name").select(columns)
 
 
 def load_patients(

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.filesystem import OwnFolder
+from wardlake.filesystem import OwnFolder, literal_pattern
 from wardlake.session import is_local
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -65,4 +65,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_pattern(path))

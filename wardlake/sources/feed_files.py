@@ -11,7 +11,7 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.filesystem import Folder
+from wardlake.filesystem import Folder, literal_pattern
 from wardlake.functions.text import fold
 from wardlake.operators.sizing import use_all_cores
 from wardlake.schema import FEED_FILES, FEEDS, Feed
@@ -137,7 +137,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     UTF-8 have no content and are therefore reported as unreadable.
     """
     root = Folder(spark, folder).uri
-    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_pattern(root))
     # The scan skips empty files, but the listing that Spark made for it has them.
     names = sorted(unquote(urlsplit(uri).path).removeprefix(f"{urlsplit(root).path}/") for uri in scanned.inputFiles())
     listed = small_frame(spark, enumerate(names, start=1), "file_id long, file_name string")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.filesystem import Folder, OwnFolder
+from wardlake.filesystem import Folder, OwnFolder, literal_pattern
 from wardlake.operators.dedup import last_per_key
 from wardlake.schema import ALL_TABLES
 from wardlake.scratch import scratch_path, scratch_scope
@@ -76,7 +76,7 @@ class Snapshot:
         return self[name] if name in self else None
 
     def _scan(self, schema: StructType, *paths: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*map(literal_pattern, paths))
 
     def _current_partitions(self, table: StoredTable, schema: StructType) -> DataFrame:
         partition = F.col(table.partition_column).cast("string")

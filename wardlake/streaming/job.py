@@ -1,12 +1,12 @@
 """Reading a growing folder as a stream, and publishing each micro-batch exactly once."""
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlake.filesystem import literal_pattern
 from wardlake.schema import Table
 from wardlake.session import small_frame
 from wardlake.sources.store import Draft, TableStore
@@ -21,7 +21,7 @@ def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch:
     """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": DEFAULT_BATCH_BYTES}
     # The file source takes a single file only when its path is written as a pattern.
-    pattern = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(folder)) + f"/{{{table.name}.parquet}}"
+    pattern = f"{literal_pattern(folder)}/{{{table.name}.parquet}}"
     return spark.readStream.schema(table.struct).options(**limit).parquet(pattern)
 
 

@@ -1,10 +1,15 @@
 """Surrogate keys, and the links from the source systems' ids to them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.ordering import number_rows
+from wardlake.schema import Table
+from wardlake.session import union_all
+from wardlake.sources.store import Snapshot
 from wardlake.warehouse.outcomes import EXISTS, INSERTED, ORPHAN
 
 
@@ -17,6 +22,20 @@ def next_key(stored: DataFrame, key: str) -> int:
     return stored.agg(following_key(key)).first()[0]
 
 
+def table_growth(before: Snapshot, after: Snapshot, tables: Sequence[Table]) -> DataFrame:
+    """Per table, `rows_before` and `rows_after` a change and the `largest_key` after it."""
+
+    def sizes(table: Table) -> list[DataFrame]:
+        name, rows = F.lit(table.name).alias("table_name"), F.count("*")
+        return [
+            before[table.name].agg(name, rows.alias("rows_before")),
+            after[table.name].agg(name, rows.alias("rows_after"), F.max(table.key).alias("largest_key")),
+        ]
+
+    both = union_all(size for table in tables for size in sizes(table))
+    return both.groupBy("table_name").agg(*[F.max(column).alias(column) for column in both.columns[1:]])
+
+
 def key_per_source_id(stored: DataFrame, source_id: str, key: str) -> DataFrame:
     """The smallest key that holds each source id. Null and empty ids identify nobody."""
     return stored.where(F.col(source_id) != "").groupBy(source_id).agg(F.min(key).alias(key))

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.schema import REPORTING_DATE, WAREHOUSE_TABLES
-from wardlake.session import union_all
-from wardlake.sources.store import Location, Snapshot, open_tables, working_copy
+from wardlake.sources.store import Location, open_tables, working_copy
 from wardlake.warehouse import deletion, integrity, updates
-from wardlake.warehouse.keys import following_key
+from wardlake.warehouse.keys import table_growth
 
 
 def check_value_rules(spark: SparkSession, location: Location, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -64,27 +63,8 @@ def delete_with_dependants(
 
 def reset_patient_tables(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """Empty patients and everything that depends on them, and show each table's rows and next key."""
-
-    def keys(tables: Snapshot, is_after: bool) -> list[DataFrame]:
-        return [
-            tables[table.name].select(
-                F.lit(table.name).alias("table_name"),
-                F.lit(is_after).alias("is_after"),
-                F.when(F.lit(is_after), F.col(table.key)).alias("key"),
-            )
-            for table in WAREHOUSE_TABLES
-        ]
-
     warehouse = working_copy(spark, location, output)
-    before = keys(warehouse.snapshot(), is_after=False)
+    before = warehouse.snapshot()
     deletion.reset(warehouse)
-    after = keys(warehouse.snapshot(), is_after=True)
-    return (
-        union_all(before + after)
-        .groupBy("table_name")
-        .agg(
-            F.count_if(~F.col("is_after")).alias("rows_before"),
-            F.count_if("is_after").alias("rows_after"),
-            following_key("key").alias("next_key"),
-        )
-    )
+    sizes = table_growth(before, warehouse.snapshot(), WAREHOUSE_TABLES)
+    return sizes.withColumn("next_key", F.coalesce("largest_key", F.lit(0)) + 1).drop("largest_key")
