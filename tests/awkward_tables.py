@@ -16,6 +16,8 @@ from tests.support import write_tables
 
 DATE_STYLES = ("%Y-%m-%d", "%m/%d/%Y", "%d-%m-%Y", "%d/%m/%Y", "%Y/%m/%d", "%b %d, %Y", "%d %B %Y")
 NOT_DATES = (None, "", "N/A", "00/00/0000", "02/30/2023", "4/5/23", "15 Apr 2023", "2023-04-15 10:00:00", "0000-01-01")
+# Each spell straddles a day on which some report starts, ends or splits.
+BUSY_SPELLS = (date(2020, 12, 20), date(2021, 12, 15), date(2023, 5, 1), date(2023, 12, 1), date(2024, 5, 1))
 WARDS = ("Emergency North", "Intensive Care", "Heart Centre", "Heart Centre", "heart centre", "Zürich Wing", "")
 CODES = ("I10", "I10", "i10", " I10\t", "J18.9", "j18.9", "E11.9", "S72.001", "I509", "", "K35.80      ", "Ä11")
 NAMES = ("Ann", "ANN", "Ann ", "Bo", "Çelik", "Dee", "Eli", "Flo", "O'Neil, Jr.", 'Max "M"', "", "N" * 51)
@@ -36,8 +38,7 @@ class AwkwardTables:
         return 1 if self.random.random() < 1 / 3 else self.random.randrange(count)
 
     def day(self) -> date:
-        around = self.pick(date(2020, 12, 20), date(2021, 12, 15), date(2023, 5, 1), date(2023, 12, 1), date(2024, 5, 1))
-        return around + timedelta(days=self.random.randrange(75))
+        return self.pick(*BUSY_SPELLS) + timedelta(days=self.random.randrange(75))
 
     def moment(self) -> datetime:
         return datetime(2023, 12, 30) + timedelta(hours=12 * self.random.randrange(9))
@@ -127,7 +128,8 @@ class AwkwardTables:
             for feed, record in makers.items()
             for content in [*(self.file_text(feed, record) for _ in range(12)), None, "", "Export stopped\n", '[{"a":']
         ]
-        files += [*self.random.sample(files, 12), {"feed": "Patients", "file_name": "stray", "content": "patient_id\n1"}]
+        files += self.random.sample(files, 12)
+        files.append({"feed": "Patients", "file_name": "stray", "content": "patient_id\n1"})
         file_ids = self.random.sample(range(-5, 500), len(files))
         return [file | {"file_id": file_id, "received_at": self.moment()} for file, file_id in zip(files, file_ids)]
 

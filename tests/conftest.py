@@ -4,29 +4,27 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
-from tests.support import settings
-from wardlake.operators import joins
+from tests.support import plans_for_large_tables
 from wardlake.session import build_session
 from wardlake.sources.store import TableStore
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))},
-    )
+    local_settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+    }
+    session = build_session("local[*]", local_settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
 @pytest.fixture
-def as_on_a_cluster(spark, monkeypatch):
-    """Treat every table as large: nothing is broadcast, shuffles keep their partitions, and hot keys are noticed."""
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+def as_on_a_cluster(spark):
+    with plans_for_large_tables(spark):
         yield
 
 

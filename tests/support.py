@@ -1,9 +1,11 @@
 """Building small tables and comparing results. All people and records in the tests are made up."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from wardlake.operators import joins
 from wardlake.schema import ALL_TABLES, BIGINT, BOOLEAN, DATE, INT, TEXT, TIMESTAMP, Field, Table
 
 _FILLERS = {BIGINT: 1, INT: 1, TEXT: "x", BOOLEAN: False, DATE: date(2020, 1, 1), TIMESTAMP: datetime(2020, 1, 1)}
@@ -73,10 +76,12 @@ def values(result: DataFrame, column: str) -> list:
 def assert_same_rows(actual: Iterable[Iterable], expected: Iterable[Iterable], tolerance: float = 0) -> None:
     actual, expected = in_order(actual), in_order(expected)
     assert len(actual) == len(expected)
+
+    def within_tolerance(value):
+        return pytest.approx(value, rel=tolerance, abs=tolerance) if isinstance(value, float) else value
+
     for got, wanted in zip(actual, expected):
-        assert got == tuple(
-            pytest.approx(value, rel=tolerance, abs=tolerance) if isinstance(value, float) else value for value in wanted
-        )
+        assert got == (tuple(map(within_tolerance, wanted)) if tolerance else wanted)
 
 
 @contextmanager
@@ -89,3 +94,22 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def plans_for_large_tables(spark: SparkSession) -> Iterator[None]:
+    """Treat every table as large: nothing is broadcast, shuffles keep their partitions, and hot keys are noticed."""
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, large), mock.patch.object(joins, "SAMPLE_FRACTION", 1.0):
+        yield
+
+
+def run_side_by_side(request: pytest.FixtureRequest, work: Callable[[str], object]) -> dict[str, Future]:
+    """Do the work for the `name` of every selected test that uses the requesting fixture.
+
+    Tiny Spark jobs mostly wait, so this is several times faster than one test after another. An error surfaces in
+    the test that asks for that result.
+    """
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(8) as pool:
+        return {name: pool.submit(work, name) for name in names}

@@ -24,7 +24,8 @@ def test_every_query_is_listed_and_needs_only_a_session_and_a_location(run):
     assert [line.split()[0] for line in run("list").splitlines()] == list(named_queries())
     for query in named_queries().values():
         parameters = inspect.signature(query).parameters.values()
-        assert [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "location"]
+        required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+        assert required == ["spark", "location"]
 
 
 def test_options_take_the_types_that_the_query_declares():

@@ -106,7 +106,8 @@ def test_decimals_are_rounded_as_written(check):
 def test_ratios_put_halves_away_from_zero(spark):
     pairs = [(part, whole) for part in range(-60, 61) for whole in (1, 3, 4, 8, 20, 160, 800)]
     table = small_frame(spark, [*pairs, (1, 0), (None, 5)], "a long, b long")
-    actual = {(a, b): rest for a, b, *rest in table.select("*", numbers.ratio("a", "b", 1), numbers.percent("a", "b")).collect()}
+    rounded = table.select("*", numbers.ratio("a", "b", 1), numbers.percent("a", "b"))
+    actual = {(a, b): rest for a, b, *rest in rounded.collect()}
 
     def exactly(part, whole, step):
         return float((Decimal(part) / whole).quantize(Decimal(step), ROUND_HALF_UP))

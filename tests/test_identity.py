@@ -55,9 +55,9 @@ class People:
         column = self.random.choice(["first_name", "last_name", "date_of_birth"])
         value, place = person[column], self.random.randrange(5)
         if column == "date_of_birth":
-            exchanged = value.day <= 12 and value.day != value.month
-            month, day = (value.day, value.month) if exchanged else (value.month, value.day + (10 if value.day < 15 else -10))
-            return person | {column: value.replace(month=month, day=day)}
+            if value.day <= 12 and value.day != value.month:
+                return person | {column: value.replace(month=value.day, day=value.month)}
+            return person | {column: value.replace(day=value.day + (10 if value.day < 15 else -10))}
         head, this, following, tail = value[:place], value[place], value[place + 1], value[place + 2 :]
         slips = [f"é{following}", following, f"é{this}{following}", f"{following}{this}"]
         return person | {column: head + self.random.choice(slips) + tail}

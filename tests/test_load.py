@@ -17,10 +17,8 @@ from wardlake.warehouse.outcomes import RowCounts
 
 
 def person(source_id, name, **details):
-    return {"patient_id": source_id, "first_name": name, "last_name": "Lee", "date_of_birth": "1980-04-15"} | {
-        "gender": "F",
-        **details,
-    }
+    usual = {"last_name": "Lee", "date_of_birth": "1980-04-15", "gender": "F"}
+    return usual | {"patient_id": source_id, "first_name": name} | details
 
 
 def stay(source_id, patient, **details):
@@ -29,7 +27,8 @@ def stay(source_id, patient, **details):
 
 
 def result(source_id, **details):
-    return {"admission_id": source_id, "test_name": "Sodium", "test_date": "2024-01-11", "result_value": "1.0005"} | details
+    usual = {"test_name": "Sodium", "test_date": "2024-01-11", "result_value": "1.0005"}
+    return usual | {"admission_id": source_id} | details
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +38,9 @@ def source(spark, tmp_path_factory):
         departments=[{"department_id": 4, "department_name": "Ward"}],
         doctors=[{"doctor_id": 8, "source_doctor_id": "D1", "department_id": 4}],
         patients=[{"patient_id": 50, "source_patient_id": "P0"}],
-        admissions=[{"admission_id": 70, "source_admission_id": "A0", "patient_id": 50, "doctor_id": 8, "department_id": 4}],
+        admissions=[
+            {"admission_id": 70, "source_admission_id": "A0", "patient_id": 50, "doctor_id": 8, "department_id": 4}
+        ],
         etl_run_log=[{"log_id": 9}],
         patients_raw=[
             person(" P1 ", "Ann"),
@@ -84,8 +85,8 @@ def test_new_rows_get_the_next_keys_and_their_parents(first_load):
         (51, "P1", "Ann"),
         (52, "P5", "Ed"),
     ]
-    stays = rows(tables["admissions"], "admission_id", "source_admission_id", "patient_id", "doctor_id", "department_id")
-    assert stays == [(70, "A0", 50, 8, 4), (71, "A1", 51, 8, 4), (72, "A3", 52, 8, 5)]
+    keys = ["admission_id", "source_admission_id", "patient_id", "doctor_id", "department_id"]
+    assert rows(tables["admissions"], *keys) == [(70, "A0", 50, 8, 4), (71, "A1", 51, 8, 4), (72, "A3", 52, 8, 5)]
     assert rows(tables["departments"], "department_id", "department_name") == [(4, "Ward"), (5, "Unknown")]
     results = rows(tables["lab_results"], "lab_result_id", "admission_id", "result_value")
     assert results == [(key, parent, Decimal("1.001")) for key, parent in [(1, 71), (2, 71), (3, 70)]]
@@ -114,7 +115,8 @@ def test_refused_rows_are_marked_and_quarantined_as_delivered(first_load):
         (5, True, "source_doctor_id is not among the doctors"),
         (6, True, "length_of_stay is too large"),
     ]
-    assert rows(tables["lab_results_quarantine"], "raw_id", "log_id", "outcome") == [(4, 10, "orphan"), (5, 10, "invalid")]
+    results = rows(tables["lab_results_quarantine"], "raw_id", "log_id", "outcome")
+    assert results == [(4, 10, "orphan"), (5, 10, "invalid")]
 
 
 def test_the_run_is_counted_and_logged(first_load):
@@ -160,9 +162,10 @@ def test_a_failure_half_way_publishes_only_its_log_row(spark, source, delivery):
     with pytest.raises(OSError, match="disk full"):
         Loader(warehouse, on_written=stop_after_patients).load_staged(delivery)
     after = warehouse.snapshot()
-    assert [name for name in after.tables if list(after.tables[name].paths) != source.tables[name].paths] == ["etl_run_log"]
-    failed = warehouse["etl_run_log"].where("log_id = 10")
-    assert rows(failed, "status", "rows_extracted", "rows_loaded", "error_message") == [("FAILED", 0, 0, "OSError: disk full")]
+    assert [name for name, table in after.tables.items() if table.paths != source.tables[name].paths] == ["etl_run_log"]
+    failed = warehouse["etl_run_log"].where("log_id = 10").first()
+    assert (failed.status, failed.error_message) == ("FAILED", "OSError: disk full")
+    assert (failed.rows_extracted, failed.rows_transformed, failed.rows_loaded, failed.rows_rejected) == (0, 0, 0, 0)
 
 
 def test_a_strict_load_fails_instead_of_quarantining(spark, source, delivery):

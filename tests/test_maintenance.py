@@ -41,13 +41,14 @@ def test_a_purge_stores_what_it_reports_and_makes_no_orphans(warehouse):
     before = warehouse.snapshot()
     actions = deletion.purge(warehouse, CUTOFF)
     after = warehouse.snapshot()
-    done = {(table, action): count for table, action, count in rows(actions.groupBy("table_name", "action").sum("row_count"))}
+    totals = actions.groupBy("table_name", "action").sum("row_count")
+    done = {(table, action): count for table, action, count in rows(totals)}
     for name in ("doctors", "patients", "admissions", "diagnoses", "medications", "lab_results"):
         assert before[name].count() - after[name].count() == done[name, "deleted"]
         assert after[name].schema == before[name].schema
     assert after["medications"].exceptAll(before["medications"]).count() == done["medications", "set_null"]
-    orphans = [set(rows(integrity.check_foreign_keys(t), "child_table", "key_column", "missing_key")) for t in (before, after)]
-    assert orphans[1] <= orphans[0]
+    key = ["child_table", "key_column", "missing_key"]
+    assert integrity.check_foreign_keys(after).join(integrity.check_foreign_keys(before), key, "left_anti").isEmpty()
 
 
 def test_a_purge_that_fails_on_one_table_changes_none(warehouse, monkeypatch):
@@ -65,8 +66,8 @@ def test_a_purge_that_fails_on_one_table_changes_none(warehouse, monkeypatch):
 
 
 def test_a_purged_patient_leaves_the_crosswalk(spark, tmp_path):
-    folder = write_tables(tmp_path, patients=[{}, {}], admissions=[{"patient_id": 1, "discharge_date": date(2020, 1, 2)}])
-    warehouse = working_copy(spark, folder)
+    old_stay = {"patient_id": 1, "discharge_date": date(2020, 1, 2)}
+    warehouse = working_copy(spark, write_tables(tmp_path, patients=[{}, {}], admissions=[old_stay]))
     links = [("P1", 1, "direct"), ("P2", 2, "direct"), ("P3", 1, "duplicate"), ("P4", None, "unresolved")]
     with warehouse.change() as draft:
         draft.replace(CROSSWALK, small_frame(spark, links, "source_patient_id string, patient_id long, link string"))

@@ -151,7 +151,7 @@ def test_copies_of_one_stay_are_not_compared_with_each_other(spark):
     """Comparing these with each other would take 90 billion steps."""
     copies = 300_000
     admitted = F.date_add(F.lit(date(2024, 1, 1)), F.when(F.col("id") == copies, 9).otherwise(0))
-    stays = spark.range(copies + 1).select("id", F.lit(1), admitted, F.date_add(admitted, 2)).toDF(*returns.STAY_COLUMNS)
+    stays = spark.range(copies + 1).select("id", F.lit(1), admitted, admitted + 2).toDF(*returns.STAY_COLUMNS)
     pairs = returns.pair_with_returns(returns.stays_with_returns(stays, stays), stays)
     assert rows(pairs.groupBy("readmission_id", "days_between").count()) == [(copies, 7, copies)]
     assert largest_share(pairs) < 0.3

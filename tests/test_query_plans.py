@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.support import plans_for_large_tables, run_side_by_side
 from wardlake.analytics import queries
 from wardlake.catalog import named_queries
 from wardlake.cleaning import feeds
@@ -29,10 +30,15 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
+@pytest.fixture(scope="module")
+def reports(request, spark, sample_tables):
+    with plans_for_large_tables(spark):
+        return run_side_by_side(request, lambda name: named_queries()[name](spark, sample_tables))
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_have_no_nested_loops_and_no_row_by_row_python(spark, sample_tables, plan_of, name):
-    plan = plan_of(named_queries()[name](spark, sample_tables))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+def test_reports_have_no_nested_loops_and_no_row_by_row_python(reports, plan_of, name):
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan_of(reports[name].result()))
 
 
 def test_a_slice_is_filtered_in_the_scan(spark, sample_tables, plan_of):

@@ -71,7 +71,7 @@ def test_random_json_survives_writing_and_reading(spark):
         ]
         contents.append(json.dumps(records, indent=chance.choice([None, 2]), ensure_ascii=chance.choice([True, False])))
         for number, record in enumerate(records, start=1):
-            texts = [value if value is None or isinstance(value, str) else json.dumps(value) for value in record.values()]
+            texts = [value if isinstance(value, str | None) else json.dumps(value) for value in record.values()]
             expected.append((file_id, number, *texts))
     assert_same_rows(feed_files.extract_records(files(spark, LAB_FEED, *contents), LAB_FEED).collect(), expected)
 
@@ -85,7 +85,9 @@ def test_very_long_values_are_read_whole(spark):
 
 
 def test_json_numbers_keep_their_spelling_and_keys_are_matched_loosely(spark):
-    content = '[{" RESULT_Value\\t": 4.250, "test_name": "", "x": 1}, {"result_value": 1E+2}, {"result_value": -0.0}, {}]'
+    content = """[
+        {" RESULT_Value\\t": 4.250, "test_name": "", "x": 1}, {"result_value": 1E+2}, {"result_value": -0.0}, {}
+    ]"""
     records = feed_files.extract_records(files(spark, LAB_FEED, content), LAB_FEED)
     assert rows(records, "record_number", "result_value", "test_name") == [
         (1, "4.250", ""),
@@ -97,7 +99,8 @@ def test_json_numbers_keep_their_spelling_and_keys_are_matched_loosely(spark):
 
 def test_json_that_is_not_one_complete_array_of_objects_gives_nothing(spark):
     broken = [None, "", " ", "null", "12", '{"a": "b"}', '[{"a": "b"}, {"a":', '[{"a": "b"}', "[1]", "[null]", "[[]]"]
-    broken += ['[{"a": "b"}] junk', "[{}][{}]", "[{}],[{}]", "[{}]]", "[{},]", "[{'a': 'b'}]", '[{"a": 012}]', "[{1: 2}]"]
+    broken += ['[{"a": "b"}] junk', "[{}][{}]", "[{}],[{}]", "[{}]]", "[{},]"]
+    broken += ["[{'a': 'b'}]", '[{"a": 012}]', "[{1: 2}]"]
     delivered = files(spark, LAB_FEED, *broken, " [ ]\n")
     assert feed_files.extract_records(delivered, LAB_FEED).isEmpty()
     statuses = [status for _, status in rows(feed_files.account_for_files(delivered), "file_id", "status")]

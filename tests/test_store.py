@@ -5,7 +5,7 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows, values
+from tests.support import in_order, rows, values
 from wardlake import scratch
 from wardlake.session import concurrently, small_frame
 from wardlake.sources import store as stores
@@ -82,7 +82,7 @@ def test_upserts_replace_by_key_also_when_it_is_null(spark, store, monkeypatch):
         with store.change() as draft:
             draft.upsert("t", small_frame(spark, [(key, batch) for key in keys], "key string, batch long"), ["key"])
         expected |= dict.fromkeys(keys, batch)
-        assert sorted(store["t"].collect(), key=str) == sorted(small_frame(spark, expected.items(), store["t"].schema).collect(), key=str)
+        assert rows(store["t"]) == in_order(expected.items())
     assert len(store.snapshot().tables["t"].paths) == 2
 
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_same_rows, duckdb_over, rows, values
+from tests.support import arrow_table, assert_same_rows, duckdb_over, rows, run_side_by_side, values
 from wardlake.catalog import specification
 from wardlake.schema import ADMISSIONS, ALL_TABLES, DEPARTMENTS, FEEDS, LAB_FEED, LAB_RESULTS
 from wardlake.streaming import alerts, feeds, figures, queries
@@ -37,15 +37,25 @@ def forget_last_commit(output: Path) -> None:
     (commits / f".{last.name}.crc").unlink(missing_ok=True)
 
 
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, awkward_tables, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+
+    def run(name):
+        landing, output = folder / name / "landing [1]", folder / name / "output"
+        for part in range(PARTS):
+            deliver(awkward_tables, landing, part)
+            result = getattr(queries, name)(spark, str(landing), str(output))
+            if part == 1:
+                forget_last_commit(output)
+        return result.collect()
+
+    return run_side_by_side(request, run)
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_arrival_with_restarts_and_a_replayed_batch(spark, awkward_tables, tmp_path, name):
-    landing, output = tmp_path / "landing [1]", tmp_path / "output"
-    for part in range(PARTS):
-        deliver(awkward_tables, landing, part)
-        result = getattr(queries, name)(spark, str(landing), str(output))
-        if part == 1:
-            forget_last_commit(output)
-    assert_same_rows(result.collect(), duckdb_over(awkward_tables).sql(specification(name)).fetchall())
+def test_shuffled_arrival_with_restarts_and_a_replayed_batch(interrupted_runs, awkward_tables, name):
+    assert_same_rows(interrupted_runs[name].result(), duckdb_over(awkward_tables).sql(specification(name)).fetchall())
 
 
 def test_a_batch_that_fails_after_writing_is_invisible_and_done_again(spark, awkward_tables, tmp_path, store):
