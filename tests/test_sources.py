@@ -5,6 +5,7 @@ import io
 import json
 import random
 from datetime import date, datetime
+from unittest import mock
 from uuid import uuid4
 
 import pytest
@@ -165,7 +166,14 @@ def test_values_survive_a_database_and_a_second_write_replaces_the_first(spark):
         assert (read.dtypes, rows(read)) == (stays.dtypes, rows(stays))
     assert read.select(F.spark_partition_id()).distinct().count() > 1
     database.write_table(stays, "stays", append=True)
-    assert rows(database.read_query(spark, "SELECT COUNT(*) AS n FROM stays")) == [(6,)]
+    assert database.count(spark, "stays") == 6
+
+
+def test_a_table_that_a_retried_task_wrote_twice_is_written_anew(spark):
+    database = jdbc.Database.embedded(spark, f"test{uuid4().hex}")
+    with mock.patch.object(jdbc.Database, "count", side_effect=[4, 3]) as count:
+        database.write_table(spark.range(3), "numbers")
+    assert (count.call_count, database.count(spark, "numbers")) == (2, 3)
 
 
 def test_credentials_come_from_the_environment_and_are_not_shown(monkeypatch):

@@ -106,6 +106,15 @@ def test_one_partition_is_replaced_and_read_alone(spark, store):
     assert rows(store["t"].where(F.col("month") == february)) == [(february, "new")]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_sorted_compaction_gives_each_file_its_own_range(spark, store):
+    with store.change() as draft:
+        draft.append("t", spark.range(4000).withColumn("day", F.col("id") % 40))
+        draft.compact("t", sort_by=["day"])
+    assert (store["t"].count(), len(store["t"].inputFiles())) == (4000, 8)
+    assert store["t"].where("day = 7").select(F.input_file_name()).distinct().count() <= 2
+
+
 def test_routing_fills_several_tables_in_one_pass(spark, store):
     numbers = spark.range(4).withColumn("note", F.lit("n"))
     with store.change() as draft:

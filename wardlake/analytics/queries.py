@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.analytics import dashboard, doctors, labs, profiling, rates, readmissions, risk, runs, trends
+from wardlake.analytics import dashboard, doctors, labs, profiling, rates, readmissions, risk, runs, summaries, trends
 from wardlake.cleaning import feeds
 from wardlake.schema import REPORTING_DATE
 from wardlake.session import timestamp_literal
@@ -65,7 +65,19 @@ def los_by_department_type(spark: SparkSession, location: Location) -> DataFrame
 
 def executive_summary(spark: SparkSession, location: Location) -> DataFrame:
     """Patients, stays, rate, mean stay and the leading readmission diagnosis in one row."""
-    return rates.executive_summary(read_table(spark, location, "admissions"))
+    return summaries.executive_summary(read_table(spark, location, "admissions"))
+
+
+def executive_kpis(spark: SparkSession, location: Location) -> DataFrame:
+    """The five headline figures of the dashboard."""
+    return summaries.executive_kpis(*read_tables(spark, location, "admissions", "etl_run_log"))
+
+
+def key_insights(spark: SparkSession, location: Location) -> DataFrame:
+    """The findings in brief: overall rate, worst department, high-risk patients and mean stay."""
+    tables = open_tables(spark, location)
+    parts = (overall_readmission_rate, rate_by_department, high_risk_count)
+    return summaries.key_insights(*[query(spark, tables) for query in parts])
 
 
 def monthly_running_total(spark: SparkSession, location: Location) -> DataFrame:

@@ -135,21 +135,3 @@ def los_by_department_type(admissions: DataFrame, departments: DataFrame) -> Dat
         )
         .orderBy("department_name", F.desc("avg_length_of_stay"), "admission_type")
     )
-
-
-def executive_summary(admissions: DataFrame) -> DataFrame:
-    """One row: patients, stays, rate, mean stay and the commonest code of readmissions. No row if there are none."""
-    flagged_codes = admissions.where("readmission_flag").groupBy("primary_diagnosis_code").count()
-    commonest = flagged_codes.orderBy(F.desc("count"), "primary_diagnosis_code").limit(1).drop("count")
-    return (
-        add_up(stay_totals(admissions, "patient_id"))
-        .where(F.col("flagged") > 0)
-        .select(
-            F.col("members").alias("total_patients"),
-            F.col("stays").alias("total_admissions"),
-            F.col("flagged").alias("total_readmissions"),
-            readmission_rate().alias("overall_readmission_rate_pct"),
-            mean_stay().alias("avg_length_of_stay"),
-            commonest.scalar().alias("top_readmission_diagnosis"),
-        )
-    )

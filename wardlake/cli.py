@@ -148,7 +148,7 @@ def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     with _existing(spark, args.warehouse).change() as draft:
-        draft.compact(args.table)
+        draft.compact(args.table, args.sort_by)
 
 
 def _retired(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -214,7 +214,8 @@ def _parser() -> argparse.ArgumentParser:
     purge = command("purge", _purge, "Delete old stays and what depends on them.", "warehouse")
     purge.add_argument("--discharged-before", type=date.fromisoformat, required=True)
     command("reset", _reset, "Empty patients and all that depends on them.", "warehouse")
-    command("compact", _compact, "Rewrite a table into evenly sized files.", "warehouse", "table")
+    compact = command("compact", _compact, "Rewrite a table into evenly sized files.", "warehouse", "table")
+    compact.add_argument("--sort-by", nargs="+", default=[], metavar="COLUMN", help="speeds up filters on these")
     retired = command("retired", _retired, "List the folders that recent versions no longer use.", "warehouse")
     retired.add_argument("--keep-versions", type=int, default=1)
     export = command("export", _export, f"Write a table to the database in {URL_VARIABLE}.", "location", "table")

@@ -48,24 +48,37 @@ def comparable_records(patients_raw: DataFrame, patients: DataFrame) -> DataFram
     return materialize(stored.unionByName(delivered)).dropna(subset=list(SPELLING))
 
 
-def _slip_keys(column: str) -> Column:
-    """Hashes that two spellings share if they differ only by one slip in this column.
+def _parts_in_doubt(spellings: DataFrame) -> DataFrame:
+    """The `text` of each `part` of a spelling whose `context`, the other two parts, also occurs in another spelling.
+
+    A slip leaves two parts intact, so no other text needs its variants made.
+    """
+
+    def part(column: str) -> Column:
+        context = F.xxhash64(F.lit(column), *[name for name in SPELLING if name != column])
+        return F.struct(F.lit(column).alias("part"), F.col(column).alias("text"), context.alias("context"))
+
+    parts = spellings.select("record", F.inline(F.array(*[part(column) for column in SPELLING])))
+    shared = parts.groupBy("context").count().where(F.col("count") > 1).select("context")
+    return lookup_join(parts, shared, "context", "left_semi", row_id="record")
+
+
+def _slip_keys() -> Column:
+    """Hashes that two parts in doubt share if their contexts are equal and their texts differ by one slip.
 
     Dropping at most one character from each makes them equal after a wrong, missing, extra or swapped character.
     """
-    text = F.col(column)
-    others = [name for name in SPELLING if name != column]
+    text = F.col("text")
 
     def key(variant: Column) -> Column:
-        return F.xxhash64(F.lit(column), *others, variant)
+        return F.xxhash64("context", variant)
 
     places = F.sequence(F.lit(1), F.length(text) + 1)
     keys = F.transform(places, lambda place: key(F.overlay(text, F.lit(""), place, 1)))
-    if column == "birth_date":
-        # Feeds write both month/day and day/month, so those two get exchanged as well.
-        year, month, day = text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)
-        keys = F.array_append(keys, key(F.concat_ws("/", year, F.least(month, day), F.greatest(month, day))))
-    return F.array_distinct(keys)
+    # Feeds write both month/day and day/month, so those two get exchanged as well.
+    year, month, day = text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)
+    either_order = key(F.concat_ws("/", year, F.least(month, day), F.greatest(month, day)))
+    return F.array_distinct(F.when(F.col("part") == "birth_date", F.array_append(keys, either_order)).otherwise(keys))
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
@@ -79,10 +92,10 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     members = records.select(*SPELLING, F.col("record.id").alias("id"), whole.alias("other"))
     same = lookup_join(members, firsts.select(*SPELLING, whole.alias("kept")), SPELLING, row_id="id")
 
-    keys = firsts.select("record", F.explode(F.concat(*[_slip_keys(column) for column in SPELLING])).alias("key"))
+    keys = materialize(_parts_in_doubt(firsts).select("record", F.explode(_slip_keys()).alias("key")))
     near = (
         keys.withColumnRenamed("record", "a")
-        .join(keys.withColumnRenamed("record", "b").hint("merge"), "key")
+        .join(keys.withColumnRenamed("record", "b"), "key")
         .where(F.col("a") < F.col("b"))
         .select("a", "b")
         .distinct()

@@ -5,10 +5,8 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardlake.analytics import queries, rates, risk
-from wardlake.analytics.measures import mean_stay, readmission_rate, stay_totals
+from wardlake.analytics import queries, risk, summaries
 from wardlake.session import concurrently, small_frame
 from wardlake.sources.store import Draft, Snapshot, TableStore
 from wardlake.warehouse.updates import refresh_readmission_flags
@@ -95,29 +93,15 @@ def run_exploration(tables: Snapshot, output: TableStore, as_of: date) -> DataFr
     ]
     with output.change() as draft:
         _write_all(draft, tables, reports)
-        tiers = draft.replace("risk_tier_profile", risk.risk_tier_profile(draft["patient_risk_tiers_coalesced"]))
-        high_risk = tiers.where(F.col("risk_tier") == risk.HIGH_RISK).select("patient_count")
-        top = rates.highest_rate_department(draft["rate_by_department"])
-        findings = draft["overall_readmission_rate"].select(
-            "readmission_rate_pct",
-            top.select("department_name").scalar().alias("top_department"),
-            top.select("readmission_rate_pct").scalar().alias("top_department_rate_pct"),
-            F.coalesce(high_risk.scalar(), F.lit(0)).alias("high_risk_patients"),
-            "avg_length_of_stay",
-        )
-        return draft.replace("key_findings", findings)
-
-
-def headline_figures(tables: Snapshot) -> DataFrame:
-    """The dashboard's five cards: stays, rate, high-risk patients, mean stay and the time of the last load."""
-    admissions = tables["admissions"]
-    return stay_totals(admissions).select(
-        F.col("stays").alias("total_admissions"),
-        readmission_rate().alias("readmission_rate_pct"),
-        risk.high_risk_count(admissions).scalar().alias("high_risk_patients"),
-        mean_stay(places=2).alias("avg_length_of_stay"),
-        tables["etl_run_log"].agg(F.max("run_timestamp")).scalar().alias("last_run_timestamp"),
-    )
+        tiers = draft["patient_risk_tiers_coalesced"]
+        derived = {
+            "risk_tier_profile": risk.risk_tier_profile(tiers),
+            "key_insights": summaries.key_insights(
+                draft["overall_readmission_rate"], draft["rate_by_department"], risk.high_risk_count(tiers)
+            ),
+        }
+        concurrently(tables.spark, [partial(draft.replace, name, rows) for name, rows in derived.items()])
+    return draft["key_insights"]
 
 
 def refresh_dashboard(tables: Snapshot, output: TableStore, as_of: date) -> DataFrame:
@@ -129,8 +113,12 @@ def refresh_dashboard(tables: Snapshot, output: TableStore, as_of: date) -> Data
         partial(queries.rate_by_age_group, as_of=as_of),
     ]
     health_page = [queries.run_history, queries.run_health_kpis]
-    overview_page = [queries.monthly_running_total, queries.rate_by_department, queries.admissions_by_type]
+    overview_page = [
+        queries.executive_kpis,
+        queries.monthly_running_total,
+        queries.rate_by_department,
+        queries.admissions_by_type,
+    ]
     with output.change() as draft:
-        pages = partial(_write_all, draft, tables, risk_page + health_page + overview_page)
-        cards = partial(draft.replace, "headline_figures", headline_figures(tables))
-        return concurrently(tables.spark, [pages, cards])[1]
+        _write_all(draft, tables, risk_page + health_page + overview_page)
+    return draft["executive_kpis"]

@@ -26,6 +26,7 @@ from wardlake.session import small_frame, union_all
 
 _VERSIONS = "_versions"
 MAX_UNMERGED_UPSERTS = 16
+ROW_INDEX = "_row_index"
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -75,6 +76,11 @@ class Snapshot:
         """The table, or None if there is none of this name yet."""
         return self[name] if name in self else None
 
+    def with_row_index(self, name: str) -> DataFrame:
+        """A plain table with `ROW_INDEX`, each row's place in its file, which tells even identical rows apart."""
+        index = F.col("_metadata.row_index") if self.tables[name].paths else F.lit(0).cast("long")
+        return self[name].withColumn(ROW_INDEX, index)
+
     def _scan(self, schema: StructType, *paths: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(literal_pattern, paths))
 
@@ -179,13 +185,20 @@ class Draft(Snapshot):
         path = self._write(name, rows.hint("rebalance", column), column)
         self.tables[name] = replace(table, paths=[*table.paths, path])
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small changes have scattered into one folder of evenly sized files."""
-        table = self.tables[name]
+    def compact(self, name: str, sort_by: Sequence[str] = ()) -> None:
+        """Rewrite a table that many small changes have scattered into one folder of evenly sized files.
+
+        Sorting does the work of an index: a filter on the leading columns can then skip most files by their statistics.
+        """
+        table, rows = self.tables[name], self[name]
+        if table.partition_column and sort_by:
+            raise ValueError(f"Table {name!r} is already laid out by {table.partition_column!r}")
         if table.partition_column:
-            self.replace_partitions(name, self[name], table.partition_column)
-        else:
-            self.tables[name] = replace(table, paths=[self._write(name, self[name].hint("rebalance"))])
+            self.replace_partitions(name, rows, table.partition_column)
+            return
+        # The first column, the key, breaks ties, so that a frequent value is split over many files.
+        arranged = rows.orderBy(*sort_by, rows.columns[0]) if sort_by else rows.hint("rebalance")
+        self.tables[name] = replace(table, paths=[self._write(name, arranged)])
 
 
 class TableStore:

@@ -10,7 +10,7 @@ from wardlake.operators.joins import lookup_join
 from wardlake.schema import ADMISSIONS, DOCTORS, FEEDS, FOREIGN_KEYS, PATIENTS, ForeignKey, Table
 from wardlake.scratch import materialize
 from wardlake.session import concurrently, union_all
-from wardlake.sources.store import Draft, TableStore
+from wardlake.sources.store import ROW_INDEX, Draft, TableStore
 from wardlake.warehouse.crosswalk import CROSSWALK
 from wardlake.warehouse.outcomes import outcomes_table
 
@@ -26,12 +26,9 @@ class Deletion:
         self._remaining: dict[str, DataFrame] = {}
         self._actions: list[DataFrame] = []
 
-    def remaining(self, table: Table) -> DataFrame:
-        return self._remaining[table.name] if table.name in self._remaining else self._draft[table.name]
-
     def delete_where(self, table: Table, condition: Column) -> None:
         """Delete the rows that meet the condition, except those that a restricting child still points at."""
-        rows = self.remaining(table)
+        rows = self._rows(table.name)
         if _children(table, "restrict"):
             self.delete_keys(table, rows.where(condition))
             return
@@ -41,9 +38,9 @@ class Deletion:
 
     def delete_keys(self, table: Table, keys: DataFrame) -> None:
         """Delete the rows whose key is among `keys`, except those that a restricting child still points at."""
-        key, rows = table.key, self.remaining(table)
+        key, rows = table.key, self._rows(table.name)
         in_use = [
-            self.remaining(link.child).select(F.col(link.column).alias(key), F.lit(True).alias("in_use"))
+            self._rows(link.child.name).select(F.col(link.column).alias(key), F.lit(True).alias("in_use"))
             for link in _children(table, "restrict")
         ]
         requests = (
@@ -61,9 +58,12 @@ class Deletion:
     def store(self) -> DataFrame:
         """Write the changed tables to the draft, and add what happened to each row to the deletion log."""
         log = union_all(self._actions).groupBy("table_name", "row_id", "action").agg(F.count("*").alias("row_count"))
-        writes = [partial(self._draft.replace, name, rows) for name, rows in self._remaining.items()]
+        writes = [partial(self._draft.replace, name, rows.drop(ROW_INDEX)) for name, rows in self._remaining.items()]
         return concurrently(self._draft.spark, [partial(self._draft.append, DELETION_LOG, log), *writes])[0]
 
+    def _rows(self, name: str) -> DataFrame:
+        return self._remaining[name] if name in self._remaining else self._draft.with_row_index(name)
+
     def _note(self, table: Table, rows: DataFrame, action: Column) -> None:
         identity = [F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id")]
         self._actions.append(rows.select(*identity, action.alias("action")))
@@ -71,13 +71,15 @@ class Deletion:
     def _propagate(self, table: Table, deleted: DataFrame) -> None:
         bereft = F.isnotnull("_parent_deleted")
 
-        def marked(rows: DataFrame, stored: DataFrame, column: str, row_id: str) -> DataFrame:
+        def marked(name: str, column: str) -> DataFrame:
+            rows = self._rows(name)
             gone = deleted.select(F.col(table.key).alias(column), F.lit(True).alias("_parent_deleted"))
-            return lookup_join(rows, gone, column, "left", row_id=row_id, sample_from=stored)
+            joined = lookup_join(rows, gone, column, "left", row_id=ROW_INDEX, sample_from=self._draft[name])
+            return joined.select(*rows.columns, "_parent_deleted")
 
         for link in _children(table, "cascade", "set_null"):
             child = link.child
-            rows = marked(self.remaining(child), self._draft[child.name], link.column, child.key)
+            rows = marked(child.name, link.column)
             if link.on_delete == "cascade":
                 self._note(child, rows.where(bereft), F.lit(DELETED))
                 self._propagate(child, rows.where(bereft).select(child.key).distinct())
@@ -85,11 +87,9 @@ class Deletion:
             else:
                 self._note(child, rows.where(bereft), F.lit(SET_NULL))
                 rows = rows.withColumn(link.column, F.when(~bereft, F.col(link.column)))
-            self._remaining[child.name] = rows.select(child.columns)
+            self._remaining[child.name] = rows.drop("_parent_deleted")
         if table is PATIENTS and CROSSWALK in self._draft:
-            links = self._remaining.get(CROSSWALK, self._draft[CROSSWALK])
-            kept = marked(links, self._draft[CROSSWALK], "patient_id", "source_patient_id").where(~bereft)
-            self._remaining[CROSSWALK] = kept.select(links.columns)
+            self._remaining[CROSSWALK] = marked(CROSSWALK, "patient_id").where(~bereft).drop("_parent_deleted")
 
 
 def _children(parent: Table, *rules: str) -> list[ForeignKey]:

@@ -11,7 +11,7 @@ from wardlake.operators.joins import lookup_join
 from wardlake.schema import FOREIGN_KEYS, WAREHOUSE_TABLES, ForeignKey, Table
 from wardlake.scratch import materialize
 from wardlake.session import union_all
-from wardlake.sources.store import Snapshot
+from wardlake.sources.store import ROW_INDEX, Snapshot
 from wardlake.warehouse.constraints import disallowed_values, missing_values, overlong_values
 
 
@@ -54,7 +54,7 @@ def _key_values(tables: Snapshot, table: Table) -> DataFrame:
         return F.struct(F.lit("|".join(key)).alias("key_name"), F.concat(*parts[1:]).alias("key_value"))
 
     entries = F.inline(F.array(*[entry(key) for key in ((table.key,), *table.unique)]))
-    rows = tables[table.name].select(*table.columns, F.lit(table.name).alias("table_name"), entries)
+    rows = tables.with_row_index(table.name).select("*", F.lit(table.name).alias("table_name"), entries)
     return rows.where(F.isnotnull("key_value"))
 
 
@@ -70,8 +70,8 @@ def check_unique_keys(tables: Snapshot) -> DataFrame:
 
     def versions(table: Table) -> DataFrame:
         own = repeated.where(F.col("table_name") == table.name).drop("table_name")
-        rows = lookup_join(_key_values(tables, table), own, ["key_name", "key_value"], row_id=table.key)
-        return rows.distinct().select(repeated.columns)
+        rows = lookup_join(_key_values(tables, table), own, ["key_name", "key_value"], row_id=ROW_INDEX)
+        return rows.drop(ROW_INDEX).distinct().select(repeated.columns)
 
     different = [versions(table) for table in WAREHOUSE_TABLES if table.name in affected]
     return union_all([repeated.limit(0), *different]).groupBy(repeated.columns).agg(F.count("*").alias("distinct_rows"))
