@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows, settings
-from wardlake.operators import components, dedup, joins, ordering, returns, sizing
+from wardlake.operators import components, dedup, joins, ordering, pruning, returns, sizing
 from wardlake.schema import ADMISSIONS
 from wardlake.session import small_frame
 
@@ -157,6 +157,14 @@ def test_copies_of_one_stay_are_not_compared_with_each_other(spark):
     assert largest_share(pairs) < 0.3
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("keys", [[], [None], [5], [3, 9990, 9995, None], [-(2**63), 7, 2**63 - 1]])
+def test_pruning_keeps_every_match_and_little_else(spark, keys):
+    batch = small_frame(spark, [(key,) for key in keys], "id long")
+    kept = {row.id for row in pruning.near_keys_of(spark.range(10_000), batch, "id").collect()}
+    assert set(keys) & set(range(10_000)) <= kept and len(kept) < 10
+
+
 def groups_by_search(edges) -> set[frozenset]:
     groups = {}
     for a, b in edges:

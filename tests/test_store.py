@@ -115,6 +115,17 @@ def test_sorted_compaction_gives_each_file_its_own_range(spark, store):
     assert store["t"].where("day = 7").select(F.input_file_name()).distinct().count() <= 2
 
 
+def test_small_appends_are_merged_and_large_ones_left_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "SMALL_FOLDER_BYTES", 100_000)
+    with store.change() as draft:
+        for start, end in [(0, 100_000), (100_000, 100_010), (100_010, 100_020), (100_020, 100_030)]:
+            draft.append("t", spark.range(start, end))
+        large = draft.tables["t"].paths[0]
+        draft.merge_small_appends("t")
+    assert draft.tables["t"].paths[:-1] == [large]
+    assert values(store["t"], "id") == list(range(100_030))
+
+
 def test_routing_fills_several_tables_in_one_pass(spark, store):
     numbers = spark.range(4).withColumn("note", F.lit("n"))
     with store.change() as draft:

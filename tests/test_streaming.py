@@ -3,12 +3,21 @@
 import random
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_same_rows, duckdb_over, rows, run_side_by_side, values
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    duckdb_over,
+    plans_for_large_tables,
+    rows,
+    run_side_by_side,
+    values,
+)
 from wardlake.catalog import specification
 from wardlake.schema import ADMISSIONS, ALL_TABLES, DEPARTMENTS, FEEDS, LAB_FEED, LAB_RESULTS
 from wardlake.streaming import alerts, feeds, figures, queries
@@ -50,7 +59,8 @@ def interrupted_runs(request, spark, awkward_tables, tmp_path_factory):
                 forget_last_commit(output)
         return result.collect()
 
-    return run_side_by_side(request, run)
+    with plans_for_large_tables(spark), mock.patch("wardlake.streaming.job.BATCHES_PER_MERGE", 2):
+        return run_side_by_side(request, run)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -109,6 +119,14 @@ def test_a_running_stream_alerts_once_the_stay_of_a_waiting_result_arrives(spark
     assert values(store[alerts.WAITING_RESULTS], "lab_result_id") == [2]
 
 
+def test_a_stream_refuses_to_start_over_on_tables_that_it_has_filled(spark, awkward_tables, store):
+    job = figures.patient_risk_scores(read_stream(spark, awkward_tables, ADMISSIONS))
+    with store.change() as draft:
+        draft.advance(job.name, 5)
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        job.start(store)
+
+
 def test_tables_exist_before_anything_has_arrived(spark, tmp_path, store):
     (tmp_path / "admissions.parquet").mkdir()
     figures.patient_risk_scores(read_stream(spark, str(tmp_path), ADMISSIONS)).catch_up(store)

@@ -27,6 +27,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._fs.getContentSummary(self._location).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

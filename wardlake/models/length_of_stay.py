@@ -32,10 +32,15 @@ def fit(training: DataFrame, stays: int) -> PipelineModel:
     """A ridge regression on the logarithm of the length.
 
     Lengths have a long tail. On that scale the model predicts about their median, which minimises the absolute error.
+    Stays with equal features are averaged into one weighted row, so only that first pass reads all the stays.
     """
-    regression = LinearRegression(regParam=SHRINKAGE_STAYS / stays, standardization=False, maxIter=60, tol=1e-5)
-    labelled = training.withColumn("label", F.log1p("actual_days"))
-    return Pipeline(stages=[feature_hasher(ADMISSION_FEATURES), regression]).fit(labelled)
+    cells = training.groupBy(*ADMISSION_FEATURES).agg(
+        F.avg(F.log1p("actual_days")).alias("label"), F.count("*").alias("stays")
+    )
+    regression = LinearRegression(
+        weightCol="stays", regParam=SHRINKAGE_STAYS / stays, standardization=False, maxIter=60, tol=1e-5
+    )
+    return Pipeline(stages=[feature_hasher(ADMISSION_FEATURES), regression]).fit(materialize(cells))
 
 
 def predict(model: PipelineModel, stays: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import days_between
 from wardlake.operators.joins import lookup_join, many_to_many_join
-from wardlake.operators.sizing import materialize_if_large
+from wardlake.operators.sizing import is_small, materialize_if_large
 from wardlake.schema import READMISSION_WINDOW_DAYS
 
 STAY_COLUMNS = ["admission_id", "patient_id", "admission_date", "discharge_date"]
@@ -28,7 +28,9 @@ def _calendar(stays: DataFrame, window_days: int) -> DataFrame:
     """Per patient and block, the admission days that a window starting in the block can reach."""
     blocks = F.sequence(_block("admission_date", window_days, window_days), _block("admission_date", window_days))
     days = stays.select("patient_id", "admission_date", F.explode(blocks).alias("_block"))
-    return days.groupBy("patient_id", "_block").agg(F.collect_set("admission_date").alias("_days"))
+    calendar = days.groupBy("patient_id", "_block").agg(F.collect_set("admission_date").alias("_days"))
+    # Spark sizes the calendar by its two compressed source columns, and would broadcast one many times too large.
+    return calendar if is_small(stays) else calendar.hint("merge")
 
 
 def with_return_dates(

@@ -23,8 +23,8 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate already lets it broadcast these rows in a join."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(rows)
+    """Whether the rows come from small inputs and Spark's own estimate also lets it broadcast them in a join."""
+    return is_small(rows) and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(rows)
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:

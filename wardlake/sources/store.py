@@ -12,6 +12,7 @@ import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,7 @@ from wardlake.session import small_frame, union_all
 
 _VERSIONS = "_versions"
 MAX_UNMERGED_UPSERTS = 16
+SMALL_FOLDER_BYTES = 128 * 2**20
 ROW_INDEX = "_row_index"
 
 
@@ -185,6 +187,16 @@ class Draft(Snapshot):
         path = self._write(name, rows.hint("rebalance", column), column)
         self.tables[name] = replace(table, paths=[*table.paths, path])
 
+    def merge_small_appends(self, name: str) -> None:
+        """Combine a plain table's latest small folders into one, without rewriting the large ones before them."""
+        table = self.tables[name]
+        if table.key or table.partition_column:
+            return
+        small = list(takewhile(lambda path: Folder(self.spark, path).size() < SMALL_FOLDER_BYTES, table.paths[::-1]))
+        if len(small) > 1:
+            merged = self._write(name, self._scan(StructType.fromJson(table.schema), *small).hint("rebalance"))
+            self.tables[name] = replace(table, paths=[*table.paths[: -len(small)], merged])
+
     def compact(self, name: str, sort_by: Sequence[str] = ()) -> None:
         """Rewrite a table that many small changes have scattered into one folder of evenly sized files.
 

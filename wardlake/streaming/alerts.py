@@ -1,13 +1,15 @@
 """Alerts that need two rows, either of which may arrive first and wait indefinitely for the other.
 
 A stream-stream join would keep every row in its state for ever, and all rows of a catch-all id in one task. These
-jobs keep what they must remember in narrow tables instead, and join each batch to those with hot keys split.
+jobs keep what they must remember in narrow tables instead, and join each batch to the part of them that it can
+match, with hot keys split.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup_join
+from wardlake.operators.pruning import near_keys_of
 from wardlake.operators.returns import STAY_COLUMNS, pair_with_returns, stays_with_returns
 from wardlake.operators.sizing import materialize_if_large
 from wardlake.schema import READMISSION_WINDOW_DAYS
@@ -34,7 +36,8 @@ def abnormal_lab_alerts(lab_results: DataFrame, admissions: DataFrame) -> Stream
         results = arrived.where(F.isnotnull("lab_result_id")).select(result_columns)
         if WAITING_RESULTS in draft:
             results = results.unionByName(draft[WAITING_RESULTS])
-        matched = lookup_join(results, draft[KNOWN_STAYS], "admission_id", row_id="lab_result_id")
+        stays = near_keys_of(draft[KNOWN_STAYS], results, "admission_id")
+        matched = lookup_join(results, stays, "admission_id", row_id="lab_result_id")
         raised = draft.append(ABNORMAL_LAB_ALERTS, matched.select("lab_result_id", *stay_columns, *finding))
         draft.replace(WAITING_RESULTS, results.join(raised, "lab_result_id", "left_anti"))
 
@@ -42,6 +45,13 @@ def abnormal_lab_alerts(lab_results: DataFrame, admissions: DataFrame) -> Stream
     return StreamJob("abnormal_lab_alerts", both, apply)
 
 
+def _within_reach(earlier: DataFrame, new: DataFrame, window_days: int) -> DataFrame:
+    """Leave out the stays that were long over when the first new one began, so that their files are skipped."""
+    horizon = new.agg(F.min(F.unix_date(F.least("admission_date", "discharge_date"))) - window_days).first()[0]
+    first_day = F.date_from_unix_date(F.lit(horizon))
+    return earlier.where((F.col("admission_date") >= first_day) | (F.col("discharge_date") >= first_day))
+
+
 def readmission_alerts(admissions: DataFrame, window_days: int = READMISSION_WINDOW_DAYS) -> StreamJob:
     """Raise one alert per readmission pair, in the batch that brings the later-arriving of its two stays."""
 
@@ -62,7 +72,8 @@ def readmission_alerts(admissions: DataFrame, window_days: int = READMISSION_WIN
             draft.append(READMISSION_ALERTS, pairs(new, new))
             return
         touched = new.select("patient_id").distinct()
-        history = materialize_if_large(lookup_join(earlier, touched, "patient_id", "left_semi", row_id="admission_id"))
+        recent = _within_reach(earlier, new, window_days)
+        history = materialize_if_large(lookup_join(recent, touched, "patient_id", "left_semi", row_id="admission_id"))
         draft.append(READMISSION_ALERTS, pairs(new, new.unionByName(history)).unionByName(pairs(history, new)))
 
     return StreamJob("readmission_alerts", admissions.select(STAY_COLUMNS), apply)

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.filesystem import literal_pattern
+from wardlake.filesystem import Folder, literal_pattern
 from wardlake.schema import Table
 from wardlake.session import small_frame
 from wardlake.sources.store import Draft, TableStore
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
+# Every batch adds a folder to each appended table, and later batches have to list them all.
+BATCHES_PER_MERGE = 32
 
 
 def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -40,18 +42,24 @@ class StreamJob:
 
     def start(self, store: TableStore, interval: str | None = None) -> StreamingQuery:
         """Resume from the store's checkpoint: for good at an `interval` such as '1 minute', or until caught up."""
+        checkpoint = f"_checkpoints/{self.name}"
+        if self.name in store.snapshot().marks and not Folder(store.spark, store.root).has(checkpoint):
+            raise RuntimeError(f"{store.root} has lost its checkpoint, so new batches would be taken for replays")
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             with store.change() as draft:
-                if draft.advance(self.name, batch_id):
-                    self.apply(draft, batch)
-                else:
+                if not draft.advance(self.name, batch_id):
                     # Spark saves a batch's state only when the batch is computed.
                     batch.write.format("noop").mode("append").save()
+                    return
+                self.apply(draft, batch)
+                if (batch_id + 1) % BATCHES_PER_MERGE == 0:
+                    for table in draft.tables:
+                        draft.merge_small_appends(table)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(publish).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{self.name}").start()
+        return writer.option("checkpointLocation", f"{store.root}/{checkpoint}").start()
 
     def catch_up(self, store: TableStore) -> TableStore:
         """Process everything that has arrived, and stop. The job's tables exist afterwards even if nothing has."""
