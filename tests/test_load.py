@@ -177,7 +177,7 @@ def test_a_strict_load_fails_instead_of_quarantining(spark, source, delivery):
 
 def test_a_new_warehouse_from_a_folder_after_a_failed_first_attempt(store, tmp_path):
     folder = tmp_path / "delivery"
-    loader = Loader(store, LoadOptions(assign_parents=("doctors",)))
+    loader = Loader(store, LoadOptions(assign_parents=("doctors",)), placeholders=True)
     with pytest.raises(AnalysisException):
         loader.load_files(str(folder))
     folder.mkdir()

@@ -15,9 +15,10 @@ from wardlake.cleaning.feeds import (
 )
 from wardlake.functions.clinical import canonical_code, is_icd10, parse_flag
 from wardlake.functions.dates import DATE_FORMATS, date_format_number, parse_date
-from wardlake.functions.numbers import number_text, rejection_points, to_double
+from wardlake.functions.numbers import number_text, percent, rejection_points, to_double
 from wardlake.functions.text import strip
 from wardlake.operators.sizing import use_all_cores
+from wardlake.sources.feed_files import extract_records
 
 
 def _occurrences() -> list[Column]:
@@ -86,6 +87,24 @@ def cleaning_stats(cleaner: Cleaner, raw: DataFrame, options: CleaningOptions =
     )
 
 
+def quality_by_file(cleaner: Cleaner, files: DataFrame, options: CleaningOptions = STANDARD_CLEANING) -> DataFrame:
+    """Per delivered file with records: how many break a row rule, repeats included, and the columns it never fills."""
+    feed, identity = cleaner.feed, ["file_id", "feed", "file_name"]
+    records = extract_records(files, feed, keep=identity).withColumn("_delivered", F.struct(*feed.columns))
+    never_filled = [F.when(F.count(f"_delivered.{column}") == 0, column) for column in feed.columns]
+    rows, rejected = F.count("*"), F.count("rejection_reason")
+    return (
+        cleaner.standardize(records, options)
+        .groupBy(identity)
+        .agg(
+            rows.alias("record_count"),
+            rejected.alias("rows_rejected"),
+            percent(rejected, rows).alias("rejection_rate_pct"),
+            F.concat_ws(", ", *never_filled).alias("absent_columns"),
+        )
+    )
+
+
 def coded_value_mapping(cleaner: Cleaner, raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every distinct delivered value of the columns, what cleaning makes of it, and how often it came."""
     rows = cleaner.standardized(raw.withColumn("_delivered", F.struct(*columns)))

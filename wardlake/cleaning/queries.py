@@ -68,6 +68,12 @@ def cleaning_stats(spark: SparkSession, location: Location) -> DataFrame:
     return union_all(audit.cleaning_stats(cleaner, tables[cleaner.feed.staged.name]) for cleaner in CLEANERS)
 
 
+def feed_quality_by_file(spark: SparkSession, location: Location) -> DataFrame:
+    """Which delivered files bring the rejects and which lack columns, so that their senders can be told."""
+    files = read_table(spark, location, "feed_files")
+    return union_all(audit.quality_by_file(cleaner, files) for cleaner in CLEANERS)
+
+
 def standardize_dates(spark: SparkSession, location: Location) -> DataFrame:
     """Every date in the feeds, parsed, with the form that it was written in."""
     tables = open_tables(spark, location)

@@ -105,7 +105,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     )
     options = LoadOptions(cleaning, args.as_of, args.strict, tuple(args.assign_parents))
     seeds = read_tables(spark, args.seed_from, "departments", "doctors") if args.seed_from else []
-    loader = Loader(TableStore(spark, args.warehouse), options, *seeds)
+    loader = Loader(TableStore(spark, args.warehouse), options, *seeds, placeholders=args.placeholders)
     if args.folder:
         result = loader.load_files(args.folder)
     elif args.export:
@@ -195,11 +195,13 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("--staged", metavar="LOCATION", help="where the three staged feeds are")
     load.add_argument("--multi-line", action="store_true", help="exports have records that span lines")
     load.add_argument("--seed-from", metavar="LOCATION", help="where to take departments and doctors from")
+    load.add_argument("--placeholders", action="store_true", help="otherwise, make up departments and doctors")
     load.add_argument("--strict", action="store_true", help="fail instead of quarantining")
     load.add_argument("--ignore-name-case", action="store_true", help="treat ANN and Ann as the same name")
     load.add_argument("--keep-flags", action="store_true", help="keep readmission flags that come without days")
     load.add_argument("--canonical-codes", action="store_true", help="store diagnosis codes stripped and upper-cased")
-    load.add_argument("--assign-parents", nargs="+", choices=["patients", "doctors", "admissions"], default=[])
+    parents = ["patients", "doctors", "admissions"]
+    load.add_argument("--assign-parents", nargs="+", choices=parents, default=[], help="make up missing links to these")
     command("adopt", _adopt, "Make a warehouse of existing tables without copying them.", "location", "warehouse")
 
     report = command("report", _report, "Publish a set of reports; 'analytics' also refreshes the flags.")

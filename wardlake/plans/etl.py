@@ -8,7 +8,6 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from wardlake.cleaning.feeds import DUPLICATE, REJECTED
 from wardlake.plans.staging import stage_files
 from wardlake.schema import FEEDS, Feed
-from wardlake.session import concurrently, utc_now
+from wardlake.session import background_jobs, utc_now
 from wardlake.sources.exports import read_export
 from wardlake.sources.feed_files import read_folder
 from wardlake.sources.store import Draft, Snapshot, TableStore
@@ -55,14 +54,15 @@ def _log_progress(table: str) -> None:
 class Loader:
     """Loads deliveries into a warehouse, which it creates if need be.
 
-    `departments` and `doctors` fill those tables if they are empty; without them, standard departments and a
-    placeholder roster do. `on_written` hears of each table once its new rows are written.
+    `departments` and `doctors` fill those tables if they are empty. Where they are not given, `placeholders` allows
+    standard departments and a numbered roster instead. `on_written` hears of each table once its new rows are written.
     """
 
     warehouse: TableStore
     options: LoadOptions | None = None
     departments: DataFrame | None = None
     doctors: DataFrame | None = None
+    placeholders: bool = False
     on_written: Callable[[str], None] = _log_progress
 
     def load_files(self, files: DataFrame | str) -> LoadResult:
@@ -92,17 +92,18 @@ class Loader:
         spark, started = self.warehouse.spark, utc_now()
         try:
             with self.warehouse.change() as draft:
-                seed = partial(create_and_seed, draft, started, self.departments, self.doctors)
-                preparations = [partial(extract, draft, started), partial(next_log_id, draft), seed]
-                staged, log_id, _ = concurrently(spark, preparations)
-                run = LoadRun(draft, log_id, started, self.options or LoadOptions())
+                with background_jobs(spark) as submit:
+                    submit(create_and_seed, draft, started, self.departments, self.doctors, self.placeholders)
+                    log_id = submit(next_log_id, draft)
+                    staged = extract(draft, started)
+                run = LoadRun(draft, log_id.result(), started, self.options or LoadOptions())
                 counts = load_delivery(run, staged, self.on_written)
-                append_run(draft, log_id, started, source, sum(counts.values(), RowCounts()))
+                append_run(draft, run.log_id, started, source, sum(counts.values(), RowCounts()))
         except Exception as error:
             self._log_failure(started, source, error)
             raise
-        logger.info("Run %d published %s", log_id, counts)
-        return LoadResult(log_id, counts, Snapshot(spark, draft.tables, draft.marks))
+        logger.info("Run %d published %s", run.log_id, counts)
+        return LoadResult(run.log_id, counts, Snapshot(spark, draft.tables, draft.marks))
 
     def _log_failure(self, started: datetime, source: str, error: Exception) -> None:
         try:

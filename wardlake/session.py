@@ -1,8 +1,9 @@
 """Session settings and small helpers for running jobs."""
 
-import contextvars
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from datetime import UTC, datetime
 from functools import reduce
 from typing import TypeVar
@@ -39,13 +40,29 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that the last tasks of one do not leave the cluster idle.
+@contextmanager
+def background_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give the block a `submit(job, *arguments)` that starts Spark jobs beside its own.
 
-    All jobs have ended by the time this returns or raises the first error.
+    The last tasks of one job then do not leave the cluster idle. The block ends only when all jobs have, and raises
+    the first of their errors.
     """
+    futures = []
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+
+        def submit(job: Callable, *arguments) -> Future:
+            futures.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *arguments))
+            return futures[-1]
+
+        yield submit
+    for future in futures:
+        future.result()
+
+
+def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent jobs side by side and return their results in order."""
+    with background_jobs(spark) as submit:
+        futures = [submit(job) for job in jobs]
     return [future.result() for future in futures]
 
 

@@ -296,7 +296,14 @@ def open_tables(spark: SparkSession, location: Location) -> Snapshot:
     store = TableStore(spark, location)
     if version := store.version():
         return store.snapshot(version)
-    plain = {t.name: StoredTable(t.struct.jsonValue(), [f"{store.root}/{t.name}.parquet"]) for t in ALL_TABLES}
+    folder = Folder(spark, location)
+    plain = {
+        table.name: StoredTable(table.struct.jsonValue(), [f"{folder.uri}/{table.name}.parquet"])
+        for table in ALL_TABLES
+        if folder.has(f"{table.name}.parquet")
+    }
+    if not plain:
+        raise FileNotFoundError(f"There are no tables at {folder.uri}")
     return Snapshot(spark, plain)
 
 

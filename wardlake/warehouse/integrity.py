@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,35 +48,55 @@ def check_required_and_widths(tables: Snapshot) -> DataFrame:
     )
 
 
-def _key_values(tables: Snapshot, table: Table) -> DataFrame:
-    """One row per table row and unique key that has no null in it."""
+def _unique_keys(table: Table) -> list[tuple[str, ...]]:
+    return [(table.key,), *table.unique]
 
-    def entry(key: Sequence[str]) -> Column:
-        parts = [part for column in key for part in (F.lit("|"), F.col(column).cast("string"))]
-        return F.struct(F.lit("|".join(key)).alias("key_name"), F.concat(*parts[1:]).alias("key_value"))
 
-    entries = F.inline(F.array(*[entry(key) for key in ((table.key,), *table.unique)]))
-    rows = tables.with_row_index(table.name).select("*", F.lit(table.name).alias("table_name"), entries)
-    return rows.where(F.isnotnull("key_value"))
+def _with_key_hashes(tables: Snapshot, table: Table) -> DataFrame:
+    """One row per table row and unique key without a null in it, with the key's `key_number` and `key_hash`."""
+    hashes = [
+        F.when(reduce(and_, map(F.isnotnull, key)), F.xxhash64(F.lit(number), *key))
+        for number, key in enumerate(_unique_keys(table))
+    ]
+    rows = tables.with_row_index(table.name).select("*", F.posexplode(F.array(*hashes)).alias("key_number", "key_hash"))
+    return rows.where(F.isnotnull("key_hash"))
+
+
+def _row_versions(tables: Snapshot, table: Table, suspect_hashes: DataFrame) -> DataFrame:
+    """For the suspect key values, the `count` of copies of each different row."""
+
+    def describe(key: tuple[str, ...]) -> Column:
+        value = F.concat_ws("|", *[F.col(column).cast("string") for column in key])
+        names = {"table_name": table.name, "key_name": "|".join(key)}
+        return F.struct(*[F.lit(text).alias(name) for name, text in names.items()], value.alias("key_value"))
+
+    suspects = lookup_join(_with_key_hashes(tables, table), suspect_hashes, "key_hash", "left_semi", row_id=ROW_INDEX)
+    key = F.get(F.array(*map(describe, _unique_keys(table))), "key_number")
+    return suspects.groupBy("key_number", *table.columns).count().withColumn("key", key).select("key.*", "count")
 
 
 def check_unique_keys(tables: Snapshot) -> DataFrame:
     """Key values that several rows share, with the number of those rows and of different ones among them.
 
-    The first pass reads key columns only. Whole rows are compared just where it found a repeat.
+    The first pass shuffles only a hash per key. True values and whole rows are compared just where a hash repeats.
     """
-    value = ["table_name", "key_name", "key_value"]
-    counts = union_all(_key_values(tables, table).select(value) for table in WAREHOUSE_TABLES).groupBy(value).count()
-    repeated = materialize(counts.where(F.col("count") > 1).withColumnRenamed("count", "row_count"))
-    affected = {row.table_name for row in repeated.select("table_name").distinct().collect()}
-
-    def versions(table: Table) -> DataFrame:
-        own = repeated.where(F.col("table_name") == table.name).drop("table_name")
-        rows = lookup_join(_key_values(tables, table), own, ["key_name", "key_value"], row_id=ROW_INDEX)
-        return rows.drop(ROW_INDEX).distinct().select(repeated.columns)
-
-    different = [versions(table) for table in WAREHOUSE_TABLES if table.name in affected]
-    return union_all([repeated.limit(0), *different]).groupBy(repeated.columns).agg(F.count("*").alias("distinct_rows"))
+    hashes = union_all(
+        _with_key_hashes(tables, table).select(F.lit(number).alias("table_number"), "key_hash")
+        for number, table in enumerate(WAREHOUSE_TABLES)
+    )
+    repeated = materialize(hashes.groupBy(hashes.columns).count().where(F.col("count") > 1).drop("count"))
+    affected = sorted(number for (number,) in repeated.select("table_number").distinct().collect())
+    versions = [
+        _row_versions(tables, WAREHOUSE_TABLES[number], repeated.where(F.col("table_number") == number))
+        # Without any repeat, one table still gives the empty result its columns.
+        for number in affected or [0]
+    ]
+    return (
+        union_all(versions)
+        .groupBy("table_name", "key_name", "key_value")
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .where(F.col("row_count") > 1)
+    )
 
 
 def check_foreign_keys(tables: Snapshot) -> DataFrame:

@@ -33,7 +33,7 @@ from wardlake.schema import (
     Table,
 )
 from wardlake.scratch import materialize
-from wardlake.session import concurrently, small_frame
+from wardlake.session import background_jobs, concurrently, small_frame
 from wardlake.sources.store import Draft
 from wardlake.warehouse.constraints import conform
 from wardlake.warehouse.crosswalk import CROSSWALK, patient_crosswalk
@@ -91,17 +91,8 @@ class FeedLoad(ABC):
         self.draft = run.draft
         self.raw = raw
         self.stored = run.draft[self.table.name]
-        self.rows, self.first_key, _ = concurrently(
-            self.draft.spark,
-            [
-                lambda: materialize(self.validate(raw, run.options.cleaning, run.options.as_of)),
-                lambda: next_key(self.stored, self.table.key),
-                self.look_ahead,
-            ],
-        )
-
-    def look_ahead(self) -> None:
-        """Find out whatever the decision needs that does not depend on the parents being loaded."""
+        self.first_key = next_key(self.stored, self.table.key)
+        self.rows = materialize(self.validate(raw, run.options.cleaning, run.options.as_of))
 
     @abstractmethod
     def decide(self) -> DataFrame:
@@ -170,7 +161,8 @@ class AdmissionLoad(FeedLoad):
     table = ADMISSIONS
     validate = staticmethod(validate_admissions)
 
-    def look_ahead(self) -> None:
+    def __init__(self, run: LoadRun, raw: DataFrame):
+        super().__init__(run, raw)
         stored_id = F.min(F.when(F.col("department_name") == UNKNOWN_DEPARTMENT[0], F.col("department_id")))
         fallback = [F.coalesce(stored_id, following_key("department_id")), F.isnull(stored_id)]
         self.fallback_id, self.fallback_is_new = self.draft[DEPARTMENTS.name].agg(*fallback).first()
@@ -210,8 +202,9 @@ class LabLoad(FeedLoad):
     table = LAB_RESULTS
     validate = staticmethod(validate_lab_results)
 
-    def look_ahead(self) -> None:
-        self.delivery = delivery_fingerprint(self.raw, self.feed)
+    def __init__(self, run: LoadRun, raw: DataFrame):
+        super().__init__(run, raw)
+        self.delivery = delivery_fingerprint(raw, self.feed)
         self.receipts = None
         if (earlier := self.draft.get(outcomes_table(self.feed))) is not None:
             receipts = earlier.where((F.col("delivery") == self.delivery) & has_outcome(INSERTED)).select("raw_id")
@@ -245,29 +238,16 @@ def load_delivery(
     kinds = {kind.feed.name: kind for kind in (PatientLoad, AdmissionLoad, LabLoad)}
     if unknown := sorted(set(staged) - set(kinds)):
         raise ValueError(f"Unknown feeds {unknown}; there are {list(kinds)}")
-    spark = run.draft.spark
-    loads = concurrently(spark, [partial(kind, run, staged[name]) for name, kind in kinds.items() if name in staged])
-    counts = dict.fromkeys((load.feed.name for load in loads), RowCounts())
-
-    def count(load: FeedLoad, outcomes: DataFrame) -> None:
-        counts[load.feed.name] = RowCounts.of(outcomes)
-
-    def load_from(position: int) -> None:
-        """A feed's children wait only for its insert; its marking and counting go on beside them."""
-        if position == len(loads):
-            return
-        load = loads[position]
-        outcomes = load.decide()
-
-        def insert_and_go_on() -> None:
+    counting = {}
+    with background_jobs(run.draft.spark) as submit:
+        for validating in [submit(kind, run, staged[name]) for name, kind in kinds.items() if name in staged]:
+            load = validating.result()
+            outcomes = load.decide()
+            submit(load.mark_and_quarantine, outcomes)
+            counting[load.feed.name] = submit(RowCounts.of, outcomes)
             load.insert(outcomes)
             on_written(load.table.name)
-            load_from(position + 1)
-
-        bookkeeping = [partial(load.mark_and_quarantine, outcomes), partial(count, load, outcomes)]
-        concurrently(spark, [insert_and_go_on, *bookkeeping])
-
-    load_from(0)
+    counts = {name: pending.result() for name, pending in counting.items()}
     refused = {name: totals.quarantined for name, totals in counts.items() if totals.quarantined}
     if run.options.strict and refused:
         raise QuarantineError(f"Rows break a constraint or lack a parent: {refused}")

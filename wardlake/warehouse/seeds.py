@@ -1,12 +1,13 @@
 """Creating the warehouse's tables and filling the two that no feed delivers."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import label_at
-from wardlake.schema import DEPARTMENTS, DOCTORS, WAREHOUSE_TABLES
+from wardlake.schema import DEPARTMENTS, DOCTORS, WAREHOUSE_TABLES, Table
 from wardlake.session import small_frame
 from wardlake.sources.store import Draft
 from wardlake.warehouse.constraints import conform
@@ -63,15 +64,16 @@ def placeholder_doctors(departments: DataFrame, count: int = PLACEHOLDER_DOCTORS
 
 
 def create_and_seed(
-    draft: Draft, now: datetime, departments: DataFrame | None = None, doctors: DataFrame | None = None
+    draft: Draft, now: datetime, departments: DataFrame | None, doctors: DataFrame | None, placeholders: bool
 ) -> None:
     """Create the tables that are missing, and fill departments and doctors if, and only if, they are empty."""
     for table in WAREHOUSE_TABLES:
         if table.name not in draft:
             draft.clear(table.name, table.struct)
-    if draft[DEPARTMENTS.name].isEmpty():
-        seed = standard_departments(draft.spark) if departments is None else departments
-        draft.append(DEPARTMENTS.name, conform(seed, DEPARTMENTS, now))
-    if draft[DOCTORS.name].isEmpty():
-        seed = placeholder_doctors(draft[DEPARTMENTS.name]) if doctors is None else doctors
-        draft.append(DOCTORS.name, conform(seed, DOCTORS, now))
+
+    def seed(table: Table, given: DataFrame | None, placeholder: Callable[[], DataFrame]) -> None:
+        if (given is not None or placeholders) and draft[table.name].isEmpty():
+            draft.append(table.name, conform(placeholder() if given is None else given, table, now))
+
+    seed(DEPARTMENTS, departments, lambda: standard_departments(draft.spark))
+    seed(DOCTORS, doctors, lambda: placeholder_doctors(draft[DEPARTMENTS.name]))
