@@ -9,7 +9,7 @@ from wardlake.analytics import queries
 from wardlake.catalog import named_queries
 from wardlake.cleaning import feeds
 from wardlake.schema import LAB_FEED, PATIENT_FEED
-from wardlake.sources.feed_files import extract_records
+from wardlake.sources.feed_files import account_for_files, extract_records, unreadable_files
 from wardlake.sources.store import read_table
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -65,5 +65,6 @@ def test_parsing_shuffles_nothing_and_deduplication_once(spark, sample_tables, p
 
 
 def test_a_file_is_parsed_once_per_pass(spark, sample_tables, plan_of):
-    plan = plan_of(extract_records(read_table(spark, sample_tables, "feed_files"), LAB_FEED))
-    assert plan.count("from_json") == 1
+    files = read_table(spark, sample_tables, "feed_files")
+    for result in (extract_records(files, LAB_FEED), account_for_files(files), unreadable_files(files)):
+        assert plan_of(result).count("from_json") == 1

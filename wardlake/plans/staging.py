@@ -1,14 +1,14 @@
 """Landing delivered files in the three staging tables, with lineage and in the order of delivery."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.ordering import with_total_before
 from wardlake.schema import FEEDS, Feed
-from wardlake.session import concurrently, timestamp_literal, union_all
+from wardlake.scratch import materialize
+from wardlake.session import background_jobs, timestamp_literal, union_all
 from wardlake.sources.feed_files import UNREADABLE, account_for_files, extract_records
 from wardlake.sources.store import Draft, Snapshot
 
@@ -16,6 +16,14 @@ FILE_LEDGER = "staged_files"
 UNREADABLE_FILES = "unreadable_files"
 
 
+def _offsets(ledger: DataFrame) -> DataFrame:
+    """Per file with records, how many records of its feed come before it."""
+    counts = ledger.where(F.col("record_count") > 0).select("feed", "file_id", "record_count")
+    offsets = with_total_before(counts, "feed", ["file_id"], "record_count", "records_before")
+    # Once stored, their size is known in advance, so Spark can broadcast them instead of shuffling the files' contents.
+    return materialize(offsets.drop("record_count"))
+
+
 def _staged_rows(files: DataFrame, offsets: DataFrame, feed: Feed, staged_before: int, now: datetime) -> DataFrame:
     placed = files.join(offsets.where(F.col("feed") == feed.name).drop("feed"), "file_id")
     return extract_records(placed, feed, keep=["file_id", "file_name", "records_before"]).select(
@@ -41,16 +49,17 @@ def stage_files(draft: Draft, files: DataFrame, now: datetime, append: bool = Fa
         known_feeds = draft[FILE_LEDGER].where(F.col("record_count") > 0)
         staged_before = dict(known_feeds.groupBy("feed").sum("record_count").collect())
     write = draft.append if append else draft.replace
-    ledger = write(FILE_LEDGER, account_for_files(files))
-    counts = ledger.where(F.col("record_count") > 0).select("feed", "file_id", "record_count")
-    offsets = with_total_before(counts, "feed", ["file_id"], "record_count", "records_before").drop("record_count")
+    ledger = materialize(account_for_files(files))
 
-    def stage(feed: Feed) -> None:
+    def stage(feed: Feed, offsets: DataFrame) -> None:
         write(feed.staged.name, _staged_rows(files, offsets, feed, staged_before.get(feed.name, 0), now))
 
-    problems = ledger.where(F.col("status") == UNREADABLE).select("file_id", "problem")
-    set_aside = partial(write, UNREADABLE_FILES, files.join(problems, "file_id"))
-    concurrently(draft.spark, [*[partial(stage, feed) for feed in FEEDS], set_aside])
+    with background_jobs(draft.spark) as submit:
+        submit(write, FILE_LEDGER, ledger.drop("content"))
+        submit(write, UNREADABLE_FILES, ledger.where(F.col("status") == UNREADABLE).drop("status", "record_count"))
+        offsets = _offsets(ledger)
+        for feed in FEEDS:
+            submit(stage, feed, offsets)
 
 
 def staging_report(tables: Snapshot) -> DataFrame:

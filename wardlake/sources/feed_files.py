@@ -117,19 +117,28 @@ def extract_records(files: DataFrame, feed: Feed, keep: Sequence[str] = ("file_i
 
 
 def account_for_files(files: DataFrame) -> DataFrame:
-    """One row per file with its `status`, its `record_count` and, if it is unreadable, the `problem`."""
-    described = ["file_id", "feed", "file_name"]
+    """One row per file with its `status`, its `record_count` and, if it is unreadable, its `problem` and `content`."""
     size = F.array_size("_records").alias("size")
-    known = [_split(files, feed).select(*described, "problem", size) for feed in FEEDS]
+    known = [_split(files, feed).select(*files.columns, "problem", size) for feed in FEEDS]
     strays = files.where(~F.col("feed").isin([feed.name for feed in FEEDS]))
-    return union_all([*known, strays.select(*described, F.lit("Unknown feed").alias("problem"))]).select(
-        *described,
+    return union_all([*known, strays.withColumn("problem", F.lit("Unknown feed"))]).select(
+        "file_id",
+        "feed",
+        "file_name",
         F.when(F.isnull("problem"), STAGED).otherwise(UNREADABLE).alias("status"),
         F.coalesce("size", F.lit(0)).cast("long").alias("record_count"),
         "problem",
+        F.when(F.isnotnull("problem"), F.col("content")).alias("content"),
     )
 
 
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """The files that yield no records because of a `problem`."""
+    # A filter would be pushed below the parsing, with a copy of the parser for every place that uses its result.
+    problem = F.explode(F.array_compact(F.array("problem")))
+    return account_for_files(files).select("file_id", "feed", "file_name", problem.alias("problem"))
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files under a folder as rows of `feed_files`, numbered in the order of their relative paths.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.schema import ADMISSION_FEED, ADMISSIONS, LAB_FEED, PATIENT_FEED, Feed
-from wardlake.sources.feed_files import UNREADABLE, account_for_files, read_folder, records_and_problems
+from wardlake.sources.feed_files import read_folder, records_and_problems, unreadable_files
 from wardlake.sources.jdbc import Database
 from wardlake.sources.store import Location, output_store, read_table
 
@@ -45,7 +45,7 @@ def extract_lab_results_json(
 def unreadable_feed_files(spark: SparkSession, location: Location, from_folder: bool = False) -> DataFrame:
     """The delivered files that have to be asked for again, and what is wrong with each."""
     files = read_folder(spark, location) if from_folder else read_table(spark, location, "feed_files")
-    return account_for_files(files).where(F.col("status") == UNREADABLE).drop("status", "record_count")
+    return unreadable_files(files)
 
 
 def database_round_trip(

@@ -49,6 +49,9 @@ class StoredTable:
     partition_column: str | None = None
     superseded: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
+    def changed(self, **fields) -> "StoredTable":
+        return replace(self, **fields)
+
 
 class Snapshot:
     """One state of a set of tables; `snapshot["admissions"]` is a DataFrame. `marks` are small notes of progress."""
@@ -121,7 +124,7 @@ class Draft(Snapshot):
         if table.key or table.partition_column:
             raise ValueError(f"Table {name!r} is keyed or partitioned; use upsert or replace_partitions")
         self._require_schema(name, table, schema)
-        self.tables[name] = replace(table, paths=[*table.paths, path] if path else table.paths)
+        self.tables[name] = table.changed(paths=[*table.paths, path] if path else table.paths)
 
     @staticmethod
     def _require_schema(name: str, table: StoredTable, schema: StructType) -> None:
@@ -167,7 +170,7 @@ class Draft(Snapshot):
         if len(table.paths) > 1 and list(table.key) != list(key):
             raise ValueError(f"Table {name!r} is not keyed by {list(key)}; compact it before the first upsert")
         self._require_schema(name, table, rows.schema)
-        self.tables[name] = replace(table, key=list(key), paths=[*table.paths, self._write(name, rows)])
+        self.tables[name] = table.changed(key=list(key), paths=[*table.paths, self._write(name, rows)])
         if len(table.paths) > MAX_UNMERGED_UPSERTS:
             self.compact(name)
 
@@ -182,10 +185,10 @@ class Draft(Snapshot):
                 raise ValueError(f"Table {name!r} is not partitioned by {column!r}")
             self._require_schema(name, table, rows.schema)
             superseded = {path: sorted({*table.superseded.get(path, ()), *map(str, values)}) for path in table.paths}
-            table = replace(table, superseded=superseded)
+            table = table.changed(superseded=superseded)
         # Rebalancing gives each partition few files, and splits an oversized partition over many tasks.
         path = self._write(name, rows.hint("rebalance", column), column)
-        self.tables[name] = replace(table, paths=[*table.paths, path])
+        self.tables[name] = table.changed(paths=[*table.paths, path])
 
     def merge_small_appends(self, name: str) -> None:
         """Combine a plain table's latest small folders into one, without rewriting the large ones before them."""
@@ -195,7 +198,7 @@ class Draft(Snapshot):
         small = list(takewhile(lambda path: Folder(self.spark, path).size() < SMALL_FOLDER_BYTES, table.paths[::-1]))
         if len(small) > 1:
             merged = self._write(name, self._scan(StructType.fromJson(table.schema), *small).hint("rebalance"))
-            self.tables[name] = replace(table, paths=[*table.paths[: -len(small)], merged])
+            self.tables[name] = table.changed(paths=[*table.paths[: -len(small)], merged])
 
     def compact(self, name: str, sort_by: Sequence[str] = ()) -> None:
         """Rewrite a table that many small changes have scattered into one folder of evenly sized files.
@@ -210,7 +213,7 @@ class Draft(Snapshot):
             return
         # The first column, the key, breaks ties, so that a frequent value is split over many files.
         arranged = rows.orderBy(*sort_by, rows.columns[0]) if sort_by else rows.hint("rebalance")
-        self.tables[name] = replace(table, paths=[self._write(name, arranged)])
+        self.tables[name] = table.changed(paths=[self._write(name, arranged)])
 
 
 class TableStore:
@@ -271,8 +274,8 @@ class TableStore:
     def retired_paths(self, keep_versions: int = 1) -> list[str]:
         """This store's folders that only versions before the last `keep_versions` use.
 
-        Published data is never deleted here, because a reader may still be on an old version. Give this list to
-        whatever enforces retention.
+        Published data is never deleted here, because a reader or a working copy may still be on an old version. Give
+        this list to whatever enforces retention.
         """
         if keep_versions < 1:
             raise ValueError("The current version must be kept")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup_join
+from wardlake.operators.sizing import materialize_if_large
 from wardlake.schema import ADMISSIONS, DOCTORS, FEEDS, FOREIGN_KEYS, PATIENTS, ForeignKey, Table
 from wardlake.scratch import materialize
 from wardlake.session import concurrently, union_all
@@ -34,7 +35,7 @@ class Deletion:
             return
         self._remaining[table.name] = rows.where(~F.coalesce(condition, F.lit(False)))
         self._note(table, rows.where(condition), F.lit(DELETED))
-        self._propagate(table, rows.where(condition).select(table.key).distinct())
+        self._propagate(table, materialize_if_large(rows.where(condition).select(table.key).distinct()))
 
     def delete_keys(self, table: Table, keys: DataFrame) -> None:
         """Delete the rows whose key is among `keys`, except those that a restricting child still points at."""
