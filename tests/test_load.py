@@ -131,8 +131,10 @@ def test_the_run_is_counted_and_logged(first_load):
     assert logged.rejection_rate == Decimal("5.88") and logged.duration_seconds > 0
 
 
-def test_a_repeated_delivery_adds_nothing(loaded_warehouse, first_load, delivery):
-    again = Loader(loaded_warehouse).load_staged(delivery)
+@pytest.mark.parametrize("from_own_staging", [False, True])
+def test_a_repeated_delivery_adds_nothing(loaded_warehouse, first_load, delivery, from_own_staging):
+    marked = {feed.name: loaded_warehouse[feed.staged.name] for feed in FEEDS}
+    again = Loader(loaded_warehouse).load_staged(marked if from_own_staging else delivery)
     assert again.counts["lab_results"] == RowCounts(quarantined=2, skipped=3)
     for name in ("departments", "patients", "admissions", "lab_results"):
         assert rows(loaded_warehouse[name]) == rows(first_load.published[name])

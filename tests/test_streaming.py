@@ -128,6 +128,8 @@ def test_a_stream_refuses_to_start_over_on_tables_that_it_has_filled(spark, awkw
 
 
 def test_tables_exist_before_anything_has_arrived(spark, tmp_path, store):
+    with pytest.raises(FileNotFoundError):
+        read_stream(spark, str(tmp_path), ADMISSIONS)
     (tmp_path / "admissions.parquet").mkdir()
     figures.patient_risk_scores(read_stream(spark, str(tmp_path), ADMISSIONS)).catch_up(store)
     assert store[figures.PATIENT_RISK_SCORES].isEmpty()

@@ -162,7 +162,7 @@ class Cleaner:
 
     def judged(self, raw: DataFrame, options: CleaningOptions = STANDARD_CLEANING) -> DataFrame:
         """Every standardized row with its `verdict`; a duplicate names the `kept_raw_id` instead of a reason."""
-        rows = self.standardized(raw, options)
+        rows = self.standardized(raw.drop("kept_raw_id"), options)
         if self.repeat_key is None:
             rows = rows.withColumn("kept_raw_id", F.lit(None).cast("long"))
         else:

@@ -21,6 +21,8 @@ def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch:
 
     A backlog is worked off in bounded batches, so that a failure costs one batch and not the whole backlog.
     """
+    if not Folder(spark, folder).has(f"{table.name}.parquet"):
+        raise FileNotFoundError(f"{folder} has no {table.name}.parquet to watch")
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": DEFAULT_BATCH_BYTES}
     # The file source takes a single file only when its path is written as a pattern.
     pattern = f"{literal_pattern(folder)}/{{{table.name}.parquet}}"
