@@ -165,6 +165,13 @@ def test_pruning_keeps_every_match_and_little_else(spark, keys):
     assert set(keys) & set(range(10_000)) <= kept and len(kept) < 10
 
 
+def test_a_history_is_cut_down_only_by_keys_that_can_be_broadcast(spark):
+    history = spark.range(1_000_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50kb"}):
+        assert rows(pruning.with_keys_of(history, spark.range(-1, 2), "id")) == [(0,), (1,)]
+        assert pruning.with_keys_of(history, spark.range(100_000), "id") is history
+
+
 def groups_by_search(edges) -> set[frozenset]:
     groups = {}
     for a, b in edges:

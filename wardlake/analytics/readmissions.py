@@ -164,8 +164,14 @@ def _linked_return_days(stays: DataFrame) -> DataFrame:
     A stay joins all of its return days together, and to its own admission day if that is itself a return day.
     """
     returning = stays.where(has_return())
-    within_window = returning.select("patient_id", F.col("node").alias("a"), F.explode(RETURN_DATES).alias("day"))
-    within_window = within_window.select("patient_id", "a", F.unix_date("day").alias("b")).distinct()
+    in_order = returning.select("patient_id", F.sort_array(RETURN_DATES).alias("days"))
+    # Each day is tied to the one before and the first to itself, so that overlapping windows give the same edges.
+    day_before = F.get("days", F.greatest(F.col("pos") - 1, F.lit(0)))
+    within_window = (
+        in_order.select("*", F.posexplode("days").alias("pos", "day"))
+        .select("patient_id", F.unix_date(day_before).alias("a"), F.unix_date("day").alias("b"))
+        .distinct()
+    )
     from_admission = returning.select("patient_id", F.col("node").alias("a"), F.unix_date("admission_date").alias("b"))
     return within_window.unionByName(from_admission.distinct().join(within_window, ["patient_id", "b"], "left_semi"))
 

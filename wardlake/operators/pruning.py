@@ -6,11 +6,23 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.sizing import is_small
+from wardlake.operators.sizing import is_small, will_be_broadcast
+from wardlake.scratch import materialize
 
 MAX_RANGES = 64
 
 
+def with_keys_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The history's rows with one of the batch's keys, if those are few enough to broadcast; otherwise all rows.
+
+    A daily delivery then costs one scan of the stored ids, not a shuffle of them.
+    """
+    if is_small(history):
+        return history
+    keys = materialize(batch.select(key).distinct())
+    return history.join(keys, key, "left_semi").select(history.columns) if will_be_broadcast(keys) else history
+
+
 def near_keys_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The history's rows in a few ranges of an integer key that together cover all of the batch's values.
 

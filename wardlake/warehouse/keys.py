@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.ordering import number_rows
+from wardlake.operators.pruning import with_keys_of
 from wardlake.schema import Table
 from wardlake.session import union_all
 from wardlake.sources.store import Snapshot
@@ -41,6 +42,24 @@ def key_per_source_id(stored: DataFrame, source_id: str, key: str) -> DataFrame:
     return stored.where(F.col(source_id) != "").groupBy(source_id).agg(F.min(key).alias(key))
 
 
+def _key_holders(rows: DataFrame, stored: DataFrame, source_id: str, key: str, first_key: int) -> DataFrame:
+    """Each of the rows' source ids with its stored `key`, or with a new one and the `raw_id` that has the `_claim`."""
+    mentions = [
+        with_keys_of(stored, rows, source_id).select(source_id, key),
+        rows.select(source_id, "raw_id", F.when(F.isnull("outcome"), F.col("raw_id")).alias("fit_raw_id")),
+    ]
+    ids = (
+        union_all(mentions)
+        .groupBy(source_id)
+        .agg(*[F.min(column).alias(column) for column in (key, "raw_id", "fit_raw_id")])
+        .where(F.isnotnull("raw_id"))
+        .select(source_id, key, "raw_id", F.when(F.isnull(key), F.col("fit_raw_id")).alias("_claim"))
+    )
+    numbered = number_rows(ids, [F.asc_nulls_last("_claim"), "raw_id"], "_number", first_key).rows
+    held_key = F.when(F.isnotnull("_claim"), F.col("_number")).otherwise(F.col(key))
+    return numbered.select(source_id, held_key.alias(key), "_claim")
+
+
 def decide_inserts(rows: DataFrame, stored: DataFrame, source_id: str, key: str, first_key: int) -> DataFrame:
     """Settle which rows are new, and give them consecutive keys in `raw_id` order.
 
@@ -48,17 +67,11 @@ def decide_inserts(rows: DataFrame, stored: DataFrame, source_id: str, key: str,
     lacks is inserted. Such rows and orphans whose id is stored, or was inserted by an earlier row, exist already
     and get that row's `key`. All other rows keep their outcome and get no key.
     """
-    known = key_per_source_id(stored, source_id, key)
-    claims = rows.where(F.isnull("outcome")).groupBy(source_id).agg(F.min("raw_id").alias("_claim"))
-    new = number_rows(claims.join(known, source_id, "left_anti"), ["_claim"], key, first_key).rows
-    holders = known.unionByName(new, allowMissingColumns=True)
     outcome, claim = F.col("outcome"), F.col("_claim")
+    undecided = outcome.isNull() | (outcome == ORPHAN)
+    holders = _key_holders(rows.where(undecided), stored, source_id, key, first_key)
     held_before = F.isnotnull(key) & (claim.isNull() | (claim < F.col("raw_id")))
-    decision = (
-        F.when(claim == F.col("raw_id"), INSERTED)
-        .when(held_before & (outcome.isNull() | (outcome == ORPHAN)), EXISTS)
-        .otherwise(outcome)
-    )
+    decision = F.when(claim == F.col("raw_id"), INSERTED).when(undecided & held_before, EXISTS).otherwise(outcome)
     decided = lookup_join(rows, holders, source_id, "left", row_id="raw_id").withColumn("outcome", decision)
     return decided.withColumn(key, F.when(outcome.isin(INSERTED, EXISTS), F.col(key)))
 

@@ -19,6 +19,7 @@ from wardlake.cleaning.quarantine import quarantine_table
 from wardlake.functions.clinical import length_of_stay
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.ordering import number_rows
+from wardlake.operators.pruning import with_keys_of
 from wardlake.operators.sizing import materialize_if_large
 from wardlake.schema import (
     ADMISSION_FEED,
@@ -118,6 +119,7 @@ class FeedLoad(ABC):
     def _link(self, rows: DataFrame, keys: DataFrame, parent: Table) -> DataFrame:
         """Add the parent's key by the source id in the first column of `keys`; rows without one become orphans."""
         source_id = keys.columns[0]
+        keys = with_keys_of(keys, self.rows, source_id)
         linked = lookup_join(rows, keys, source_id, "left", row_id="raw_id", sample_from=self.rows)
         if parent.name in self.run.options.assign_parents:
             linked = assign_missing_parents(linked, self.draft[parent.name], parent.key, F.xxhash64(source_id))
