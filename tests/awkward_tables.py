@@ -14,6 +14,7 @@ from pathlib import Path
 
 from tests.support import write_tables
 
+# The feeds' seven date forms in Python's notation.
 DATE_STYLES = ("%Y-%m-%d", "%m/%d/%Y", "%d-%m-%Y", "%d/%m/%Y", "%Y/%m/%d", "%b %d, %Y", "%d %B %Y")
 NOT_DATES = (None, "", "N/A", "00/00/0000", "02/30/2023", "4/5/23", "15 Apr 2023", "2023-04-15 10:00:00", "0000-01-01")
 # Each spell straddles a day on which some report starts, ends or splits.

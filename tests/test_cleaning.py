@@ -1,3 +1,5 @@
+"""The patients, stays and results here, and their faults, are made up."""
+
 from pyspark.sql import functions as F
 
 from tests.support import day, frame, rows, values, write_tables

@@ -1,5 +1,7 @@
 import inspect
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -28,6 +30,11 @@ def test_every_query_is_listed_and_needs_only_a_session_and_a_location(run):
         assert required == ["spark", "location"]
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(named_queries())
+
+
 def test_options_take_the_types_that_the_query_declares():
     settings = [("output", "/marts"), ("as_of", "2024-01-31"), ("months", "2023-01-01,2023-02-01")]
     expected = {"output": "/marts", "as_of": date(2024, 1, 31), "months": [date(2023, 1, 1), date(2023, 2, 1)]}

@@ -6,13 +6,12 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_tables import DATE_STYLES
 from tests.support import day
 from wardlake.functions import clinical, dates, numbers, text
 from wardlake.schema import LAB_VALUE
 from wardlake.session import small_frame
 
-STRPTIME_FORMATS = ("%Y-%m-%d", "%m/%d/%Y", "%d-%m-%Y", "%d/%m/%Y", "%Y/%m/%d", "%b %d, %Y", "%d %B %Y")
-
 
 @pytest.fixture
 def check(spark):
@@ -60,7 +59,7 @@ def test_what_is_no_date(check):
 
 def test_dates_agree_with_trying_each_format_in_turn(check):
     def by_strptime(written):
-        for form in STRPTIME_FORMATS:
+        for form in DATE_STYLES:
             try:
                 return datetime.strptime(written, form).date()
             except ValueError:

@@ -94,6 +94,14 @@ def test_a_placeholder_name_gives_as_many_candidates_as_it_has_records(spark):
     assert matching.candidate_pairs(matching.comparable_records(raw, frame(spark, PATIENTS, []))).count() == 2000
 
 
+def test_a_duplicate_is_found_among_many_look_alikes_without_pairing_them_all(spark):
+    numbered = [registration(f"P{number}", f"Baby {number:03d}", "Doe", "2024-01-01") for number in range(1000)]
+    numbered[776]["phone"], numbered[777]["phone"] = "(555) 010-0199", "+1 555 010 0199"
+    records = matching.comparable_records(frame(spark, PATIENT_FEED.staged, numbered), frame(spark, PATIENTS, []))
+    pairs = rows(matching.candidate_pairs(records), "kept.source_id", "other.source_id")
+    assert ("P776", "P777") in pairs and len(pairs) <= 3 * len(numbered)
+
+
 def test_awkward_and_empty_tables(spark, awkward_tables, tmp_path):
     proposals = rows(queries.fuzzy_patient_matching(spark, awkward_tables, min_probability=0))
     assert len({(row[:2], row[4:6]) for row in proposals}) == len(proposals) > 0

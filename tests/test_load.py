@@ -1,3 +1,5 @@
+"""The patients, stays and results here, and their faults, are made up."""
+
 import json
 from dataclasses import replace
 from decimal import Decimal

@@ -1,6 +1,6 @@
 """Proposing merges of records whose names or birth dates differ by a typing error.
 
-Candidates are found from names and birth dates alone. Their other details then give each a probability under the
+Candidates have nearly the same names and birth date. Their other details then give each a probability under the
 Fellegi-Sunter model (1969), fitted without labels: how often strangers agree on a detail follows from the
 frequencies of its values, and expectation maximisation learns how often one person's records do.
 """
@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from wardlake.cleaning.feeds import PATIENT_CLEANER
 from wardlake.functions.text import first_that_holds, strip_to_null
 from wardlake.identity.clusters import policy_number
-from wardlake.operators.dedup import first_per_key
+from wardlake.operators.dedup import mark_repeats
 from wardlake.operators.joins import lookup_join
+from wardlake.operators.sizing import materialize_if_large
 from wardlake.scratch import materialize
 from wardlake.session import small_frame
 
 SPELLING = ("first_name", "last_name", "birth_date")
 DIFFERENCES = (*SPELLING, "none")
-EVIDENCE = ("gender", "blood_type", "phone", "email", "address", "insurance_id")
+IDENTIFYING = ("phone", "email", "address", "insurance_id")
+EVIDENCE = ("gender", "blood_type", *IDENTIFYING)
 
 _MAX_ITERATIONS = 500
 _TOLERANCE = 1e-9
@@ -48,6 +50,12 @@ def comparable_records(patients_raw: DataFrame, patients: DataFrame) -> DataFram
     return materialize(stored.unionByName(delivered)).dropna(subset=list(SPELLING))
 
 
+def _shared(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in the column another spelling has too."""
+    shared = rows.groupBy(column).count().where(F.col("count") > 1).select(column)
+    return lookup_join(rows, shared, column, "left_semi", row_id="spelling")
+
+
 def _parts_in_doubt(spellings: DataFrame) -> DataFrame:
     """The `text` of each `part` of a spelling whose `context`, the other two parts, also occurs in another spelling.
 
@@ -58,9 +66,8 @@ def _parts_in_doubt(spellings: DataFrame) -> DataFrame:
         context = F.xxhash64(F.lit(column), *[name for name in SPELLING if name != column])
         return F.struct(F.lit(column).alias("part"), F.col(column).alias("text"), context.alias("context"))
 
-    parts = spellings.select("record", F.inline(F.array(*[part(column) for column in SPELLING])))
-    shared = parts.groupBy("context").count().where(F.col("count") > 1).select("context")
-    return lookup_join(parts, shared, "context", "left_semi", row_id="record")
+    parts = spellings.select("spelling", F.inline(F.array(*[part(column) for column in SPELLING])))
+    return _shared(parts, "context")
 
 
 def _slip_keys() -> Column:
@@ -81,29 +88,30 @@ def _slip_keys() -> Column:
     return F.array_distinct(F.when(F.col("part") == "birth_date", F.array_append(keys, either_order)).otherwise(keys))
 
 
+def _look_alike_groups(spelled: DataFrame) -> DataFrame:
+    """Each `spelling` with the `group`s in which it meets another spelling, or further records of its own."""
+    spellings = materialize(spelled.groupBy("spelling", *SPELLING).count())
+    slips = materialize(_parts_in_doubt(spellings).select("spelling", F.explode(_slip_keys()).alias("group")))
+    repeated = spellings.where(F.col("count") > 1).select("spelling", F.col("spelling").alias("group"))
+    return _shared(slips, "group").unionByName(repeated)
+
+
 def candidate_pairs(records: DataFrame) -> DataFrame:
     """Records, as structs `kept` and `other`, whose spellings are equal or one slip apart.
 
-    However many records share a spelling, each is paired only with its first record, a stored patient if there is
-    one, and only that record meets the neighbouring spellings. The alphabet bounds their number, not the data.
+    In a group of look-alikes, a record is paired with the group's first record, a stored patient if there is one, and
+    with the first that shares each of its identifying details. That connects all look-alikes who have such a detail in
+    common, with a few pairs per record however large the group is.
     """
+    spelled = records.withColumn("spelling", F.xxhash64(*SPELLING))
+    members = lookup_join(spelled, _look_alike_groups(spelled), "spelling", row_id="record")
+    by_detail = [F.when(F.isnotnull(detail), F.xxhash64("group", F.lit(detail), detail)) for detail in IDENTIFYING]
+    blocks = members.select(F.col("record").alias("b"), F.explode(F.array("group", *by_detail)).alias("block"))
+    stars = mark_repeats(materialize(blocks.dropna()), ["block"], "b", "a")
+    links = materialize_if_large(stars.where(F.isnotnull("a")).select("a", "b").distinct())
     whole = F.struct(*records.columns)
-    firsts = materialize(first_per_key(records, SPELLING, "record"))
-    members = records.select(*SPELLING, F.col("record.id").alias("id"), whole.alias("other"))
-    same = lookup_join(members, firsts.select(*SPELLING, whole.alias("kept")), SPELLING, row_id="id")
-
-    keys = materialize(_parts_in_doubt(firsts).select("record", F.explode(_slip_keys()).alias("key")))
-    near = (
-        keys.withColumnRenamed("record", "a")
-        .join(keys.withColumnRenamed("record", "b"), "key")
-        .where(F.col("a") < F.col("b"))
-        .select("a", "b")
-        .distinct()
-        .join(firsts.select(F.col("record").alias("a"), whole.alias("kept")), "a")
-        .join(firsts.select(F.col("record").alias("b"), whole.alias("other")), "b")
-    )
-    repeats = same.where(F.col("kept.record") != F.col("other.record"))
-    return repeats.select("kept", "other").unionByName(near.select("kept", "other"))
+    with_kept = lookup_join(links, records.select(F.col("record").alias("a"), whole.alias("kept")), "a", row_id="b")
+    return with_kept.join(records.select(F.col("record").alias("b"), whole.alias("other")), "b").drop("a", "b")
 
 
 def compare(pairs: DataFrame) -> DataFrame:

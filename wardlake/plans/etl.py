@@ -67,13 +67,14 @@ class Loader:
 
     def load_files(self, files: DataFrame | str) -> LoadResult:
         """Stage and load delivered files, given as rows of `feed_files` or as the folder that holds them."""
+        is_table = isinstance(files, DataFrame)
 
         def extract(draft: Draft, now: datetime) -> dict[str, DataFrame]:
-            stage_files(draft, read_folder(draft.spark, files) if isinstance(files, str) else files, now)
+            stage_files(draft, files if is_table else read_folder(draft.spark, files), now)
             return {feed.name: draft[feed.staged.name] for feed in FEEDS}
 
         kinds = ", ".join(f"{feed.name}.{feed.format}" for feed in FEEDS)
-        return self._run(f"{files if isinstance(files, str) else 'feed_files'}: {kinds}", extract)
+        return self._run(f"{'feed_files' if is_table else files}: {kinds}", extract)
 
     def load_exports(self, paths: Mapping[str, str], multi_line: bool = False) -> LoadResult:
         """Load bulk exports, given as a file or folder per feed name."""
