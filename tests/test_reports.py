@@ -138,6 +138,14 @@ def test_a_month_of_the_mart_is_rebuilt_alone(spark, golden, store):
     assert values(queries.admission_mart(spark, fewer, store.root), "admission_id") == [2, 3, 5]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_single_months_of_the_mart_equal_those_of_the_whole(spark, sample_tables):
+    tables, months = open_tables(spark, sample_tables), [date(2021, 12, 1), FEBRUARY]
+    whole = dashboard.admission_mart(tables, REPORTING_DATE)
+    expected = rows(whole.where(whole.admission_month.isin(months)))
+    assert expected and rows(dashboard.admission_mart(tables, REPORTING_DATE, months)) == expected
+
+
 def test_merging_a_batch_of_stays_again_changes_nothing(golden, store):
     early, late = golden["admissions"].where("admission_id <= 3"), golden["admissions"].where("admission_id > 3")
     for batch, number in [(early, 1), (late, 2), (late, 2), (early, 1)]:

@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 from itertools import product
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from wardlake.analytics.measures import add_up, admission_month, department_name
 from wardlake.functions.clinical import length_of_stay
 from wardlake.functions.dates import age_on
 from wardlake.operators.joins import lookup_join
+from wardlake.operators.pruning import near_keys_of
 from wardlake.sources.store import Snapshot, TableStore
 
 MONTHLY_TOTALS = "monthly_department_totals"
@@ -66,16 +69,23 @@ def slicer_totals(admissions: DataFrame, departments: DataFrame) -> DataFrame:
     )
 
 
-def admission_mart(tables: Snapshot, as_of: date) -> DataFrame:
+def admission_mart(tables: Snapshot, as_of: date, months: Sequence[date] | None = None) -> DataFrame:
     """Every stay with its patient, doctor and department and its numbers of labs, diagnoses and medications.
 
-    A missing parent leaves only its own columns null. Repeated diagnosis and medication rows count once.
+    A missing parent leaves only its own columns null. Repeated diagnosis and medication rows count once. Given
+    `months` by their first days, only the stays of those are built, from the parts of the large tables that hold them.
     """
+    admissions = tables["admissions"]
+    if months is not None:
+        in_months = [F.col("admission_date").between(month, F.last_day(F.lit(month))) for month in months]
+        admissions = admissions.where(reduce(or_, in_months, F.lit(False)))
+
+    def details(table: str) -> DataFrame:
+        return tables[table] if months is None else near_keys_of(tables[table], admissions, "admission_id")
 
     def distinct_per_stay(table: str, key: str, name: str) -> DataFrame:
-        return tables[table].groupBy("admission_id").agg(F.count_distinct(key).alias(name))
+        return details(table).groupBy("admission_id").agg(F.count_distinct(key).alias(name))
 
-    admissions = tables["admissions"]
     age = age_on("date_of_birth", as_of).alias("age")
     parents = {
         "department_id": department_names(tables["departments"]),
@@ -83,7 +93,7 @@ def admission_mart(tables: Snapshot, as_of: date) -> DataFrame:
         "patient_id": tables["patients"].select("patient_id", age, "insurance_provider"),
     }
     children = [
-        lab_counts(tables["lab_results"]),
+        lab_counts(details("lab_results")),
         distinct_per_stay("diagnoses", "diagnosis_id", "diagnosis_count"),
         distinct_per_stay("medications", "medication_id", "medication_count"),
     ]

@@ -267,8 +267,8 @@ def admission_mart(
     months: Sequence[date] | None = None,
 ) -> DataFrame:
     """Store the dashboard's wide table of stays by month: all of it, or only the given months."""
-    mart = dashboard.admission_mart(open_tables(spark, location), as_of)
     only = None if months is None else [month.replace(day=1) for month in months]
+    mart = dashboard.admission_mart(open_tables(spark, location), as_of, only)
     with output_store(spark, output).change() as draft:
         draft.replace_partitions("admission_mart", mart, "admission_month", only)
     return draft["admission_mart"]
