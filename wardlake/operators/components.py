@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from wardlake.operators.joins import lookup_join
 from wardlake.scratch import materialize
 
+# So many edges take a task about 100 MB and a second.
+MAX_EDGES_IN_A_TASK = 500_000
+
 
 def _merge_into_neighbours(edges: DataFrame, step: int) -> DataFrame:
     """Map every node to the first of itself and its neighbours."""
@@ -52,6 +55,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(_follow, reversed(steps))
 
 
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """One row per `node` that has an edge, with its `component`, the smallest node that it is connected to.
+
+    The graph is contracted as in `connected_components`, until a count shows that at most `MAX_EDGES_IN_A_TASK`
+    edges are left. One task then solves these, in place of a long tail of nearly empty steps.
+    """
+    steps = []
+    edges = materialize(edges.select("a", "b"))
+    while edges.count() > MAX_EDGES_IN_A_TASK:
+        steps.append(materialize(_merge_into_neighbours(edges, len(steps))))
+        edges = materialize(_contract(edges, steps[-1]))
+    rest = materialize(components_within(edges.withColumn("graph", F.lit(0)), "graph").drop("graph"))
+    if not steps:
+        return rest
+    named = materialize(reduce(_follow, reversed(steps), rest))
+    smallest = named.groupBy("component").agg(F.min("node").alias("smallest"))
+    renamed = lookup_join(named, smallest, "component", row_id="node")
+    return materialize(renamed.select("node", F.col("smallest").alias("component")))
+
+
 def components_within(edges: DataFrame, group: str) -> DataFrame:
     """Components of many separate graphs, one per bigint `group`, in a single shuffle.
 

@@ -12,14 +12,15 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _largest_input(rows: DataFrame) -> int:
+def largest_input(rows: DataFrame) -> int:
+    """The bytes of the largest table that the plan reads; a huge number if that is unknown."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether each input of the plan is within `spark.sql.autoBroadcastJoinThreshold`. Unknown sizes are not."""
-    return _largest_input(rows) <= _broadcast_limit(rows)
+    return largest_input(rows) <= _broadcast_limit(rows)
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:
@@ -36,5 +37,5 @@ def use_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
     """Spread a small input before costly parsing. A large one already has enough partitions and is not shuffled."""
     if rows.isStreaming or not is_small(rows):
         return rows
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _largest_input(rows) // MIN_BYTES_PER_TASK)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, largest_input(rows) // MIN_BYTES_PER_TASK)
     return rows.repartition(tasks, spread_by) if tasks > 1 else rows

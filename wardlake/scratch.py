@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder named by `spark.checkpoint.dir` so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -62,7 +62,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the written table survives lost executors. Unlike an RDD checkpoint, it lets later steps read
     single columns and tells the planner its true size.
     """
-    spark = rows.sparkSession
+    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def materialize_only_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store what the job returns, and release the intermediate results that it made on the way."""
     path = scratch_path(spark, "rows")
+    with scratch_scope(spark):
+        return _written(job(), path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_pattern(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_pattern(path))
