@@ -5,9 +5,9 @@ bins, and a set's signature is its smallest value in each (Li, Owen and Zhang, 2
 densification (Shrivastava, 2017).
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,39 +17,44 @@ from pyspark.sql import DataFrame
 
 from wardlake.llm.words import list_array, matrix_rows, offsets_of, owners_of, scramble, split_words, text_slices
 
+# A band is as long as it can be while sets at the threshold still agree on it this often.
+BAND_AGREEMENT = 0.25
+MAX_BAND_ROWS = 32
+
 _WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY_BIN = np.iinfo(np.uint64).max
 
 
-@dataclass(frozen=True)
-class Banding:
+class Banding(NamedTuple):
     """Two sets share a bucket when all `rows` bins of one of the `bands` agree."""
 
-    bands: int = 32
-    rows: int = 8
+    bands: int
+    rows: int
+
 
-    def miss_probability(self, similarity: float) -> float:
-        """About how often two sets of this Jaccard similarity share no bucket."""
-        return (1 - similarity**self.rows) ** self.bands
+def banding_for(threshold: float, miss_probability: float) -> Banding:
+    """Enough bands that two sets exactly at the threshold share no bucket with about the given probability."""
+    rows = max((rows for rows in range(1, MAX_BAND_ROWS + 1) if threshold**rows >= BAND_AGREEMENT), default=1)
+    bands = math.ceil(math.log(miss_probability) / math.log1p(-(threshold**rows))) if threshold < 1 else 1
+    return Banding(bands, rows)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles, sorted. A-Z are lower-cased; fewer than `width` words make one shingle."""
     words = split_words(pc.ascii_lower(texts))
-    coded = words.strings.dictionary_encode()
-    spellings = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    counts = words.counts()
 
     # Blanks after every text keep shingles from reaching into the next one, and complete those of short texts.
     blanks = np.arange(len(texts)) * (width - 1)
-    padded = np.zeros(len(coded) + len(texts) * (width - 1), np.uint64)
-    padded[np.arange(len(coded)) + np.repeat(blanks, words.counts)] = hashes[coded.indices.to_numpy()]
+    padded = np.zeros(len(words.starts) + len(texts) * (width - 1), np.uint64)
+    padded[np.arange(len(words.starts)) + np.repeat(blanks, counts)] = words.hashes()
     shingles = np.zeros(len(padded) - width + 1, np.uint64)
     for position in range(width):
-        shingles = shingles * _WORD_MULTIPLIER + padded[position : position + len(shingles)]
+        shingles *= _WORD_MULTIPLIER
+        shingles += padded[position : position + len(shingles)]
     shingles = scramble(shingles)
 
-    sizes = np.minimum(words.counts, np.maximum(words.counts - width + 1, 1))
+    sizes = np.minimum(counts, np.maximum(counts - width + 1, 1))
     return [_distinct(shingles[start : start + size]) for start, size in zip(words.bounds[:-1] + blanks, sizes)]
 
 
@@ -58,32 +63,34 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
-def signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
-    """One row of `bins` values per set. Two rows agree in a bin as often as their sets' Jaccard similarity says."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    values = np.concatenate(sets)
-    bin_of = ((values >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
-    minima = np.full(len(sets) * bins, _EMPTY_BIN, np.uint64)
-    np.minimum.at(minima, owners_of(sizes) * bins + bin_of, values)
-    minima = minima.reshape(len(sets), bins)
-
-    # Each empty bin probes its own sequence of bins, the same for all sets, until it meets one that the set filled.
-    dense = minima.copy()
-    row, empty = np.nonzero((minima == _EMPTY_BIN) & (minima != _EMPTY_BIN).any(axis=1, keepdims=True))
-    for attempt in count(1):
-        if not len(row):
-            return dense
-        donors = (scramble(np.arange(bins, dtype=np.uint64) + np.uint64(attempt * bins)) % np.uint64(bins)).astype(int)
-        borrowed = minima[row, donors[empty]]
-        dense[row, empty] = borrowed
-        row, empty = row[borrowed == _EMPTY_BIN], empty[borrowed == _EMPTY_BIN]
-
-
-def _buckets(sets: list[np.ndarray], banding: Banding) -> np.ndarray:
-    banded = signatures(sets, banding.bands * banding.rows).reshape(len(sets), banding.rows, banding.bands)
+class OnePermutation:
+    """Signatures of `bins` values. Two of them agree in a bin as often as their sets' Jaccard similarity says."""
+
+    def __init__(self, bins: int):
+        self.bins = bins
+        # An empty bin probes its own random sequence of bins, the same for all sets, and copies the first filled one.
+        draws = scramble(np.arange(1, bins * bins + 1, dtype=np.uint64)).reshape(bins, bins)
+        np.fill_diagonal(draws, 0)
+        self._probed = np.argsort(draws, axis=0)
+        self._attempt = np.argsort(self._probed, axis=0).astype(np.int16)
+
+    def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
+        values = np.concatenate(sets)
+        bin_of = ((values >> np.uint64(32)) * np.uint64(self.bins) >> np.uint64(32)).view(np.int64)
+        minima = np.full(len(sets) * self.bins, _EMPTY_BIN, np.uint64)
+        np.minimum.at(minima, owners_of([len(shingles) for shingles in sets]) * self.bins + bin_of, values)
+        return np.array([self._densified(row) for row in minima.reshape(len(sets), self.bins)])
+
+    def _densified(self, minima: np.ndarray) -> np.ndarray:
+        first_success = self._attempt[minima != _EMPTY_BIN].min(axis=0, initial=self.bins - 1)
+        return minima[self._probed[first_success, np.arange(self.bins)]]
+
+
+def band_buckets(signatures: np.ndarray, banding: Banding) -> np.ndarray:
+    """One bucket per signature and band: a hash of the band's number and values."""
     buckets = np.arange(banding.bands, dtype=np.uint64)
-    for row in range(banding.rows):
-        buckets = scramble(buckets + banded[:, row])
+    for one_bin_per_band in np.split(signatures, banding.rows, axis=1):
+        buckets = scramble(buckets + one_bin_per_band)
     return buckets.view(np.int64)
 
 
@@ -96,12 +103,13 @@ def sketch(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
     carried = texts.drop("text").schema
 
     def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        permutation = OnePermutation(banding.bands * banding.rows)
         for batch in text_slices(batches):
             sets = shingle_sets(batch["text"], width)
             added = {
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
                 "set_key": _set_keys(sets),
-                "buckets": matrix_rows(_buckets(sets, banding)),
+                "buckets": matrix_rows(band_buckets(permutation.signatures(sets), banding)),
             }
             yield pa.record_batch({name: batch[name] for name in carried.names} | added)
 

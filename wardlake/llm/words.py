@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # What a row adds to a slice besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 512
 
@@ -61,29 +61,61 @@ def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
 class Words(NamedTuple):
     """The words of some texts, in reading order.
 
-    `data` is the UTF-8 of all texts, each followed by a line break. Word j is `data[starts[j]:ends[j]]`, also given
-    as `strings[j]`, and text i has the words from `bounds[i]` up to `bounds[i + 1]`.
+    `data` is the UTF-8 of all texts, each followed by a line break. Word j is `data[starts[j]:ends[j]]`, and text i
+    has the words from `bounds[i]` up to `bounds[i + 1]`.
     """
 
     data: np.ndarray
+    in_word: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
-    strings: pa.LargeStringArray
 
-    @property
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def spellings(self) -> pa.LargeBinaryArray:
+        buffers = [None, pa.py_buffer(offsets_of(self.ends - self.starts)), pa.py_buffer(self.data[self.in_word])]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
 
-def split_words(texts: pa.Array) -> Words:
+    def hashes(self) -> np.ndarray:
+        return hash_spans(self.data, self.starts, self.ends - self.starts)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty span of bytes, which are read eight at a time."""
+    eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+    def read(position: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        beyond_span = (64 - 8 * np.minimum(remaining, 8)).view(np.uint64)
+        return scramble(scramble(eight_bytes[position] << beyond_span) + remaining.view(np.uint64))
+
+    hashes = read(starts, sizes)
+    long = np.flatnonzero(sizes > 8)
+    further_reads = (sizes[long] - 1) // 8
+    span, skipped = np.repeat(long, further_reads), 8 * ranges(np.ones_like(long), further_reads)
+    np.add.at(hashes, span, read(starts[span] + skipped, sizes[span] - skipped))
+    return hashes
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 of all texts, each followed by a line break, and the offsets of the texts in it."""
     nothing, line_break = pa.array(["", "\n"], pa.large_string())
     lines = pc.binary_join_element_wise(texts.cast(pa.large_string()).fill_null(nothing), nothing, line_break)
     offsets = np.frombuffer(lines.buffers()[1], np.int64, len(lines) + 1)
-    data = np.frombuffer(lines.buffers()[2], np.uint8, offsets[-1])
+    return np.frombuffer(lines.buffers()[2], np.uint8, offsets[-1]), offsets
+
+
+def translate(data: np.ndarray, table: Iterable[int]) -> np.ndarray:
+    """Replace every byte by its entry in a table of 256."""
+    return np.frombuffer(bytearray(data).translate(bytes(table)), np.uint8)
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    edges = np.flatnonzero(np.diff(in_word, prepend=False))
-    starts, ends = edges[::2], edges[1::2]
-    buffers = pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(data[in_word])
-    strings = pa.LargeStringArray.from_buffers(len(starts), *buffers)
-    return Words(data, starts, ends, np.searchsorted(starts, offsets), strings)
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
+    return Words(data, in_word, starts, ends, np.searchsorted(starts, offsets))
+
+
+def split_words(texts: pa.Array) -> Words:
+    return find_words(*text_bytes(texts))
