@@ -66,6 +66,14 @@ def test_many_to_many_join_with_keys_hot_on_either_or_both_sides(spark):
     assert largest_share(joined) < 0.25
 
 
+def test_the_many_pairs_of_a_small_table_are_spread_too(spark):
+    left = small_frame(spark, [(number, 1) for number in range(3000)], "left_id long, key long")
+    right = left.withColumnRenamed("left_id", "right_id")
+    profile = joins.profile_keys(left, ["key"])
+    joined = joins.many_to_many_join(left, right, ["key"], left_id="left_id", right_id="right_id", profile=profile)
+    assert sizing.is_small(left) and joined.count() == 3000**2 and largest_share(joined) < 0.4
+
+
 def test_sizes_decide_between_the_small_and_the_large_way(spark, sample_tables):
     admissions = spark.read.parquet(f"{sample_tables}/admissions.parquet")
     assert sizing.is_small(admissions) and sizing.materialize_if_large(admissions) is admissions
@@ -172,6 +180,24 @@ def test_a_history_is_cut_down_only_by_keys_that_can_be_broadcast(spark):
         assert pruning.with_keys_of(history, spark.range(100_000), "id") is history
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_history_is_cut_down_by_counted_hashes_without_a_shuffle(spark, monkeypatch, capsys):
+    history, batch = spark.range(1000), spark.range(-1, 2)
+    matching = pruning.with_key_hashes_of(history, batch, ["id"])
+    matching.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out and rows(matching) == [(0,), (1,)]
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_HASHES", 2)
+    assert pruning.with_key_hashes_of(history, batch, ["id"]) is history
+
+
+@pytest.mark.parametrize("edges_in_a_task", [20, 1000])
+def test_components_are_named_after_their_smallest_node(spark, monkeypatch, edges_in_a_task):
+    monkeypatch.setattr(components, "MAX_EDGES_IN_A_TASK", edges_in_a_task)
+    edges = [(number * 37 % 211, (number + 1) * 37 % 211) for number in range(200) if number % 50] + [(300, 300)]
+    found = components.smallest_reachable(small_frame(spark, edges, "a long, b long"))
+    assert rows(found) == sorted((node, min(group)) for group in groups_by_search(edges) for node in group)
+
+
 def groups_by_search(edges) -> set[frozenset]:
     groups = {}
     for a, b in edges:

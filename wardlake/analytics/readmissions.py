@@ -13,7 +13,7 @@ from wardlake.functions.dates import days_between
 from wardlake.functions.numbers import percent
 from wardlake.functions.text import full_name, strip_to_null
 from wardlake.operators.components import components_within
-from wardlake.operators.joins import lookup_join
+from wardlake.operators.joins import lookup_join, profile_keys
 from wardlake.operators.ordering import with_previous
 from wardlake.operators.returns import (
     RETURN_DATES,
@@ -34,9 +34,10 @@ def _patient_names(patients: DataFrame) -> DataFrame:
 
 def _named_pairs(stays: DataFrame, names: DataFrame, window_days: int) -> DataFrame:
     # Names are attached before pairing, so the pairs, which can far outnumber the stays, are never shuffled.
-    returning = stays_with_returns(stays, stays, window_days)
-    named = lookup_join(returning, names, "patient_id", row_id="admission_id", sample_from=stays)
-    return pair_with_returns(named, stays)
+    profile = profile_keys(stays, ["patient_id"])
+    returning = stays_with_returns(stays, stays, window_days, profile)
+    named = lookup_join(returning, names, "patient_id", row_id="admission_id", profile=profile)
+    return pair_with_returns(named, stays, profile)
 
 
 def readmission_pairs(

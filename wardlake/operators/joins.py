@@ -6,6 +6,8 @@ the hot keys and only those are salted. The sample decides where rows are joined
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,26 +18,55 @@ from wardlake.session import small_frame
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS_PER_SPLIT = 5
 SPLITS_PER_PARTITION = 4
+# Pairs grow with the square of a key's rows, so a key is also split, whatever the table's size, for every so many rows.
+ROWS_PER_PAIRING_SPLIT = 500
 SPLITS = "_splits"
 
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map the hash of every hot key to the number of pieces it should be split into.
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+@dataclass(frozen=True)
+class KeyProfile:
+    """How often the hashes of the most frequent `keys` occur among so many `sampled` rows.
 
-    A piece is a quarter of an average shuffle partition, so whatever the data there are at most four pieces, and
-    hence hot keys, per partition.
+    A piece is a quarter of an average shuffle partition, so whatever the data there are at most four `pieces`, and
+    hence hot keys, per partition. One profile serves all joins whose keys include these.
     """
-    pieces = SPLITS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    keys: Sequence[str]
+    counts: dict[int, int]
+    sampled: int
+    pieces: int
+
+    def lookup_splits(self) -> dict[int, int]:
+        """Map the hash of every hot key to the number of pieces that its rows fill."""
+        piece_size = max(MIN_SAMPLED_ROWS_PER_SPLIT, self.sampled // self.pieces)
+        return {key_hash: count // piece_size for key_hash, count in self.counts.items() if count >= 2 * piece_size}
+
+    def pairing_splits(self) -> dict[int, int]:
+        """Map the hash of every key with many rows to the side of a grid that spreads its pairs."""
+        rows_per_split = max(MIN_SAMPLED_ROWS_PER_SPLIT, round(ROWS_PER_PAIRING_SPLIT * SAMPLE_FRACTION))
+        sides = {key_hash: min(count // rows_per_split, isqrt(self.pieces)) for key_hash, count in self.counts.items()}
+        return {key_hash: side for key_hash, side in sides.items() if side > 1}
+
+
+def profile_keys(rows: DataFrame, keys: Sequence[str]) -> KeyProfile:
+    """Sample the rows once and count their most frequent keys."""
+    pieces = SPLITS_PER_PARTITION * _partitions(rows)
     sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(SAMPLE_FRACTION, seed=0)
     # The rollup's grand total has the largest count and a null hash, so it sorts first.
-    largest = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").take(pieces + 1)
-    if not largest:
-        return {}
-    (_, sampled), *candidates = largest
-    piece_size = max(MIN_SAMPLED_ROWS_PER_SPLIT, sampled // pieces)
-    return {key_hash: count // piece_size for key_hash, count in candidates if count >= 2 * piece_size}
+    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").take(pieces + 1))
+    sampled = counts.pop(None, 0)
+    return KeyProfile(keys, counts, sampled, pieces)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Map the hash of every hot key to the number of pieces it should be split into."""
+    return profile_keys(rows, keys).lookup_splits()
 
 
 def with_splits(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
@@ -66,36 +97,53 @@ def lookup_join(
     *,
     row_id: str,
     sample_from: DataFrame | None = None,
+    profile: KeyProfile | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be skewed to a `lookup` that has few rows per key.
 
     `row_id` is a column that tells the rows apart. `sample_from` is a frame with about the same share of each key
-    that is cheaper to read than `rows`, typically the table they come from.
+    that is cheaper to read than `rows`, typically the table they come from. Given a `profile`, nothing is sampled.
     """
     if how not in _LOOKUP_JOINS:
         raise ValueError(f"A lookup join is one of {_LOOKUP_JOINS}, not {how!r}")
     keys = [keys] if isinstance(keys, str) else list(keys)
-    profile = rows if sample_from is None else sample_from
-    hot = {} if is_small(profile) or will_be_broadcast(lookup) else hot_keys(profile, keys)
-    if not hot:
+    if profile is None:
+        sampled = rows if sample_from is None else sample_from
+        profile = None if is_small(sampled) or will_be_broadcast(lookup) else profile_keys(sampled, keys)
+    if profile is None or not (hot := profile.lookup_splits()) or will_be_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    rows, lookup = _salt(rows, lookup, keys, hot, row_id, "_salt")
+    rows, lookup = _salt(rows, lookup, profile.keys, hot, row_id, "_salt")
     return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], *, left_id: str, right_id: str
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    *,
+    left_id: str,
+    right_id: str,
+    profile: KeyProfile | None = None,
 ) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both and is then split into a grid.
 
-    A row is copied once per several hundred partners at most, so the copies are a small part of the result.
+    The keys' counts decide, not the size of the inputs, which says nothing about the number of pairs. If both sides
+    come from one table, its `profile` spares sampling each. The copies of rows are a small part of the result.
     """
-    hot_left, hot_right = [{} if is_small(side) else hot_keys(side, keys) for side in (left, right)]
+    if profile is None:
+        sides = [profile_keys(side, keys) for side in (left, right)]
+        hot_by, (hot_left, hot_right) = keys, [side.pairing_splits() | side.lookup_splits() for side in sides]
+    else:
+        hot_by, hot_left, hot_right = profile.keys, profile.pairing_splits(), profile.pairing_splits()
     salts = []
     if hot_left:
-        left, right = _salt(left, right, keys, hot_left, left_id, "_left_salt")
+        left, right = _salt(left, right, hot_by, hot_left, left_id, "_left_salt")
         salts.append("_left_salt")
     if hot_right:
-        right, left = _salt(right, left, keys, hot_right, right_id, "_right_salt")
+        right, left = _salt(right, left, hot_by, hot_right, right_id, "_right_salt")
         salts.append("_right_salt")
+    if salts:
+        # Left to itself, Spark would go by the inputs' size and form all pairs of small ones in a single task.
+        left = left.repartition(_partitions(left), *keys, *salts)
+        right = right.hint("merge")
     return left.join(right, [*keys, *salts]).drop(*salts)

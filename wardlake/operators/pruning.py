@@ -1,5 +1,6 @@
 """Reading only the part of a long history that a small batch can match."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -10,6 +11,7 @@ from wardlake.operators.sizing import is_small, will_be_broadcast
 from wardlake.scratch import materialize
 
 MAX_RANGES = 64
+MAX_BROADCAST_HASHES = 1_000_000
 
 
 def with_keys_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -23,6 +25,17 @@ def with_keys_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return history.join(keys, key, "left_semi").select(history.columns) if will_be_broadcast(keys) else history
 
 
+def with_key_hashes_of(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The history's rows whose keys hash like those of a batch row; all rows if the batch has too many to broadcast.
+
+    A hash has eight bytes however wide the keys are, so a count bounds the broadcast.
+    """
+    if is_small(history) or batch.count() > MAX_BROADCAST_HASHES:
+        return history
+    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_key_hash")))
+    return history.withColumn("_key_hash", F.xxhash64(*keys)).join(hashes, "_key_hash", "left_semi").drop("_key_hash")
+
+
 def near_keys_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The history's rows in a few ranges of an integer key that together cover all of the batch's values.
 

@@ -2,15 +2,16 @@
 
 Admission days are first gathered into a calendar with one row per patient and block of a few months. A stay then
 needs a single lookup, which yields at most one entry per day of the block however many stays the patient has.
-Stays are frames with `admission_id`, `patient_id`, `admission_date` and `discharge_date`.
+Stays are frames with `admission_id`, `patient_id`, `admission_date` and `discharge_date`. A `profile` of their
+patients lets several steps share one sample.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import days_between
-from wardlake.operators.joins import lookup_join, many_to_many_join
-from wardlake.operators.sizing import is_small, materialize_if_large
+from wardlake.operators.joins import KeyProfile, lookup_join, many_to_many_join, profile_keys
+from wardlake.operators.sizing import is_small
 from wardlake.schema import READMISSION_WINDOW_DAYS
 
 STAY_COLUMNS = ["admission_id", "patient_id", "admission_date", "discharge_date"]
@@ -38,6 +39,7 @@ def with_return_dates(
     later: DataFrame,
     counted_from: str = "discharge_date",
     window_days: int = READMISSION_WINDOW_DAYS,
+    profile: KeyProfile | None = None,
 ) -> DataFrame:
     """Add `return_dates`: the distinct days on which the patient came back according to the `later` stays.
 
@@ -52,7 +54,8 @@ def with_return_dates(
         return (day > F.col("admission_date")) & F.datediff(day, start).between(0, window_days)
 
     placed = stays.withColumn("_block", _block(counted_from, window_days))
-    found = lookup_join(placed, _calendar(later, window_days), ["patient_id", "_block"], "left", row_id="admission_id")
+    calendar = _calendar(later, window_days)
+    found = lookup_join(placed, calendar, ["patient_id", "_block"], "left", row_id="admission_id", profile=profile)
     dates = F.coalesce(F.filter("_days", is_return), F.array().cast("array<date>"))
     return found.select(*stays.columns, dates.alias(RETURN_DATES))
 
@@ -62,23 +65,25 @@ def has_return() -> Column:
     return F.size(RETURN_DATES) > 0
 
 
-def stays_with_returns(stays: DataFrame, later: DataFrame, window_days: int = READMISSION_WINDOW_DAYS) -> DataFrame:
+def stays_with_returns(
+    stays: DataFrame, later: DataFrame, window_days: int = READMISSION_WINDOW_DAYS, profile: KeyProfile | None = None
+) -> DataFrame:
     """The discharged stays that were followed by a return, with their `return_dates`."""
     discharged = stays.where(F.col("discharge_date").isNotNull())
-    return with_return_dates(discharged, later, "discharge_date", window_days).where(has_return())
+    return with_return_dates(discharged, later, "discharge_date", window_days, profile).where(has_return())
 
 
-def pair_with_returns(returning: DataFrame, later: DataFrame) -> DataFrame:
+def pair_with_returns(returning: DataFrame, later: DataFrame, profile: KeyProfile | None = None) -> DataFrame:
     """Pair the rows of `stays_with_returns` with each `later` stay that began on one of their return dates.
 
     Adds `readmission_id`, `readmission_date` and `days_between`. Patient and day are matched exactly, so every
     joined row is a result and the work is proportional to the output.
     """
-    firsts = materialize_if_large(returning).withColumn("readmission_date", F.explode(RETURN_DATES)).drop(RETURN_DATES)
+    profile = profile or profile_keys(later, ["patient_id"])
+    firsts = returning.withColumn("readmission_date", F.explode(RETURN_DATES)).drop(RETURN_DATES)
     seconds = later.select(
         "patient_id", F.col("admission_date").alias("readmission_date"), F.col("admission_id").alias("readmission_id")
     )
-    pairs = many_to_many_join(
-        firsts, seconds, ["patient_id", "readmission_date"], left_id="admission_id", right_id="readmission_id"
-    )
+    keys = ["patient_id", "readmission_date"]
+    pairs = many_to_many_join(firsts, seconds, keys, left_id="admission_id", right_id="readmission_id", profile=profile)
     return pairs.withColumn("days_between", days_between("discharge_date", "readmission_date"))

@@ -8,7 +8,7 @@ match, with hot keys split.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import lookup_join
+from wardlake.operators.joins import KeyProfile, lookup_join, profile_keys
 from wardlake.operators.pruning import near_keys_of
 from wardlake.operators.returns import STAY_COLUMNS, pair_with_returns, stays_with_returns
 from wardlake.operators.sizing import materialize_if_large
@@ -55,8 +55,8 @@ def _within_reach(earlier: DataFrame, new: DataFrame, window_days: int) -> DataF
 def readmission_alerts(admissions: DataFrame, window_days: int = READMISSION_WINDOW_DAYS) -> StreamJob:
     """Raise one alert per readmission pair, in the batch that brings the later-arriving of its two stays."""
 
-    def pairs(firsts: DataFrame, seconds: DataFrame) -> DataFrame:
-        return pair_with_returns(stays_with_returns(firsts, seconds, window_days), seconds).select(
+    def pairs(firsts: DataFrame, seconds: DataFrame, profile: KeyProfile) -> DataFrame:
+        return pair_with_returns(stays_with_returns(firsts, seconds, window_days, profile), seconds, profile).select(
             F.col("admission_id").alias("first_admission_id"),
             "readmission_id",
             "patient_id",
@@ -69,11 +69,13 @@ def readmission_alerts(admissions: DataFrame, window_days: int = READMISSION_WIN
         earlier = draft.get(KNOWN_STAYS)
         new = draft.append(KNOWN_STAYS, batch)
         if earlier is None:
-            draft.append(READMISSION_ALERTS, pairs(new, new))
+            draft.append(READMISSION_ALERTS, pairs(new, new, profile_keys(new, ["patient_id"])))
             return
         touched = new.select("patient_id").distinct()
         recent = _within_reach(earlier, new, window_days)
         history = materialize_if_large(lookup_join(recent, touched, "patient_id", "left_semi", row_id="admission_id"))
-        draft.append(READMISSION_ALERTS, pairs(new, new.unionByName(history)).unionByName(pairs(history, new)))
+        known = new.unionByName(history)
+        profile = profile_keys(known, ["patient_id"])
+        draft.append(READMISSION_ALERTS, pairs(new, known, profile).unionByName(pairs(history, new, profile)))
 
     return StreamJob("readmission_alerts", admissions.select(STAY_COLUMNS), apply)
