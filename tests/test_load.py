@@ -2,19 +2,24 @@
 
 import json
 from dataclasses import replace
+from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows, values, write_tables
-from wardlake.plans import queries
+from tests.support import arrow_table, frame, rows, values, write_tables
+from wardlake.plans import queries, staging
 from wardlake.plans.etl import Loader
-from wardlake.schema import ADMISSION_FEED, FEEDS, LAB_FEED, WAREHOUSE_TABLES
+from wardlake.schema import ADMISSION_FEED, FEED_FILES, FEEDS, LAB_FEED, PATIENT_FEED, WAREHOUSE_TABLES
+from wardlake.sources.lineage import RECORD_KEY, as_staged
 from wardlake.sources.store import open_tables, working_copy
-from wardlake.warehouse import deletion, integrity
-from wardlake.warehouse.load import LoadOptions, QuarantineError, delivery_fingerprint
+from wardlake.streaming.queries import stream_feed_file_intake, stream_patient_risk_scores
+from wardlake.warehouse import deletion, integrity, run_log, updates
+from wardlake.warehouse.crosswalk import CROSSWALK
+from wardlake.warehouse.load import LoadOptions, QuarantineError
 from wardlake.warehouse.outcomes import RowCounts
 
 
@@ -140,6 +145,9 @@ def test_a_repeated_delivery_adds_nothing(loaded_warehouse, first_load, delivery
     assert again.counts["lab_results"] == RowCounts(quarantined=2, skipped=3)
     for name in ("departments", "patients", "admissions", "lab_results"):
         assert rows(loaded_warehouse[name]) == rows(first_load.published[name])
+    for name in [CROSSWALK, *[f"{feed.name}_{kind}" for feed in FEEDS for kind in ("quarantine", "outcomes")]]:
+        assert again.published.tables[name].paths == first_load.published.tables[name].paths
+    assert values(again.outcomes(LAB_FEED), "outcome") == ["exists"] * 3 + ["invalid", "orphan"]
 
 
 def test_a_later_delivery_uses_the_crosswalk_and_rescues_orphaned_results(spark, loaded_warehouse, delivery):
@@ -148,6 +156,34 @@ def test_a_later_delivery_uses_the_crosswalk_and_rescues_orphaned_results(spark,
     later = Loader(loaded_warehouse).load_staged(delivery | {"patients": no_patients, "admissions": late_stay})
     assert rows(later.outcomes(ADMISSION_FEED), "outcome", "admission_id", "patient_id") == [("inserted", 73, 51)]
     assert later.counts["lab_results"] == RowCounts(quarantined=1, skipped=3, loaded=1)
+    assert rows(loaded_warehouse["lab_results_quarantine"], "raw_id", "outcome") == [(5, "invalid")]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_later_delivery_writes_only_its_own_links(spark, loaded_warehouse):
+    registrations = [person("P1", "Ann"), person("P3", "Cy"), person("P6", "Cy")]
+    later = Loader(loaded_warehouse).load_staged({"patients": frame(spark, PATIENT_FEED.staged, registrations)})
+    written = spark.read.parquet(later.published.tables[CROSSWALK].paths[-1])
+    assert rows(written) == [("P3", 53, "direct"), ("P6", 53, "duplicate")]
+    assert [key for _, key in rows(loaded_warehouse[CROSSWALK].drop("link"))] == [50, 51, 51, 53, None, 52, 53]
+
+
+def test_purged_results_do_not_count_as_loaded(loaded_warehouse, delivery):
+    deletion.purge(loaded_warehouse, date(2025, 1, 1))
+    again = Loader(loaded_warehouse).load_staged({"lab_results": delivery["lab_results"]})
+    outcomes = [outcome for _, outcome in rows(again.outcomes(LAB_FEED), "raw_id", "outcome")]
+    assert outcomes == ["orphan", "orphan", "exists", "orphan", "invalid"]
+
+
+def test_a_stream_follows_the_loads_of_a_warehouse_but_not_its_rewrites(spark, loaded_warehouse, store):
+    def stays_per_patient():
+        scores = stream_patient_risk_scores(spark, loaded_warehouse.root, store.root)
+        return rows(scores, "patient_id", "total_admissions")
+
+    assert stays_per_patient() == [(50, 1), (51, 1), (52, 1)]
+    Loader(loaded_warehouse).load_staged({"admissions": frame(spark, ADMISSION_FEED.staged, [stay("A7", "P1")])})
+    updates.refresh_readmission_flags(loaded_warehouse)
+    assert stays_per_patient() == [(50, 1), (51, 2), (52, 1)]
 
 
 def test_after_a_reset_the_same_delivery_loads_anew_from_key_one(loaded_warehouse, delivery):
@@ -157,7 +193,7 @@ def test_after_a_reset_the_same_delivery_loads_anew_from_key_one(loaded_warehous
     assert rows(loaded_warehouse["lab_results"], "lab_result_id", "admission_id") == [(1, 1), (2, 1), (3, 2)]
 
 
-def test_a_failure_half_way_publishes_only_its_log_row(spark, source, delivery):
+def test_a_failure_half_way_publishes_only_its_log_row_and_a_restart_completes_it(spark, source, delivery, first_load):
     def stop_after_patients(table):
         assert table == "patients"
         raise OSError("disk full")
@@ -171,6 +207,63 @@ def test_a_failure_half_way_publishes_only_its_log_row(spark, source, delivery):
     assert (failed.status, failed.error_message) == ("FAILED", "OSError: disk full")
     assert (failed.rows_extracted, failed.rows_transformed, failed.rows_loaded, failed.rows_rejected) == (0, 0, 0, 0)
 
+    for _ in range(2):
+        Loader(warehouse).load_staged(delivery)
+    runs = rows(warehouse["etl_run_log"].where("log_id > 9"), "log_id", "status", "rows_extracted", "rows_loaded")
+    assert runs == [(10, "FAILED", 0, 0), (11, "SUCCESS", 17, 7), (12, "SUCCESS", 17, 0)]
+    for name in ("patients", "admissions", "lab_results"):
+        restarted, undisturbed = (t[name].drop("created_at", "updated_at") for t in (warehouse, first_load.published))
+        assert rows(restarted) == rows(undisturbed)
+
+
+def test_a_file_added_to_a_loaded_folder_adds_only_its_rows(spark, source, tmp_path, store):
+    def deliver(name, *records):
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_text(json.dumps(records))
+        return Loader(working_copy(spark, source, store.root)).load_files(str(tmp_path / "inbox"))
+
+    first = deliver("lab_results_2.json", result("A0"), result("A0"), result("A8"))
+    assert first.absent_feeds == ("patients", "admissions")
+    long_name = f"{'a' * 240}/lab_results_1.json"
+    assert deliver(long_name, result("A0")).counts["lab_results"] == RowCounts(quarantined=1, skipped=2, loaded=1)
+    assert (store["lab_results"].count(), store["lab_results_quarantine"].count()) == (3, 1)
+
+    short, cut = store["etl_run_log"].where("log_id > 9").orderBy("log_id").collect()
+    assert (short.status, short.error_message) == ("PARTIAL", "No readable file of patients, admissions")
+    assert short.source_file == f"{tmp_path}/inbox/lab_results_2.json"
+    assert len(cut.source_file) == 255 and cut.source_file.endswith(run_log.CUT_MARK)
+    listed = rows(store[run_log.RUN_SOURCES].where("log_id = 11"), "position", "source")
+    assert listed == [(1, f"{tmp_path}/inbox/{long_name}"), (2, short.source_file)]
+
+    published = {path for table in store.snapshot().tables.values() for path in table.paths} | {*store.retired_paths()}
+    assert {folder.name for folder in tmp_path.glob("store/data/*/*/")} <= {Path(path).name for path in published}
+
+
+def test_intake_and_loads_take_turns_and_orphans_wait_for_their_parents(spark, source, tmp_path, store):
+    def upload_and_load(file_id, feed, content):
+        (tmp_path / "feed_files.parquet").mkdir(exist_ok=True)
+        upload = {"file_id": file_id, "feed": feed, "file_name": feed, "content": content}
+        pq.write_table(arrow_table(FEED_FILES, [upload]), tmp_path / "feed_files.parquet" / f"{file_id}.parquet")
+        stream_feed_file_intake(spark, str(tmp_path), store.root)
+        return Loader(store).load_unprocessed().counts["lab_results"]
+
+    with store.change() as draft:
+        draft.tables.update({table.name: source.tables[table.name] for table in WAREHOUSE_TABLES})
+    results, late_stay = json.dumps([result("A0"), result("A1")]), stay("A1", "P0")
+    assert upload_and_load(1, "lab_results", results) == RowCounts(quarantined=1, loaded=1)
+    finished = store.snapshot().tables["lab_results_raw"].paths[0]
+    late_file = f"{','.join(late_stay)}\n{','.join(late_stay.values())}"
+    assert upload_and_load(2, "admissions", late_file) == RowCounts(loaded=1)
+
+    assert finished in store.snapshot().tables["lab_results_raw"].paths and store["lab_results_quarantine"].isEmpty()
+    assert rows(staging.processing_report(store.snapshot())) == [
+        ("admissions", 1, "inserted", 11, 71),
+        ("lab_results", 1, "inserted", 10, 1),
+        ("lab_results", 2, "inserted", 11, 2),
+    ]
+    whole_staging = Loader(store).load_staged({"lab_results": store["lab_results_raw"]})
+    assert whole_staging.counts["lab_results"] == RowCounts(skipped=2)
+
 
 def test_a_strict_load_fails_instead_of_quarantining(spark, source, delivery):
     warehouse = working_copy(spark, source)
@@ -182,7 +275,7 @@ def test_a_strict_load_fails_instead_of_quarantining(spark, source, delivery):
 def test_a_new_warehouse_from_a_folder_after_a_failed_first_attempt(store, tmp_path):
     folder = tmp_path / "delivery"
     loader = Loader(store, LoadOptions(assign_parents=("doctors",)), placeholders=True)
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         loader.load_files(str(folder))
     folder.mkdir()
     for feed, record in (("patients", person("P1", "Ann")), ("admissions", stay("A1", "P1", department="ICU"))):
@@ -205,15 +298,15 @@ def test_a_new_warehouse_from_a_folder_after_a_failed_first_attempt(store, tmp_p
     assert store["doctors"].count() == 80
 
 
-def test_a_fingerprint_depends_on_the_rows_and_on_nothing_else(spark):
-    def fingerprint(*records):
-        return delivery_fingerprint(frame(spark, LAB_FEED.staged, records), LAB_FEED)
+def test_a_record_key_depends_on_the_record_and_its_place_and_on_nothing_else(spark):
+    def keys(staged):
+        return values(as_staged(staged, LAB_FEED), RECORD_KEY)
 
-    variants = [[], [{}], [{}, {}], [{"test_name": "a"}], [{"test_date": "a"}], [{"test_name": ""}]]
-    assert len({fingerprint(*records) for records in variants}) == len(variants)
+    variants = [{}, {"raw_id": 2}, {"test_name": "a"}, {"test_date": "a"}, {"test_name": ""}]
+    assert len(set(keys(frame(spark, LAB_FEED.staged, [{"raw_id": 1} | record for record in variants])))) == 5
     results = frame(spark, LAB_FEED.staged, [result("A1"), result("A2")])
     landed_again = results.repartition(2).withColumn("load_timestamp", F.localtimestamp())
-    assert delivery_fingerprint(landed_again, LAB_FEED) == delivery_fingerprint(results, LAB_FEED)
+    assert keys(landed_again) == keys(results)
 
 
 def test_staging_adds_lineage_and_replaces_the_previous_run(spark, tmp_path, store):

@@ -1,11 +1,13 @@
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import rows, values, write_tables
+from wardlake.plans.queries import delivery_to_dashboard
 from wardlake.session import small_frame
-from wardlake.sources.store import Draft, working_copy
-from wardlake.warehouse import deletion, integrity, updates
+from wardlake.sources.store import Draft, TableStore, working_copy
+from wardlake.warehouse import deletion, integrity, queries, updates
 from wardlake.warehouse.crosswalk import CROSSWALK
 
 CUTOFF = date(2022, 1, 1)
@@ -73,3 +75,56 @@ def test_a_purged_patient_leaves_the_crosswalk(spark, tmp_path):
         draft.replace(CROSSWALK, small_frame(spark, links, "source_patient_id string, patient_id long, link string"))
     deletion.purge(warehouse, CUTOFF)
     assert values(warehouse[CROSSWALK], "source_patient_id") == ["P2", "P4"]
+
+
+@pytest.mark.parametrize("update", [queries.refresh_readmission_flags, queries.merge_patient_updates])
+def test_an_update_reads_its_changes_back_without_a_join(spark, awkward_tables, capsys, update):
+    update(spark, awkward_tables).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+def share_to_read(stays, month: date) -> float:
+    """The share of the stays that lie in files whose range of dates touches the month."""
+    days = [pq.read_table(file)["admission_date"].to_pylist() for file in stays.inputFiles()]
+    touched = [part for part in days if part and min(part).replace(day=1) <= month <= max(part)]
+    return sum(map(len, touched)) / sum(map(len, days))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_daily_cycle_keeps_a_month_cheap_to_read_and_feeds_the_dashboard(spark, sample_tables, tmp_path):
+    months = delivery_to_dashboard(spark, sample_tables, str(tmp_path))
+    warehouse, dashboard = (TableStore(spark, str(tmp_path / name)) for name in ("warehouse", "dashboard"))
+    after_load, after_refresh = warehouse.snapshot(warehouse.version() - 1), warehouse.snapshot()
+    assert all(share_to_read(tables["admissions"], date(2023, 3, 1)) < 0.3 for tables in (after_load, after_refresh))
+    shown = rows(dashboard["monthly_running_total"], "admission_month", "monthly_count", "monthly_readmissions")
+    assert rows(months, "admission_month", "total_admissions", "readmissions") == shown
+
+
+def test_diagnoses_and_medications_are_checked_and_loaded_once(spark, tmp_path, store):
+    diagnoses = [
+        {"diagnosis_id": 1, "severity": "Mild"},
+        {"diagnosis_id": 1},
+        {"diagnosis_id": 2, "severity": "mild"},
+        {"diagnosis_id": 3, "admission_id": 9},
+        {"diagnosis_id": 4},
+        {"diagnosis_id": 4},
+        {"diagnosis_id": 5},
+        {"diagnosis_id": 6, "icd10_code": "X"},
+    ]
+    medications = [{}, {"prescribed_by": 1}, {"prescribed_by": 9}]
+    folder = write_tables(tmp_path / "in", admissions=[{}], doctors=[{}], diagnoses=diagnoses, medications=medications)
+    assert rows(queries.load_diagnoses_and_medications(spark, folder, store.root)) == [
+        ("diagnoses", 1, 2, "conflict", None),
+        ("diagnoses", 2, 1, "invalid", None),
+        ("diagnoses", 3, 1, "orphan", None),
+        ("diagnoses", 4, 2, "inserted", 4),
+        ("diagnoses", 5, 1, "exists", 4),
+        ("diagnoses", 6, 1, "inserted", 6),
+        ("medications", 1, 1, "inserted", 1),
+        ("medications", 2, 1, "inserted", 2),
+        ("medications", 3, 1, "orphan", None),
+    ]
+    queries.load_diagnoses_and_medications(spark, folder, store.root)
+    assert values(store["diagnoses"], "diagnosis_id") == [4, 6] and store["medications"].count() == 2
+    assert values(store["diagnoses_quarantine"], "diagnosis_id") == [1, 1, 2, 3]
+    assert values(store["medications_quarantine"], "rejection_reason") == ["prescribed_by is not among the doctors"]

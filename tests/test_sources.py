@@ -4,16 +4,17 @@ import csv
 import io
 import json
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from unittest import mock
 from uuid import uuid4
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows, settings, values
+from tests.support import assert_same_rows, frame, rows, settings, values, write_tables
 from wardlake.schema import ADMISSION_FEED, ADMISSIONS, FEED_FILES, LAB_FEED, PATIENT_FEED
-from wardlake.sources import exports, feed_files, jdbc, queries
+from wardlake.sources import exports, feed_files, folders, jdbc, queries
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -123,7 +124,88 @@ def test_files_are_accepted_from_a_folder(spark, tmp_path, store):
     assert rows(records, "file_id", "patient_id", "city") == [(1, "P1", "Zürich"), (1, "P2", ""), (5, "P4", "Bern")]
     assert values(store["patients_unreadable_files"], "file_name") == ["site%2/patients.csv", "site3/patients.csv"]
     problems = queries.unreadable_feed_files(spark, str(tmp_path / "in"), from_folder=True)
-    assert rows(problems, "file_id", "problem") == [(2, "Unknown feed"), (3, "No content"), (4, "No content")]
+    assert rows(problems, "file_id", "problem") == [(2, "Unknown feed"), (3, "No content"), (4, "Not UTF-8")]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_every_file_of_a_folder_is_in_the_ledger_and_none_is_shuffled(spark, tmp_path, capsys):
+    delivered = {
+        ".patients.csv.part": b"patient_id\nP0",
+        "_patients_late.csv": b"patient_id\nP1",
+        "_site7/patients.csv": b"patient_id\nP2\nP3",
+        "patients_all.csv": b"patient_id" + b"\nP4" * 20,
+        "patients_old.csv": b"patient_id\n\xfc",
+    }
+    for name, content in delivered.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    listed = folders.read_folder(spark, str(tmp_path), max_file_bytes=50)
+    assert rows(feed_files.account_for_files(listed), "file_id", "record_count", "problem", "raw_content") == [
+        (1, 0, "Unknown feed", None),
+        (2, 1, None, None),
+        (3, 2, None, None),
+        (4, 0, folders.TOO_LARGE, None),
+        (5, 0, folders.NOT_UTF8, delivered["patients_old.csv"]),
+    ]
+    feed_files.extract_records(listed, PATIENT_FEED).explain()
+    after_reading, _ = capsys.readouterr().out.split("MapInArrow")
+    assert "Exchange" not in after_reading
+
+
+def assert_export_equals_files(spark, folder, feed, contents, multi_line=False):
+    for number, content in enumerate(contents):
+        (folder / f"part {number:02d}.{feed.format}").write_bytes(content.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"}):
+        staged = rows(exports.read_export(spark, str(folder), feed, multi_line), "raw_id", *feed.columns)
+    records = rows(feed_files.extract_records(files(spark, feed, *contents), feed))
+    assert staged == [(raw_id, *record[2:]) for raw_id, record in enumerate(records, start=1)] != []
+
+
+def test_csv_exports_have_their_own_headers_and_quoted_line_breaks(spark, tmp_path):
+    chance = random.Random(1)
+    contents = [f'{BOM}\r\nADDRESS,patient_id\r\n"1 High St\r\n\nFlat 2",P1\r\nO"Neil,"P\n2"\n', "patient_id,city\nP3,Bern"]
+    for _ in range(6):
+        text = io.StringIO()
+        header = chance.sample(PATIENT_FEED.columns[:4], 4)
+        csv.writer(text).writerows([header, *[[random_text(chance) for _ in header] for _ in range(150)]])
+        contents.append(text.getvalue())
+    assert_export_equals_files(spark, tmp_path, PATIENT_FEED, contents)
+
+
+def test_json_exports_match_their_keys_record_by_record(spark, tmp_path):
+    content = '[{"admission_id": "A1", "result_value": 4.250},\n {"Admission_ID ": "A2"}]'
+    assert_export_equals_files(spark, tmp_path, LAB_FEED, [content, "[]", content], multi_line=True)
+
+
+@pytest.mark.parametrize("feed, content", [(PATIENT_FEED, 'patient_id\n"P1\nP2'), (LAB_FEED, '{"admission_id": "A')])
+def test_an_export_that_is_cut_off_fails_with_its_name(spark, tmp_path, feed, content):
+    (tmp_path / "cut_off").write_text(content)
+    with pytest.raises(PySparkException, match="cut_off"):
+        exports.read_export(spark, str(tmp_path), feed)
+
+
+def test_feeds_are_judged_by_what_came_within_the_grace_period(spark, tmp_path):
+    def upload(name, feed, hour, content):
+        return {"file_name": name, "feed": feed, "received_at": start + timedelta(hours=hour), "content": content}
+
+    start = datetime(2024, 7, 1)
+    uploads = [
+        upload("a/b/notes", "notes", 0, "hello"),
+        upload("a/b/p", "patients", 24, "patient_id\nP1\nP2"),
+        upload("a/b/p", "patients", 3, None),
+        upload("a/b/a", "admissions", 25, "admission_id\nA1"),
+        upload("a/b/l", "lab_results", 1, "[]"),
+        upload("l", "lab_results", 50, "["),
+    ]
+    report = queries.absent_feed_report(spark, write_tables(tmp_path, feed_files=uploads))
+    assert rows(report.drop("first_received_at")) == [
+        ("", "admissions", 0, 0, 0, "absent"),
+        ("", "lab_results", 1, 0, 0, "unreadable"),
+        ("", "patients", 0, 0, 0, "absent"),
+        ("a/b", "admissions", 0, 1, 0, "absent"),
+        ("a/b", "lab_results", 1, 0, 0, "empty"),
+        ("a/b", "patients", 2, 0, 2, "received"),
+    ]
 
 
 def test_a_large_export_is_split_among_tasks_and_keeps_its_order(spark, tmp_path):

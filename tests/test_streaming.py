@@ -19,7 +19,7 @@ from tests.support import (
     values,
 )
 from wardlake.catalog import specification
-from wardlake.schema import ADMISSIONS, ALL_TABLES, DEPARTMENTS, FEEDS, LAB_FEED, LAB_RESULTS
+from wardlake.schema import ADMISSION_FEED, ADMISSIONS, ALL_TABLES, DEPARTMENTS, FEEDS, LAB_FEED, LAB_RESULTS
 from wardlake.streaming import alerts, feeds, figures, queries
 from wardlake.streaming.job import read_stream
 
@@ -98,6 +98,19 @@ def test_intake_numbers_the_records_of_all_batches_without_gaps(spark, awkward_t
         assert values(store[feed.staged.name], "raw_id") == list(range(1, staged[feed.name] + 1))
 
 
+def test_a_late_first_version_moves_an_admission_between_the_clean_and_the_rejected_table(spark, tmp_path, store):
+    def land(*versions):
+        columns = ("raw_id", "admission_id", "primary_diagnosis_code")
+        records = [dict(zip(columns, version), admission_date="2024-01-10") for version in versions]
+        (tmp_path / "admissions_raw.parquet").mkdir(exist_ok=True)
+        pq.write_table(arrow_table(ADMISSION_FEED.staged, records), tmp_path / f"admissions_raw.parquet/{versions[0][0]}")
+        queries.stream_clean_admissions(spark, str(tmp_path), store.root)
+        return [values(store[name], "raw_id") for name in ("admissions_clean", "admissions_rejected")]
+
+    assert land((7, "A1", "I10"), (8, None, "?"), (9, "A3", "I10")) == [[7, 9], [8]]
+    assert land((1, "A1", "?"), (2, None, "I10"), (10, "A3", "?")) == [[2, 9], [1]]
+
+
 def test_a_running_stream_alerts_once_the_stay_of_a_waiting_result_arrives(spark, tmp_path, store):
     def land(table, records):
         pq.write_table(arrow_table(table, records), tmp_path / "next")

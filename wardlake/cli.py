@@ -110,12 +110,16 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         result = loader.load_files(args.folder)
     elif args.export:
         result = loader.load_exports(dict(args.export), args.multi_line)
+    elif args.unprocessed:
+        result = loader.load_unprocessed()
     else:
         source = open_tables(spark, args.staged)
         result = loader.load_staged({feed.name: source[feed.staged.name] for feed in FEEDS})
     for feed, counts in result.counts.items():
         outcomes = ", ".join(f"{count} {outcome}" for outcome, count in vars(counts).items())
         print(f"Run {result.log_id}, {feed}: {counts.extracted} extracted, {outcomes}")
+    for feed in result.absent_feeds:
+        print(f"Run {result.log_id}, {feed}: no readable file was delivered")
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -193,7 +197,8 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("--folder", help="a folder of delivered CSV and JSON files")
     delivery.add_argument("--export", type=_pair, action="append", metavar="FEED=PATH", help="a bulk export")
     delivery.add_argument("--staged", metavar="LOCATION", help="where the three staged feeds are")
-    load.add_argument("--multi-line", action="store_true", help="exports have records that span lines")
+    delivery.add_argument("--unprocessed", action="store_true", help="the rows waiting in the warehouse's own staging")
+    load.add_argument("--multi-line", action="store_true", help="JSON exports hold one array per file")
     load.add_argument("--seed-from", metavar="LOCATION", help="where to take departments and doctors from")
     load.add_argument("--placeholders", action="store_true", help="otherwise, make up departments and doctors")
     load.add_argument("--strict", action="store_true", help="fail instead of quarantining")

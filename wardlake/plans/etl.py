@@ -5,47 +5,57 @@ after a failure the same call is simply made again, and a call repeated after a
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.cleaning.feeds import DUPLICATE, REJECTED
-from wardlake.plans.staging import stage_files
+from wardlake.plans.staging import Delivery, receive_files, take_unprocessed
 from wardlake.schema import FEEDS, Feed
-from wardlake.session import background_jobs, utc_now
+from wardlake.scratch import scratch_path
+from wardlake.session import background_jobs, concurrently, utc_now
 from wardlake.sources.exports import read_export
-from wardlake.sources.feed_files import read_folder
+from wardlake.sources.folders import read_folder
 from wardlake.sources.store import Draft, Snapshot, TableStore
 from wardlake.warehouse.load import LoadOptions, LoadRun, load_delivery
-from wardlake.warehouse.outcomes import RowCounts, has_outcome, outcomes_table
-from wardlake.warehouse.run_log import append_run, next_log_id
+from wardlake.warehouse.outcomes import RowCounts, has_outcome
+from wardlake.warehouse.run_log import append_run, fits_log, next_log_id, record_sources
 from wardlake.warehouse.seeds import create_and_seed
 
 logger = logging.getLogger(__name__)
 
-_Extract = Callable[[Draft, datetime], Mapping[str, DataFrame]]
-
 
 @dataclass(frozen=True)
 class LoadResult:
-    """A successful run: its `log_id`, its counts per feed and the warehouse as it published it."""
+    """A published run: its `log_id`, its counts per feed, the warehouse after it, and the feeds that its files lacked."""
 
     log_id: int
     counts: dict[str, RowCounts]
     published: Snapshot
+    outcomes_by_feed: dict[str, DataFrame]
+    absent_feeds: tuple[str, ...]
 
     def outcomes(self, feed: Feed) -> DataFrame:
         """What became of each of the feed's staged rows in this run."""
-        return self.published[outcomes_table(feed)].where(F.col("log_id") == self.log_id)
+        return self.outcomes_by_feed[feed.name]
 
     def accepted_outcomes(self, feed: Feed) -> DataFrame:
         """The `outcomes` of the rows that cleaning accepted."""
         return self.outcomes(feed).where(~has_outcome(DUPLICATE, REJECTED))
 
 
+def _sources(origins: Sequence[str], delivery: Delivery) -> DataFrame | Sequence[str]:
+    """What a run has read: every file of its ledger under the folder or table that held it, or else its origins."""
+    if delivery.ledger is None:
+        return origins
+    source = F.concat(F.lit(f"{origins[0].rstrip('/')}/"), "file_name")
+    return delivery.ledger.select(F.col("file_id").alias("position"), source.alias("source"))
+
+
 def _log_progress(table: str) -> None:
     logger.info("Wrote the new rows of %s", table)
 
@@ -66,50 +76,76 @@ class Loader:
     on_written: Callable[[str], None] = _log_progress
 
     def load_files(self, files: DataFrame | str) -> LoadResult:
-        """Stage and load delivered files, given as rows of `feed_files` or as the folder that holds them."""
+        """Stage and load delivered files, given as rows of `feed_files` or as the folder that holds them.
+
+        If a feed has no readable file, the others are loaded, the run is logged as PARTIAL and the result names it.
+        """
         is_table = isinstance(files, DataFrame)
 
-        def extract(draft: Draft, now: datetime) -> dict[str, DataFrame]:
-            stage_files(draft, files if is_table else read_folder(draft.spark, files), now)
-            return {feed.name: draft[feed.staged.name] for feed in FEEDS}
+        def extract(draft: Draft, now: datetime) -> Delivery:
+            return receive_files(draft, files if is_table else read_folder(draft.spark, files), now)
 
-        kinds = ", ".join(f"{feed.name}.{feed.format}" for feed in FEEDS)
-        return self._run(f"{'feed_files' if is_table else files}: {kinds}", extract)
+        return self._run(["feed_files" if is_table else files], extract)
 
     def load_exports(self, paths: Mapping[str, str], multi_line: bool = False) -> LoadResult:
         """Load bulk exports, given as a file or folder per feed name."""
         feeds = {feed.name: feed for feed in FEEDS}
 
-        def extract(draft: Draft, _: datetime) -> dict[str, DataFrame]:
-            return {name: read_export(draft.spark, path, feeds[name], multi_line) for name, path in paths.items()}
+        def extract(draft: Draft, _: datetime) -> Delivery:
+            return Delivery({name: read_export(draft.spark, paths[name], feeds[name], multi_line) for name in paths})
 
-        return self._run(", ".join(paths.values()), extract)
+        return self._run(list(paths.values()), extract)
 
     def load_staged(self, staged: Mapping[str, DataFrame]) -> LoadResult:
         """Load feeds that are already staged, given by feed name. Together they are one delivery."""
-        return self._run(", ".join(f"{name}_raw" for name in staged), lambda *_: staged)
+        return self._run([f"{name}_raw" for name in staged], lambda *_: Delivery(dict(staged)))
+
+    def load_unprocessed(self) -> LoadResult:
+        """Load, as one delivery, the rows of the warehouse's own staging tables that no run has processed.
 
-    def _run(self, source: str, extract: _Extract) -> LoadResult:
-        spark, started = self.warehouse.spark, utc_now()
+        The tables keep their other rows. Orphans stay unprocessed, so every run tries them until their parents come.
+        """
+
+        def extract(draft: Draft, _: datetime) -> Delivery:
+            taken = concurrently(draft.spark, [partial(take_unprocessed, draft, feed) for feed in FEEDS])
+            return Delivery({feed.name: rows for feed, rows in zip(FEEDS, taken)})
+
+        return self._run([f"unprocessed {feed.staged.name}" for feed in FEEDS], extract, keeps_staging=True)
+
+    def _run(
+        self, origins: Sequence[str], extract: Callable[[Draft, datetime], Delivery], keeps_staging: bool = False
+    ) -> LoadResult:
+        spark, started, options = self.warehouse.spark, utc_now(), self.options or LoadOptions()
+        scratch = scratch_path(spark, "outcomes")
         try:
-            with self.warehouse.change() as draft:
-                with background_jobs(spark) as submit:
-                    submit(create_and_seed, draft, started, self.departments, self.doctors, self.placeholders)
-                    log_id = submit(next_log_id, draft)
-                    staged = extract(draft, started)
-                run = LoadRun(draft, log_id.result(), started, self.options or LoadOptions())
-                counts = load_delivery(run, staged, self.on_written)
-                append_run(draft, run.log_id, started, source, sum(counts.values(), RowCounts()))
+            with self.warehouse.change() as draft, background_jobs(spark) as submit:
+                seeding = submit(create_and_seed, draft, started, self.departments, self.doctors, self.placeholders)
+                log_id = submit(next_log_id, draft)
+                delivery = extract(draft, started)
+                if options.strict and delivery.absent_feeds:
+                    raise FileNotFoundError(f"No readable file of {', '.join(delivery.absent_feeds)}")
+                seeding.result()
+                run = LoadRun(draft, log_id.result(), started, options, scratch, keeps_staging)
+                source = submit(record_sources, draft, run.log_id, _sources(origins, delivery))
+                outcomes, counts = load_delivery(run, delivery.staged, self.on_written)
+                total = sum(counts.values(), RowCounts())
+                append_run(draft, run.log_id, started, source.result(), total, absent_feeds=delivery.absent_feeds)
         except Exception as error:
-            self._log_failure(started, source, error)
+            self._log_failure(started, origins, error)
             raise
         logger.info("Run %d published %s", run.log_id, counts)
-        return LoadResult(run.log_id, counts, Snapshot(spark, draft.tables, draft.marks))
+        if delivery.absent_feeds:
+            logger.warning("Run %d had no readable file of %s", run.log_id, ", ".join(delivery.absent_feeds))
+        published = Snapshot(spark, draft.tables, draft.marks)
+        return LoadResult(run.log_id, counts, published, outcomes, delivery.absent_feeds)
 
-    def _log_failure(self, started: datetime, source: str, error: Exception) -> None:
+    def _log_failure(self, started: datetime, origins: Sequence[str], error: Exception) -> None:
         try:
             with self.warehouse.change() as draft:
-                append_run(draft, next_log_id(draft), started, source, RowCounts(), f"{type(error).__name__}: {error}")
+                log_id, source = next_log_id(draft), ", ".join(origins)
+                if not fits_log(source):
+                    record_sources(draft, log_id, origins)
+                append_run(draft, log_id, started, source, RowCounts(), f"{type(error).__name__}: {error}")
         except Exception:
             # The caller needs the first error, not the one that followed from it.
             logger.exception("The failed run could not be logged")

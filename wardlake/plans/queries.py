@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.cleaning.feeds import LAB_NUMBERS
-from wardlake.plans import reporting, staging
+from wardlake.plans import cycle, reporting, staging
 from wardlake.plans.etl import Loader, LoadResult
 from wardlake.schema import (
     ADMISSION_FEED,
@@ -24,8 +24,8 @@ from wardlake.schema import (
     Feed,
 )
 from wardlake.session import small_frame, union_all, utc_now
-from wardlake.sources.feed_files import read_folder
-from wardlake.sources.store import Location, Snapshot, TableStore, open_tables, output_store, read_table, working_copy
+from wardlake.sources.folders import delivered_files
+from wardlake.sources.store import Location, Snapshot, TableStore, open_tables, output_store, working_copy
 from wardlake.warehouse.crosswalk import CROSSWALK
 from wardlake.warehouse.keys import table_growth
 from wardlake.warehouse.load import LoadOptions
@@ -35,7 +35,7 @@ def stage_feed_files(
     spark: SparkSession, location: Location, output: str | None = None, from_folder: bool = False
 ) -> DataFrame:
     """Land the delivered files in the staging tables, and show what became of every file."""
-    files = read_folder(spark, location) if from_folder else read_table(spark, location, "feed_files")
+    files = delivered_files(spark, location, from_folder)
     with output_store(spark, output).change() as draft:
         staging.stage_files(draft, files, utc_now())
     return staging.staging_report(draft)
@@ -135,3 +135,13 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Replace the dashboard's datasets in one step, and return its five headline figures."""
     return reporting.refresh_dashboard(open_tables(spark, location), output_store(spark, output), as_of)
+
+
+def delivery_to_dashboard(
+    spark: SparkSession, location: Location, output: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Load the staged feeds, refresh the flags and rebuild the dashboard, and show what that did to each month."""
+    source, root = open_tables(spark, location), output_store(spark, output).root
+    staged = {feed.name: source[feed.staged.name] for feed in FEEDS}
+    warehouse = working_copy(spark, source, f"{root}/warehouse")
+    return cycle.run_daily_cycle(staged, warehouse, TableStore(spark, f"{root}/dashboard"), as_of)

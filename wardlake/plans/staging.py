@@ -1,65 +1,142 @@
 """Landing delivered files in the three staging tables, with lineage and in the order of delivery."""
 
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.operators.joins import lookup_join
 from wardlake.operators.ordering import with_total_before
-from wardlake.schema import FEEDS, Feed
+from wardlake.operators.pruning import with_key_hashes_of
+from wardlake.operators.sizing import will_be_broadcast
+from wardlake.schema import ADMISSIONS, FEEDS, LAB_RESULTS, PATIENTS, Feed, Table
 from wardlake.scratch import materialize
-from wardlake.session import background_jobs, timestamp_literal, union_all
-from wardlake.sources.feed_files import UNREADABLE, account_for_files, extract_records
+from wardlake.session import background_jobs, concurrently, timestamp_literal, union_all
+from wardlake.sources.feed_files import RAW_CONTENT, STAGED, UNREADABLE, account_for_parsed, parse_files
+from wardlake.sources.lineage import RECORD_KEY, as_staged, record_key
 from wardlake.sources.store import Draft, Snapshot
+from wardlake.warehouse.outcomes import EXISTS, INSERTED, has_outcome, outcomes_table
 
 FILE_LEDGER = "staged_files"
 UNREADABLE_FILES = "unreadable_files"
 
 
-def _offsets(ledger: DataFrame) -> DataFrame:
-    """Per file with records, how many records of its feed come before it."""
-    counts = ledger.where(F.col("record_count") > 0).select("feed", "file_id", "record_count")
-    offsets = with_total_before(counts, "feed", ["file_id"], "record_count", "records_before")
-    # Once stored, their size is known in advance, so Spark can broadcast them instead of shuffling the files' contents.
-    return materialize(offsets.drop("record_count"))
+@dataclass(frozen=True)
+class Delivery:
+    """The `staged` rows of each feed. Files also have a `ledger`, and may lack a readable one of some feeds."""
 
+    staged: dict[str, DataFrame]
+    ledger: DataFrame | None = None
+    absent_feeds: tuple[str, ...] = ()
 
-def _staged_rows(files: DataFrame, offsets: DataFrame, feed: Feed, staged_before: int, now: datetime) -> DataFrame:
-    placed = files.join(offsets.where(F.col("feed") == feed.name).drop("feed"), "file_id")
-    return extract_records(placed, feed, keep=["file_id", "file_name", "records_before"]).select(
+
+def _offsets(ledger: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Per file with records, how many records of its feed and how many such uploads of its name come before it."""
+
+    def tally(name: Column, amount: Column) -> Column:
+        return F.struct(F.struct("feed", name.alias("name")).alias("group"), amount.cast("long").alias("amount"))
+
+    files = ledger.where(F.col("record_count") > 0)
+    tallies = F.array(tally(F.lit(None).cast("string"), F.col("record_count")), tally(F.col("file_name"), F.lit(1)))
+    amounts = files.select("file_id", "feed", "file_name", F.inline(tallies))
+    totals = with_total_before(amounts, "group", ["file_id"], "amount", "before")
+    offsets = totals.groupBy("file_id", "feed", "file_name").agg(
+        F.max(F.when(F.isnull("group.name"), F.col("before"))).alias("records_before"),
+        F.max(F.when(F.isnotnull("group.name"), F.col("before"))).alias("uploads_before"),
+    )
+    if earlier is not None:
+        namesakes = with_key_hashes_of(earlier.where(F.col("record_count") > 0), files, ["feed", "file_name"])
+        offsets = offsets.join(namesakes.groupBy("feed", "file_name").count(), ["feed", "file_name"], "left")
+        offsets = offsets.withColumn("uploads_before", F.col("uploads_before") + F.coalesce("count", F.lit(0)))
+    # Once stored, their size is known in advance, so Spark can broadcast them instead of shuffling the records.
+    return materialize(offsets.select("file_id", "records_before", "uploads_before"))
+
+
+def _staged_rows(parsed: DataFrame, offsets: DataFrame, feed: Feed, staged_before: int, now: datetime) -> DataFrame:
+    records = lookup_join(parsed.where(F.isnotnull("record_number")), offsets, "file_id", row_id="record_number")
+    rows = records.select(
         (F.col("records_before") + F.col("record_number") + staged_before).alias("raw_id"),
         *feed.columns,
         timestamp_literal(now).alias("load_timestamp"),
         "file_id",
         F.col("file_name").alias("source_file"),
-        F.lit(False).alias("is_processed"),
-        F.lit(None).cast("string").alias("rejection_reason"),
+        record_key(feed, F.col("record_number"), F.col("file_name"), F.col("uploads_before")),
     )
+    return as_staged(rows if will_be_broadcast(offsets) else materialize(rows), feed)
 
 
-def stage_files(draft: Draft, files: DataFrame, now: datetime, append: bool = False) -> None:
-    """Stage the records of the files in place of those staged before, or with `append` after them.
+def _last_raw_id(draft: Draft, feed: Feed) -> int:
+    """The staging table's largest `raw_id`, which is noted with it so that appending need not read it."""
+    name = feed.staged.name
+    if name in draft.marks or name not in draft:
+        return draft.marks.get(name, 0)
+    return draft[name].agg(F.max("raw_id")).first()[0] or 0
 
-    `raw_id` runs without gaps by `file_id` and position. It comes from a running total of the files' record counts,
-    so the records themselves are never sorted. Every file is entered in the ledger, and unreadable ones are set aside
-    whole without holding up the others.
-    """
-    staged_before = {}
-    if append and FILE_LEDGER in draft:
-        known_feeds = draft[FILE_LEDGER].where(F.col("record_count") > 0)
-        staged_before = dict(known_feeds.groupBy("feed").sum("record_count").collect())
-    write = draft.append if append else draft.replace
-    ledger = materialize(account_for_files(files))
 
-    def stage(feed: Feed, offsets: DataFrame) -> None:
-        write(feed.staged.name, _staged_rows(files, offsets, feed, staged_before.get(feed.name, 0), now))
+def receive_files(draft: Draft, files: DataFrame, now: datetime, append: bool = False) -> Delivery:
+    """Parse every file once, enter it in the ledger, and return its records as staged rows for the caller to store.
 
+    `raw_id` runs without gaps by `file_id` and position, with `append` after the rows staged before. It comes from a
+    running total of the files' record counts, so the records themselves are never sorted. Unreadable files are set
+    aside whole without holding up the others.
+    """
+    parsed = concurrently(draft.spark, [partial(_parse_once, files, feed) for feed in FEEDS])
+    ledger = materialize(account_for_parsed(parsed, files))
+    earlier = draft.get(FILE_LEDGER) if append else None
+    write = draft.append if append else draft.replace
     with background_jobs(draft.spark) as submit:
-        submit(write, FILE_LEDGER, ledger.drop("content"))
+        submit(write, FILE_LEDGER, ledger.drop("content", RAW_CONTENT))
         submit(write, UNREADABLE_FILES, ledger.where(F.col("status") == UNREADABLE).drop("status", "record_count"))
-        offsets = _offsets(ledger)
-        for feed in FEEDS:
-            submit(stage, feed, offsets)
+        counting = submit(ledger.where(F.col("status") == STAGED).groupBy("feed").sum("record_count").collect)
+        offsets = _offsets(ledger, earlier)
+    counts, staged = dict(counting.result()), {}
+    for feed, records in zip(FEEDS, parsed):
+        staged_before = _last_raw_id(draft, feed) if append else 0
+        draft.marks[feed.staged.name] = staged_before + counts.get(feed.name, 0)
+        staged[feed.name] = _staged_rows(records, offsets, feed, staged_before, now)
+    return Delivery(staged, ledger, tuple(feed.name for feed in FEEDS if feed.name not in counts))
+
+
+def _parse_once(files: DataFrame, feed: Feed) -> DataFrame:
+    return materialize(parse_files(files, feed))
+
+
+def stage_files(draft: Draft, files: DataFrame, now: datetime, append: bool = False) -> None:
+    """Stage the records of `receive_files` in place of those staged before, or with `append` after them."""
+    staged = receive_files(draft, files, now, append).staged
+    write = draft.append if append else draft.replace
+    concurrently(draft.spark, [partial(write, feed.staged.name, staged[feed.name]) for feed in FEEDS])
+
+
+def stage_rows(draft: Draft, feed: Feed, rows: DataFrame) -> None:
+    """Add rows that have a `raw_id` to the feed's staging table. The rows there keep their marks."""
+    draft.append(feed.staged.name, as_staged(rows, feed))
+    draft.marks.pop(feed.staged.name, None)
+
+
+def take_unprocessed(draft: Draft, feed: Feed) -> DataFrame:
+    """Take the unprocessed rows out of the draft's staging table, for a load that puts them back with their marks.
+
+    Folders that hold only processed rows stay as they are, so the cost does not grow with the table's history.
+    """
+    name = feed.staged.name
+    if name not in draft:
+        draft.clear(name, feed.staged.struct)
+    table, stored = draft.tables[name], draft[name]
+    staged = as_staged(stored, feed)
+    done = []
+    if table.paths and stored.columns == staged.columns:
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        finished = dict(stored.groupBy(folder).agg(F.bool_and("is_processed")).collect())
+        done = [path for path in table.paths if finished.get(path.rpartition("/")[2])]
+        unfinished = table.changed(paths=[path for path in table.paths if path not in done])
+        staged = Snapshot(draft.spark, {name: unfinished})[name]
+    draft.tables[name] = table.changed(schema=staged.schema.jsonValue(), paths=done)
+    if not staged.where("is_processed").isEmpty():
+        draft.append(name, staged.where("is_processed"))
+    return staged.where("not is_processed")
 
 
 def staging_report(tables: Snapshot) -> DataFrame:
@@ -67,3 +144,25 @@ def staging_report(tables: Snapshot) -> DataFrame:
     staged = union_all(tables[feed.staged.name].select("file_id", "raw_id") for feed in FEEDS)
     spans = staged.groupBy("file_id").agg(F.min("raw_id").alias("first_raw_id"), F.max("raw_id").alias("last_raw_id"))
     return tables[FILE_LEDGER].drop("problem").join(spans, "file_id", "left")
+
+
+def processing_report(tables: Snapshot) -> DataFrame:
+    """Every staged row's latest `outcome`, the `log_id` that processed it, and its `warehouse_key` if it was inserted."""
+
+    def report(feed: Feed, table: Table) -> DataFrame:
+        inserted = tables[outcomes_table(feed)].where(has_outcome(INSERTED)).select("log_id", RECORD_KEY, table.key)
+        accepted = F.when(F.isnotnull(table.key), INSERTED).when(F.col("is_processed"), EXISTS)
+        return (
+            tables[feed.staged.name]
+            .select("raw_id", RECORD_KEY, "is_processed", "log_id", "outcome")
+            .join(inserted, ["log_id", RECORD_KEY], "left")
+            .select(
+                F.lit(feed.name).alias("feed"),
+                "raw_id",
+                F.coalesce("outcome", accepted).alias("outcome"),
+                F.when(F.col("is_processed"), F.col("log_id")).alias("processed_in_run"),
+                F.col(table.key).alias("warehouse_key"),
+            )
+        )
+
+    return union_all(map(report, FEEDS, (PATIENTS, ADMISSIONS, LAB_RESULTS)))

@@ -56,22 +56,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the rows once and cut their lineage. A `path` from an outer scope lets them outlive the present one.
 
     Unlike a cache, the written table survives lost executors. Unlike an RDD checkpoint, it lets later steps read
     single columns and tells the planner its true size.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+    spark = rows.sparkSession
+    path = path or scratch_path(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_pattern(path))
 
 
 def materialize_only_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
     """Store what the job returns, and release the intermediate results that it made on the way."""
     path = scratch_path(spark, "rows")
     with scratch_scope(spark):
-        return _written(job(), path)
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_pattern(path))
+        return materialize(job(), path)

@@ -1,47 +1,106 @@
-"""Reading bulk exports, whose files are too large to be one value each, with Spark's own splittable readers."""
+"""Reading bulk exports, whose files are too large to be one value each.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark splits the files into lines, which are parsed by the rules of `wardlake.sources.feed_files`. So a file gives the
+same records either way: each has its own header or keys, and quoted fields may hold line breaks.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.text import WHITE_SPACE
+from wardlake.filesystem import Folder
+from wardlake.operators.joins import lookup_join
 from wardlake.operators.ordering import number_rows
 from wardlake.schema import Feed
+from wardlake.scratch import materialize
 from wardlake.session import timestamp_literal, utc_now
+from wardlake.sources import feed_files
+from wardlake.sources.lineage import record_key
+
+# A task reads its part of a file from start to end, so the ids that it hands out ascend with the position.
+_ORDER = ["source_file", "_part", "_read_order"]
+
+
+def _read_text(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
+    uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return spark.read.text(path, wholetext=whole_files, lineSep="\n").select(
+        F.regexp_replace(uri, "^file:/+", "file:/").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_part"),
+        F.monotonically_increasing_id().alias("_read_order"),
+        F.col("value").alias("_record"),
+    )
+
 
+def _unless(broken: Column, problem: str, value: Column) -> Column:
+    return F.when(broken, F.raise_error(F.concat("source_file", F.lit(f" {problem}")))).otherwise(value)
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Headed CSV as text, an empty field being ''. All files must have the same header.
 
-    With `multi_line`, quoted fields may hold line breaks, at the price of one task per file.
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines that a quoted field spans. Only a file's start tells what is quoted, so it goes to one task.
+
+    A line either ends inside or outside quotes however it began, or keeps that state, or flips it. The state after
+    a line thus follows from the last line of the first kind and the number of flips since.
     """
-    options = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": multi_line}
-    return spark.read.options(**options).csv(path).fillna("")
+    in_order = Window.partitionBy("source_file").orderBy("_part", "_read_order")
+    line = F.col("_record")
+    ends = {"_opens": line, "_stays_open": F.concat(F.lit('"'), line)}
+    lines = lines.withColumns({name: feed_files.ends_inside_quotes(text) for name, text in ends.items()})
+    lines = lines.withColumn("_flipped", F.count_if(F.expr("_opens and not _stays_open")).over(in_order) % 2 == 1)
+    last_known = F.last(F.expr("if(_opens = _stays_open, _opens != _flipped, null)"), ignorenulls=True).over(in_order)
+    lines = lines.withColumn("_open", F.coalesce(last_known, F.lit(False)) != F.col("_flipped"))
+    records_before = F.count_if(~F.col("_open")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    parts = F.sort_array(F.collect_list(F.struct("_part", "_read_order", "_record")))["_record"]
+    record = _unless(F.bool_and("_open"), "ends inside a quoted field", F.array_join(parts, "\n"))
+    records = lines.withColumn("_number", records_before).groupBy("source_file", "_number").agg(record.alias("_record"))
+    return records.select("source_file", F.lit(0).alias("_part"), F.col("_number").alias("_read_order"), "_record")
+
+
+def _csv_records(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    lines = _read_text(spark, path)
+    spanning = materialize(lines.where(feed_files.ends_inside_quotes(F.col("_record"))).select("source_file").distinct())
+    if not spanning.isEmpty():
+        plain, quoted = (
+            lookup_join(lines, spanning, "source_file", how, row_id="_read_order") for how in ("left_anti", "left_semi")
+        )
+        lines = materialize(plain.unionByName(_join_quoted_lines(quoted)))
+    records = lines.withColumn("_record", F.regexp_replace("_record", r"\r\z", "")).where("_record != ''")
+    numbered = number_rows(records, _ORDER, "_line").rows
 
+    headers = numbered.groupBy("source_file").agg(F.min("_line").alias("_first"), F.min_by("_record", "_line").alias("_header"))
+    headers = number_rows(feed_files.with_column_places(headers, "_header", feed), ["_first"], "_headers_so_far").rows
+    if unusable := headers.where(F.col("_places")[0] == 0).first():
+        raise ValueError(f"The {feed.name} export has no {feed.columns[0]} column in {unusable.source_file}")
+    placed = lookup_join(numbered, headers.drop("_header"), "source_file", row_id="_line").where("_line > _first")
+    numbers = {"raw_id": F.expr("_line - _headers_so_far"), "record_number": F.expr("_line - _first")}
+    return feed_files.csv_values(placed, feed).withColumns(numbers)
 
-def read_json_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """JSON Lines, or with `multi_line` one array per file, as text. Null and '' stay apart."""
-    return spark.read.options(primitivesAsString=True, multiLine=multi_line, mode="FAILFAST").json(path)
 
+def _json_records(spark: SparkSession, path: str, feed: Feed, arrays: bool) -> DataFrame:
+    texts = _read_text(spark, path, whole_files=arrays).where(F.col("_record").rlike(r"\S"))
+    content = F.col("_record") if arrays else F.concat(F.lit("["), "_record", F.lit("]"))
+    split = feed_files.split_json(texts.withColumn("content", content))
+    expected = "one JSON array of objects" if arrays else "a JSON object per line"
+    objects = _unless(F.isnull("_records"), f"is not {expected}", F.col("_records"))
+    records = feed_files.json_values(split.select(*_ORDER, F.posexplode(objects).alias("_index", "_record")), feed)
+    records = materialize(records.select(*_ORDER, "_index", *feed.columns, (F.col("_places")[0] > 0).alias("_has_id")))
+    if records.agg(F.bool_or("_has_id")).first()[0] is False:
+        raise ValueError(f"The {feed.name} export has no {feed.columns[0]} column")
 
-def normalize_headers(records: DataFrame, feed: Feed, *keep: str) -> DataFrame:
-    """The feed's columns, matched without regard to case or padding. Missing ones are null, except for the first."""
-    renamed = records.toDF(*[name.strip(WHITE_SPACE).lower() for name in records.columns])
-    if feed.columns[0] not in renamed.columns:
-        raise ValueError(f"The {feed.name} export has no {feed.columns[0]} column, only {records.columns}")
-    missing = {name: F.lit(None).cast("string") for name in feed.columns if name not in renamed.columns}
-    return renamed.withColumns(missing).select(*feed.columns, *keep)
+    numbered = number_rows(records, [*_ORDER, "_index"], "raw_id").rows
+    firsts = materialize(numbered.groupBy("source_file").agg(F.min("raw_id").alias("_first")))
+    placed = lookup_join(numbered, firsts, "source_file", row_id="raw_id")
+    return placed.withColumn("record_number", F.expr("raw_id - _first + 1"))
 
 
 def read_export(spark: SparkSession, path: str, feed: Feed, multi_line: bool = False) -> DataFrame:
-    """An export as a staged feed, with `raw_id` in the order of the file names and of the records within them."""
-    read = read_csv_text if feed.format == "csv" else read_json_text
-    # A task reads its part of a file from start to end, so the ids that it hands out ascend with the position.
-    lineage = {
-        "source_file": F.col("_metadata.file_path"),
-        "_part": F.col("_metadata.file_block_start"),
-        "_read_order": F.monotonically_increasing_id(),
-    }
-    records = normalize_headers(read(spark, path, multi_line).withColumns(lineage), feed, *lineage)
-    return number_rows(records, list(lineage), "raw_id").rows.select(
-        "raw_id", *feed.columns, timestamp_literal(utc_now()).alias("load_timestamp"), "source_file"
-    )
+    """An export as a staged feed, with `raw_id` in the order of the file names and of the records within them.
+
+    JSON files hold an object per line, or with `multi_line` one array each. A file that is malformed or lacks the
+    feed's id fails the read. As in any Spark table, names that start with `_` or `.` are not part of an export.
+    """
+    is_csv = feed.format == "csv"
+    records = _csv_records(spark, path, feed) if is_csv else _json_records(spark, path, feed, multi_line)
+    root = f"{Folder(spark, path).uri}/"
+    within_root = F.when(F.col("source_file").startswith(root), F.substr("source_file", F.lit(len(root) + 1)))
+    name = F.coalesce(within_root, F.substring_index("source_file", "/", -1))
+    key = record_key(feed, F.col("record_number"), name, earlier_uploads=F.lit(0))
+    return records.select("raw_id", *feed.columns, timestamp_literal(utc_now()).alias("load_timestamp"), "source_file", key)

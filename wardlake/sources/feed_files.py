@@ -6,24 +6,28 @@ the JVM and without a shuffle. For single files of many gigabytes, see `wardlake
 """
 
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.filesystem import Folder, literal_pattern
+from wardlake.functions import ColumnOrName, as_column
 from wardlake.functions.text import fold
 from wardlake.operators.sizing import use_all_cores
-from wardlake.schema import FEED_FILES, FEEDS, Feed
-from wardlake.session import small_frame, timestamp_literal, union_all, utc_now
+from wardlake.schema import FEEDS, Feed
+from wardlake.session import union_all
 
 STAGED, UNREADABLE = "staged", "unreadable"
+# Files from a folder have two more columns: why one has no text, and its bytes if they are not UTF-8.
+READ_PROBLEM, RAW_CONTENT = "read_problem", "raw_content"
+
+_ACCOUNT = ("file_id", "feed", "file_name", "record_count", "unread_content", RAW_CONTENT)
 
 # A CSV field: an optional quoted part with doubled quotes, then anything up to a comma or a line end. All
 # repetition is possessive, so matching needs neither backtracking nor a deep stack, however long the field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _NON_EMPTY_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_OPEN_QUOTE = rf'\A(?:(?={_QUOTED}|[^"]){_FIELD},)*+"(?:[^"]++|"")*+\z'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Everything from the previous match up to the next JSON number outside a string, and then that number.
@@ -33,6 +37,11 @@ _NEXT_JSON_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?!\s*
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a CSV record that starts with this line goes on in the next."""
+    return line.contains('"') & line.rlike(_OPEN_QUOTE)
+
+
 def _csv_fields(record: Column) -> Column:
     def unquoted(field: Column) -> Column:
         inner = F.regexp_replace(field, r'^"((?:[^"]++|"")*+)"', "$1")
@@ -47,18 +56,23 @@ def _places(names: str, feed: Feed) -> Column:
     return F.array(*[F.array_position(names, column).cast("int") for column in feed.columns])
 
 
+def with_column_places(files: DataFrame, header: ColumnOrName, feed: Feed) -> DataFrame:
+    """Add `_places`, by which `csv_values` finds the feed's columns under a header line."""
+    named = files.withColumn("_names", F.transform(_csv_fields(as_column(header)), fold))
+    return named.withColumn("_places", _places("_names", feed)).drop("_names")
+
+
 def _split_csv(files: DataFrame, feed: Feed) -> DataFrame:
     content = F.col("content")
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    return (
-        files.withColumn("_lines", F.regexp_extract_all(text, F.lit(_NON_EMPTY_RECORD), 0))
-        .withColumn("_header", F.transform(_csv_fields(F.get("_lines", 0)), fold))
-        .withColumn("_places", _places("_header", feed))
-        .withColumn("_records", F.when(F.col("_places")[0] > 0, F.slice("_lines", 2, F.size("_lines"))))
-    )
+    lines = files.withColumn("_lines", F.regexp_extract_all(text, F.lit(_NON_EMPTY_RECORD), 0))
+    records = F.when(F.col("_places")[0] > 0, F.slice("_lines", 2, F.size("_lines")))
+    return with_column_places(lines, F.get("_lines", 0), feed).withColumn("_records", records)
 
 
-def _csv_values(records: DataFrame, feed: Feed) -> DataFrame:
+def csv_values(records: DataFrame, feed: Feed) -> DataFrame:
+    """Add the feed's columns from the CSV text in `_record`."""
+
     def value(place: Column) -> Column:
         return F.when(place > 0, F.coalesce(F.get("_fields", place - 1), F.lit("")))
 
@@ -66,7 +80,8 @@ def _csv_values(records: DataFrame, feed: Feed) -> DataFrame:
     return records.withColumn("_fields", _csv_fields(F.col("_record"))).withColumns(values)
 
 
-def _split_json(files: DataFrame, _: Feed) -> DataFrame:
+def split_json(files: DataFrame) -> DataFrame:
+    """Add `_records`: the objects of the JSON array in `content`, or null if it is anything else."""
     # Spark would print a bare 4.250 as 4.25, so numbers are quoted first.
     text = F.regexp_replace("content", _NEXT_JSON_NUMBER, '$1"$2"')
     # It also ignores whatever follows the first value. Inside an outer array, such a remainder is a syntax error.
@@ -76,7 +91,8 @@ def _split_json(files: DataFrame, _: Feed) -> DataFrame:
     return files.withColumn("_parsed", wrapped).withColumn("_records", F.when(complete, objects))
 
 
-def _json_values(records: DataFrame, feed: Feed) -> DataFrame:
+def json_values(records: DataFrame, feed: Feed) -> DataFrame:
+    """Add the feed's columns, and their `_places` among the keys, from the JSON object in `_record`."""
     keys = F.map_keys("_record")
     names = F.when(keys == F.lit(list(feed.columns)), keys).otherwise(F.transform(keys, fold))
     values = {
@@ -85,15 +101,29 @@ def _json_values(records: DataFrame, feed: Feed) -> DataFrame:
     return records.withColumn("_names", names).withColumn("_places", _places("_names", feed)).withColumns(values)
 
 
+def _select_files(files: DataFrame, condition: Column) -> DataFrame:
+    """The chosen files, with the columns of a folder's files. Those of a folder are already spread over tasks."""
+    if READ_PROBLEM in files.columns:
+        return files.where(condition)
+    nothing = {READ_PROBLEM: F.lit(None).cast("string"), RAW_CONTENT: F.lit(None).cast("binary")}
+    return use_all_cores(files.where(condition), "file_id").withColumns(nothing)
+
+
 def _split(files: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's files with their `_records`, which is null for an unreadable file, and its `problem`."""
-    own_files = use_all_cores(files.where(F.col("feed") == feed.name), "file_id")
+    """The feed's files with their `_records`, which is null for an unreadable file, `problem` and `_ACCOUNT`."""
+    own_files = _select_files(files, F.col("feed") == feed.name)
     if feed.format == "csv":
         split, malformed = _split_csv(own_files, feed), f"No {feed.columns[0]} header"
     else:
-        split, malformed = _split_json(own_files, feed), "Not one complete JSON array of objects"
-    problem = F.when(F.octet_length("content") > 0, malformed).otherwise("No content")
-    return split.withColumn("problem", F.when(F.isnull("_records"), problem))
+        split, malformed = split_json(own_files), "Not one complete JSON array of objects"
+    problem = F.coalesce(READ_PROBLEM, F.when(F.octet_length("content") > 0, malformed).otherwise("No content"))
+    return split.withColumns(
+        {
+            "problem": F.when(F.isnull("_records"), problem),
+            "unread_content": F.when(F.isnull("_records"), F.col("content")),
+            "record_count": F.array_size("_records"),
+        }
+    )
 
 
 def records_and_problems(files: DataFrame, feed: Feed, keep: Sequence[str] = ("file_id",)) -> DataFrame:
@@ -103,7 +133,7 @@ def records_and_problems(files: DataFrame, feed: Feed, keep: Sequence[str] = ("f
     """
     carried = [*keep, "problem", *(["_places"] if feed.format == "csv" else [])]
     records = _split(files, feed).select(*carried, F.posexplode_outer("_records").alias("_index", "_record"))
-    records = _csv_values(records, feed) if feed.format == "csv" else _json_values(records, feed)
+    records = csv_values(records, feed) if feed.format == "csv" else json_values(records, feed)
     return records.select(*keep, (F.col("_index").cast("long") + 1).alias("record_number"), *feed.columns, "problem")
 
 
@@ -116,46 +146,40 @@ def extract_records(files: DataFrame, feed: Feed, keep: Sequence[str] = ("file_i
     return records_and_problems(files, feed, keep).where(F.isnotnull("record_number")).drop("problem")
 
 
-def account_for_files(files: DataFrame) -> DataFrame:
-    """One row per file with its `status`, its `record_count` and, if it is unreadable, its `problem` and `content`."""
-    size = F.array_size("_records").alias("size")
-    known = [_split(files, feed).select(*files.columns, "problem", size) for feed in FEEDS]
-    strays = files.where(~F.col("feed").isin([feed.name for feed in FEEDS]))
-    return union_all([*known, strays.withColumn("problem", F.lit("Unknown feed"))]).select(
+def parse_files(files: DataFrame, feed: Feed) -> DataFrame:
+    """`records_and_problems` with all that `account_for_parsed` needs, so that one pass gives records and ledger."""
+    return records_and_problems(files, feed, _ACCOUNT)
+
+
+def _ledger(known: Sequence[DataFrame], files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    strays = _select_files(files, ~F.col("feed").isin([feed.name for feed in FEEDS])).withColumns(
+        {"problem": F.lit("Unknown feed"), "unread_content": F.col("content"), "record_count": F.lit(0)}
+    )
+    return union_all(rows.select(*_ACCOUNT, *keep, "problem") for rows in [*known, strays]).select(
         "file_id",
         "feed",
         "file_name",
         F.when(F.isnull("problem"), STAGED).otherwise(UNREADABLE).alias("status"),
-        F.coalesce("size", F.lit(0)).cast("long").alias("record_count"),
+        F.coalesce("record_count", F.lit(0)).cast("long").alias("record_count"),
         "problem",
-        F.when(F.isnotnull("problem"), F.col("content")).alias("content"),
+        F.col("unread_content").alias("content"),
+        RAW_CONTENT,
+        *keep,
     )
 
 
+def account_for_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per file with its `status`, its `record_count` and, if it is unreadable, its `problem` and content."""
+    return _ledger([_split(files, feed) for feed in FEEDS], files, keep)
+
+
+def account_for_parsed(parsed: Sequence[DataFrame], files: DataFrame) -> DataFrame:
+    """`account_for_files` from the stored results of `parse_files` for all feeds."""
+    return _ledger([rows.where("record_number is null or record_number = 1") for rows in parsed], files)
+
+
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The files that yield no records because of a `problem`."""
     # A filter would be pushed below the parsing, with a copy of the parser for every place that uses its result.
     problem = F.explode(F.array_compact(F.array("problem")))
     return account_for_files(files).select("file_id", "feed", "file_name", problem.alias("problem"))
-
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder as rows of `feed_files`, numbered in the order of their relative paths.
-
-    A file belongs to the feed that its name starts with, as in `site7/patients_0412.csv`. Files that are empty or not
-    UTF-8 have no content and are therefore reported as unreadable.
-    """
-    root = Folder(spark, folder).uri
-    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_pattern(root))
-    # The scan skips empty files, but the listing that Spark made for it has them.
-    names = sorted(unquote(urlsplit(uri).path).removeprefix(f"{urlsplit(root).path}/") for uri in scanned.inputFiles())
-    listed = small_frame(spark, enumerate(names, start=1), "file_id long, file_name string")
-    contents = scanned.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("received_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
-    )
-    empty = listed.join(contents, "file_name", "left_anti").withColumn("received_at", timestamp_literal(utc_now()))
-    feed = F.regexp_extract(F.lower("file_name"), f"(?:^|/)({'|'.join(feed.name for feed in FEEDS)})[^/]*$", 1)
-    files = union_all([contents.join(listed, "file_name"), empty])
-    return files.withColumn("feed", F.when(feed == "", "unknown").otherwise(feed)).select(FEED_FILES.columns)

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.schema import ADMISSION_FEED, ADMISSIONS, LAB_FEED, PATIENT_FEED, Feed
-from wardlake.sources.feed_files import read_folder, records_and_problems, unreadable_files
+from wardlake.sources.deliveries import feed_arrivals
+from wardlake.sources.feed_files import records_and_problems, unreadable_files
+from wardlake.sources.folders import delivered_files
 from wardlake.sources.jdbc import Database
 from wardlake.sources.store import Location, output_store, read_table
 
 
 def _extract(spark: SparkSession, location: Location, output: str | None, from_folder: bool, feed: Feed) -> DataFrame:
     """Store a feed's records and the list of its unreadable files in one pass, and return the records."""
-    files = read_folder(spark, location) if from_folder else read_table(spark, location, "feed_files")
+    files = delivered_files(spark, location, from_folder)
     rows = records_and_problems(files, feed, keep=["file_id", "file_name"])
     records, unreadable = f"{feed.name}_records", f"{feed.name}_unreadable_files"
     columns = {records: ["file_id", "record_number", *feed.columns], unreadable: ["file_id", "file_name", "problem"]}
@@ -44,10 +46,17 @@ def extract_lab_results_json(
 
 def unreadable_feed_files(spark: SparkSession, location: Location, from_folder: bool = False) -> DataFrame:
     """The delivered files that have to be asked for again, and what is wrong with each."""
-    files = read_folder(spark, location) if from_folder else read_table(spark, location, "feed_files")
+    files = delivered_files(spark, location, from_folder)
     return unreadable_files(files)
 
 
+def absent_feed_report(
+    spark: SparkSession, location: Location, grace_hours: int = 24, from_folder: bool = False
+) -> DataFrame:
+    """For every delivery, which of its three feeds was absent, unreadable or empty when it was due."""
+    return feed_arrivals(delivered_files(spark, location, from_folder), grace_hours)
+
+
 def database_round_trip(
     spark: SparkSession, location: Location, database: Database | None = None, table: str = "admissions"
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from wardlake.filesystem import Folder, OwnFolder, literal_pattern
 from wardlake.operators.dedup import last_per_key
@@ -25,10 +25,11 @@ from wardlake.schema import ALL_TABLES
 from wardlake.scratch import scratch_path, scratch_scope
 from wardlake.session import small_frame, union_all
 
-_VERSIONS = "_versions"
+VERSIONS = "_versions"
 MAX_UNMERGED_UPSERTS = 16
 SMALL_FOLDER_BYTES = 128 * 2**20
 ROW_INDEX = "_row_index"
+_REMOVED = "_removed"
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -97,18 +98,23 @@ class Snapshot:
         ).select(schema.names)
 
     def _current_versions(self, table: StoredTable, schema: StructType) -> DataFrame:
-        base, *upserts = [self._scan(schema, path).withColumn("_key", F.struct(*table.key)) for path in table.paths]
+        marked = StructType([*schema, StructField(_REMOVED, BooleanType())])
+        base, *upserts = [self._scan(marked, path).withColumn("_key", F.struct(*table.key)) for path in table.paths]
         versions = union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts))
-        newest = last_per_key(versions, ["_key"], "_age").select(schema.names)
+        newest = last_per_key(versions, ["_key"], "_age").where(f"{_REMOVED} is not true").select(schema.names)
         return base.join(versions, "_key", "left_anti").select(schema.names).unionByName(newest)
 
 
 class Draft(Snapshot):
-    """A change under way. It reads its own writes; nobody else sees them until it is published."""
+    """A change under way. It reads its own writes; nobody else sees them until it is published.
+
+    `appended` lists the folders of rows that are new to each table, as opposed to rewritten, for streams to follow.
+    """
 
     def __init__(self, base: Snapshot, folder: str):
         super().__init__(base.spark, base.tables, base.marks)
         self._folder = folder
+        self.appended: dict[str, list[str]] = {}
 
     def new_path(self, label: str) -> str:
         """An unused path that is kept if this change is published and removed if it fails."""
@@ -125,6 +131,8 @@ class Draft(Snapshot):
             raise ValueError(f"Table {name!r} is keyed or partitioned; use upsert or replace_partitions")
         self._require_schema(name, table, schema)
         self.tables[name] = table.changed(paths=[*table.paths, path] if path else table.paths)
+        if append and path:
+            self.appended.setdefault(name, []).append(path)
 
     @staticmethod
     def _require_schema(name: str, table: StoredTable, schema: StructType) -> None:
@@ -143,10 +151,11 @@ class Draft(Snapshot):
         """Make the table empty, with its present columns or those of `schema`."""
         self.tables[name] = StoredTable(schema.jsonValue() if schema else self.tables[name].schema)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's whole content, and return them as written."""
-        self._add_folder(name, rows.schema, self._write(name, rows), append=False)
-        return self[name]
+    def replace(self, name: str, rows: DataFrame, hidden: Sequence[str] = ()) -> DataFrame:
+        """Make the rows the table's whole content, and return them as written. Only the caller sees `hidden` columns."""
+        path = self._write(name, rows)
+        self._add_folder(name, rows.drop(*hidden).schema, path, append=False)
+        return self._scan(rows.schema, path)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add the rows to the table, creating it if need be, and return them as written."""
@@ -161,8 +170,8 @@ class Draft(Snapshot):
             path = f"{written.uri}/target={name}" if written.has(f"target={name}") else None
             self._add_folder(name, StructType([rows.schema[column] for column in shown]), path, append)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace rows by `key`, which must not repeat among them.
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> None:
+        """Insert or replace rows by `key`, and delete the keys of the `removed` rows. No key may repeat among them.
 
         Only the given rows are written. Readers merge them in, and the table is rewritten once too many have gathered.
         """
@@ -170,6 +179,8 @@ class Draft(Snapshot):
         if len(table.paths) > 1 and list(table.key) != list(key):
             raise ValueError(f"Table {name!r} is not keyed by {list(key)}; compact it before the first upsert")
         self._require_schema(name, table, rows.schema)
+        if removed is not None and table.paths:
+            rows = union_all([rows, removed.select(*key, F.lit(True).alias(_REMOVED))])
         self.tables[name] = table.changed(key=list(key), paths=[*table.paths, self._write(name, rows)])
         if len(table.paths) > MAX_UNMERGED_UPSERTS:
             self.compact(name)
@@ -229,7 +240,7 @@ class TableStore:
 
     @staticmethod
     def _manifest(version: int) -> str:
-        return f"{_VERSIONS}/{version:010d}.json"
+        return f"{VERSIONS}/{version:010d}.json"
 
     def version(self) -> int:
         """The number of changes published so far, found by doubling and halving instead of listing them all."""
@@ -263,7 +274,8 @@ class TableStore:
             with scratch_scope(self.spark):
                 yield draft
             tables = {name: asdict(table) for name, table in draft.tables.items()}
-            folder.write_text("manifest.json", json.dumps({"tables": tables, "marks": draft.marks}))
+            manifest = {"tables": tables, "marks": draft.marks, "appended": draft.appended}
+            folder.write_text("manifest.json", json.dumps(manifest))
         except BaseException:
             folder.remove()
             raise
@@ -336,4 +348,5 @@ def working_copy(spark: SparkSession, location: Location, root: str | None = Non
         source = open_tables(spark, location)
         with store.change() as draft:
             draft.tables.update(source.tables)
+            draft.appended.update({name: list(table.paths) for name, table in source.tables.items()})
     return store

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.cleaning.feeds import ADMISSION_CLEANER, BAD_TEST_DATE, LAB_CLEANER, NO_ADMISSION_ID
-from wardlake.cleaning.quarantine import store_survivors
+from wardlake.cleaning.quarantine import clean_table, rejected_table, store_survivors
 from wardlake.functions.numbers import quality_score, rejection_points
+from wardlake.operators.pruning import with_key_hashes_of
 from wardlake.plans.staging import FILE_LEDGER, stage_files
+from wardlake.schema import ADMISSION_FEED
 from wardlake.scratch import materialize
 from wardlake.session import utc_now
 from wardlake.sources.feed_files import UNREADABLE
@@ -14,7 +16,6 @@ from wardlake.sources.store import Draft, Snapshot
 from wardlake.streaming.job import StreamJob
 
 UPLOADS = "uploads"
-FIRST_ADMISSION_VERSIONS = "first_admission_versions"
 DAILY_FEED_QUALITY = "daily_feed_quality"
 
 
@@ -29,7 +30,8 @@ def file_intake(uploads: DataFrame) -> StreamJob:
         arrived = draft.append(UPLOADS, files.withColumn("digest", digest).drop("content"))
         new = arrived.groupBy(version).agg(F.min("file_id").alias("file_id"))
         if earlier is not None:
-            new = new.join(earlier.select(version).distinct(), version, "left_anti")
+            repeats = with_key_hashes_of(earlier, arrived, version).select(version).distinct()
+            new = new.join(repeats, version, "left_anti")
         stage_files(draft, files.join(materialize(new.select("file_id")), "file_id"), utc_now(), append=True)
 
     return StreamJob("file_intake", uploads, apply)
@@ -62,13 +64,17 @@ def lab_cleaning(lab_results_raw: DataFrame) -> StreamJob:
 
 
 def admission_cleaning(admissions_raw: DataFrame) -> StreamJob:
-    """Keep the cleaned row with the lowest `raw_id` of each admission id, with its `rejection_reason` if it has one.
+    """Keep the row with the lowest `raw_id` of each admission id in the clean table, or else in the rejected table.
 
-    The stream's state holds that row, so an earlier version that arrives late replaces it.
+    The stream's state holds that row, so an earlier version that arrives late replaces it, in whichever table it is.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        draft.upsert(FIRST_ADMISSION_VERSIONS, batch, ["admission_id"])
+        versions, key = materialize(batch), ["admission_id"]
+        is_rejected = F.isnotnull("rejection_reason")
+        draft.upsert(rejected_table(ADMISSION_FEED), versions.where(is_rejected), key, versions.where(~is_rejected))
+        accepted = versions.where(~is_rejected).drop("rejection_reason")
+        draft.upsert(clean_table(ADMISSION_FEED), accepted, key, versions.where(is_rejected))
 
     return StreamJob("admission_cleaning", ADMISSION_CLEANER.survivors(admissions_raw), apply, "update")
 

@@ -4,23 +4,38 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.filesystem import Folder, literal_pattern
-from wardlake.schema import Table
+from wardlake.schema import WAREHOUSE_TABLES, Table
 from wardlake.session import small_frame
-from wardlake.sources.store import Draft, TableStore
+from wardlake.sources.store import VERSIONS, Draft, TableStore
+from wardlake.task_files import read_parquet_folders
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
+DEFAULT_BATCH_VERSIONS = 16
 # Every batch adds a folder to each appended table, and later batches have to list them all.
 BATCHES_PER_MERGE = 32
 
 
+def _follow_loads(warehouse: TableStore, table: Table, versions_per_batch: int) -> DataFrame:
+    """The rows that each published version adds to a table. Rewrites, such as a flag refresh, bring nothing again."""
+    if table not in WAREHOUSE_TABLES:
+        raise ValueError(f"Loads replace or do not keep {table.name}, so it cannot be followed in {warehouse.root}")
+    reader = warehouse.spark.readStream.schema("appended map<string, array<string>>")
+    versions = reader.option("maxFilesPerTrigger", versions_per_batch).json(literal_pattern(f"{warehouse.root}/{VERSIONS}"))
+    folders = versions.select(F.explode(F.try_element_at("appended", F.lit(table.name))).alias("uri"))
+    return read_parquet_folders(folders, table.struct)
+
+
 def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """`<folder>/<table>.parquet`, a file or a folder that files are added to, as a stream with the declared schema.
+    """A table of a warehouse, or `<folder>/<table>.parquet` as files are added to it, with the declared schema.
 
     A backlog is worked off in bounded batches, so that a failure costs one batch and not the whole backlog.
     """
+    if (warehouse := TableStore(spark, folder)).version():
+        return _follow_loads(warehouse, table, files_per_batch or DEFAULT_BATCH_VERSIONS)
     if not Folder(spark, folder).has(f"{table.name}.parquet"):
         raise FileNotFoundError(f"{folder} has no {table.name}.parquet to watch")
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": DEFAULT_BATCH_BYTES}

@@ -1,10 +1,9 @@
-"""The streaming jobs as named queries: each catches up with a folder of tables and returns its maintained table.
+"""The streaming jobs as named queries: each catches up with its location and returns its maintained table.
 
 With the same `output`, a later call resumes where the last one stopped and processes only the files added since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlake.cleaning.quarantine import clean_table
 from wardlake.schema import ADMISSION_FEED, ADMISSIONS, FEED_FILES, LAB_FEED, LAB_RESULTS
@@ -28,8 +27,7 @@ def stream_clean_lab_results(spark: SparkSession, location: str, output: str | N
 def stream_clean_admissions(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Keep one cleaned version of each admission while repeats arrive, and return the accepted ones."""
     job = feeds.admission_cleaning(read_stream(spark, location, ADMISSION_FEED.staged))
-    versions = job.catch_up(output_store(spark, output))[feeds.FIRST_ADMISSION_VERSIONS]
-    return versions.where(F.isnull("rejection_reason")).drop("rejection_reason")
+    return job.catch_up(output_store(spark, output))[clean_table(ADMISSION_FEED)]
 
 
 def stream_feed_quality(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -1,38 +1,63 @@
 """The map from source patient ids to patients, through which the stays of a dropped duplicate reach the survivor."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.cleaning.feeds import DUPLICATE
 from wardlake.operators.joins import lookup_join
+from wardlake.operators.pruning import with_keys_of
+from wardlake.scratch import materialize
 from wardlake.session import union_all
+from wardlake.sources.store import Draft
 from wardlake.warehouse.outcomes import has_outcome
 
 CROSSWALK = "patient_id_crosswalk"
 
+_SOURCE_ID = "source_patient_id"
+
 
-def patient_crosswalk(patients: DataFrame, outcomes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """One row per source id of the stored patients and a load's outcomes, with its `patient_id` and kind of `link`.
+def resolve_links(mentions: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per mentioned source id, with its `patient_id` and kind of `link`.
 
-    The link is `direct` if a patient has the id, `duplicate` if a row with the id was dropped in favour of a row that
-    reached the warehouse, and otherwise `unresolved`. Links of the `earlier` crosswalk stay unless they become direct.
+    `mentions` are pairs of source id and patient, `direct` ones first and the others in order of precedence. The link
+    is `direct` if a patient has the id, `duplicate` if only another mention leads to one, and otherwise `unresolved`.
     """
-    survivors = outcomes.where(F.isnotnull("patient_id")).select(
-        F.col("raw_id").alias("kept_raw_id"), F.col("patient_id").alias("via_survivor")
-    )
-    repeats = outcomes.where(has_outcome(DUPLICATE)).select("raw_id", "kept_raw_id", "source_patient_id")
-    own_keys = [rows.select("source_patient_id", F.col("patient_id").alias("direct")) for rows in (patients, outcomes)]
-    # In order of precedence.
-    mentions = {"direct": union_all(own_keys)}
-    if earlier is not None:
-        mentions["kept"] = earlier.where(F.col("link") != "direct").withColumnRenamed("patient_id", "kept")
-    mentions["via_survivor"] = lookup_join(repeats, survivors, "kept_raw_id", row_id="raw_id")
     candidates = (
-        union_all(rows.select("source_patient_id", name) for name, rows in mentions.items())
-        .where(F.col("source_patient_id") != "")
-        .groupBy("source_patient_id")
+        union_all(rows.select(_SOURCE_ID, F.col("patient_id").alias(name)) for name, rows in mentions.items())
+        .where(F.col(_SOURCE_ID) != "")
+        .groupBy(_SOURCE_ID)
         .agg(*[F.min(name).alias(name) for name in mentions])
     )
     patient_id = F.coalesce(*mentions)
     link = F.when(F.isnotnull("direct"), "direct").when(F.isnotnull(patient_id), "duplicate").otherwise("unresolved")
-    return candidates.select("source_patient_id", patient_id.alias("patient_id"), link.alias("link"))
+    return candidates.select(_SOURCE_ID, patient_id.alias("patient_id"), link.alias("link"))
+
+
+def update_crosswalk(draft: Draft, patients: DataFrame, outcomes: DataFrame) -> None:
+    """Link the source ids of a load's outcomes, given the `patients` that were stored before it.
+
+    An id is a duplicate's if its row was dropped in favour of a row that reached the warehouse. Earlier links stay
+    unless they become direct. The first load lists all stored patients; later ones write only the links that change.
+    """
+    survivors = outcomes.where(F.isnotnull("patient_id")).select(F.col("raw_id").alias("kept_raw_id"), "patient_id")
+    repeats = outcomes.where(has_outcome(DUPLICATE)).select("raw_id", "kept_raw_id", _SOURCE_ID)
+    via_survivor = lookup_join(repeats, survivors, "kept_raw_id", row_id="raw_id")
+
+    def with_own_keys(stored: DataFrame) -> DataFrame:
+        return union_all(rows.select(_SOURCE_ID, "patient_id") for rows in (stored, outcomes))
+
+    if CROSSWALK not in draft:
+        draft.replace(CROSSWALK, resolve_links({"direct": with_own_keys(patients), "via_survivor": via_survivor}))
+        return
+    earlier = with_keys_of(draft[CROSSWALK], outcomes, _SOURCE_ID)
+    mentions = {
+        "direct": with_own_keys(with_keys_of(patients, outcomes, _SOURCE_ID)),
+        "kept": earlier.where(F.col("link") != "direct"),
+        "via_survivor": via_survivor,
+    }
+    delivered = resolve_links(mentions).join(outcomes.select(_SOURCE_ID).distinct(), _SOURCE_ID, "left_semi")
+    changed = materialize(delivered.subtract(earlier))
+    if not changed.isEmpty():
+        draft.upsert(CROSSWALK, changed, [_SOURCE_ID])

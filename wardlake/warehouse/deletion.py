@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.sizing import materialize_if_large
-from wardlake.schema import ADMISSIONS, DOCTORS, FEEDS, FOREIGN_KEYS, PATIENTS, ForeignKey, Table
+from wardlake.schema import ADMISSIONS, DOCTORS, FEEDS, FOREIGN_KEYS, LAB_FEED, LAB_RESULTS, PATIENTS, ForeignKey, Table
 from wardlake.scratch import materialize
 from wardlake.session import concurrently, union_all
 from wardlake.sources.store import ROW_INDEX, Draft, TableStore
@@ -18,6 +18,9 @@ from wardlake.warehouse.outcomes import outcomes_table
 DELETED, BLOCKED, SET_NULL = "deleted", "blocked", "set_null"
 DELETION_LOG = "deletion_log"
 
+# Where the load remembers a table's keys. It must forget deleted rows, or it would link to them or skip their reload.
+_REMEMBERED_IN = {PATIENTS.name: CROSSWALK, LAB_RESULTS.name: outcomes_table(LAB_FEED)}
+
 
 class Deletion:
     """A series of deletions, each of which sees those before it. Every table is rewritten once, by `store`."""
@@ -89,8 +92,10 @@ class Deletion:
                 self._note(child, rows.where(bereft), F.lit(SET_NULL))
                 rows = rows.withColumn(link.column, F.when(~bereft, F.col(link.column)))
             self._remaining[child.name] = rows.drop("_parent_deleted")
-        if table is PATIENTS and CROSSWALK in self._draft:
-            self._remaining[CROSSWALK] = marked(CROSSWALK, "patient_id").where(~bereft).drop("_parent_deleted")
+        if (memory := _REMEMBERED_IN.get(table.name)) in self._draft:
+            entries = self._remaining.get(memory, self._draft[memory])
+            about_others = entries.where(F.isnotnull(table.key)).join(deleted, table.key, "left_anti")
+            self._remaining[memory] = entries.where(F.isnull(table.key)).unionByName(about_others)
 
 
 def _children(parent: Table, *rules: str) -> list[ForeignKey]:

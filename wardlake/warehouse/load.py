@@ -1,7 +1,8 @@
 """Loading one delivery of staged feeds into a draft of the warehouse.
 
 Outcomes and keys are decided on ids alone and stored as lineage. The wide rows are shuffled only once more, to be
-inserted.
+inserted. Records are recognised by their `record_key`, so deliveries may repeat or overlap: only what is new or has a
+new outcome is added to the warehouse, the lineage or the quarantine.
 """
 
 from abc import ABC, abstractmethod
@@ -35,15 +36,18 @@ from wardlake.schema import (
 )
 from wardlake.scratch import materialize
 from wardlake.session import background_jobs, concurrently, small_frame
+from wardlake.sources.lineage import RECORD_KEY, as_staged
 from wardlake.sources.store import Draft
 from wardlake.warehouse.constraints import conform
-from wardlake.warehouse.crosswalk import CROSSWALK, patient_crosswalk
+from wardlake.warehouse.crosswalk import CROSSWALK, update_crosswalk
 from wardlake.warehouse.keys import assign_missing_parents, decide_inserts, following_key, key_per_source_id, next_key
+from wardlake.warehouse.layout import in_date_order
 from wardlake.warehouse.outcomes import (
     DECISION_COLUMNS,
     EXISTS,
     INSERTED,
     ORPHAN,
+    ROW_COLUMNS,
     RowCounts,
     has_outcome,
     outcomes_table,
@@ -64,7 +68,7 @@ class LoadOptions:
     cleaning: CleaningOptions = STANDARD_CLEANING
     # Nobody may be born after this day.
     as_of: date = field(default_factory=date.today)
-    # Whether an invalid or orphaned row fails the whole load instead of being quarantined.
+    # Whether an absent feed, or an invalid or orphaned row, fails the whole load.
     strict: bool = False
     # Parent tables for which an unmatched id is given some existing parent; see `assign_missing_parents`.
     assign_parents: tuple[str, ...] = ()
@@ -78,6 +82,20 @@ class LoadRun:
     log_id: int
     now: datetime
     options: LoadOptions
+    # A scratch path that outlives the draft, for the outcomes that the run reports.
+    scratch: str
+    # Whether the rows go back into staging tables that keep growing, where orphans wait for their parents.
+    keeps_staging: bool = False
+
+
+def _standing() -> Column:
+    """A record and how it stands. Having been inserted and existing are the same standing."""
+    outcome = F.when(has_outcome(INSERTED), EXISTS).otherwise(F.col("outcome"))
+    return F.struct(RECORD_KEY, outcome.alias("outcome"), "rejection_reason").alias("standing")
+
+
+def _newly_standing(rows: DataFrame, known: DataFrame) -> DataFrame:
+    return rows.select("*", _standing()).join(known.select(_standing()), "standing", "left_anti").drop("standing")
 
 
 class FeedLoad(ABC):
@@ -90,10 +108,11 @@ class FeedLoad(ABC):
     def __init__(self, run: LoadRun, raw: DataFrame):
         self.run = run
         self.draft = run.draft
-        self.raw = raw
+        self.raw = as_staged(raw, self.feed)
         self.stored = run.draft[self.table.name]
         self.first_key = next_key(self.stored, self.table.key)
-        self.rows = materialize(self.validate(raw, run.options.cleaning, run.options.as_of))
+        self.rows = materialize(self.validate(self.raw, run.options.cleaning, run.options.as_of))
+        self.history = self._met_before(outcomes_table(self.feed))
 
     @abstractmethod
     def decide(self) -> DataFrame:
@@ -103,18 +122,47 @@ class FeedLoad(ABC):
         keys = [name for name in outcomes.columns if name in self.table.columns and name not in self.rows.columns]
         inserted = outcomes.where(has_outcome(INSERTED)).select("raw_id", *keys)
         rows = self.rows.where(F.isnull("outcome")).join(inserted, "raw_id")
-        self.draft.append(self.table.name, conform(rows, self.table, self.run.now))
+        rows = conform(rows, self.table, self.run.now)
+        self.draft.append(self.table.name, in_date_order(rows) if self.table is ADMISSIONS else rows)
 
     def mark_and_quarantine(self, outcomes: DataFrame) -> None:
         """Mark the staged rows as processed, and add those turned away, as they were delivered, to the quarantine."""
-        lineage = {"source_file": "string", "load_timestamp": "timestamp_ntz"}
-        marks = {name: F.lit(None).cast(kind) for name, kind in lineage.items() if name not in self.raw.columns}
-        marks |= {"is_processed": F.lit(True), "log_id": F.lit(self.run.log_id).cast("long")}
+        name = self.feed.staged.name
+        waits = F.col("outcome").eqNullSafe(ORPHAN) & F.lit(self.run.keeps_staging)
+        marks = {"is_processed": ~waits, "log_id": F.lit(self.run.log_id).cast("long")}
         turned_away = outcomes.where(~has_outcome(INSERTED, EXISTS)).select("raw_id", *DECISION_COLUMNS)
-        marked = self.raw.drop(*DECISION_COLUMNS).withColumns(marks).join(turned_away, "raw_id", "left")
-        quarantined = self.draft.replace(self.feed.staged.name, marked).where(F.isnotnull("outcome"))
-        columns = ["log_id", *self.feed.staged.columns, "source_file", *DECISION_COLUMNS]
-        self.draft.append(quarantine_table(self.feed), quarantined.select(columns))
+        marked = self.raw.drop(*DECISION_COLUMNS).join(turned_away, "raw_id", "left")
+        marked = marked.withColumns(marks).select(self.raw.columns)
+        if self.run.keeps_staging:
+            marked = materialize(marked)
+            # Waiting rows get a folder of their own, the only one that the next run has to rewrite.
+            for part in (marked.where("is_processed"), marked.where("not is_processed")):
+                self._append_any(name, part)
+        else:
+            marked = self.draft.replace(name, marked)
+            self.draft.marks.pop(name, None)
+        self._quarantine(marked)
+
+    def _quarantine(self, marked: DataFrame) -> None:
+        """Hold each refused record once, with its latest reason. A record that is now loaded leaves."""
+        name = quarantine_table(self.feed)
+        columns = ["log_id", *self.feed.staged.columns, "source_file", RECORD_KEY, *DECISION_COLUMNS]
+        refused = marked.where(F.isnotnull("outcome")).select(columns)
+        if (held := self._met_before(name)) is None:
+            self.draft.append(name, refused)
+            return
+        outdated = materialize(_newly_standing(held.join(marked, RECORD_KEY, "left_semi"), refused).select(RECORD_KEY))
+        if not outdated.isEmpty():
+            self.draft.replace(name, self.draft[name].join(outdated, RECORD_KEY, "left_anti").select(columns))
+        self._append_any(name, materialize(_newly_standing(refused, held)))
+
+    def _met_before(self, name: str) -> DataFrame | None:
+        """The rows of a table of earlier runs, if there is one, that may be about this run's records."""
+        return with_keys_of(self.draft[name], self.rows, RECORD_KEY) if name in self.draft else None
+
+    def _append_any(self, name: str, rows: DataFrame) -> None:
+        if not rows.isEmpty():
+            self.draft.append(name, rows)
 
     def _link(self, rows: DataFrame, keys: DataFrame, parent: Table) -> DataFrame:
         """Add the parent's key by the source id in the first column of `keys`; rows without one become orphans."""
@@ -128,8 +176,13 @@ class FeedLoad(ABC):
     def _record(self, decided: DataFrame, *details: str | Column) -> DataFrame:
         reason = F.when(~has_outcome(EXISTS), F.col("rejection_reason"))
         decided = decided.withColumns({"log_id": F.lit(self.run.log_id).cast("long"), "rejection_reason": reason})
-        lineage = decided.select("log_id", "raw_id", *DECISION_COLUMNS, *details)
-        return self.draft.append(outcomes_table(self.feed), lineage)
+        outcomes = decided.select("log_id", *ROW_COLUMNS, *details)
+        if self.history is None:
+            return self.draft.append(outcomes_table(self.feed), outcomes)
+        outcomes = materialize(outcomes, f"{self.run.scratch}/{self.feed.name}")
+        changed = _newly_standing(outcomes.where(~has_outcome(INSERTED)), self.history)
+        self._append_any(outcomes_table(self.feed), outcomes.where(has_outcome(INSERTED)).union(materialize(changed)))
+        return outcomes
 
 
 def _if_inserted(*columns: str) -> list[Column]:
@@ -145,15 +198,13 @@ class PatientLoad(FeedLoad):
     validate = staticmethod(validate_patients)
 
     def decide(self) -> DataFrame:
-        rows = self.rows.select("raw_id", *DECISION_COLUMNS, "source_patient_id")
+        rows = self.rows.select(*ROW_COLUMNS, "source_patient_id")
         decided = decide_inserts(rows, self.stored, "source_patient_id", "patient_id", self.first_key)
         return self._record(decided, "source_patient_id", "patient_id")
 
     def insert(self, outcomes: DataFrame) -> None:
-        def update_crosswalk() -> None:
-            self.draft.replace(CROSSWALK, patient_crosswalk(self.stored, outcomes, self.draft.get(CROSSWALK)))
-
-        concurrently(self.draft.spark, [partial(super().insert, outcomes), update_crosswalk])
+        writes = [partial(super().insert, outcomes), partial(update_crosswalk, self.draft, self.stored, outcomes)]
+        concurrently(self.draft.spark, writes)
 
 
 class AdmissionLoad(FeedLoad):
@@ -181,7 +232,7 @@ class AdmissionLoad(FeedLoad):
         links = ["patient_id", "doctor_id", "department_id", "length_of_stay"]
         department_id = F.coalesce("department_id", F.lit(self.fallback_id))
         rows = rows.withColumns({"department_id": department_id, "length_of_stay": length_of_stay()})
-        rows = materialize_if_large(rows.select("raw_id", *DECISION_COLUMNS, "source_admission_id", *links))
+        rows = materialize_if_large(rows.select(*ROW_COLUMNS, "source_admission_id", *links))
         decided = decide_inserts(rows, self.stored, "source_admission_id", "admission_id", self.first_key)
         return self._record(decided, *_if_inserted("admission_id", *links))
 
@@ -197,54 +248,41 @@ class AdmissionLoad(FeedLoad):
 class LabLoad(FeedLoad):
     """Appends the results whose stay is known.
 
-    Results have no id and may truly repeat, so one exists only if an earlier load of this same delivery inserted it.
+    Results have no id and may truly repeat, so one exists only if an earlier load inserted this very record.
     """
 
     feed = LAB_FEED
     table = LAB_RESULTS
     validate = staticmethod(validate_lab_results)
 
-    def __init__(self, run: LoadRun, raw: DataFrame):
-        super().__init__(run, raw)
-        self.delivery = delivery_fingerprint(raw, self.feed)
-        self.receipts = None
-        if (earlier := self.draft.get(outcomes_table(self.feed))) is not None:
-            receipts = earlier.where((F.col("delivery") == self.delivery) & has_outcome(INSERTED)).select("raw_id")
-            self.receipts = None if receipts.isEmpty() else receipts
-
     def decide(self) -> DataFrame:
-        rows = self.rows.select("raw_id", *DECISION_COLUMNS, "source_admission_id")
-        if self.receipts is not None:
-            rows = rows.join(self.receipts.withColumn("_loaded", F.lit(EXISTS)), "raw_id", "left")
+        rows = self.rows.select(*ROW_COLUMNS, "source_admission_id")
+        if self.history is not None:
+            receipts = self.history.where(has_outcome(INSERTED)).select(RECORD_KEY).distinct()
+            rows = rows.join(receipts.withColumn("_loaded", F.lit(EXISTS)), RECORD_KEY, "left")
             rows = rows.withColumn("outcome", F.coalesce("outcome", "_loaded"))
         stay_keys = key_per_source_id(self.draft[ADMISSIONS.name], "source_admission_id", "admission_id")
-        rows = self._link(rows, stay_keys, ADMISSIONS).select("raw_id", *DECISION_COLUMNS, "admission_id")
+        rows = self._link(rows, stay_keys, ADMISSIONS).select(*ROW_COLUMNS, "admission_id")
         # Inserted rows sort first and so take the consecutive numbers; the numbers of the others are discarded.
         numbered = number_rows(rows, [F.isnotnull("outcome"), "raw_id"], "lab_result_id", self.first_key).rows
-        decided = numbered.fillna({"outcome": INSERTED}).withColumn("delivery", F.lit(self.delivery))
-        return self._record(decided, *_if_inserted("lab_result_id", "admission_id"), "delivery")
-
-
-def delivery_fingerprint(raw: DataFrame, feed: Feed) -> str:
-    """Identifies a delivery by its rows and their order, whenever it was landed and however it is laid out."""
-    # The hash skips nulls, so which values are null is hashed too.
-    content = ["raw_id", *feed.columns, *[F.isnull(column) for column in feed.columns]]
-    totals = raw.agg(F.count("*"), *[F.bit_xor(F.xxhash64(F.lit(seed), *content)) for seed in range(2)]).first()
-    return "/".join(str(total or 0) for total in totals)
+        return self._record(numbered.fillna({"outcome": INSERTED}), *_if_inserted("lab_result_id", "admission_id"))
 
 
 def load_delivery(
     run: LoadRun, staged: Mapping[str, DataFrame], on_written: Callable[[str], None]
-) -> dict[str, RowCounts]:
-    """Load staged feeds, given by feed name, parents first. `on_written` hears of each table once it is written."""
+) -> tuple[dict[str, DataFrame], dict[str, RowCounts]]:
+    """Load staged feeds, given by feed name, parents first, and return their outcomes and counts by the same names.
+
+    `on_written` hears of each table once it is written.
+    """
     kinds = {kind.feed.name: kind for kind in (PatientLoad, AdmissionLoad, LabLoad)}
     if unknown := sorted(set(staged) - set(kinds)):
         raise ValueError(f"Unknown feeds {unknown}; there are {list(kinds)}")
-    counting = {}
+    decided, counting = {}, {}
     with background_jobs(run.draft.spark) as submit:
         for validating in [submit(kind, run, staged[name]) for name, kind in kinds.items() if name in staged]:
             load = validating.result()
-            outcomes = load.decide()
+            outcomes = decided[load.feed.name] = load.decide()
             submit(load.mark_and_quarantine, outcomes)
             counting[load.feed.name] = submit(RowCounts.of, outcomes)
             load.insert(outcomes)
@@ -253,4 +291,4 @@ def load_delivery(
     refused = {name: totals.quarantined for name, totals in counts.items() if totals.quarantined}
     if run.options.strict and refused:
         raise QuarantineError(f"Rows break a constraint or lack a parent: {refused}")
-    return counts
+    return decided, counts

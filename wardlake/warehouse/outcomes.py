@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from wardlake.cleaning.feeds import DUPLICATE, REJECTED
 from wardlake.functions.text import first_that_holds
 from wardlake.schema import Feed
+from wardlake.sources.lineage import RECORD_KEY
 
 INSERTED, EXISTS, INVALID, ORPHAN = "inserted", "exists", "invalid", "orphan"
 DECISION_COLUMNS = ["outcome", "rejection_reason", "kept_raw_id"]
+ROW_COLUMNS = ["raw_id", RECORD_KEY, *DECISION_COLUMNS]
 
 
 def outcomes_table(feed: Feed) -> str:
-    """The lineage table that holds, for every run, each staged row's outcome and the keys that it got."""
+    """The lineage table that holds each record's outcome and keys, from the run that first met or changed it."""
     return f"{feed.name}_outcomes"
 
 

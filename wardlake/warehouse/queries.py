@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.schema import REPORTING_DATE, WAREHOUSE_TABLES
-from wardlake.sources.store import Location, open_tables, working_copy
-from wardlake.warehouse import deletion, integrity, updates
+from wardlake.sources.store import Location, Snapshot, open_tables, working_copy
+from wardlake.warehouse import deletion, details, integrity, updates
 from wardlake.warehouse.keys import table_growth
 
 
@@ -36,22 +36,27 @@ def check_foreign_keys(spark: SparkSession, location: Location) -> DataFrame:
 
 def refresh_readmission_flags(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """Flag the stays that another admission followed within 30 days, and show each flag before and after."""
-    warehouse = working_copy(spark, location, output)
-    before = warehouse["admissions"].select("admission_id", F.col("readmission_flag").alias("previous_flag"))
-    updates.refresh_readmission_flags(warehouse)
-    shown = ["admission_id", "patient_id", "admission_date", "previous_flag", "readmission_flag", "days_to_readmission"]
-    return warehouse["admissions"].join(before, "admission_id").select(shown)
+    stays = updates.refresh_readmission_flags(working_copy(spark, location, output))
+    return stays.select(
+        "admission_id", "patient_id", "admission_date", "previous_flag", "readmission_flag", "days_to_readmission"
+    )
 
 
 def merge_patient_updates(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """Bring patients' contact and insurer details up to date from the feed, and show who changed."""
     source = open_tables(spark, location)
-    warehouse = working_copy(spark, source, output)
-    before = warehouse["patients"].select("patient_id", F.col("updated_at").alias("updated_before"))
-    updates.merge_patient_updates(warehouse, source["patients_raw"])
-    changed = F.col("updated_at") != F.col("updated_before")
-    merged = warehouse["patients"].join(before, "patient_id")
-    return merged.select("patient_id", *updates.CONTACT_COLUMNS, "updated_at", changed.alias("changed"))
+    patients = updates.merge_patient_updates(working_copy(spark, source, output), source["patients_raw"])
+    return patients.select("patient_id", *updates.CONTACT_COLUMNS, "updated_at", "changed")
+
+
+def load_diagnoses_and_medications(
+    spark: SparkSession, location: Location, output: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Take the unchecked diagnoses and medications in under their constraints, and show the outcome of every key."""
+    source = open_tables(spark, location)
+    given = {table.name: source[table.name] for table in details.DETAIL_TABLES}
+    others = Snapshot(spark, {name: table for name, table in source.tables.items() if name not in given})
+    return details.load_details(working_copy(spark, others, output), given, as_of)
 
 
 def delete_with_dependants(

@@ -1,8 +1,12 @@
 """The audit trail: one row for every load, whether it succeeded or not."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from wardlake.functions.numbers import rejection_points
 from wardlake.schema import RUN_LOG
 from wardlake.session import small_frame, utc_now
@@ -10,11 +14,30 @@ from wardlake.sources.store import Draft
 from wardlake.warehouse.keys import next_key
 from wardlake.warehouse.outcomes import RowCounts
 
+RUN_SOURCES = "etl_run_sources"
+CUT_MARK = f" ... (all in {RUN_SOURCES})"
+
+_SOURCE_WIDTH = RUN_LOG.field("source_file").width
+
 
 def next_log_id(draft: Draft) -> int:
     return next_key(draft[RUN_LOG.name], RUN_LOG.key) if RUN_LOG.name in draft else 1
 
 
+def record_sources(draft: Draft, log_id: int, sources: DataFrame | Sequence[str]) -> str:
+    """Store all of a run's sources, given as names or as rows of `position` and `source`, and name the first ones."""
+    if isinstance(sources, DataFrame):
+        names = [row.source for row in sources.orderBy("position").take(_SOURCE_WIDTH)]
+    else:
+        names, sources = sources, small_frame(draft.spark, enumerate(sources, start=1), "position long, source string")
+    draft.append(RUN_SOURCES, sources.select(F.lit(log_id).cast("long").alias("log_id"), "position", "source"))
+    return ", ".join(names)
+
+
+def fits_log(source: str) -> bool:
+    return len(source) <= _SOURCE_WIDTH
+
+
 def append_run(
     draft: Draft,
     log_id: int,
@@ -22,21 +45,25 @@ def append_run(
     source: str,
     counts: RowCounts,
     error: str | None = None,
-    stage: str = "FULL",
+    absent_feeds: Sequence[str] = (),
 ) -> None:
-    """Log a run that has just ended: as SUCCESS, or as FAILED if there is an `error`."""
+    """Log a run that has just ended: as FAILED if there is an `error`, as PARTIAL if feeds were absent, else as SUCCESS.
+
+    A `source` that is too long for its column is cut, and ends with `CUT_MARK`.
+    """
     now = utc_now()
+    status = "FAILED" if error else "PARTIAL" if absent_feeds else "SUCCESS"
     entry = {
         "log_id": log_id,
         "run_timestamp": started,
-        "run_stage": stage,
-        "source_file": source[-RUN_LOG.field("source_file").width :],
+        "run_stage": "FULL",
+        "source_file": source if fits_log(source) else source[: _SOURCE_WIDTH - len(CUT_MARK)] + CUT_MARK,
         "rows_extracted": counts.extracted,
         "rows_transformed": counts.transformed,
         "rows_loaded": counts.loaded,
         "rows_rejected": counts.rejected,
-        "status": "SUCCESS" if error is None else "FAILED",
-        "error_message": error,
+        "status": status,
+        "error_message": f"No readable file of {', '.join(absent_feeds)}" if status == "PARTIAL" else error,
         "duration_seconds": round(Decimal((now - started).total_seconds()), 2),
         "created_at": now,
     }

@@ -9,21 +9,26 @@ from wardlake.operators.dedup import last_per_key
 from wardlake.operators.joins import lookup_join
 from wardlake.schema import ADMISSIONS, PATIENTS, READMISSION_WINDOW_DAYS
 from wardlake.sources.store import TableStore
+from wardlake.warehouse.layout import in_date_order
 
 CONTACT_COLUMNS = ("phone", "email", "address", "city", "state", "zip_code", "insurance_provider")
 
 
-def refresh_readmission_flags(warehouse: TableStore, window_days: int = READMISSION_WINDOW_DAYS) -> None:
-    """Flag every stored stay whose patient was admitted again within the window. No flag is ever cleared."""
+def refresh_readmission_flags(warehouse: TableStore, window_days: int = READMISSION_WINDOW_DAYS) -> DataFrame:
+    """Flag every stored stay whose patient was admitted again within the window. No flag is ever cleared.
+
+    Returns the stays as stored, in date order, with their `previous_flag`.
+    """
     with warehouse.change() as draft:
         stays = draft[ADMISSIONS.name]
-        draft.replace(ADMISSIONS.name, with_refreshed_flags(stays, window_days).select(stays.columns))
+        refreshed = with_refreshed_flags(stays, window_days).select(*stays.columns, "previous_flag")
+        return draft.replace(ADMISSIONS.name, in_date_order(refreshed), hidden=["previous_flag"])
 
 
 def with_patient_updates(patients: DataFrame, patients_raw: DataFrame) -> DataFrame:
     """Patients with the contact and insurer details of their latest registration, if it landed after their last change.
 
-    A blank in the feed never erases a stored value, and `updated_at` moves only if something really changed.
+    A blank in the feed never erases a stored value, and `updated_at` moves only if something has really `changed`.
     """
     registrations = patients_raw.select(
         strip_to_null("patient_id").alias("source_patient_id"),
@@ -37,10 +42,12 @@ def with_patient_updates(patients: DataFrame, patients_raw: DataFrame) -> DataFr
     changed = F.array(*merged.values()) != F.array(*CONTACT_COLUMNS)
     updated_at = F.when(changed, F.col("load_timestamp")).otherwise(F.col("updated_at"))
     matched = lookup_join(patients, latest, "source_patient_id", "left", row_id="patient_id")
-    return matched.withColumns(merged | {"updated_at": updated_at}).select(patients.columns)
+    updated = matched.withColumns(merged | {"updated_at": updated_at, "changed": changed})
+    return updated.select(*patients.columns, "changed")
 
 
-def merge_patient_updates(warehouse: TableStore, patients_raw: DataFrame) -> None:
-    """Store `with_patient_updates`. Merging the same feed again changes nothing."""
+def merge_patient_updates(warehouse: TableStore, patients_raw: DataFrame) -> DataFrame:
+    """Store `with_patient_updates` and return it as stored. Merging the same feed again changes nothing."""
     with warehouse.change() as draft:
-        draft.replace(PATIENTS.name, with_patient_updates(draft[PATIENTS.name], patients_raw))
+        updated = with_patient_updates(draft[PATIENTS.name], patients_raw)
+        return draft.replace(PATIENTS.name, updated, hidden=["changed"])

@@ -22,7 +22,7 @@ from wardlake.functions.numbers import to_decimal
 from wardlake.functions.text import strip
 from wardlake.schema import ADMISSIONS, LAB_RESULTS, LAB_VALUE, PATIENT_FEED, PATIENTS
 from wardlake.warehouse.constraints import row_faults
-from wardlake.warehouse.outcomes import DECISION_COLUMNS, INVALID, refuse
+from wardlake.warehouse.outcomes import INVALID, ROW_COLUMNS, refuse
 
 # Day counts are exchanged with databases as 16-bit integers.
 MAX_DAYS = 32767
@@ -30,7 +30,7 @@ MAX_DAYS = 32767
 
 def _validated(judged: DataFrame, columns: list[str], faults: Mapping[str, Column]) -> DataFrame:
     rows = judged.withColumn("outcome", F.when(F.col("verdict") != ACCEPTED, F.col("verdict")))
-    return refuse(rows, INVALID, faults).select("raw_id", *DECISION_COLUMNS, *columns)
+    return refuse(rows, INVALID, faults).select(*ROW_COLUMNS, *columns)
 
 
 def _no_id(column: str) -> dict[str, Column]:
