@@ -87,6 +87,67 @@ def test_planted_slips_are_told_from_strangers_with_similar_names(spark, tmp_pat
     assert learned["prior", "last_name"] == pytest.approx(0.4, abs=0.1)
 
 
+def as_delivered(records) -> list[dict]:
+    return [record | {"date_of_birth": str(record["date_of_birth"])} for record in records]
+
+
+def test_double_slips_impossible_dates_and_gaps_are_found_but_not_relatives(spark, tmp_path):
+    people = People()
+    stored = [people.person() for _ in range(600)]
+    # Everyone in a care home has its phone and address, which makes two large blocks.
+    stored[::3] = [person | {"phone": "5550100", "address": "1 Home Road", "email": None} for person in stored[::3]]
+    faults = [
+        lambda person: {"first_name": person["first_name"][1:], "last_name": f"{person['last_name']}é"},
+        lambda person: {"date_of_birth": f"{person['date_of_birth']:%Y-%m}-35"},
+        lambda person: {"first_name": None},
+        lambda person: {"last_name": people.word(7)},
+    ]
+    same_people = [person | faults[number % 4](person) for number, person in enumerate(stored[:400])]
+    household = ("last_name", "phone", "address", "insurance_id")
+    relatives = [people.person() | {detail: person[detail] for detail in household} for person in stored[400:]]
+    folder = write_tables(tmp_path, patients=stored, patients_raw=as_delivered(same_people + relatives))
+    proposed = rows(queries.fuzzy_patient_matching(spark, folder), "kept_id", "other_id")
+    right = set(proposed) & {(number, number) for number in range(1, 401)}
+    assert len(right) >= 0.97 * 400 and len(right) >= 0.99 * len(proposed)
+
+
+def test_who_is_compared_does_not_depend_on_the_order_of_delivery(spark):
+    def compared(records):
+        raw, stored = frame(spark, PATIENT_FEED.staged, as_delivered(records)), frame(spark, PATIENTS, [])
+        pairs = matching.candidate_pairs(matching.comparable_records(raw, stored))
+        return {frozenset(pair) for pair in rows(pairs, "kept.source_id", "other.source_id")}
+
+    people = People()
+    namesake = people.person()
+    crowd = [namesake | people.details() | {"patient_id": f"P{number}"} for number in range(40)]
+    crowd[-2:] = [person | {"gender": "O", "blood_type": "AB-"} for person in crowd[-2:]]
+    assert {"P38", "P39"} in compared(crowd) == compared(crowd[::-1])
+
+
+def test_a_model_that_does_not_converge_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(matching, "MAX_ITERATIONS", 1)
+    agreeing = spark.range(5).selectExpr("'none' AS difference", *[f"true AS {name}" for name in matching.EVIDENCE])
+    with pytest.raises(ArithmeticError):
+        matching.MatchModel.fit(agreeing, dict.fromkeys(matching.EVIDENCE, 0.1))
+
+
+def test_a_merge_moves_stays_reveals_readmissions_and_happens_once(spark, tmp_path, store):
+    def stay(patient, admitted, discharged):
+        days = {"admission_date": date(2024, 1, admitted), "discharge_date": date(2024, 1, discharged)}
+        return {"patient_id": patient} | days
+
+    names = {"P1": "Zoë", "P2": " ZOË\xa0", "P3": "Zoe", "P4": " ", "P5": ""}
+    patients = [{"source_patient_id": source_id, "first_name": name} for source_id, name in names.items()]
+    stays = [stay(2, 1, 2), stay(2, 5, 6), stay(1, 5, 9), stay(1, 20, 21), stay(3, 10, 11)]
+    folder = write_tables(tmp_path / "in", patients=patients, admissions=stays)
+    assert rows(queries.merge_duplicate_patients(spark, folder, store.root)) == [(1, 1, 2, 4, 0), (2, 1, 2, 0, 3)]
+    assert queries.merge_duplicate_patients(spark, folder, store.root).isEmpty()
+    assert rows(store["admissions"], "admission_id", "patient_id") == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 3)]
+    assert rows(store["patients"], "patient_id") == [(1,), (3,), (4,), (5,)]
+    assert rows(store["merged_patients"], "patient_id", "source_patient_id", "kept_patient_id") == [(2, "P2", 1)]
+    assert rows(store["patient_id_crosswalk"])[:2] == [("P1", 1, "direct"), ("P2", 1, "duplicate")]
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_placeholder_name_gives_as_many_candidates_as_it_has_records(spark):
     records = [registration(f"P{number}", "John", "Doe", "1970-01-01") for number in range(2000)]

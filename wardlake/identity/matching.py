@@ -1,8 +1,8 @@
-"""Proposing merges of records whose names or birth dates differ by a typing error.
+"""Proposing merges of records whose names or birth dates differ by typing errors.
 
-Candidates have nearly the same names and birth date. Their other details then give each a probability under the
-Fellegi-Sunter model (1969), fitted without labels: how often strangers agree on a detail follows from the
-frequencies of its values, and expectation maximisation learns how often one person's records do.
+Candidates are spelled alike. Their other details then give each a probability under the Fellegi-Sunter model (1969),
+fitted without labels: how often strangers agree on a detail follows from the frequencies of its values, and
+expectation maximisation learns how often one person's records do.
 """
 
 import math
@@ -14,24 +14,26 @@ from pyspark.sql import functions as F
 
 from wardlake.cleaning.feeds import PATIENT_CLEANER
 from wardlake.functions.text import first_that_holds, strip_to_null
+from wardlake.identity.candidates import EVIDENCE, SPELLING, candidate_pairs
 from wardlake.identity.clusters import policy_number
-from wardlake.operators.dedup import mark_repeats
-from wardlake.operators.joins import lookup_join
-from wardlake.operators.sizing import materialize_if_large
+from wardlake.operators.ordering import number_rows
 from wardlake.scratch import materialize
 from wardlake.session import small_frame
 
-SPELLING = ("first_name", "last_name", "birth_date")
-DIFFERENCES = (*SPELLING, "none")
-IDENTIFYING = ("phone", "email", "address", "insurance_id")
-EVIDENCE = ("gender", "blood_type", *IDENTIFYING)
+DIFFERENCES = (*SPELLING, "several", "none")
+# Phone numbers are compared by so many last digits, which leaves out a country code. 0 compares them all.
+PHONE_DIGITS = 10
 
-_MAX_ITERATIONS = 500
-_TOLERANCE = 1e-9
+MAX_ITERATIONS = 50_000
+_TOLERANCE = 1e-8
 
 
-def comparable_records(patients_raw: DataFrame, patients: DataFrame) -> DataFrame:
-    """Feed and warehouse records that have names and a birth date, with case, padding and phone layout removed."""
+def comparable_records(patients_raw: DataFrame, patients: DataFrame, phone_digits: int = PHONE_DIGITS) -> DataFrame:
+    """All feed and warehouse records, with case, padding and phone layout removed. An unreadable birth date is null.
+
+    `rank` orders them by their content, stored patients and complete spellings first. Ids only part equal records.
+    """
+    digits = F.regexp_replace("phone", "[^0-9]+", "")
 
     def normalized(rows: DataFrame, from_feed: bool, record_id: str, source_id: str) -> DataFrame:
         return rows.select(
@@ -39,7 +41,7 @@ def comparable_records(patients_raw: DataFrame, patients: DataFrame) -> DataFram
             strip_to_null(source_id).alias("source_id"),
             F.date_format("date_of_birth", "yyyyMMdd").alias("birth_date"),
             *[F.lower(strip_to_null(name)).alias(name) for name in ("first_name", "last_name", "email", "address")],
-            strip_to_null(F.right(F.regexp_replace("phone", "[^0-9]+", ""), F.lit(10))).alias("phone"),
+            strip_to_null(F.right(digits, F.lit(phone_digits)) if phone_digits else digits).alias("phone"),
             policy_number().alias("insurance_id"),
             "gender",
             "blood_type",
@@ -47,76 +49,15 @@ def comparable_records(patients_raw: DataFrame, patients: DataFrame) -> DataFram
 
     stored = normalized(patients, False, "patient_id", "source_patient_id")
     delivered = normalized(PATIENT_CLEANER.standardized(patients_raw), True, "raw_id", "patient_id")
-    return materialize(stored.unionByName(delivered)).dropna(subset=list(SPELLING))
-
-
-def _shared(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose value in the column another spelling has too."""
-    shared = rows.groupBy(column).count().where(F.col("count") > 1).select(column)
-    return lookup_join(rows, shared, column, "left_semi", row_id="spelling")
-
-
-def _parts_in_doubt(spellings: DataFrame) -> DataFrame:
-    """The `text` of each `part` of a spelling whose `context`, the other two parts, also occurs in another spelling.
-
-    A slip leaves two parts intact, so no other text needs its variants made.
-    """
-
-    def part(column: str) -> Column:
-        context = F.xxhash64(F.lit(column), *[name for name in SPELLING if name != column])
-        return F.struct(F.lit(column).alias("part"), F.col(column).alias("text"), context.alias("context"))
-
-    parts = spellings.select("spelling", F.inline(F.array(*[part(column) for column in SPELLING])))
-    return _shared(parts, "context")
-
-
-def _slip_keys() -> Column:
-    """Hashes that two parts in doubt share if their contexts are equal and their texts differ by one slip.
-
-    Dropping at most one character from each makes them equal after a wrong, missing, extra or swapped character.
-    """
-    text = F.col("text")
-
-    def key(variant: Column) -> Column:
-        return F.xxhash64("context", variant)
-
-    places = F.sequence(F.lit(1), F.length(text) + 1)
-    keys = F.transform(places, lambda place: key(F.overlay(text, F.lit(""), place, 1)))
-    # Feeds write both month/day and day/month, so those two get exchanged as well.
-    year, month, day = text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)
-    either_order = key(F.concat_ws("/", year, F.least(month, day), F.greatest(month, day)))
-    return F.array_distinct(F.when(F.col("part") == "birth_date", F.array_append(keys, either_order)).otherwise(keys))
-
-
-def _look_alike_groups(spelled: DataFrame) -> DataFrame:
-    """Each `spelling` with the `group`s in which it meets another spelling, or further records of its own."""
-    spellings = materialize(spelled.groupBy("spelling", *SPELLING).count())
-    slips = materialize(_parts_in_doubt(spellings).select("spelling", F.explode(_slip_keys()).alias("group")))
-    repeated = spellings.where(F.col("count") > 1).select("spelling", F.col("spelling").alias("group"))
-    return _shared(slips, "group").unionByName(repeated)
-
-
-def candidate_pairs(records: DataFrame) -> DataFrame:
-    """Records, as structs `kept` and `other`, whose spellings are equal or one slip apart.
-
-    In a group of look-alikes, a record is paired with the group's first record, a stored patient if there is one, and
-    with the first that shares each of its identifying details. That connects all look-alikes who have such a detail in
-    common, with a few pairs per record however large the group is.
-    """
-    spelled = records.withColumn("spelling", F.xxhash64(*SPELLING))
-    members = lookup_join(spelled, _look_alike_groups(spelled), "spelling", row_id="record")
-    by_detail = [F.when(F.isnotnull(detail), F.xxhash64("group", F.lit(detail), detail)) for detail in IDENTIFYING]
-    blocks = members.select(F.col("record").alias("b"), F.explode(F.array("group", *by_detail)).alias("block"))
-    stars = mark_repeats(materialize(blocks.dropna()), ["block"], "b", "a")
-    links = materialize_if_large(stars.where(F.isnotnull("a")).select("a", "b").distinct())
-    whole = F.struct(*records.columns)
-    with_kept = lookup_join(links, records.select(F.col("record").alias("a"), whole.alias("kept")), "a", row_id="b")
-    return with_kept.join(records.select(F.col("record").alias("b"), whole.alias("other")), "b").drop("a", "b")
+    gaps = sum(F.isnull(part).cast("int") for part in SPELLING)
+    order = ["record.from_feed", gaps, *SPELLING, F.xxhash64(*EVIDENCE), "source_id", "record.id"]
+    return number_rows(materialize(stored.unionByName(delivered)), order, "rank").rows
 
 
 def compare(pairs: DataFrame) -> DataFrame:
-    """Add where the spellings differ, and per detail whether the records agree; null if either lacks it."""
-    differs = {column: F.col(f"kept.{column}") != F.col(f"other.{column}") for column in SPELLING}
+    """Add which part of the spelling differs, and per detail whether the records agree; null if either lacks it."""
+    parts = {part: ~F.col(f"kept.{part}").eqNullSafe(F.col(f"other.{part}")) for part in SPELLING}
+    differs = {"several": sum(differ.cast("int") for differ in parts.values()) > 1, **parts}
     agrees = {column: F.col(f"kept.{column}") == F.col(f"other.{column}") for column in EVIDENCE}
     return pairs.withColumns(agrees | {"difference": F.coalesce(first_that_holds(differs), F.lit("none"))})
 
@@ -139,8 +80,8 @@ class MatchModel:
 
     @classmethod
     def fit(cls, compared: DataFrame, chance: dict[str, float]) -> "MatchModel":
-        """Spark counts the candidates per pattern of agreement; there are under 3,000 patterns to iterate over."""
-        patterns = compared.groupBy("difference", *EVIDENCE).count().collect()
+        """Spark counts the candidates per pattern of agreement; there are under 4,000 patterns to iterate over."""
+        patterns = sorted(compared.groupBy("difference", *EVIDENCE).count().collect(), key=str)
 
         def table(cell, labels) -> np.ndarray:
             cells = [[cell(row, label) for label in labels] for row in patterns]
@@ -152,7 +93,7 @@ class MatchModel:
         counts = np.array([row["count"] for row in patterns], float)
         u = np.array([chance[detail] for detail in EVIDENCE])
         prior, m = np.full(len(DIFFERENCES), 0.5), np.full(len(EVIDENCE), 0.9)
-        for _ in range(_MAX_ITERATIONS):
+        for _ in range(MAX_ITERATIONS):
             log_odds = kind @ np.log(prior / (1 - prior)) + agree @ np.log(m / u) + disagree @ np.log((1 - m) / (1 - u))
             matches = counts / (1 + np.exp(-log_odds))
             previous = np.concatenate([prior, m])
@@ -160,8 +101,8 @@ class MatchModel:
             prior = (matches @ kind + 0.5) / (counts @ kind + 1)
             m = (matches @ agree + 0.9) / (matches @ (agree + disagree) + 1)
             if np.abs(np.concatenate([prior, m]) - previous).max() < _TOLERANCE:
-                break
-        return cls(dict(zip(DIFFERENCES, prior.tolist())), dict(zip(EVIDENCE, m.tolist())), chance)
+                return cls(dict(zip(DIFFERENCES, prior.tolist())), dict(zip(EVIDENCE, m.tolist())), chance)
+        raise ArithmeticError(f"The match model did not converge in {MAX_ITERATIONS} iterations")
 
     def probability(self) -> Column:
         """The probability that a row of `compare` is one person."""
@@ -176,12 +117,14 @@ class MatchModel:
         return [(name, subject, value) for name, values in vars(self).items() for subject, value in values.items()]
 
 
-def propose_merges(patients_raw: DataFrame, patients: DataFrame, min_probability: float) -> tuple[DataFrame, DataFrame]:
+def propose_merges(
+    patients_raw: DataFrame, patients: DataFrame, min_probability: float, phone_digits: int = PHONE_DIGITS
+) -> tuple[DataFrame, DataFrame]:
     """The pairs that a records clerk should look at, and the parameters of the model that chose them.
 
     A feed row that repeats a record under the same id and spelling helps to fit the model but needs no clerk.
     """
-    records = comparable_records(patients_raw, patients)
+    records = comparable_records(patients_raw, patients, phone_digits)
     compared = materialize(compare(candidate_pairs(records)))
     model = MatchModel.fit(compared, chance_agreement(records))
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.identity.clusters import identity_clusters
-from wardlake.identity.matching import propose_merges
-from wardlake.sources.store import Location, output_store, read_table, read_tables
+from wardlake.identity.matching import PHONE_DIGITS, propose_merges
+from wardlake.identity.merging import merge_duplicates
+from wardlake.sources.store import Location, output_store, read_table, read_tables, working_copy
 
 
 def patient_identity_clusters(spark: SparkSession, location: Location) -> DataFrame:
@@ -13,11 +14,20 @@ def patient_identity_clusters(spark: SparkSession, location: Location) -> DataFr
 
 
 def fuzzy_patient_matching(
-    spark: SparkSession, location: Location, output: str | None = None, min_probability: float = 0.5
+    spark: SparkSession,
+    location: Location,
+    output: str | None = None,
+    min_probability: float = 0.5,
+    phone_digits: int = PHONE_DIGITS,
 ) -> DataFrame:
-    """Store and return the feed and warehouse records that are probably one person despite a typing error."""
+    """Store and return the feed and warehouse records that are probably one person despite typing errors."""
     patients_raw, patients = read_tables(spark, location, "patients_raw", "patients")
     with output_store(spark, output).change() as draft:
-        proposals, parameters = propose_merges(patients_raw, patients, min_probability)
+        proposals, parameters = propose_merges(patients_raw, patients, min_probability, phone_digits)
         draft.replace("match_model", parameters)
         return draft.replace("merge_proposals", proposals)
+
+
+def merge_duplicate_patients(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
+    """Merge the patients that a copy of the warehouse holds twice, and show the readmissions that the split hid."""
+    return merge_duplicates(working_copy(spark, location, output))
