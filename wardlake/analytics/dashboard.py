@@ -1,7 +1,7 @@
 """The tables behind the dashboard and its month, department and admission type slicers."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import reduce
 from itertools import product
 from operator import or_
@@ -15,10 +15,12 @@ from wardlake.functions.clinical import length_of_stay
 from wardlake.functions.dates import age_on
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.pruning import near_keys_of
-from wardlake.sources.store import Snapshot, TableStore
+from wardlake.session import timestamp_literal
+from wardlake.sources.store import Draft, Snapshot, TableStore
 
 MONTHLY_TOTALS = "monthly_department_totals"
 _MONTHLY_KEY = ["admission_month", "department_id"]
+_MERGED_UNTIL = f"{MONTHLY_TOTALS}_created_until"
 
 # 2^14 entries count exactly up to 16,384 patients and have a standard error of 0.8% beyond.
 SKETCH_SIZE_LOG2 = 14
@@ -135,23 +137,47 @@ def approx_distinct_patients(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _add_to_monthly_totals(draft: Draft, new_stays: DataFrame) -> None:
+    totals = stay_totals(new_stays, admission_month(), "department_id")
+    if MONTHLY_TOTALS in draft:
+        totals = totals.join(draft[MONTHLY_TOTALS], _MONTHLY_KEY, "left").withColumns(
+            {
+                "stays": F.col("stays") + F.coalesce("total_admissions", F.lit(0)),
+                "flagged": F.col("flagged") + F.coalesce("readmissions", F.lit(0)),
+            }
+        )
+    draft.upsert(MONTHLY_TOTALS, totals.select(*_MONTHLY_KEY, *rate_columns()), _MONTHLY_KEY)
+
+
 def merge_monthly_totals(store: TableStore, new_stays: DataFrame, batch_number: int) -> None:
     """Add a batch of stays to the stored monthly department totals, each to the month of its admission.
 
     Batches are numbered upward. The number is published with the totals, so applying a batch again changes nothing.
     """
     with store.change() as draft:
-        if not draft.advance(MONTHLY_TOTALS, batch_number):
-            return
-        totals = stay_totals(new_stays, admission_month(), "department_id")
-        if MONTHLY_TOTALS in draft:
-            totals = totals.join(draft[MONTHLY_TOTALS], _MONTHLY_KEY, "left").withColumns(
-                {
-                    "stays": F.col("stays") + F.coalesce("total_admissions", F.lit(0)),
-                    "flagged": F.col("flagged") + F.coalesce("readmissions", F.lit(0)),
-                }
-            )
-        draft.upsert(MONTHLY_TOTALS, totals.select(*_MONTHLY_KEY, *rate_columns()), _MONTHLY_KEY)
+        if draft.advance(MONTHLY_TOTALS, batch_number):
+            _add_to_monthly_totals(draft, new_stays)
+
+
+def update_monthly_totals(store: TableStore, admissions: DataFrame) -> None:
+    """Bring the stored monthly totals up to date with a growing table, by merging in the stays recorded since.
+
+    The latest `created_at` is published with the totals. If the totals then do not add up to the table's, because stays
+    were backdated, purged or flagged later, they are rebuilt.
+    """
+    tick = timedelta(microseconds=1)
+    newest, *expected = admissions.agg(F.max("created_at"), F.count("*"), F.count_if("readmission_flag")).first()
+    with store.change() as draft:
+        if _MERGED_UNTIL not in draft.marks:
+            _add_to_monthly_totals(draft, admissions)
+        elif newest and newest > (merged_until := datetime.min + draft.marks[_MERGED_UNTIL] * tick):
+            _add_to_monthly_totals(draft, admissions.where(F.col("created_at") > timestamp_literal(merged_until)))
+        draft.marks[_MERGED_UNTIL] = ((newest or datetime.min) - datetime.min) // tick
+
+        stored = draft[MONTHLY_TOTALS].agg(F.sum("total_admissions"), F.sum("readmissions")).first()
+        if [total or 0 for total in stored] != expected:
+            draft.clear(MONTHLY_TOTALS)
+            _add_to_monthly_totals(draft, admissions)
 
 
 def compare_monthly_totals(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -159,7 +185,7 @@ def compare_monthly_totals(before: DataFrame, after: DataFrame) -> DataFrame:
     earlier = before.select(*_MONTHLY_KEY, F.col("total_admissions").alias("earlier"))
     action = (
         F.when(F.col("earlier").isNull(), "inserted")
-        .when(F.col("total_admissions") > F.col("earlier"), "updated")
+        .when(F.col("total_admissions") != F.col("earlier"), "updated")
         .otherwise("unchanged")
     )
     return after.join(earlier, _MONTHLY_KEY, "left").select(

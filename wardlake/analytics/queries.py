@@ -285,11 +285,11 @@ def approx_distinct_patients(spark: SparkSession, location: Location, output: st
 def monthly_totals_late_update(
     spark: SparkSession, location: Location, output: str | None = None, cutoff: datetime = datetime(2024, 1, 1)
 ) -> DataFrame:
-    """Store the monthly department totals as known at a cutoff, then merge in the stays recorded since."""
+    """Merge new and late stays into the stored monthly department totals, which start as known at a cutoff."""
     admissions = read_table(spark, location, "admissions")
-    known = F.col("created_at") < timestamp_literal(cutoff)
     store = output_store(spark, output)
-    dashboard.merge_monthly_totals(store, admissions.where(known), batch_number=1)
+    if dashboard.MONTHLY_TOTALS not in store.snapshot():
+        dashboard.update_monthly_totals(store, admissions.where(F.col("created_at") < timestamp_literal(cutoff)))
     before = store[dashboard.MONTHLY_TOTALS]
-    dashboard.merge_monthly_totals(store, admissions.where(~known), batch_number=2)
+    dashboard.update_monthly_totals(store, admissions)
     return dashboard.compare_monthly_totals(before, store[dashboard.MONTHLY_TOTALS])

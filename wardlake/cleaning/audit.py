@@ -122,16 +122,19 @@ def coded_value_mapping(cleaner: Cleaner, raw: DataFrame, columns: Sequence[str]
 
 
 def admission_repairs(admissions_raw: DataFrame) -> DataFrame:
-    """One row per staged stay and value that cleaning overrules because it contradicts another value of the row."""
+    """One row per staged stay and value that cleaning overrules because it contradicts another value of the row.
+
+    The `verdict` says whether the repaired stay is accepted, or is rejected or a duplicate and so never loaded.
+    """
     stated = {"stated_discharge": parse_date("discharge_date"), "stated_flag": parse_flag("readmission_flag")}
-    rows = ADMISSION_CLEANER.standardized(admissions_raw.withColumns(stated))
+    rows = ADMISSION_CLEANER.judged(admissions_raw.withColumns(stated))
     repairs = {
         "Discharge before admission dropped": F.isnotnull("stated_discharge") & F.isnull("discharge_date"),
         "Readmission flag without days cleared": F.col("stated_flag") & ~F.col("readmission_flag"),
     }
     repair = F.explode(F.array(*[F.when(made, name) for name, made in repairs.items()]))
-    repaired = rows.select("raw_id", "admission_id", "admission_date", "stated_discharge", repair.alias("repair"))
-    return repaired.where(F.isnotnull("repair"))
+    shown = ["raw_id", "admission_id", "admission_date", "stated_discharge", repair.alias("repair"), "verdict"]
+    return rows.select(shown).where(F.isnotnull("repair"))
 
 
 def reference_ranges(lab_results_raw: DataFrame) -> DataFrame:

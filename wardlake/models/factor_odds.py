@@ -20,6 +20,7 @@ from wardlake.session import small_frame
 FACTORS = ("age_65_plus", "emergency", "long_stay", "icu", "high_abnormal_labs")
 LONG_STAY_DAYS = 7
 RIDGE_PENALTY = 0.0005
+MAX_NEWTON_STEPS = 200
 
 
 def factor_table(
@@ -44,16 +45,16 @@ def _ridge_logistic(design: np.ndarray, stays: np.ndarray, flagged: np.ndarray,
     """Minimise the mean log loss plus `penalty` times the squared coefficients after the first, by Newton's method."""
     ridge = np.diag([0.0] + [2 * penalty * stays.sum()] * (design.shape[1] - 1))
     coefficients = np.zeros(design.shape[1])
-    for _ in range(200):
+    for _ in range(MAX_NEWTON_STEPS):
         chance = 1 / (1 + np.exp(-design @ coefficients))
         gradient = design.T @ (stays * chance - flagged) + ridge @ coefficients
         curvature = (design.T * (stays * chance * (1 - chance))) @ design + ridge
         step = np.linalg.solve(curvature, gradient)
         # Far from the minimum a full step can overshoot.
         coefficients -= step / max(1.0, np.abs(design @ step).max())
-        if np.abs(step).max() < 1e-12:
-            break
-    return coefficients
+        if np.abs(step).max() < 1e-10:
+            return coefficients
+    raise ArithmeticError(f"The odds ratios did not converge in {MAX_NEWTON_STEPS} steps")
 
 
 def odds_ratios(table: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFrame:
