@@ -8,7 +8,8 @@ after one shuffle. A shard costs at most one partly filled sequence.
 """
 
 import os
-from collections import deque
+from collections import Counter, deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -125,18 +126,24 @@ def _shard_borders(placed: DataFrame, shard_bytes: int) -> np.ndarray:
 def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
     """Add `shard`, which ascends with `doc_id`, and deal the shards evenly to partitions.
 
-    The rows of an id that fills several shards are spread over them.
+    The rows of an id that fills several shards are spread over them by their content. Identical rows take turns,
+    which gives the same shards in whatever order a retried task meets them.
     """
     spark = texts.sparkSession
     placed = texts.withColumn("place", F.coalesce("doc_id", F.lit(np.iinfo(np.int64).max)))
     borders = spark.sparkContext.broadcast(_shard_borders(placed, shard_bytes))
 
     @F.arrow_udf("int")
-    def shard_of(places: pa.Array, salts: pa.Array) -> pa.Array:
-        first, last = (np.searchsorted(borders.value, places.to_numpy(), side) for side in ("left", "right"))
-        return pa.array(last - salts.to_numpy() % np.maximum(last - first, 1), pa.int32())
-
-    salted = placed.withColumn("salt", F.hash("text", F.spark_partition_id()))
+    def shard_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        copies = Counter()
+        for places, salts in batches:
+            first, shard = (np.searchsorted(borders.value, places.to_numpy(), side) for side in ("left", "right"))
+            for row in np.flatnonzero(shard - first > 1):
+                copies[salt := salts[row].as_py()] += 1
+                shard[row] -= (salt + copies[salt]) % int(shard[row] - first[row])
+            yield pa.array(shard, pa.int32())
+
+    salted = placed.withColumn("salt", F.xxhash64("doc_id", "text", F.spark_partition_id()))
     sharded = salted.select("doc_id", "text", shard_of("place", "salt").alias("shard"))
     partitions = min(len(borders.value) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return sharded.repartitionById(partitions, "shard")
