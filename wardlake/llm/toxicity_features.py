@@ -58,9 +58,11 @@ def plain_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     data, offsets = text_bytes(lowered)
     letters = translate(data, (byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256)))
 
-    # Punctuation is a disguise between letters, other signs before a letter, and digits beside one.
+    # Punctuation is a disguise between letters, other signs before a letter, and digits beside one. Runs count whole.
     suspects = np.flatnonzero(_is_one_of(data, DISGUISES + b"*"))
-    after, before = letters[suspects - 1] != 0x20, letters[suspects + 1] != 0x20
+    begins_run, ends_run = np.diff(suspects, prepend=-2) > 1, np.diff(suspects, append=len(data) + 1) > 1
+    run = np.cumsum(begins_run) - 1
+    after, before = (letters[suspects[begins_run] - 1] != 0x20)[run], (letters[suspects[ends_run] + 1] != 0x20)[run]
     is_digit, is_punctuation = _is_one_of(data[suspects], string.digits.encode()), _is_one_of(data[suspects], b"!*")
     disguises = suspects[np.where(is_punctuation, after & before, before | (is_digit & after))]
     letters[disguises] = translate(data[disguises], bytes.maketrans(DISGUISES, DISGUISED))
