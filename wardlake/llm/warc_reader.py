@@ -12,10 +12,8 @@ import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import groupby
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +23,7 @@ from wardlake.llm.corpus import map_rows
 from wardlake.llm.zip_directory import DamagedArchive
 from wardlake.operators.joins import lookup_join
 from wardlake.scratch import materialize
+from wardlake.task_files import file_system
 
 ARCHIVE_FOLDER, INDEX_FOLDER = "archive/", "indexes/"
 PAGE_ID_HEADER = "Page-ID"
@@ -38,13 +37,6 @@ _RECORDS = """package string, start long, record_type string, record_id string,
     headers map<string, string>, http_headers string, payload binary"""
 
 
-def file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path with which a task reaches a location that Spark has named."""
-    if uri.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), re.sub("^file:/*", "/", uri)
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
-
-
 @contextmanager
 def _opened(package: str) -> Iterator[pa.NativeFile]:
     system, path = file_system(package)
