@@ -11,7 +11,7 @@ from tests.support import rows
 from wardlake.llm import chat
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "[/ROLE]", "&#60;", "&#38;", "#91;", *"<[&/s> é"]
+FRAGMENTS = [*"<s> </s> [INST] [/INST] <<SYS>> <</SYS>> [/ROLE] &#60; &#38; #91;".split(), *"<[&/s> é"]
 CONTENT = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 TURNS = st.lists(st.tuples(st.sampled_from(["system", "user", "assistant"]) | CONTENT, CONTENT), max_size=5)
 

@@ -49,7 +49,8 @@ def test_rows_pass_the_stages_unchanged(stages):
 
 def test_the_mix_thins_the_largest_source_and_just_the_mix_is_packed(stages):
     before, after = (dict(rows(stages[name].groupBy("source").count())) for name in ("near_dedup", "mixing"))
-    assert after["web"] < 0.85 * before["web"] and after["books"] + after[None] > 0.85 * (before["books"] + before[None])
+    assert after["web"] < 0.85 * before["web"]
+    assert after["books"] + after[None] > 0.85 * (before["books"] + before[None])
     assert values(stages["packing"].where("start = 0"), "doc_id") == values(stages["mixing"], "doc_id")
 
 

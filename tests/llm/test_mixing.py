@@ -48,7 +48,8 @@ def test_sources_get_their_quotas_in_every_stretch_and_documents_equal_turns(spa
 
 
 def test_a_mix_at_natural_weights_returns_odd_rows_as_they_came(spark):
-    records = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x"), (2, None, "x"), (3, "", None), (4, "d " * 10**5, None)]
+    records = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x"), (2, None, "x"), (3, "", None)]
+    records += [(4, "long " * 100_000, None)]
     documents = table(spark, [*records, (5, " ", "blank")], SCHEMA)
     mix = mix_sources(documents, MixTarget(entropy=0)).collect()
     assert Counter(row[:3] for row in mix) == Counter(records)

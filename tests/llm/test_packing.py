@@ -36,7 +36,7 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(file, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 50)
     tokenizer, chance = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file)), random.Random(0)
     encoder = tokenizing.Encoder(tokenizer, {})
-    fragments = [*" \t\n\x0b\x1c\x85\xa0.,'sJ1İΣ😀\x00́̌", "<|endoftext|>", "Word", "ing"]
+    fragments = [*" \t\n\x0b\x1c\x85\xa0.,'sJ1İΣ😀\x00́̌", "<|endoftext|>", "<|ENDOFTEXT|>", "Word", "ing", "Éß×", "!#"]
     for _ in range(60):
         texts = ["".join(chance.choices(fragments, k=chance.randrange(30))) for _ in range(chance.randrange(20))]
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts] + [[]]
@@ -57,7 +57,8 @@ def test_sequences_hold_every_id_once_and_in_order_with_little_padding(spark):
 
     encoded = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for doc_id, text in records]
     expected = [(doc_id, len(ids), *token) for doc_id, ids in encoded for token in enumerate(ids)]
-    assert [(p.doc_id, p.doc_tokens, *token) for p in pieces for token in enumerate(unpacked(p.ids), p.start)] == expected
+    stream = [(p.doc_id, p.doc_tokens, *token) for p in pieces for token in enumerate(unpacked(p.ids), p.start)]
+    assert stream == expected
 
     sequences = [list(members) for _, members in groupby(pieces, lambda piece: piece.sequence_id)]
     for members in sequences:

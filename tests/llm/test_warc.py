@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.llm.support import table
-from tests.support import assert_same_rows, rows, values
+from tests.support import assert_same_rows, values
 from wardlake.llm import warc_reader, warc_writer, zip_directory
 
 SCHEMA = "page_id long, url string, html string"
@@ -85,7 +85,8 @@ def test_pages_survive_a_round_trip_and_large_repeats_become_revisits(spark, tmp
     packages = warc_writer.write_packages(table(spark, [page[:3] for page in pages], SCHEMA), folder, package_bytes=500)
     found = warc_reader.page_digests(warc_reader.read_records(warc_reader.read_index(packages))).collect()
     payloads = [(page[0], (page[2] or "").encode(), *page[3:]) for page in pages]
-    assert_same_rows(found, [(key, len(data), hashlib.sha256(data).hexdigest(), *kind) for key, data, *kind in payloads])
+    expected = [(key, len(data), hashlib.sha256(data).hexdigest(), *kind) for key, data, *kind in payloads]
+    assert_same_rows(found, expected)
 
     archives = [zipfile.ZipFile(path) for path in folder.glob("*.wacz")]
     assert all(archive.testzip() is None for archive in archives)
