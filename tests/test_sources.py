@@ -163,7 +163,8 @@ def assert_export_equals_files(spark, folder, feed, contents, multi_line=False):
 
 def test_csv_exports_have_their_own_headers_and_quoted_line_breaks(spark, tmp_path):
     chance = random.Random(1)
-    contents = [f'{BOM}\r\nADDRESS,patient_id\r\n"1 High St\r\n\nFlat 2",P1\r\nO"Neil,"P\n2"\n', "patient_id,city\nP3,Bern"]
+    contents = [f'{BOM}\r\nADDRESS,patient_id\r\n"1 High St\r\n\nFlat 2",P1\r\nO"Neil,"P\n2"\n']
+    contents += ["patient_id,city\nP3,Bern"]
     for _ in range(6):
         text = io.StringIO()
         header = chance.sample(PATIENT_FEED.columns[:4], 4)

@@ -102,8 +102,8 @@ def test_a_late_first_version_moves_an_admission_between_the_clean_and_the_rejec
     def land(*versions):
         columns = ("raw_id", "admission_id", "primary_diagnosis_code")
         records = [dict(zip(columns, version), admission_date="2024-01-10") for version in versions]
-        (tmp_path / "admissions_raw.parquet").mkdir(exist_ok=True)
-        pq.write_table(arrow_table(ADMISSION_FEED.staged, records), tmp_path / f"admissions_raw.parquet/{versions[0][0]}")
+        (landing := tmp_path / "admissions_raw.parquet").mkdir(exist_ok=True)
+        pq.write_table(arrow_table(ADMISSION_FEED.staged, records), landing / f"{versions[0][0]}.parquet")
         queries.stream_clean_admissions(spark, str(tmp_path), store.root)
         return [values(store[name], "raw_id") for name in ("admissions_clean", "admissions_rejected")]
 

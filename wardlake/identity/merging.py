@@ -20,7 +20,7 @@ MERGE_LOG = "patient_merge_log"
 
 
 def duplicate_patients(patients: DataFrame) -> DataFrame:
-    """`patient_id` and `kept_patient_id`, the smallest, of all who share birth date and names but for case and padding."""
+    """`patient_id` and `kept_patient_id`, the smallest, of all who share a birth date and folded names."""
     names = [fold(name).alias(name) for name in ("first_name", "last_name")]
     people = patients.select("patient_id", F.struct("date_of_birth", *names).alias("person"))
     people = people.where("person.first_name != '' and person.last_name != '' and person.date_of_birth is not null")

@@ -31,7 +31,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadResult:
-    """A published run: its `log_id`, its counts per feed, the warehouse after it, and the feeds that its files lacked."""
+    """A published run: its `log_id`, its counts per feed, the warehouse after it, and the feeds that it lacked."""
 
     log_id: int
     counts: dict[str, RowCounts]

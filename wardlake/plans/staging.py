@@ -147,7 +147,7 @@ def staging_report(tables: Snapshot) -> DataFrame:
 
 
 def processing_report(tables: Snapshot) -> DataFrame:
-    """Every staged row's latest `outcome`, the `log_id` that processed it, and its `warehouse_key` if it was inserted."""
+    """Every staged row's latest `outcome`, the `log_id` that processed it, and its `warehouse_key` if inserted."""
 
     def report(feed: Feed, table: Table) -> DataFrame:
         inserted = tables[outcomes_table(feed)].where(has_outcome(INSERTED)).select("log_id", RECORD_KEY, table.key)

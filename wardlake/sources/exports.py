@@ -56,7 +56,8 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
 
 def _csv_records(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     lines = _read_text(spark, path)
-    spanning = materialize(lines.where(feed_files.ends_inside_quotes(F.col("_record"))).select("source_file").distinct())
+    continued = lines.where(feed_files.ends_inside_quotes(F.col("_record")))
+    spanning = materialize(continued.select("source_file").distinct())
     if not spanning.isEmpty():
         plain, quoted = (
             lookup_join(lines, spanning, "source_file", how, row_id="_read_order") for how in ("left_anti", "left_semi")
@@ -65,7 +66,8 @@ def _csv_records(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     records = lines.withColumn("_record", F.regexp_replace("_record", r"\r\z", "")).where("_record != ''")
     numbered = number_rows(records, _ORDER, "_line").rows
 
-    headers = numbered.groupBy("source_file").agg(F.min("_line").alias("_first"), F.min_by("_record", "_line").alias("_header"))
+    first_line = F.min("_line").alias("_first"), F.min_by("_record", "_line").alias("_header")
+    headers = numbered.groupBy("source_file").agg(*first_line)
     headers = number_rows(feed_files.with_column_places(headers, "_header", feed), ["_first"], "_headers_so_far").rows
     if unusable := headers.where(F.col("_places")[0] == 0).first():
         raise ValueError(f"The {feed.name} export has no {feed.columns[0]} column in {unusable.source_file}")
@@ -103,4 +105,5 @@ def read_export(spark: SparkSession, path: str, feed: Feed, multi_line: bool = F
     within_root = F.when(F.col("source_file").startswith(root), F.substr("source_file", F.lit(len(root) + 1)))
     name = F.coalesce(within_root, F.substring_index("source_file", "/", -1))
     key = record_key(feed, F.col("record_number"), name, earlier_uploads=F.lit(0))
-    return records.select("raw_id", *feed.columns, timestamp_literal(utc_now()).alias("load_timestamp"), "source_file", key)
+    landed = timestamp_literal(utc_now()).alias("load_timestamp")
+    return records.select("raw_id", *feed.columns, landed, "source_file", key)

@@ -36,7 +36,7 @@ def record_key(
 
 
 def as_staged(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The rows with exactly the columns of a staging table. Without lineage, they are unprocessed and go by `raw_id`."""
+    """The rows with the columns of a staging table. Without lineage, they are unprocessed and go by `raw_id`."""
     defaults = {name: F.lit(None).cast(kind) for name, kind in _LINEAGE.items() if name not in rows.columns}
     if RECORD_KEY in defaults:
         defaults[RECORD_KEY] = record_key(feed, F.col("raw_id"))

@@ -152,7 +152,7 @@ class Draft(Snapshot):
         self.tables[name] = StoredTable(schema.jsonValue() if schema else self.tables[name].schema)
 
     def replace(self, name: str, rows: DataFrame, hidden: Sequence[str] = ()) -> DataFrame:
-        """Make the rows the table's whole content, and return them as written. Only the caller sees `hidden` columns."""
+        """Make the rows the table's whole content, less the `hidden` columns, and return them as written."""
         path = self._write(name, rows)
         self._add_folder(name, rows.drop(*hidden).schema, path, append=False)
         return self._scan(rows.schema, path)

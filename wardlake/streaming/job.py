@@ -24,7 +24,8 @@ def _follow_loads(warehouse: TableStore, table: Table, versions_per_batch: int)
     if table not in WAREHOUSE_TABLES:
         raise ValueError(f"Loads replace or do not keep {table.name}, so it cannot be followed in {warehouse.root}")
     reader = warehouse.spark.readStream.schema("appended map<string, array<string>>")
-    versions = reader.option("maxFilesPerTrigger", versions_per_batch).json(literal_pattern(f"{warehouse.root}/{VERSIONS}"))
+    manifests = literal_pattern(f"{warehouse.root}/{VERSIONS}")
+    versions = reader.option("maxFilesPerTrigger", versions_per_batch).json(manifests)
     folders = versions.select(F.explode(F.try_element_at("appended", F.lit(table.name))).alias("uri"))
     return read_parquet_folders(folders, table.struct)
 

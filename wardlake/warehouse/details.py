@@ -28,7 +28,8 @@ def _versions(given: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
         with_keys_of(stored, given, table.key).select(*table.columns, F.lit(True).alias("is_stored")),
     ]
     totals = F.count_if(~F.col("is_stored")).alias("row_count"), F.bool_or("is_stored").alias("is_stored")
-    versions = materialize(union_all(both).groupBy(table.columns).agg(*totals, F.xxhash64(*table.columns).alias("salt")))
+    salt = F.xxhash64(*table.columns).alias("salt")
+    versions = materialize(union_all(both).groupBy(table.columns).agg(*totals, salt))
     disputed = versions.groupBy(table.key).count().where("count > 1")
     marked = lookup_join(versions.where("row_count > 0"), disputed, table.key, "left", row_id="salt")
     undecided = marked.withColumns(dict.fromkeys(("outcome", "rejection_reason"), F.lit(None).cast("string")))

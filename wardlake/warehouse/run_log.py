@@ -47,7 +47,7 @@ def append_run(
     error: str | None = None,
     absent_feeds: Sequence[str] = (),
 ) -> None:
-    """Log a run that has just ended: as FAILED if there is an `error`, as PARTIAL if feeds were absent, else as SUCCESS.
+    """Log a run that has just ended: FAILED if there is an `error`, PARTIAL if feeds were absent, else SUCCESS.
 
     A `source` that is too long for its column is cut, and ends with `CUT_MARK`.
     """
