@@ -102,7 +102,8 @@ def _quotas(totals: DataFrame, exponent: float, target: MixTarget, block_tokens:
     all_mass, all_tokens = totals.agg(F.sum(mass.cast("decimal(28, 10)")).cast("double"), F.sum("total")).first()
     weight = mass / F.lit(all_mass).cast("double")
     quota = F.round(weight * (target.budget * (all_tokens or 0))).cast("long")
-    blocks = F.ceil(F.col("total") / block_tokens)
+    # Rows count too, so that a flood of empty ones cannot swell a block.
+    blocks = F.ceil((F.col("total") + F.col("n_rows")) / block_tokens)
     return totals.select("*", weight.alias("source_weight"), quota.alias("quota"), blocks.alias("blocks"))
 
 
@@ -154,7 +155,8 @@ def mix_sources(
     draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
     measure = F.greatest(word_count() if tokens is None else tokens, F.lit(0)).cast("long")
     sizes = materialize(spread(documents).select(source, draw, measure.alias("tokens")))
-    totals = materialize(sizes.groupBy("source").agg(F.sum("tokens").alias("total")).where("total > 0"))
+    totals = sizes.groupBy("source").agg(F.sum("tokens").alias("total"), F.count("*").alias("n_rows"))
+    totals = materialize(totals.where("total > 0"))
     exponent = choose_exponent(totals, target)
     quotas = materialize(_quotas(totals, exponent, target, block_tokens))
     schedule = materialize(_schedule(sizes, quotas, seed)).withColumn("exponent", F.lit(exponent))
