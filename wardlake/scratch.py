@@ -24,7 +24,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlake-"))
+    own_folder = OwnFolder(spark, tempfile.gettempdir(), "wardlake")
+    own_folder.remove_at_exit()
+    context.setCheckpointDir(own_folder.uri)
     return context.getCheckpointDir()
 
 
