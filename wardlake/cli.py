@@ -20,6 +20,7 @@ from wardlake.session import build_session
 from wardlake.sources.jdbc import URL_VARIABLE, Database
 from wardlake.sources.store import TableStore, open_tables, read_table, read_tables, working_copy
 from wardlake.warehouse import deletion, updates
+from wardlake.warehouse.layout import STORED_ORDER
 from wardlake.warehouse.load import LoadOptions
 
 _PARSERS: dict[type, Callable[[str], Any]] = {
@@ -152,7 +153,7 @@ def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     with _existing(spark, args.warehouse).change() as draft:
-        draft.compact(args.table, args.sort_by)
+        draft.compact(args.table, args.sort_by or STORED_ORDER.get(args.table, ()))
 
 
 def _retired(spark: SparkSession, args: argparse.Namespace) -> None:

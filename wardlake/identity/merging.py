@@ -13,7 +13,7 @@ from wardlake.scratch import materialize
 from wardlake.session import concurrently, union_all
 from wardlake.sources.store import Draft, TableStore
 from wardlake.warehouse.crosswalk import CROSSWALK, resolve_links
-from wardlake.warehouse.layout import in_date_order
+from wardlake.warehouse.layout import in_stored_order
 
 MERGED_PATIENTS = "merged_patients"
 MERGE_LOG = "patient_merge_log"
@@ -70,7 +70,7 @@ def _store_moves(draft: Draft, moves: DataFrame) -> None:
     links = draft[CROSSWALK] if CROSSWALK in draft else patients.select("source_patient_id", "patient_id")
     tables = {
         PATIENTS.name: survivors,
-        ADMISSIONS.name: in_date_order(_redirected(draft[ADMISSIONS.name], moves, ADMISSIONS.key)),
+        ADMISSIONS.name: in_stored_order(ADMISSIONS.name, _redirected(draft[ADMISSIONS.name], moves, ADMISSIONS.key)),
         CROSSWALK: resolve_links({"direct": survivors, "merged": _redirected(links, moves, "source_patient_id")}),
     }
     concurrently(draft.spark, [partial(draft.replace, name, rows) for name, rows in tables.items()])

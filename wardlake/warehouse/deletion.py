@@ -13,6 +13,7 @@ from wardlake.scratch import materialize
 from wardlake.session import concurrently, union_all
 from wardlake.sources.store import ROW_INDEX, Draft, TableStore
 from wardlake.warehouse.crosswalk import CROSSWALK
+from wardlake.warehouse.layout import in_stored_order
 from wardlake.warehouse.outcomes import outcomes_table
 
 DELETED, BLOCKED, SET_NULL = "deleted", "blocked", "set_null"
@@ -62,7 +63,10 @@ class Deletion:
     def store(self) -> DataFrame:
         """Write the changed tables to the draft, and add what happened to each row to the deletion log."""
         log = union_all(self._actions).groupBy("table_name", "row_id", "action").agg(F.count("*").alias("row_count"))
-        writes = [partial(self._draft.replace, name, rows.drop(ROW_INDEX)) for name, rows in self._remaining.items()]
+        writes = [
+            partial(self._draft.replace, name, in_stored_order(name, rows.drop(ROW_INDEX)))
+            for name, rows in self._remaining.items()
+        ]
         return concurrently(self._draft.spark, [partial(self._draft.append, DELETION_LOG, log), *writes])[0]
 
     def _rows(self, name: str) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame
 from wardlake.schema import ADMISSIONS
 from wardlake.sources.store import TableStore
 
-STAY_ORDER = ("admission_date", ADMISSIONS.key)
+# The columns by which a table is sorted. The key comes last, so that a busy day is split over many files.
+STORED_ORDER = {ADMISSIONS.name: ("admission_date", ADMISSIONS.key)}
 
 
-def in_date_order(stays: DataFrame) -> DataFrame:
-    """Sort stays for writing, so that a filter on their date skips most files by the files' statistics."""
-    return stays.orderBy(*STAY_ORDER)
+def in_stored_order(name: str, rows: DataFrame) -> DataFrame:
+    """Sort a table's rows for writing, if it has an order, so that filters skip most files by their statistics."""
+    return rows.orderBy(*STORED_ORDER[name]) if name in STORED_ORDER else rows
 
 
 def arrange_adopted_stays(warehouse: TableStore) -> None:
@@ -18,4 +19,4 @@ def arrange_adopted_stays(warehouse: TableStore) -> None:
     table = warehouse.snapshot().tables.get(ADMISSIONS.name)
     if table and not all(path.startswith(f"{warehouse.root}/") for path in table.paths):
         with warehouse.change() as draft:
-            draft.replace(ADMISSIONS.name, in_date_order(draft[ADMISSIONS.name]))
+            draft.replace(ADMISSIONS.name, in_stored_order(ADMISSIONS.name, draft[ADMISSIONS.name]))

@@ -41,7 +41,7 @@ from wardlake.sources.store import Draft
 from wardlake.warehouse.constraints import conform
 from wardlake.warehouse.crosswalk import CROSSWALK, update_crosswalk
 from wardlake.warehouse.keys import assign_missing_parents, decide_inserts, following_key, key_per_source_id, next_key
-from wardlake.warehouse.layout import in_date_order
+from wardlake.warehouse.layout import in_stored_order
 from wardlake.warehouse.outcomes import (
     DECISION_COLUMNS,
     EXISTS,
@@ -122,8 +122,7 @@ class FeedLoad(ABC):
         keys = [name for name in outcomes.columns if name in self.table.columns and name not in self.rows.columns]
         inserted = outcomes.where(has_outcome(INSERTED)).select("raw_id", *keys)
         rows = self.rows.where(F.isnull("outcome")).join(inserted, "raw_id")
-        rows = conform(rows, self.table, self.run.now)
-        self.draft.append(self.table.name, in_date_order(rows) if self.table is ADMISSIONS else rows)
+        self.draft.append(self.table.name, in_stored_order(self.table.name, conform(rows, self.table, self.run.now)))
 
     def mark_and_quarantine(self, outcomes: DataFrame) -> None:
         """Mark the staged rows as processed, and add those turned away, as they were delivered, to the quarantine."""

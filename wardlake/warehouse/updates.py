@@ -9,7 +9,7 @@ from wardlake.operators.dedup import last_per_key
 from wardlake.operators.joins import lookup_join
 from wardlake.schema import ADMISSIONS, PATIENTS, READMISSION_WINDOW_DAYS
 from wardlake.sources.store import TableStore
-from wardlake.warehouse.layout import in_date_order
+from wardlake.warehouse.layout import in_stored_order
 
 CONTACT_COLUMNS = ("phone", "email", "address", "city", "state", "zip_code", "insurance_provider")
 
@@ -22,7 +22,7 @@ def refresh_readmission_flags(warehouse: TableStore, window_days: int = READMISS
     with warehouse.change() as draft:
         stays = draft[ADMISSIONS.name]
         refreshed = with_refreshed_flags(stays, window_days).select(*stays.columns, "previous_flag")
-        return draft.replace(ADMISSIONS.name, in_date_order(refreshed), hidden=["previous_flag"])
+        return draft.replace(ADMISSIONS.name, in_stored_order(ADMISSIONS.name, refreshed), hidden=["previous_flag"])
 
 
 def with_patient_updates(patients: DataFrame, patients_raw: DataFrame) -> DataFrame:
