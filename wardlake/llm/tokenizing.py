@@ -1,11 +1,13 @@
 """Token ids and sentence ends for batches of texts, from a `tokenizers` definition."""
 
 import re
+import string
 from array import array
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from wardlake.llm.words import WHITE_SPACE, offsets_of, split_words
@@ -14,11 +16,14 @@ SENTENCE_MARKS = ".!?"
 # The ids of so many short words are remembered, in about 80 MB. Frequent words come early, so none is ever evicted.
 REMEMBERED_WORDS = 600_000
 REMEMBERED_WORD_BYTES = 24
-WORDS_PER_CALL = 512
+# The letters of ASCII and Latin-1, none of which combines with a neighbour under normalisation.
+PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 _SENTENCE_END = re.compile(f"[{SENTENCE_MARKS}](?=[{WHITE_SPACE}])|[^{WHITE_SPACE}](?=[\r\n])")
-# A tokenizer that ignores white space gives this text the ids of its words one by one.
-_PROBE = "  It's one\ttext,\n\nin 12 Parts. \r\nÉté \x0b\x0c(end) "
+# A text on which encoding word by word goes wrong unless the tokenizer allows it.
+_PROBE = " ".join(
+    [f"  It's one\ttext,\n\nin 12 Parts...{WHITE_SPACE}(end)", PLAIN_LETTERS, *(f"Été{s}" for s in string.punctuation)]
+)
 
 
 class Tokens(NamedTuple):
@@ -32,38 +37,55 @@ class Tokens(NamedTuple):
 class Encoder:
     """Gives texts exactly the ids of `Tokenizer.encode` without special tokens.
 
-    A tokenizer that drops white space treats every word on its own, so it is asked once per distinct word and not once
-    per occurrence. Any other gets the whole texts. Encoders of one tokenizer can share what they have `remembered`.
+    Some tokenizers drop white space and case, and part letters from punctuation. Such a one is asked once per distinct
+    word and not once per occurrence, and plain words go straight to its model. Any other gets the whole texts.
+    Encoders of one tokenizer can share what they have `remembered`.
     """
 
     def __init__(self, tokenizer: Tokenizer, remembered: dict[bytes, bytes]):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._remembered = remembered
-        whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *_PROBE.split()])
-        self._by_word = whole == [token for word in words for token in word]
+        self._tokenizer, self._model, self._remembered = tokenizer, tokenizer.model, remembered
+        self._model_spelling = {ord(letter): self._as_model_input(letter) for letter in PLAIN_LETTERS}
+        probe = " ".join([_PROBE, *(added.content for added in tokenizer.get_added_tokens_decoder().values())])
+        by_word, whole = (encode(pa.array([probe])).ids for encode in (self._encode_words, self._encode_texts))
+        self._by_word = np.array_equal(by_word, whole)
 
     def encode(self, texts: pa.Array) -> Tokens:
         return self._encode_words(texts) if self._by_word else self._encode_texts(texts)
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._remembered.get, words))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            chosen = new[start : start + WORDS_PER_CALL]
-            spellings = [words[index].decode(errors="replace") for index in chosen]
-            for index, encoding in zip(chosen, self._tokenizer.encode_batch_fast(spellings, add_special_tokens=False)):
-                packed[index] = array("I", encoding.ids).tobytes()
-                if len(self._remembered) < REMEMBERED_WORDS and len(words[index]) <= REMEMBERED_WORD_BYTES:
-                    self._remembered[words[index]] = packed[index]
+    def _as_model_input(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalized = letter if normalizer is None else normalizer.normalize_str(letter)
+        return normalized if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(normalized))
+
+    def _learn(self, word: bytes) -> bytes:
+        spelling = word.decode(errors="replace")
+        if spelling.strip(PLAIN_LETTERS) or not spelling:
+            ids = self._tokenizer.encode(spelling, add_special_tokens=False).ids
+        else:
+            ids = [token.id for token in self._model.tokenize(spelling.translate(self._model_spelling))]
+        packed = array("I", ids).tobytes()
+        if len(self._remembered) < REMEMBERED_WORDS and len(word) <= REMEMBERED_WORD_BYTES:
+            self._remembered[word] = packed
         return packed
 
+    def _packed_ids(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        coded = words.view(pa.large_binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = [ids or self._learn(word) for word, ids in zip(distinct, map(self._remembered.get, distinct))]
+        return pa.array(packed, pa.large_binary()).take(coded.indices)
+
     def _encode_words(self, texts: pa.Array) -> Tokens:
         words = split_words(texts)
         coded = words.spellings().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        _, byte_offsets, data = pa.array(self._packed_ids(distinct), pa.large_binary()).take(coded.indices).buffers()
+        distinct = coded.dictionary.view(pa.large_string())
+        letters = pc.ascii_rtrim(distinct, string.punctuation)
+        is_plain = pc.match_substring_regex(letters, f"^[{PLAIN_LETTERS}]+$")
+        stems = self._packed_ids(pc.if_else(is_plain, pc.ascii_lower(letters), distinct))
+        marks = self._packed_ids(pc.if_else(is_plain, pc.ascii_ltrim(distinct, PLAIN_LETTERS), ""))
+        packed = pc.binary_join_element_wise(stems, marks, pa.scalar(b"", pa.large_binary()))
+        _, byte_offsets, data = packed.take(coded.indices).buffers()
         offsets = np.frombuffer(byte_offsets, np.int64, len(coded) + 1) // 4
 
         at_mark = np.isin(words.data[words.ends - 1], list(SENTENCE_MARKS.encode()))
