@@ -90,7 +90,8 @@ def train_toxicity_model(
         # The two ends keep the curve rising where few examples, or only one kind, calibrate it.
         ends = small_frame(spark, [(0.0, 0), (1.0, 1)], "vote double, label int")
         votes = _with_vote(examples.where(calibrates), trees).select("vote", "label").union(ends)
-        calibration = IsotonicRegression(featuresCol="vote", predictionCol="score").fit(votes)
+        shares = votes.groupBy("vote").agg(F.avg("label").alias("label"), F.count("*").alias("examples"))
+        calibration = IsotonicRegression(featuresCol="vote", weightCol="examples", predictionCol="score").fit(shares)
         return ToxicityModel(lexicon, base_rate, trees, calibration)
 
 
