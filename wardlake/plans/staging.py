@@ -91,11 +91,11 @@ def receive_files(draft: Draft, files: DataFrame, now: datetime, append: bool =
         submit(write, UNREADABLE_FILES, ledger.where(F.col("status") == UNREADABLE).drop("status", "record_count"))
         counting = submit(ledger.where(F.col("status") == STAGED).groupBy("feed").sum("record_count").collect)
         offsets = _offsets(ledger, earlier)
-    counts, staged = dict(counting.result()), {}
-    for feed, records in zip(FEEDS, parsed):
-        staged_before = _last_raw_id(draft, feed) if append else 0
-        draft.marks[feed.staged.name] = staged_before + counts.get(feed.name, 0)
-        staged[feed.name] = _staged_rows(records, offsets, feed, staged_before, now)
+        last_ids = {feed: _last_raw_id(draft, feed) if append else 0 for feed in FEEDS}
+        staging = [submit(_staged_rows, rows, offsets, feed, last_ids[feed], now) for feed, rows in zip(FEEDS, parsed)]
+    counts = dict(counting.result())
+    draft.marks |= {feed.staged.name: last_ids[feed] + counts.get(feed.name, 0) for feed in FEEDS}
+    staged = {feed.name: rows.result() for feed, rows in zip(FEEDS, staging)}
     return Delivery(staged, ledger, tuple(feed.name for feed in FEEDS if feed.name not in counts))
 
 
