@@ -12,7 +12,7 @@ from math import isqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.sizing import is_small, will_be_broadcast
+from wardlake.operators.sizing import is_small, materialize_if_large, will_be_broadcast
 from wardlake.session import small_frame
 
 SAMPLE_FRACTION = 0.01
@@ -128,22 +128,21 @@ def many_to_many_join(
     """An inner join in which a key may be hot on either side, or on both and is then split into a grid.
 
     The keys' counts decide, not the size of the inputs, which says nothing about the number of pairs. If both sides
-    come from one table, its `profile` spares sampling each. The copies of rows are a small part of the result.
+    come from one table whose `profile` shows no frequent key, they are not sampled. The copies of rows are a small
+    part of the result.
     """
-    if profile is None:
-        sides = [profile_keys(side, keys) for side in (left, right)]
-        hot_by, (hot_left, hot_right) = keys, [side.pairing_splits() | side.lookup_splits() for side in sides]
-    else:
-        hot_by, hot_left, hot_right = profile.keys, profile.pairing_splits(), profile.pairing_splits()
+    if profile is not None and not (profile.pairing_splits() or profile.lookup_splits()):
+        return left.join(right, list(keys))
+    left = materialize_if_large(left)
+    sides = [profile_keys(side, keys) for side in (left, right)]
+    hot_left, hot_right = [side.pairing_splits() | side.lookup_splits() for side in sides]
     salts = []
     if hot_left:
-        left, right = _salt(left, right, hot_by, hot_left, left_id, "_left_salt")
+        left, right = _salt(left, right, keys, hot_left, left_id, "_left_salt")
         salts.append("_left_salt")
     if hot_right:
-        right, left = _salt(right, left, hot_by, hot_right, right_id, "_right_salt")
+        right, left = _salt(right, left, keys, hot_right, right_id, "_right_salt")
         salts.append("_right_salt")
-    if salts:
-        # Left to itself, Spark would go by the inputs' size and form all pairs of small ones in a single task.
-        left = left.repartition(_partitions(left), *keys, *salts)
-        right = right.hint("merge")
-    return left.join(right, [*keys, *salts]).drop(*salts)
+    # Left to itself, Spark would go by the inputs' size and form all pairs of small ones in a single task.
+    spread = left.repartition(_partitions(left), *keys, *salts)
+    return spread.join(right.hint("merge"), [*keys, *salts]).drop(*salts)

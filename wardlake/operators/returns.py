@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import days_between
-from wardlake.operators.joins import KeyProfile, lookup_join, many_to_many_join, profile_keys
+from wardlake.operators.joins import KeyProfile, lookup_join, many_to_many_join
 from wardlake.operators.sizing import is_small
 from wardlake.schema import READMISSION_WINDOW_DAYS
 
@@ -79,7 +79,6 @@ def pair_with_returns(returning: DataFrame, later: DataFrame, profile: KeyProfil
     Adds `readmission_id`, `readmission_date` and `days_between`. Patient and day are matched exactly, so every
     joined row is a result and the work is proportional to the output.
     """
-    profile = profile or profile_keys(later, ["patient_id"])
     firsts = returning.withColumn("readmission_date", F.explode(RETURN_DATES)).drop(RETURN_DATES)
     seconds = later.select(
         "patient_id", F.col("admission_date").alias("readmission_date"), F.col("admission_id").alias("readmission_id")
