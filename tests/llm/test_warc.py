@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import json
+import random
 import zipfile
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.errors import PySparkException
 
 from tests.llm.support import table
 from tests.support import assert_same_rows, values
-from wardlake.llm import warc_reader, warc_writer, zip_directory
+from wardlake.llm import warc_reader, warc_records, warc_writer, zip_directory
 
 SCHEMA = "page_id long, url string, html string"
 RECORD = b"WARC/1.0\r\nwarc-type: resource\r\nX-Note: two\r\n  lines\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
@@ -30,6 +31,18 @@ def package(index_name="indexes/index.cdx.gz", method=zipfile.ZIP_STORED, length
     return buffer.getvalue()
 
 
+def with_archive(content: bytes, beside: bytes = b"") -> bytes:
+    """A package with an archive that no index lists, beside the members of another package if one is given."""
+    buffer = io.BytesIO(beside and beside[: beside.rindex(b"PK\x05\x06") - 2] + b"\0\0")
+    with zipfile.ZipFile(buffer, "a") as archive:
+        archive.writestr("archive/unlisted.warc", content)
+    return buffer.getvalue()
+
+
+def stored_records(data: bytes) -> list[bytes]:
+    return [data[start : start + length] for *_, start, length in warc_reader.index_entries(pa.BufferReader(data))]
+
+
 @pytest.mark.parametrize("zip64", [False, True])
 def test_members_are_located_by_either_kind_of_directory(monkeypatch, zip64):
     if zip64:
@@ -39,13 +52,36 @@ def test_members_are_located_by_either_kind_of_directory(monkeypatch, zip64):
     listed = zipfile.ZipFile(io.BytesIO(data[: data.rindex(b"PK\x05\x06") - 2] + b"\0\0")).infolist()
     expected = [(m.filename, m.compress_type, m.CRC, m.compress_size, m.header_offset) for m in listed]
     assert zip_directory.read_directory(pa.BufferReader(data)) == expected
-    ranges = [entry[-2:] for entry in warc_reader.index_entries(pa.BufferReader(data))]
-    assert [data[start : start + length] for start, length in ranges] == [RECORD, RECORD]
+    assert stored_records(data) == [RECORD, RECORD]
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7, 4096])
+@pytest.mark.parametrize("store", [bytes, gzip.compress])
+def test_an_archive_without_an_index_is_scanned(monkeypatch, store, piece_bytes):
+    monkeypatch.setattr(warc_records, "PIECE_BYTES", piece_bytes)
+    monkeypatch.setattr(warc_records, "CHUNK_BYTES", 1000)
+    head = b"WARC/1.1\r\nWARC-Date: 2024-01-02T03:04:05Z\r\nWARC-Target-URI: http://a.test\r\nContent-Length: %d"
+    blocks = [b"", RECORD, random.Random(0).randbytes(5000), b"\r\n" * 20_000, gzip.compress(RECORD)]
+    records = [store(head % len(block) + b"\r\n\r\n" + block + b"\r\n\r\n") for block in blocks]
+    data = with_archive(b"".join(records))
+    assert stored_records(data) == records
+    assert [warc_records.parse_record(record)[2] for record in records] == blocks
+    described = {entry[:4] for entry in warc_reader.index_entries(pa.BufferReader(data))}
+    assert described == {("unlisted.warc", "http://a.test", "20240102030405", None)}
+
+
+def test_an_archive_that_the_index_leaves_out_is_not_lost():
+    other = RECORD.replace(b"hello", b"other")
+    assert stored_records(with_archive(other, beside=package())) == [RECORD, RECORD, other]
+    assert stored_records(package(index_name="notes.gz")) == [RECORD, RECORD]
 
 
 DAMAGED = {
     "does not end": package()[:-60],
-    "no index": package(index_name="notes.gz"),
+    "compressed together": with_archive(gzip.compress(RECORD * 2)),
+    "not a WARC record": with_archive(RECORD + b"garbage!"),
+    "ends inside": with_archive(RECORD[:-6]),
+    "inside a record": with_archive(gzip.compress(RECORD)[:-6]),
     "cannot be read by range": package(method=zipfile.ZIP_DEFLATED),
     "points outside": package(length=len(RECORD) + 1),
     "is missing": package().replace(b"PK\x03\x04", b"PK??"),
@@ -58,6 +94,15 @@ def test_damage_is_reported(problem):
         list(warc_reader.index_entries(pa.BufferReader(DAMAGED[problem])))
 
 
+def test_hidden_and_empty_packages_are_listed(spark, tmp_path):
+    (tmp_path / "_site").mkdir()
+    names = [".b.wacz", "C.WACZ", "_a.wacz", "_site/d.wacz"]
+    for name in [*names, "notes.txt"]:
+        (tmp_path / name).touch()
+    listed = values(warc_reader.list_packages(spark, str(tmp_path)), "package")
+    assert [path.partition(f"{tmp_path}/")[2] for path in listed] == names
+
+
 def test_only_the_chosen_ranges_of_a_foreign_package_are_read(spark, tmp_path):
     (tmp_path / "a b.wacz").write_bytes(package().replace(b"WARC/1.0", b"garbage!", 1))
     index = warc_reader.read_index(warc_reader.list_packages(spark, str(tmp_path)))

@@ -3,7 +3,7 @@
 A package holds its WARC files as stored members under `archive/` and lists their records in CDXJ files under
 `indexes/`. `read_index` turns the directories and indexes into a table of byte ranges. That table can be filtered and
 joined like any other, and `read_records` then fetches just the ranges left, spread over the cluster however large a
-package is.
+package is. An archive that no index mentions is scanned for its ranges instead.
 """
 
 import json
@@ -17,22 +17,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.filesystem import literal_pattern
+from wardlake.filesystem import Folder
 from wardlake.llm import zip_directory
 from wardlake.llm.corpus import map_rows
+from wardlake.llm.warc_records import GZIP_WINDOW, parse_record, scan_records
 from wardlake.llm.zip_directory import DamagedArchive
 from wardlake.operators.joins import lookup_join
 from wardlake.scratch import materialize
-from wardlake.task_files import file_system
+from wardlake.task_files import file_system, list_files
 
 ARCHIVE_FOLDER, INDEX_FOLDER = "archive/", "indexes/"
 PAGE_ID_HEADER = "Page-ID"
-GZIP_WINDOW = 16 + zlib.MAX_WBITS
 # A package is dealt to tasks in stretches, and records with small gaps between them are fetched in one request.
 STRETCH_BYTES = 4 << 20
 MAX_GAP_BYTES = 64 << 10
 
-_GZIP_MAGIC = b"\x1f\x8b"
 _RECORDS = """package string, start long, record_type string, record_id string, url string, refers_to string,
     headers map<string, string>, http_headers string, payload binary"""
 
@@ -56,16 +55,15 @@ def _lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
 
 
 def index_entries(file: pa.NativeFile) -> Iterator[tuple]:
-    """The archive, url, timestamp, media type, start in the package and length of every indexed record."""
+    """The archive, url, timestamp, media type, start in the package and length of every record."""
     members = [member for member in zip_directory.read_directory(file) if member.stored_bytes]
     archives = {m.name.removeprefix(ARCHIVE_FOLDER): m for m in members if m.name.startswith(ARCHIVE_FOLDER)}
     indexes = [m for m in members if re.fullmatch(rf"{INDEX_FOLDER}.*\.cdxj?(\.gz)?", m.name)]
-    if archives and not indexes:
-        raise DamagedArchive("The package has no index")
     if any(archive.method != zip_directory.STORED for archive in archives.values()):
         raise DamagedArchive("An archive is compressed as a ZIP member, so its records cannot be read by range")
     starts = {name: zip_directory.data_offset(file, archive) for name, archive in archives.items()}
 
+    unlisted = dict(archives)
     for index in indexes:
         chunks = zip_directory.stream_member(file, index)
         for line in _lines(zip_directory.inflate(chunks, GZIP_WINDOW) if index.name.endswith(".gz") else chunks):
@@ -76,23 +74,14 @@ def index_entries(file: pa.NativeFile) -> Iterator[tuple]:
             name, offset, length = entry["filename"], int(entry["offset"]), int(entry["length"])
             if name not in archives or not 0 <= offset < offset + length <= archives[name].stored_bytes:
                 raise DamagedArchive(f"The index points outside {name}")
+            unlisted.pop(name, None)
             yield name, entry.get("url"), timestamp, entry.get("mime"), starts[name] + offset, length
 
-
-def parse_record(data: bytes) -> tuple[dict[str, str], str | None, bytes]:
-    """A record's headers by lower-case name, its HTTP headers if it has any, and its payload as it was sent."""
-    if data.startswith(_GZIP_MAGIC):
-        data = zlib.decompress(data, GZIP_WINDOW)
-    head, _, rest = data.partition(b"\r\n\r\n")
-    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
-    headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-    if not version.startswith("WARC/") or not 0 <= int(headers.get("content-length", -1)) <= len(rest):
-        raise DamagedArchive("An indexed range is not a whole WARC record")
-    block = rest[: int(headers["content-length"])]
-    if not headers.get("content-type", "").startswith("application/http"):
-        return headers, None, block
-    http_headers, _, payload = block.partition(b"\r\n\r\n")
-    return headers, http_headers.decode("latin-1"), payload
+    for name, archive in unlisted.items():
+        for headers, start, length in scan_records(file, starts[name], starts[name] + archive.stored_bytes):
+            timestamp = re.sub(r"\D", "", headers.get("warc-date", "")) or None
+            url, mime = map(headers.get, ("warc-target-uri", "warc-identified-payload-type"))
+            yield name, url, timestamp, mime, start, length
 
 
 def _requests(ranges: Iterable[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
@@ -129,17 +118,19 @@ def _tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def list_packages(spark: SparkSession, folder: str, pattern: str = "*.wacz") -> DataFrame:
-    """A row with the `package` for every matching file that Spark lists under a folder. No content is read."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.load(literal_pattern(folder)).select(F.col("path").alias("package"))
+def list_packages(spark: SparkSession, folder: str, suffix: str = ".wacz") -> DataFrame:
+    """A row with the `package` for every file under a folder that has the suffix, hidden and empty ones included."""
+    root = Folder(spark, folder)
+    files = list_files(spark, root).where(F.lower("name").endswith(suffix.lower()))
+    return files.select(F.concat(F.lit(f"{root.uri}/"), "name").alias("package"))
 
 
 def read_index(packages: DataFrame) -> DataFrame:
     """A row per record of each `package`: `package`, `archive`, `url`, `timestamp`, `mime`, `start` and `length`.
 
-    Null and repeated paths are skipped, other columns are ignored, and no packages give no rows. A package that is
-    damaged, has no index or compresses its archives fails the job with its name, rather than losing records.
+    Null and repeated paths are skipped, other columns are ignored, and no packages give no rows. An archive that no
+    index mentions gives all of its records, of any type, with a `mime` only where their headers state one. A package
+    that is damaged or cannot be read by range fails the job with its name, rather than losing records.
     """
     paths = packages.select("package").dropna().repartition(_tasks(packages), "package").distinct()
     schema = "package string, archive string, url string, timestamp string, mime string, start long, length long"

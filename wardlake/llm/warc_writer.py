@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from wardlake.filesystem import Folder, literal_pattern
 from wardlake.llm.corpus import map_rows
-from wardlake.llm.warc_reader import ARCHIVE_FOLDER, GZIP_WINDOW, INDEX_FOLDER, PAGE_ID_HEADER
+from wardlake.llm.warc_reader import ARCHIVE_FOLDER, INDEX_FOLDER, PAGE_ID_HEADER
+from wardlake.llm.warc_records import GZIP_WINDOW
 from wardlake.operators.joins import lookup_join
 from wardlake.scratch import materialize
 from wardlake.task_files import file_system
