@@ -61,5 +61,16 @@ def test_a_huge_conversation_is_rendered_in_parts_and_odd_rows_have_their_place(
     ]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_only_a_text_with_all_turns_of_its_conversation_is_whole(spark):
+    numbers = {1: [-3, 0, 3], 2: [3, 4], 3: [-4, 0], 4: [0, None], 5: [8], 6: [0, 1, 2, 3], None: [0]}
+    said = {conv_id: [("assistant", f"{turn!s:>4}") for turn in turns] for conv_id, turns in numbers.items()}
+    records = [(key, turn, *content) for key in numbers for turn, content in zip(numbers[key], said[key])]
+    formatted = chat.format_conversations(table(spark, records, SCHEMA), section_turns=4, part_chars=24)
+    assert rows(formatted.where("is_whole"), "conv_id") == [(1,), (None,)]
+    expected = [(conv_id, *digests(turns)) for conv_id, turns in said.items()]
+    assert rows(chat.conversation_digests(formatted).drop("formatted_chars")) == expected
+
+
 def test_no_turns(spark):
     assert chat.conversation_digests(chat.format_conversations(table(spark, [], SCHEMA))).isEmpty()

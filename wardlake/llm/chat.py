@@ -15,7 +15,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -44,9 +44,9 @@ _CONFLICTS = [
     for start in ("(?!)", _MARKER.pattern, f"{_MARKER.pattern}|{_ESCAPE.pattern}", r"[<\[&]")
 ]
 
-_FORMATTED = """conv_id long, section long, part long, text string, loss_spans array<struct<start: long, end: long>>,
-    escaped_turns long"""
-_DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_PART = "conv_id long, section long, part long, text string, loss_spans array<struct<start: long, end: long>>"
+_FORMATTED = f"{_PART}, escaped_turns long, is_whole boolean"
+_DIGEST = "n_turns long, turns_sha256 binary, loss_chars long, loss_sha256 binary, formatted_chars long"
 
 Turn = tuple[str, str]
 
@@ -124,7 +124,20 @@ def _parts(turns: Iterable[Turn], part_chars: int) -> Iterator[list[Turn]]:
             part, size = [], 0
         part.append(turn)
         size += turn_size
-    yield part
+    if part:
+        yield part
+
+
+def _render_sections(rows: Iterator[tuple], part_chars: int) -> Iterator[tuple]:
+    """Render sorted rows. One without a role is a notice, ahead of section 0, that other sections exist."""
+    for (conv_id, section), members in groupby(rows, lambda row: row[:2]):
+        is_alone = section == 0
+        for is_notice, turns in groupby((row[2:] for row in members), lambda turn: turn[0] is None):
+            if is_notice:
+                is_alone = False
+                continue
+            for number, (part, following) in enumerate(pairwise(chain(_parts(turns, part_chars), [None]))):
+                yield conv_id, section, number, *render(part), is_alone and number == 0 and following is None
 
 
 def format_conversations(
@@ -132,9 +145,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text` as one training text per conversation.
 
-    Returns `conv_id`, `section`, `part`, `text`, `loss_spans` and `escaped_turns`. A huge conversation is not gathered
-    anywhere: every `section_turns` turn numbers form a section, which any task can render, and a section that exceeds
-    `part_chars` is cut into parts between turns. Each part is a complete text of the grammar.
+    Returns `conv_id`, `section`, `part`, `text`, `loss_spans`, `escaped_turns` and `is_whole`. A huge conversation is
+    not gathered anywhere: every `section_turns` turn numbers form a section, which any task can render, and a section
+    that exceeds `part_chars` is cut into parts between turns. Each part is a complete text of the grammar. `is_whole`
+    marks the usual case: one part of section 0 holds the entire conversation.
 
     A null text or role is empty, and the rows with a null `conv_id` are one conversation. Turns without a number come
     last, in a null section. Rows that share a number are all kept, ordered by role and text. No turn is ever cut, other
@@ -142,39 +156,53 @@ def format_conversations(
     """
     ids = [F.col(name).cast("long").alias(name) for name in ("conv_id", "turn")]
     rows = turns.select(*ids, *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")])
-    sections = rows.withColumn("section", F.expr(f"turn div {section_turns}")).repartition("conv_id", "section")
-    ordered = sections.sortWithinPartitions("conv_id", "section", "turn", "role", "text")
+    sections = rows.withColumn("section", F.expr(f"turn div {section_turns}"))
+    # Notices travel with the turns, which spares the texts a join. Parquet's statistics can answer this filter.
+    outside = rows.where(f"turn is null or turn <= -{section_turns} or turn >= {section_turns}")
+    notices = outside.select("conv_id", F.lit(0).alias("section")).distinct()
+    dealt = sections.unionByName(notices, allowMissingColumns=True).repartition("conv_id", "section")
+    ordered = dealt.sortWithinPartitions("conv_id", "section", "turn", "role", "text")
+    render_sections = partial(_render_sections, part_chars=part_chars)
+    return map_rows(ordered.select("conv_id", "section", "role", "text"), render_sections, _FORMATTED)
 
-    def render_sections(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for section, members in groupby(rows, lambda row: row[:2]):
-            for number, part in enumerate(_parts((row[2:] for row in members), part_chars)):
-                yield *section, number, *render(part)
 
-    return map_rows(ordered.select("conv_id", "section", "role", "text"), render_sections, _FORMATTED)
+def _digest(conv_id: int | None, parts: Iterable[tuple[str, list[dict]]]) -> tuple:
+    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for text, spans in parts:
+        if (turns := parse(text)) is None:
+            raise ValueError(f"Conversation {conv_id} is not in the chat grammar")
+        learned = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
+        of_turns.update("".join(f"{role}\n{content}\n" for role, content in turns).encode())
+        of_loss.update(learned.encode())
+        n_turns += len(turns)
+        loss_chars += len(learned)
+        formatted_chars += len(text)
+    return n_turns, of_turns.digest(), loss_chars, of_loss.digest(), formatted_chars
+
+
+def _digest_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Replace the text of a whole conversation by its digest, and pass the parts of the others on."""
+    for conv_id, section, part, text, spans, is_whole in rows:
+        content = (None, None, _digest(conv_id, [(text, spans)])) if is_whole else (text, spans, None)
+        yield conv_id, section, part, *content
 
 
-def _digest_conversations(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for conv_id, parts in groupby(rows, lambda row: row[0]):
-        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for _, text, spans in parts:
-            if (turns := parse(text)) is None:
-                raise ValueError(f"Conversation {conv_id} is not in the chat grammar")
-            learned = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
-            of_turns.update("".join(f"{role}\n{content}\n" for role, content in turns).encode())
-            of_loss.update(learned.encode())
-            n_turns += len(turns)
-            loss_chars += len(learned)
-            formatted_chars += len(text)
-        yield conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
+def _digest_rest(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for (conv_id, digest), parts in groupby(rows, lambda row: row[:2]):
+        yield conv_id, *(digest.values() if digest else _digest(conv_id, (row[2:] for row in parts)))
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted texts back, to compare them with their source: one row of counts and digests per conversation.
 
     `turns_sha256` covers role, line break, text and line break of every turn. `loss_chars` and `loss_sha256` cover the
-    unescaped text under the loss mask. SHA-256 cannot be split, so a conversation's parts stream through one task,
-    which holds one batch of them at a time.
+    unescaped text under the loss mask. A whole conversation is read where it lies, so its text is not shuffled. SHA-256
+    cannot be split, so the parts of any other stream through one task, which holds one batch of them at a time.
     """
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-    return map_rows(ordered.select("conv_id", "text", "loss_spans"), _digest_conversations, _DIGESTS)
+    parts = formatted.select("conv_id", "section", "part", "text", "loss_spans", "is_whole")
+    reduced = map_rows(parts, _digest_whole, f"{_PART}, digest struct<{_DIGEST}>")
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    rest = ordered.select("conv_id", "digest", "text", "loss_spans")
+    digests = map_rows(rest, _digest_rest, f"conv_id long, {_DIGEST}")
+    return digests.withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
