@@ -15,7 +15,7 @@ def vectors(spark, records, kind="long"):
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("kind", ["long", "double"])
 def test_many_tiles_blocks_and_merges_equal_brute_force_despite_ties(spark, monkeypatch, kind):
-    for setting, value in {"TILE_QUERIES": 4, "TILE_CANDIDATES": 9, "MERGE_FAN_IN": 3}.items():
+    for setting, value in {"TILE_QUERIES": 4, "TILE_CANDIDATES": 9, "HOPEFULS_PER_PLACE": 1, "MERGE_FAN_IN": 3}.items():
         monkeypatch.setattr(search, setting, value)
     matrix = np.random.default_rng(0).integers(-2, 3, (300, 3))
     matrix[::3] = 2

@@ -2,11 +2,11 @@
 
 Queries are dealt into blocks and candidates into shards, both of bounded size, and every block meets every shard in
 one task. Nothing is broadcast, so the queries may be as many as the candidates. A task multiplies tile by tile and
-selects each query's best of a tile without sorting it. The shards' lists are then merged up a tree.
+selects each query's best of a tile without sorting it; once a query has k, one comparison rules out nearly all further
+scores. The shards' lists are then merged up a tree.
 """
 
 import math
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,14 @@ from wardlake.scratch import materialize
 
 BLOCK_BYTES = 16 << 20
 TILE_QUERIES, TILE_CANDIDATES = 128, 4096
+# So many scores per place in a query's list are merged into it as they are. More are first cut down to k.
+HOPEFULS_PER_PLACE = 4
 MERGE_FAN_IN = 64
 
 _LARGEST_SCORE = np.iinfo(np.int64).max
 
+Vectors = tuple[np.ndarray, np.ndarray]
+
 
 def _is_finite(component: Column) -> Column:
     return F.coalesce(F.abs(component.cast("double")) < math.inf, F.lit(False))
@@ -38,7 +42,7 @@ def _usable(rows: DataFrame, kind: str) -> DataFrame:
     return vectors.where(F.col("id").isNotNull() & F.forall("vector", _is_finite))
 
 
-def _matrix(rows: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(rows: pa.Table, dimensions: int) -> Vectors:
     """The ids in ascending order, and their vectors padded with zeros."""
     rows = rows.sort_by("id")
     vectors = rows["vector"].combine_chunks()
@@ -53,14 +57,18 @@ def _inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     left, right = queries.astype(np.float64), candidates.astype(np.float64)
     if queries.dtype == np.float64:
         return np.nan_to_num(left @ right.T)
-    if np.abs(left).sum(axis=1).max() * np.abs(right).max() < 2**52:
+    if np.abs(left).sum(axis=1).max(initial=0) * np.abs(right).max() < 2**52:
         return (left @ right.T).astype(np.int64)
     return (queries.astype(object) @ candidates.astype(object).T).clip(-_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
 
 
+def _below_all(kind: np.dtype) -> float | int:
+    return -np.inf if kind == np.float64 else -_LARGEST_SCORE - 1
+
+
 def _best_of_tile(scores: np.ndarray, barred: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of each row's k highest scores that are not barred. Ties go to the earlier column."""
-    scores = np.where(barred, -np.inf if scores.dtype == np.float64 else -_LARGEST_SCORE - 1, scores)
+    scores = np.where(barred, _below_all(scores.dtype), scores)
     kth = max(scores.shape[1] - k, 0)
     cutoff = np.partition(scores, kth, axis=1)[:, [kth]]
     above, tied = scores > cutoff, scores == cutoff
@@ -68,19 +76,35 @@ def _best_of_tile(scores: np.ndarray, barred: np.ndarray, k: int) -> tuple[np.nd
     return np.nonzero((above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= places_left))) & ~barred)
 
 
+def _search_strip(queries: Vectors, candidates: Vectors, k: int, skip_own: bool) -> pa.Table:
+    """Take one tile's queries along all candidates. These come by ascending id, so a later one loses every tie."""
+    (query_ids, left), (vec_ids, right) = queries, candidates
+    best = np.zeros(0, np.int64), vec_ids[:0], right[:0, 0]
+    to_beat = np.full((len(left), 1), _below_all(right.dtype))
+    for first in range(0, len(right), TILE_CANDIDATES):
+        along = slice(first, first + TILE_CANDIDATES)
+        ids, scores = vec_ids[along], _inner_products(left, right[along])
+        hopeful = scores > to_beat
+        if np.count_nonzero(hopeful) > HOPEFULS_PER_PLACE * k * len(left):
+            row, column = _best_of_tile(scores, (query_ids[:, None] == ids) & skip_own, k)
+        else:
+            row, column = np.divmod(np.flatnonzero(hopeful), len(ids))
+            allowed = ~((query_ids[row] == ids[column]) & skip_own)
+            row, column = row[allowed], column[allowed]
+        row, vec_id, score = map(np.concatenate, zip(best, (row, ids[column], scores[row, column])))
+        order = np.lexsort((vec_id, -score, row))
+        place = np.arange(len(order)) - np.searchsorted(row[order], row[order])
+        kept, last = order[place < k], order[place == k - 1]
+        best = row[kept], vec_id[kept], score[kept]
+        to_beat[row[last], 0] = score[last]
+    return pa.table({"query_id": query_ids[best[0]], "vec_id": best[1], "score": best[2]})
+
+
 def _search_cell(queries: pa.Table, candidates: pa.Table, dimensions: int, k: int, skip_own: bool) -> pa.Table:
     """The k best of one shard for each query of one block."""
-    (query_ids, left), (vec_ids, right) = _matrix(queries, dimensions), _matrix(candidates, dimensions)
-    found = [(query_ids[:0], vec_ids[:0], right[:0, 0])]
-    for top, first in product(range(0, len(left), TILE_QUERIES), range(0, len(right), TILE_CANDIDATES)):
-        across, along = slice(top, top + TILE_QUERIES), slice(first, first + TILE_CANDIDATES)
-        scores = _inner_products(left[across], right[along])
-        row, column = _best_of_tile(scores, (query_ids[across, None] == vec_ids[along]) & skip_own, k)
-        found.append((query_ids[top + row], vec_ids[first + column], scores[row, column]))
-    query_id, vec_id, score = map(np.concatenate, zip(*found))
-    order = np.lexsort((vec_id, -score, query_id))
-    best = order[np.arange(len(order)) - np.searchsorted(query_id[order], query_id[order]) < k]
-    return pa.table({"query_id": query_id[best], "vec_id": vec_id[best], "score": score[best]})
+    (query_ids, left), shard = _matrix(queries, dimensions), _matrix(candidates, dimensions)
+    strips = [slice(top, top + TILE_QUERIES) for top in range(0, max(len(left), 1), TILE_QUERIES)]
+    return pa.concat_tables(_search_strip((query_ids[strip], left[strip]), shard, k, skip_own) for strip in strips)
 
 
 def _merge(lists: DataFrame, shards: int, k: int) -> DataFrame:
