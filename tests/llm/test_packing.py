@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.support import Writer, corpus
+from tests.llm.support import Writer, corpus, table
 from wardlake.llm import packing, tokenizing
 from wardlake.llm.queries import default_tokenizer
 
@@ -77,5 +77,18 @@ def test_a_document_border_is_preferred_to_a_fuller_sequence(spark):
     assert [(unpacked(row.ids)[4:], row.n_tokens, row.offsets) for row in sequences] == [([1, 9, 9, 9], 5, [0])] * 2
 
 
+def test_a_mix_is_packed_in_its_own_order_so_that_repeats_lie_apart(spark):
+    writer = Writer()
+    texts = [writer.prose(5) for _ in range(30)]
+    readings = [doc_id for _ in range(2) for doc_id in writer.random.sample(range(30), 30)]
+    records = [(doc_id, texts[doc_id], turn / len(readings)) for turn, doc_id in enumerate(readings)]
+    records += [(0, "no position", None), (1, "not a number", float("nan"))]
+    mix = table(spark, records[::-1], "doc_id long, text string, mix_position double")
+    packed = packing.pack_documents(mix, default_tokenizer(), shard_bytes=4000, order="mix_position")
+    pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
+    assert [piece.doc_id for piece in pieces if piece.start == 0] == [*readings, 0, 1]
+    assert pieces[-1].sequence_id > packing.SEQUENCES_PER_SHARD
+
+
 def test_no_documents(spark):
     assert packing.pack_documents(corpus(spark, []), default_tokenizer()).isEmpty()

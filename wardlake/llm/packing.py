@@ -3,7 +3,7 @@
 The documents form one stream of tokens. A sequence may end where a document ends, which is free, or where a sentence
 ends, which has a penalty. The cuts with the least padding plus penalties are found in linear time.
 
-The stream is split into shards of consecutive ids and about equal bytes, which are tokenized and solved independently
+The stream is split into shards of consecutive rows and about equal bytes, which are tokenized and solved independently
 after one shuffle. A shard costs at most one partly filled sequence.
 """
 
@@ -16,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 from tokenizers import Tokenizer
 
-from wardlake.llm.corpus import texts_of
 from wardlake.llm.tokenizing import Encoder
 from wardlake.llm.words import offsets_of, ranges, text_slices
 from wardlake.operators.ordering import with_total_before
@@ -84,7 +84,7 @@ def _candidate_cuts(is_boundary: np.ndarray, borders: np.ndarray, rules: Packing
 
 
 def _pack_shard(documents: pa.Table, encoder: Encoder, rules: PackingRules) -> pa.Table:
-    documents = documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    documents = documents.sort_by([(name, "ascending") for name in ("place", "doc_id", "text")])
     encoded = (encoder.encode(batch["text"]) for batch in text_slices(documents.to_batches()))
     ids, ends_sentence, counts = map(np.concatenate, zip(*encoded))
     text_ends = np.cumsum(counts)
@@ -123,14 +123,25 @@ def _shard_borders(placed: DataFrame, shard_bytes: int) -> np.ndarray:
     return np.sort(running.select(F.explode(F.array_repeat("place", begun))).toArrow().column(0).to_numpy())
 
 
-def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
-    """Add `shard`, which ascends with `doc_id`, and deal the shards evenly to partitions.
+def _placed(documents: DataFrame, order: str) -> DataFrame:
+    """`doc_id`, `text` and the row's `place` in the stream, which is the last where its order is missing."""
+    place = F.col(order)
+    is_integer = isinstance(documents.select(place).schema[0].dataType, IntegralType)
+    last = F.lit(np.iinfo(np.int64).max if is_integer else np.inf)
+    return documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce("text", F.lit("")).alias("text"),
+        F.least(place, last).alias("place"),
+    )
+
+
+def _in_shards(placed: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add `shard`, which ascends with `place`, and deal the shards evenly to partitions.
 
-    The rows of an id that fills several shards are spread over them by their content. Identical rows take turns,
+    The rows of a place that fills several shards are spread over them by their content. Identical rows take turns,
     which gives the same shards in whatever order a retried task meets them.
     """
-    spark = texts.sparkSession
-    placed = texts.withColumn("place", F.coalesce("doc_id", F.lit(np.iinfo(np.int64).max)))
+    spark = placed.sparkSession
     borders = spark.sparkContext.broadcast(_shard_borders(placed, shard_bytes))
 
     @F.arrow_udf("int")
@@ -144,23 +155,28 @@ def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
             yield pa.array(shard, pa.int32())
 
     salted = placed.withColumn("salt", F.xxhash64("doc_id", "text", F.spark_partition_id()))
-    sharded = salted.select("doc_id", "text", shard_of("place", "salt").alias("shard"))
+    sharded = salted.select(*placed.columns, shard_of("place", "salt").alias("shard"))
     partitions = min(len(borders.value) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return sharded.repartitionById(partitions, "shard")
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_path: str, rules: PackingRules = PackingRules(), shard_bytes: int = SHARD_BYTES
+    documents: DataFrame,
+    tokenizer_path: str,
+    rules: PackingRules = PackingRules(),
+    shard_bytes: int = SHARD_BYTES,
+    order: str = "doc_id",
 ) -> DataFrame:
-    """Tokenize every `text`, add the end id, and lay the documents out in sequences in the order of `doc_id`.
+    """Tokenize every `text`, add the end id, and lay the documents out in sequences by the numeric column `order`.
 
     Returns a row per piece of a document: `doc_id`, `start` (its ids before the piece), `length`, `ids` (unsigned
     32-bit, little-endian), `doc_tokens`, `sequence_id` and `offset` in that sequence. Every id lies in exactly one
     piece. Sequence ids ascend with the stream and have gaps between shards. Only the application reads the tokenizer.
 
     A null, empty or blank text is just the end id, and a long one continues over as many sequences as it needs. Rows
-    with a repeated id are all packed, one after another, and null ids come last. Of equally cheap layouts, the one that
-    fills earlier sequences is taken. Other columns are ignored, and an empty table gives an empty result.
+    that tie in the order, repeated ones too, are all packed, one after another. Those whose order is null or NaN come
+    last. Of equally cheap layouts, the one that fills earlier sequences is taken. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     # A worker keeps one copy of a broadcast for all its tasks, which thus share the words that they have tokenized.
     shared = documents.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_path), {}))
@@ -170,7 +186,7 @@ def pack_documents(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         return _pack_shard(shard, Encoder(*shared.value), rules)
 
-    return _in_shards(texts_of(documents), shard_bytes).groupBy("shard").applyInArrow(pack, _PIECES)
+    return _in_shards(_placed(documents, order), shard_bytes).groupBy("shard").applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = PackingRules.window, padding_id: int = 0) -> DataFrame:
