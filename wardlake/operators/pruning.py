@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.sizing import is_small, will_be_broadcast
+from wardlake.operators.sizing import has_few_keys, is_small, will_be_broadcast
 from wardlake.scratch import materialize
 
 MAX_RANGES = 64
@@ -19,7 +19,7 @@ def with_keys_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     A daily delivery then costs one scan of the stored ids, not a shuffle of them.
     """
-    if is_small(history):
+    if is_small(history) or not has_few_keys(batch, key):
         return history
     keys = materialize(batch.select(key).distinct())
     return history.join(keys, key, "left_semi").select(history.columns) if will_be_broadcast(keys) else history

@@ -1,11 +1,14 @@
 """Size checks that let small inputs skip precautions meant for large ones. They never change a result."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardlake.scratch import materialize
 
 # Parsing less compressed input than this takes less time than starting a task for it.
 MIN_BYTES_PER_TASK = 256 * 1024
+# The least that a row of one column takes in a broadcast.
+BYTES_PER_KEY = 16
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
@@ -28,6 +31,14 @@ def will_be_broadcast(rows: DataFrame) -> bool:
     return is_small(rows) and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(rows)
 
 
+def has_few_keys(rows: DataFrame, key: str) -> bool:
+    """Whether the distinct values of `key` may fit a broadcast. They are estimated in one scan, not shuffled."""
+    if is_small(rows):
+        return True
+    limit = _broadcast_limit(rows)
+    return limit > 0 and rows.agg(F.approx_count_distinct(key)).first()[0] * BYTES_PER_KEY <= limit
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Store rows that are about to be read twice, unless computing them twice is cheaper."""
     return rows if is_small(rows) else materialize(rows)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from wardlake.cleaning.feeds import DUPLICATE, REJECTED
 from wardlake.plans.staging import Delivery, receive_files, take_unprocessed
 from wardlake.schema import FEEDS, Feed
-from wardlake.scratch import scratch_path
 from wardlake.session import background_jobs, concurrently, utc_now
 from wardlake.sources.exports import read_export
 from wardlake.sources.folders import read_folder
@@ -116,7 +115,6 @@ class Loader:
         self, origins: Sequence[str], extract: Callable[[Draft, datetime], Delivery], keeps_staging: bool = False
     ) -> LoadResult:
         spark, started, options = self.warehouse.spark, utc_now(), self.options or LoadOptions()
-        scratch = scratch_path(spark, "outcomes")
         try:
             with self.warehouse.change() as draft, background_jobs(spark) as submit:
                 seeding = submit(create_and_seed, draft, started, self.departments, self.doctors, self.placeholders)
@@ -125,7 +123,7 @@ class Loader:
                 if options.strict and delivery.absent_feeds:
                     raise FileNotFoundError(f"No readable file of {', '.join(delivery.absent_feeds)}")
                 seeding.result()
-                run = LoadRun(draft, log_id.result(), started, options, scratch, keeps_staging)
+                run = LoadRun(draft, log_id.result(), started, options, keeps_staging)
                 source = submit(record_sources, draft, run.log_id, _sources(origins, delivery))
                 outcomes, counts = load_delivery(run, delivery.staged, self.on_written)
                 total = sum(counts.values(), RowCounts())

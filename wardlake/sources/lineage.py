@@ -1,5 +1,7 @@
 """What a staged row carries besides its values: where it came from, and what the loads have made of it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +37,14 @@ def record_key(
     return F.unhex(F.concat(*halves)).alias(RECORD_KEY)
 
 
-def as_staged(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The rows with the columns of a staging table. Without lineage, they are unprocessed and go by `raw_id`."""
+def as_staged(rows: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows with the columns of a staging table, followed by those to `keep`.
+
+    Without lineage, they are unprocessed and go by `raw_id`.
+    """
     defaults = {name: F.lit(None).cast(kind) for name, kind in _LINEAGE.items() if name not in rows.columns}
     if RECORD_KEY in defaults:
         defaults[RECORD_KEY] = record_key(feed, F.col("raw_id"))
     if "is_processed" in defaults:
         defaults["is_processed"] = F.lit(False)
-    return rows.withColumns(defaults).select("raw_id", *feed.columns, *_LINEAGE)
+    return rows.withColumns(defaults).select("raw_id", *feed.columns, *_LINEAGE, *keep)

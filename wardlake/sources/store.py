@@ -26,6 +26,7 @@ from wardlake.scratch import scratch_path, scratch_scope
 from wardlake.session import small_frame, union_all
 
 VERSIONS = "_versions"
+COMPRESSION = "zstd"
 MAX_UNMERGED_UPSERTS = 16
 SMALL_FOLDER_BYTES = 128 * 2**20
 ROW_INDEX = "_row_index"
@@ -122,7 +123,7 @@ class Draft(Snapshot):
 
     def _write(self, label: str, rows: DataFrame, *partition_by: str) -> str:
         path = self.new_path(label)
-        rows.write.parquet(path, partitionBy=list(partition_by))
+        rows.write.parquet(path, partitionBy=list(partition_by), compression=COMPRESSION)
         return path
 
     def _add_folder(self, name: str, schema: StructType, path: str | None, append: bool) -> None:

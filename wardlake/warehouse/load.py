@@ -1,8 +1,9 @@
 """Loading one delivery of staged feeds into a draft of the warehouse.
 
-Outcomes and keys are decided on ids alone and stored as lineage. The wide rows are shuffled only once more, to be
-inserted. Records are recognised by their `record_key`, so deliveries may repeat or overlap: only what is new or has a
-new outcome is added to the warehouse, the lineage or the quarantine.
+Outcomes and keys are decided on ids alone. The delivered rows are shuffled once, to be staged with their decisions,
+and the lineage and the quarantine are read off those files. Records are recognised by their `record_key`, so
+deliveries may repeat or overlap: only what is new or has a new outcome is added to the warehouse, the lineage or the
+quarantine. That key does not compress, so it stays out of every step that can do with `raw_id`.
 """
 
 from abc import ABC, abstractmethod
@@ -15,13 +16,14 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.cleaning.feeds import STANDARD_CLEANING, CleaningOptions
+from wardlake.cleaning.feeds import STANDARD_CLEANING, CleaningOptions, standardize_admissions, standardize_patients
 from wardlake.cleaning.quarantine import quarantine_table
 from wardlake.functions.clinical import length_of_stay
+from wardlake.functions.text import strip
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.ordering import number_rows
 from wardlake.operators.pruning import with_keys_of
-from wardlake.operators.sizing import materialize_if_large
+from wardlake.operators.sizing import is_small, materialize_if_large
 from wardlake.schema import (
     ADMISSION_FEED,
     ADMISSIONS,
@@ -35,7 +37,7 @@ from wardlake.schema import (
     Table,
 )
 from wardlake.scratch import materialize
-from wardlake.session import background_jobs, concurrently, small_frame
+from wardlake.session import background_jobs, concurrently, small_frame, union_all
 from wardlake.sources.lineage import RECORD_KEY, as_staged
 from wardlake.sources.store import Draft
 from wardlake.warehouse.constraints import conform
@@ -47,7 +49,6 @@ from wardlake.warehouse.outcomes import (
     EXISTS,
     INSERTED,
     ORPHAN,
-    ROW_COLUMNS,
     RowCounts,
     has_outcome,
     outcomes_table,
@@ -58,6 +59,10 @@ from wardlake.warehouse.validation import validate_admissions, validate_lab_resu
 # Stays of a department that the warehouse does not know go to this one: name, type, floor and beds.
 UNKNOWN_DEPARTMENT = ("Unknown", "General", 1, 1)
 
+_DECIDING = ["raw_id", *DECISION_COLUMNS]
+# Prefixes the hidden columns in which a staged row's file also holds its outcome and keys.
+_DECIDED = "_decided_"
+
 
 class QuarantineError(RuntimeError):
     """A strict load met rows that break a constraint or lack a parent."""
@@ -82,8 +87,6 @@ class LoadRun:
     log_id: int
     now: datetime
     options: LoadOptions
-    # A scratch path that outlives the draft, for the outcomes that the run reports.
-    scratch: str
     # Whether the rows go back into staging tables that keep growing, where orphans wait for their parents.
     keeps_staging: bool = False
 
@@ -99,89 +102,121 @@ def _newly_standing(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 
 class FeedLoad(ABC):
-    """The load of one feed: it is validated on construction, then decided, then inserted and marked."""
+    """The load of one feed: it is validated on construction, then decided and marked, then inserted and recorded."""
 
     feed: ClassVar[Feed]
     table: ClassVar[Table]
-    validate: ClassVar[Callable[[DataFrame, CleaningOptions, date], DataFrame]]
 
     def __init__(self, run: LoadRun, raw: DataFrame):
         self.run = run
         self.draft = run.draft
-        self.raw = as_staged(raw, self.feed)
+        self.raw = raw
         self.stored = run.draft[self.table.name]
         self.first_key = next_key(self.stored, self.table.key)
-        self.rows = materialize(self.validate(self.raw, run.options.cleaning, run.options.as_of))
-        self.history = self._met_before(outcomes_table(self.feed))
+        self.history = run.draft.get(outcomes_table(self.feed))
+        self.rows = materialize(self.validate(as_staged(raw, self.feed), run.options.cleaning, run.options.as_of))
+
+    @abstractmethod
+    def validate(self, staged: DataFrame, cleaning: CleaningOptions, as_of: date) -> DataFrame:
+        """The validated rows, with only the columns that the later steps read."""
 
     @abstractmethod
     def decide(self) -> DataFrame:
-        """Settle and record every row's outcome and keys. The parents' new rows must have been inserted."""
+        """Settle every row's outcome and keys. The parents' new rows must have been inserted."""
 
-    def insert(self, outcomes: DataFrame) -> None:
-        keys = [name for name in outcomes.columns if name in self.table.columns and name not in self.rows.columns]
-        inserted = outcomes.where(has_outcome(INSERTED)).select("raw_id", *keys)
-        rows = self.rows.where(F.isnull("outcome")).join(inserted, "raw_id")
-        self.draft.append(self.table.name, in_stored_order(self.table.name, conform(rows, self.table, self.run.now)))
+    @abstractmethod
+    def _new_rows(self, inserted: DataFrame) -> DataFrame:
+        """The cleaned values and the keys of these marked rows."""
 
-    def mark_and_quarantine(self, outcomes: DataFrame) -> None:
-        """Mark the staged rows as processed, and add those turned away, as they were delivered, to the quarantine."""
+    def mark(self, decided: DataFrame) -> DataFrame:
+        """Store the staged rows as processed, and return them as written, with their decisions in hidden columns."""
         name = self.feed.staged.name
-        waits = F.col("outcome").eqNullSafe(ORPHAN) & F.lit(self.run.keeps_staging)
-        marks = {"is_processed": ~waits, "log_id": F.lit(self.run.log_id).cast("long")}
-        turned_away = outcomes.where(~has_outcome(INSERTED, EXISTS)).select("raw_id", *DECISION_COLUMNS)
-        marked = self.raw.drop(*DECISION_COLUMNS).join(turned_away, "raw_id", "left")
-        marked = marked.withColumns(marks).select(self.raw.columns)
+        hidden = {column: _DECIDED + column for column in decided.columns if column != "raw_id"}
+        # Ids compress so well that Spark would broadcast the decisions of millions of rows.
+        rows = self.raw.join(decided.withColumnsRenamed(hidden).hint("merge"), "raw_id", "left")
+        outcome = F.col(hidden["outcome"])
+        marks = {column: F.when(~outcome.isin(INSERTED, EXISTS), F.col(hidden[column])) for column in DECISION_COLUMNS}
+        waits = outcome.eqNullSafe(ORPHAN) & F.lit(self.run.keeps_staging)
+        marks |= {"is_processed": ~waits, "log_id": F.lit(self.run.log_id).cast("long")}
+        marked = as_staged(rows, self.feed, keep=list(hidden.values())).withColumns(marks)
         if self.run.keeps_staging:
-            marked = materialize(marked)
+            marked = materialize(marked, self.draft.new_path(name))
             # Waiting rows get a folder of their own, the only one that the next run has to rewrite.
             for part in (marked.where("is_processed"), marked.where("not is_processed")):
-                self._append_any(name, part)
-        else:
-            marked = self.draft.replace(name, marked)
-            self.draft.marks.pop(name, None)
-        self._quarantine(marked)
+                self._append_any(name, part.drop(*hidden.values()))
+            return marked
+        self.draft.marks.pop(name, None)
+        return self.draft.replace(name, marked, list(hidden.values()))
+
+    def insert(self, marked: DataFrame) -> None:
+        rows = self._new_rows(marked.where(_decided("outcome") == INSERTED))
+        self.draft.append(self.table.name, in_stored_order(self.table.name, conform(rows, self.table, self.run.now)))
 
-    def _quarantine(self, marked: DataFrame) -> None:
-        """Hold each refused record once, with its latest reason. A record that is now loaded leaves."""
+    def record(self, outcomes: DataFrame) -> None:
+        """Add the outcomes that are new or have changed to the lineage."""
+        name = outcomes_table(self.feed)
+        if self.history is None:
+            self.draft.append(name, outcomes)
+            return
+        others, known = self._comparable(outcomes.where(~has_outcome(INSERTED))), self._comparable(self.history)
+        changed = _newly_standing(others, with_keys_of(known, others, RECORD_KEY))
+        self._append_any(name, outcomes.where(has_outcome(INSERTED)).union(materialize(changed)))
+
+    def _comparable(self, outcomes: DataFrame) -> DataFrame:
+        """The outcomes for which only a comparison tells whether the lineage has them."""
+        return outcomes
+
+    def quarantine(self, marked: DataFrame) -> None:
+        """Hold each refused record once, as delivered, with its latest reason. A record that is now loaded leaves."""
         name = quarantine_table(self.feed)
         columns = ["log_id", *self.feed.staged.columns, "source_file", RECORD_KEY, *DECISION_COLUMNS]
         refused = marked.where(F.isnotnull("outcome")).select(columns)
-        if (held := self._met_before(name)) is None:
+        if name not in self.draft:
             self.draft.append(name, refused)
             return
-        outdated = materialize(_newly_standing(held.join(marked, RECORD_KEY, "left_semi"), refused).select(RECORD_KEY))
-        if not outdated.isEmpty():
-            self.draft.replace(name, self.draft[name].join(outdated, RECORD_KEY, "left_anti").select(columns))
-        self._append_any(name, materialize(_newly_standing(refused, held)))
-
-    def _met_before(self, name: str) -> DataFrame | None:
-        """The rows of a table of earlier runs, if there is one, that may be about this run's records."""
-        return with_keys_of(self.draft[name], self.rows, RECORD_KEY) if name in self.draft else None
+        held = with_keys_of(self.draft[name], marked, RECORD_KEY).select(_standing(), F.lit(True).alias("is_held"))
+        both = refused.select(_standing(), "raw_id").join(held, "standing", "full")
+        unmatched = both.where(F.isnull("is_held") | F.isnull("raw_id"))
+        held_key = F.when(F.col("is_held"), F.col("standing")[RECORD_KEY]).alias(RECORD_KEY)
+        differences = materialize(unmatched.select("raw_id", held_key))
+        unconfirmed, new = (differences.select(column).dropna() for column in (RECORD_KEY, "raw_id"))
+        if not unconfirmed.isEmpty():
+            outdated = materialize(marked.select(RECORD_KEY).join(unconfirmed, RECORD_KEY, "left_semi"))
+            if not outdated.isEmpty():
+                self.draft.replace(name, self.draft[name].join(outdated, RECORD_KEY, "left_anti").select(columns))
+        if not new.isEmpty():
+            self.draft.append(name, refused.join(new.hint("merge"), "raw_id", "left_semi").select(columns))
 
     def _append_any(self, name: str, rows: DataFrame) -> None:
         if not rows.isEmpty():
             self.draft.append(name, rows)
 
-    def _link(self, rows: DataFrame, keys: DataFrame, parent: Table) -> DataFrame:
-        """Add the parent's key by the source id in the first column of `keys`; rows without one become orphans."""
+    def _link(self, rows: DataFrame, keys: DataFrame, parent: Table, source: DataFrame) -> DataFrame:
+        """Add the parent's key by the source id in the first column of `keys`; rows without one become orphans.
+
+        `source` is a stored frame with the same source ids as the rows.
+        """
         source_id = keys.columns[0]
-        keys = with_keys_of(keys, self.rows, source_id)
-        linked = lookup_join(rows, keys, source_id, "left", row_id="raw_id", sample_from=self.rows)
+        keys = with_keys_of(keys, source, source_id)
+        linked = lookup_join(rows, keys, source_id, "left", row_id="raw_id", sample_from=source)
         if parent.name in self.run.options.assign_parents:
             linked = assign_missing_parents(linked, self.draft[parent.name], parent.key, F.xxhash64(source_id))
         return refuse(linked, ORPHAN, {f"{source_id} is not among the {parent.name}": F.isnull(parent.key)})
 
-    def _record(self, decided: DataFrame, *details: str | Column) -> DataFrame:
-        reason = F.when(~has_outcome(EXISTS), F.col("rejection_reason"))
-        decided = decided.withColumns({"log_id": F.lit(self.run.log_id).cast("long"), "rejection_reason": reason})
-        outcomes = decided.select("log_id", *ROW_COLUMNS, *details)
-        if self.history is None:
-            return self.draft.append(outcomes_table(self.feed), outcomes)
-        outcomes = materialize(outcomes, f"{self.run.scratch}/{self.feed.name}")
-        changed = _newly_standing(outcomes.where(~has_outcome(INSERTED)), self.history)
-        self._append_any(outcomes_table(self.feed), outcomes.where(has_outcome(INSERTED)).union(materialize(changed)))
-        return outcomes
+
+def _decisions(decided: DataFrame, *details: str | Column) -> DataFrame:
+    reason = F.when(~has_outcome(EXISTS), F.col("rejection_reason"))
+    return decided.withColumn("rejection_reason", reason).select(*_DECIDING, *details)
+
+
+def _decided(column: str) -> Column:
+    return F.col(_DECIDED + column)
+
+
+def _outcomes(marked: DataFrame) -> DataFrame:
+    """Marked rows in the form of the lineage."""
+    names = [column.removeprefix(_DECIDED) for column in marked.columns if column.startswith(_DECIDED)]
+    return marked.select("log_id", "raw_id", RECORD_KEY, *[_decided(name).alias(name) for name in names])
 
 
 def _if_inserted(*columns: str) -> list[Column]:
@@ -194,16 +229,21 @@ class PatientLoad(FeedLoad):
 
     feed = PATIENT_FEED
     table = PATIENTS
-    validate = staticmethod(validate_patients)
+
+    def validate(self, staged: DataFrame, cleaning: CleaningOptions, as_of: date) -> DataFrame:
+        return validate_patients(staged, cleaning, as_of).select(*_DECIDING, "source_patient_id")
 
     def decide(self) -> DataFrame:
-        rows = self.rows.select(*ROW_COLUMNS, "source_patient_id")
-        decided = decide_inserts(rows, self.stored, "source_patient_id", "patient_id", self.first_key)
-        return self._record(decided, "source_patient_id", "patient_id")
+        decided = decide_inserts(self.rows, self.stored, "source_patient_id", "patient_id", self.first_key)
+        return _decisions(decided, "source_patient_id", "patient_id")
+
+    def _new_rows(self, inserted: DataFrame) -> DataFrame:
+        keys = {name: _decided(name) for name in ("source_patient_id", "patient_id")}
+        return standardize_patients(inserted, self.run.options.cleaning).withColumns(keys)
 
-    def insert(self, outcomes: DataFrame) -> None:
-        writes = [partial(super().insert, outcomes), partial(update_crosswalk, self.draft, self.stored, outcomes)]
-        concurrently(self.draft.spark, writes)
+    def insert(self, marked: DataFrame) -> None:
+        link = partial(update_crosswalk, self.draft, self.stored, _outcomes(marked))
+        concurrently(self.draft.spark, [partial(super().insert, marked), link])
 
 
 class AdmissionLoad(FeedLoad):
@@ -211,7 +251,6 @@ class AdmissionLoad(FeedLoad):
 
     feed = ADMISSION_FEED
     table = ADMISSIONS
-    validate = staticmethod(validate_admissions)
 
     def __init__(self, run: LoadRun, raw: DataFrame):
         super().__init__(run, raw)
@@ -219,6 +258,11 @@ class AdmissionLoad(FeedLoad):
         fallback = [F.coalesce(stored_id, following_key("department_id")), F.isnull(stored_id)]
         self.fallback_id, self.fallback_is_new = self.draft[DEPARTMENTS.name].agg(*fallback).first()
 
+    def validate(self, staged: DataFrame, cleaning: CleaningOptions, as_of: date) -> DataFrame:
+        ids = ["source_admission_id", "source_patient_id", "source_doctor_id", "department_name"]
+        rows = validate_admissions(staged, cleaning, as_of)
+        return rows.select(*_DECIDING, *ids, length_of_stay().alias("length_of_stay"))
+
     def decide(self) -> DataFrame:
         if CROSSWALK in self.draft:
             patient_keys = self.draft[CROSSWALK].drop("link")
@@ -226,22 +270,26 @@ class AdmissionLoad(FeedLoad):
             patient_keys = key_per_source_id(self.draft[PATIENTS.name], "source_patient_id", "patient_id")
         doctor_keys = key_per_source_id(self.draft[DOCTORS.name], "source_doctor_id", "doctor_id")
         department_keys = key_per_source_id(self.draft[DEPARTMENTS.name], "department_name", "department_id")
-        rows = self._link(self._link(self.rows, patient_keys, PATIENTS), doctor_keys, DOCTORS)
+        rows = self._link(self._link(self.rows, patient_keys, PATIENTS, self.rows), doctor_keys, DOCTORS, self.rows)
         rows = lookup_join(rows, department_keys, "department_name", "left", row_id="raw_id", sample_from=self.rows)
         links = ["patient_id", "doctor_id", "department_id", "length_of_stay"]
-        department_id = F.coalesce("department_id", F.lit(self.fallback_id))
-        rows = rows.withColumns({"department_id": department_id, "length_of_stay": length_of_stay()})
-        rows = materialize_if_large(rows.select(*ROW_COLUMNS, "source_admission_id", *links))
+        rows = rows.withColumn("department_id", F.coalesce("department_id", F.lit(self.fallback_id)))
+        rows = materialize_if_large(rows.select(*_DECIDING, "source_admission_id", *links))
         decided = decide_inserts(rows, self.stored, "source_admission_id", "admission_id", self.first_key)
-        return self._record(decided, *_if_inserted("admission_id", *links))
+        return _decisions(decided, *_if_inserted("admission_id", *links))
+
+    def _new_rows(self, inserted: DataFrame) -> DataFrame:
+        keys = {name: _decided(name) for name in ("admission_id", "patient_id", "doctor_id", "department_id")}
+        stays = standardize_admissions(inserted, self.run.options.cleaning)
+        return stays.withColumn("source_admission_id", strip("admission_id")).withColumns(keys)
 
-    def insert(self, outcomes: DataFrame) -> None:
+    def insert(self, marked: DataFrame) -> None:
         def add_fallback_if_used() -> None:
-            if self.fallback_is_new and not outcomes.where(F.col("department_id") == self.fallback_id).isEmpty():
+            if self.fallback_is_new and not marked.where(_decided("department_id") == self.fallback_id).isEmpty():
                 row = small_frame(self.draft.spark, [(self.fallback_id, *UNKNOWN_DEPARTMENT)], DEPARTMENTS.struct[:5])
                 self.draft.append(DEPARTMENTS.name, conform(row, DEPARTMENTS, self.run.now))
 
-        concurrently(self.draft.spark, [partial(super().insert, outcomes), add_fallback_if_used])
+        concurrently(self.draft.spark, [partial(super().insert, marked), add_fallback_if_used])
 
 
 class LabLoad(FeedLoad):
@@ -252,19 +300,38 @@ class LabLoad(FeedLoad):
 
     feed = LAB_FEED
     table = LAB_RESULTS
-    validate = staticmethod(validate_lab_results)
+
+    def validate(self, staged: DataFrame, cleaning: CleaningOptions, as_of: date) -> DataFrame:
+        # The values are kept, since they are small and take long to parse.
+        rows = validate_lab_results(staged, cleaning, as_of)
+        return rows.drop(RECORD_KEY) if self.history is None else rows
 
     def decide(self) -> DataFrame:
-        rows = self.rows.select(*ROW_COLUMNS, "source_admission_id")
+        rows = self.rows
         if self.history is not None:
-            receipts = self.history.where(has_outcome(INSERTED)).select(RECORD_KEY).distinct()
-            rows = rows.join(receipts.withColumn("_loaded", F.lit(EXISTS)), RECORD_KEY, "left")
-            rows = rows.withColumn("outcome", F.coalesce("outcome", "_loaded"))
+            receipts = with_keys_of(self.history.where(has_outcome(INSERTED)), rows, RECORD_KEY)
+            receipts = receipts.select(RECORD_KEY).distinct().withColumn("_loaded", F.lit(EXISTS))
+            rows = rows.join(receipts, RECORD_KEY, "left").withColumn("outcome", F.coalesce("outcome", "_loaded"))
+            stay = F.when(F.isnull("outcome"), F.col("source_admission_id")).alias("source_admission_id")
+            rows = materialize_if_large(rows.select(*_DECIDING, stay))
+        settled, undecided = rows.where(F.isnotnull("outcome")), rows.where(F.isnull("outcome"))
         stay_keys = key_per_source_id(self.draft[ADMISSIONS.name], "source_admission_id", "admission_id")
-        rows = self._link(rows, stay_keys, ADMISSIONS).select(*ROW_COLUMNS, "admission_id")
+        linked = self._link(undecided, stay_keys, ADMISSIONS, undecided).select(*_DECIDING, "admission_id")
         # Inserted rows sort first and so take the consecutive numbers; the numbers of the others are discarded.
-        numbered = number_rows(rows, [F.isnotnull("outcome"), "raw_id"], "lab_result_id", self.first_key).rows
-        return self._record(numbered.fillna({"outcome": INSERTED}), *_if_inserted("lab_result_id", "admission_id"))
+        order = [F.when(F.isnull("outcome"), F.col("raw_id")).asc_nulls_last(), "raw_id"]
+        numbered = number_rows(linked, order, "lab_result_id", self.first_key).rows.fillna({"outcome": INSERTED})
+        decided = union_all([numbered, settled.select(_DECIDING)])
+        return _decisions(decided, *_if_inserted("lab_result_id", "admission_id"))
+
+    def _new_rows(self, inserted: DataFrame) -> DataFrame:
+        keys = _outcomes(inserted).select("raw_id", "lab_result_id", "admission_id")
+        # Spark would shuffle all the values before it found that none of them is wanted.
+        fit = self.rows.limit(0) if keys.isEmpty() else self.rows.where(F.isnull("outcome"))
+        return fit.join(keys.hint("merge"), "raw_id")
+
+    def _comparable(self, outcomes: DataFrame) -> DataFrame:
+        # A result exists only because the lineage says so.
+        return outcomes.where(~has_outcome(INSERTED, EXISTS))
 
 
 def load_delivery(
@@ -279,12 +346,17 @@ def load_delivery(
         raise ValueError(f"Unknown feeds {unknown}; there are {list(kinds)}")
     decided, counting = {}, {}
     with background_jobs(run.draft.spark) as submit:
-        for validating in [submit(kind, run, staged[name]) for name, kind in kinds.items() if name in staged]:
-            load = validating.result()
-            outcomes = decided[load.feed.name] = load.decide()
-            submit(load.mark_and_quarantine, outcomes)
-            counting[load.feed.name] = submit(RowCounts.of, outcomes)
-            load.insert(outcomes)
+        names = [name for name in kinds if name in staged]
+        # A large feed fills the cluster alone, so it waits for its turn and costs nothing if the run fails before.
+        early = {name: submit(kinds[name], run, staged[name]) for name in names if is_small(staged[name])}
+        for name in names:
+            load = early[name].result() if name in early else kinds[name](run, staged[name])
+            marked = load.mark(load.decide())
+            outcomes = decided[name] = _outcomes(marked)
+            submit(load.record, outcomes)
+            submit(load.quarantine, marked)
+            counting[name] = submit(RowCounts.of, outcomes)
+            load.insert(marked)
             on_written(load.table.name)
     counts = {name: pending.result() for name, pending in counting.items()}
     refused = {name: totals.quarantined for name, totals in counts.items() if totals.quarantined}
