@@ -14,6 +14,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import plans_for_large_tables, rows, settings, write_tables
 from tests.test_load import person, result, stay
 from wardlake.operators import pruning
+from wardlake.plans import staging
 from wardlake.plans.etl import Loader
 from wardlake.schema import FEEDS
 from wardlake.sources.lineage import RECORD_KEY
@@ -102,3 +103,13 @@ def test_a_failed_run_does_no_work_on_the_large_feeds_that_it_never_reached(spar
     with watched_writes(spark) as writes, pytest.raises(OSError, match="disk full"):
         loader.load_staged(delivery)
     assert writes and not any("source_admission_id" in write.columns for write in writes)
+
+
+def test_rows_that_go_back_into_staging_are_written_once(spark, source):
+    with watched_writes(spark) as writes:
+        tables = Loader(working_copy(spark, source)).load_unprocessed().published
+    assert sum({"test_name", "is_processed"} <= set(write.columns) for write in writes) == 1
+    processed, waiting = [spark.read.parquet(path) for path in tables.tables["lab_results_raw"].paths]
+    assert (rows(processed, "raw_id"), rows(waiting, "raw_id")) == ([(1,), (3,)], [(2,)])
+    report = rows(staging.processing_report(tables).where("feed = 'lab_results'").drop("feed"))
+    assert report == [(1, "inserted", 1, 41), (2, "orphan", None, None), (3, "inserted", 1, 42)]

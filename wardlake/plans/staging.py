@@ -128,8 +128,9 @@ def take_unprocessed(draft: Draft, feed: Feed) -> DataFrame:
     staged = as_staged(stored, feed)
     done = []
     if table.paths and stored.columns == staged.columns:
-        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        finished = dict(stored.groupBy(folder).agg(F.bool_and("is_processed")).collect())
+        files = stored.groupBy("_metadata.file_path").agg(F.bool_and("is_processed").alias("is_processed"))
+        folder = F.element_at(F.split("file_path", "/"), -2)
+        finished = dict(files.groupBy(folder).agg(F.bool_and("is_processed")).collect())
         done = [path for path in table.paths if finished.get(path.rpartition("/")[2])]
         unfinished = table.changed(paths=[path for path in table.paths if path not in done])
         staged = Snapshot(draft.spark, {name: unfinished})[name]
@@ -155,7 +156,7 @@ def processing_report(tables: Snapshot) -> DataFrame:
         return (
             tables[feed.staged.name]
             .select("raw_id", RECORD_KEY, "is_processed", "log_id", "outcome")
-            .join(inserted, ["log_id", RECORD_KEY], "left")
+            .join(inserted, [RECORD_KEY, "log_id"], "left")
             .select(
                 F.lit(feed.name).alias("feed"),
                 "raw_id",

@@ -164,6 +164,16 @@ class Draft(Snapshot):
         self._add_folder(name, rows.schema, path, append=True)
         return self._scan(rows.schema, path)
 
+    def append_apart(self, name: str, rows: DataFrame, flag: str, hidden: Sequence[str] = ()) -> DataFrame:
+        """Add the rows in one pass, those with and without the `flag` in a folder each, and return them as written."""
+        # The column names the folders, and no two folders of a table may have the same name.
+        part = f"part_{uuid4().hex[:8]}"
+        written = Folder(self.spark, self._write(name, rows.withColumn(part, F.col(flag).eqNullSafe(True)), part))
+        paths = [f"{written.uri}/{folder}" for folder in (f"{part}=true", f"{part}=false") if written.has(folder)]
+        for path in paths:
+            self._add_folder(name, rows.drop(*hidden).schema, path, append=True)
+        return self._scan(rows.schema, *paths or [written.uri])
+
     def route(self, rows: DataFrame, target: Column, columns: Mapping[str, Sequence[str]], append: bool) -> None:
         """Fill several tables in one pass. `target` names each row's table and `columns` what each table shows."""
         written = Folder(self.spark, self._write("routed", rows.withColumn("target", target), "target"))

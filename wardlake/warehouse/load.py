@@ -91,14 +91,16 @@ class LoadRun:
     keeps_staging: bool = False
 
 
-def _standing() -> Column:
+def _standing() -> dict[str, Column]:
     """A record and how it stands. Having been inserted and existing are the same standing."""
     outcome = F.when(has_outcome(INSERTED), EXISTS).otherwise(F.col("outcome"))
-    return F.struct(RECORD_KEY, outcome.alias("outcome"), "rejection_reason").alias("standing")
+    return {"_known_key": F.col(RECORD_KEY), "_known_outcome": outcome, "_known_reason": F.col("rejection_reason")}
 
 
-def _newly_standing(rows: DataFrame, known: DataFrame) -> DataFrame:
-    return rows.select("*", _standing()).join(known.select(_standing()), "standing", "left_anti").drop("standing")
+def _join_by_standing(rows: DataFrame, known: DataFrame, how: str) -> DataFrame:
+    # Spark sorts plain columns much faster than a struct of them.
+    same = [value.eqNullSafe(F.col(name)) for name, value in _standing().items()]
+    return rows.join(known.withColumns(_standing()).select(*_standing()), same, how)
 
 
 class FeedLoad(ABC):
@@ -140,11 +142,8 @@ class FeedLoad(ABC):
         marks |= {"is_processed": ~waits, "log_id": F.lit(self.run.log_id).cast("long")}
         marked = as_staged(rows, self.feed, keep=list(hidden.values())).withColumns(marks)
         if self.run.keeps_staging:
-            marked = materialize(marked, self.draft.new_path(name))
             # Waiting rows get a folder of their own, the only one that the next run has to rewrite.
-            for part in (marked.where("is_processed"), marked.where("not is_processed")):
-                self._append_any(name, part.drop(*hidden.values()))
-            return marked
+            return self.draft.append_apart(name, marked, "is_processed", list(hidden.values()))
         self.draft.marks.pop(name, None)
         return self.draft.replace(name, marked, list(hidden.values()))
 
@@ -159,7 +158,7 @@ class FeedLoad(ABC):
             self.draft.append(name, outcomes)
             return
         others, known = self._comparable(outcomes.where(~has_outcome(INSERTED))), self._comparable(self.history)
-        changed = _newly_standing(others, with_keys_of(known, others, RECORD_KEY))
+        changed = _join_by_standing(others, with_keys_of(known, others, RECORD_KEY), "left_anti")
         self._append_any(name, outcomes.where(has_outcome(INSERTED)).union(materialize(changed)))
 
     def _comparable(self, outcomes: DataFrame) -> DataFrame:
@@ -174,11 +173,9 @@ class FeedLoad(ABC):
         if name not in self.draft:
             self.draft.append(name, refused)
             return
-        held = with_keys_of(self.draft[name], marked, RECORD_KEY).select(_standing(), F.lit(True).alias("is_held"))
-        both = refused.select(_standing(), "raw_id").join(held, "standing", "full")
-        unmatched = both.where(F.isnull("is_held") | F.isnull("raw_id"))
-        held_key = F.when(F.col("is_held"), F.col("standing")[RECORD_KEY]).alias(RECORD_KEY)
-        differences = materialize(unmatched.select("raw_id", held_key))
+        both = _join_by_standing(refused, with_keys_of(self.draft[name], marked, RECORD_KEY), "full")
+        unmatched = both.where(F.isnull("outcome") | F.isnull("_known_outcome"))
+        differences = materialize(unmatched.select("raw_id", F.col("_known_key").alias(RECORD_KEY)))
         unconfirmed, new = (differences.select(column).dropna() for column in (RECORD_KEY, "raw_id"))
         if not unconfirmed.isEmpty():
             outdated = materialize(marked.select(RECORD_KEY).join(unconfirmed, RECORD_KEY, "left_semi"))
