@@ -14,7 +14,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import plans_for_large_tables, rows, settings, write_tables
 from tests.test_load import person, result, stay
 from wardlake.operators import pruning
-from wardlake.plans import staging
+from wardlake.plans import queries, staging
 from wardlake.plans.etl import Loader
 from wardlake.schema import FEEDS
 from wardlake.sources.lineage import RECORD_KEY
@@ -113,3 +113,10 @@ def test_rows_that_go_back_into_staging_are_written_once(spark, source):
     assert (rows(processed, "raw_id"), rows(waiting, "raw_id")) == ([(1,), (3,)], [(2,)])
     report = rows(staging.processing_report(tables).where("feed = 'lab_results'").drop("feed"))
     assert report == [(1, "inserted", 1, 41), (2, "orphan", None, None), (3, "inserted", 1, 42)]
+
+
+def test_loaded_results_are_read_back_without_the_earlier_ones(spark, source, first_load):
+    with mock.patch.object(Loader, "load_staged", return_value=first_load[0]):
+        loaded = queries.load_lab_results(spark, source)
+    assert rows(loaded, "raw_id", "lab_result_id", "admission_id") == [(1, 41, 2), (2, None, None), (3, 42, 1)]
+    assert not set(loaded.inputFiles()) & set(source["lab_results"].inputFiles())

@@ -30,13 +30,17 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadResult:
-    """A published run: its `log_id`, its counts per feed, the warehouse after it, and the feeds that it lacked."""
+    """A published run: its `log_id`, its counts per feed, the warehouse after it, and the feeds that it lacked.
+
+    `added` has the tables that the run appended to, with only its own rows, so reading them skips all history.
+    """
 
     log_id: int
     counts: dict[str, RowCounts]
     published: Snapshot
     outcomes_by_feed: dict[str, DataFrame]
     absent_feeds: tuple[str, ...]
+    added: Snapshot
 
     def outcomes(self, feed: Feed) -> DataFrame:
         """What became of each of the feed's staged rows in this run."""
@@ -135,7 +139,8 @@ class Loader:
         if delivery.absent_feeds:
             logger.warning("Run %d had no readable file of %s", run.log_id, ", ".join(delivery.absent_feeds))
         published = Snapshot(spark, draft.tables, draft.marks)
-        return LoadResult(run.log_id, counts, published, outcomes, delivery.absent_feeds)
+        added = {name: draft.tables[name].changed(paths=paths) for name, paths in draft.appended.items()}
+        return LoadResult(run.log_id, counts, published, outcomes, delivery.absent_feeds, Snapshot(spark, added))
 
     def _log_failure(self, started: datetime, origins: Sequence[str], error: Exception) -> None:
         try:

@@ -112,7 +112,7 @@ def load_lab_results(
     """Load all three feeds into a copy of the warehouse, and show each cleaned result's outcome and stored values."""
     result = _load_copy(spark, location, output, as_of, *FEEDS)
     outcomes = result.accepted_outcomes(LAB_FEED).select("raw_id", "outcome", "lab_result_id")
-    stored = result.published[LAB_RESULTS.name].select("lab_result_id", "admission_id", *LAB_NUMBERS, "is_abnormal")
+    stored = result.added[LAB_RESULTS.name].select("lab_result_id", "admission_id", *LAB_NUMBERS, "is_abnormal")
     return union_all([outcomes.where(F.isnull("lab_result_id")), outcomes.join(stored, "lab_result_id")])
 
 
