@@ -14,11 +14,15 @@ from pyspark.sql import DataFrameWriter
 from tests.support import plans_for_large_tables, rows, settings, write_tables
 from tests.test_load import person, result, stay
 from wardlake.operators import pruning
+from wardlake.operators.sizing import largest_input
 from wardlake.plans import queries, staging
 from wardlake.plans.etl import Loader
 from wardlake.schema import FEEDS
+from wardlake.scratch import materialize
+from wardlake.session import utc_now
 from wardlake.sources.lineage import RECORD_KEY
 from wardlake.sources.store import open_tables, working_copy
+from wardlake.warehouse.load import LabLoad, LoadOptions, LoadRun
 from wardlake.warehouse.outcomes import RowCounts
 
 
@@ -120,3 +124,11 @@ def test_loaded_results_are_read_back_without_the_earlier_ones(spark, source, fi
         loaded = queries.load_lab_results(spark, source)
     assert rows(loaded, "raw_id", "lab_result_id", "admission_id") == [(1, 41, 2), (2, None, None), (3, 42, 1)]
     assert not set(loaded.inputFiles()) & set(source["lab_results"].inputFiles())
+
+
+def test_validated_rows_take_less_scratch_space_than_by_default(spark, source):
+    raw = source["lab_results_raw"].drop("raw_id").limit(1).crossJoin(spark.range(20_000).toDF("raw_id"))
+    with working_copy(spark, source).change() as draft:
+        validated = LabLoad(LoadRun(draft, 1, utc_now(), LoadOptions()), raw).rows
+        assert validated.count() == 20_000
+        assert largest_input(validated) < 0.8 * largest_input(materialize(validated))

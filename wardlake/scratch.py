@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.filesystem import OwnFolder, literal_pattern
 from wardlake.session import is_local
 
+# Snappy leaves ids nearly as they are. It stays the default for lookups, which Spark broadcasts by their file size.
+COMPRESSION = "zstd"
+
 _application_folders: dict[tuple[str, str], str] = {}
 _application_lock = Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -58,15 +61,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage. A `path` from an outer scope lets them outlive the present one.
 
     Unlike a cache, the written table survives lost executors. Unlike an RDD checkpoint, it lets later steps read
-    single columns and tells the planner its true size.
+    single columns and tells the planner its true size. Without a `compression`, the session's is used.
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(literal_pattern(path))
 
 

@@ -22,11 +22,10 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from wardlake.filesystem import Folder, OwnFolder, literal_pattern
 from wardlake.operators.dedup import last_per_key
 from wardlake.schema import ALL_TABLES
-from wardlake.scratch import scratch_path, scratch_scope
+from wardlake.scratch import COMPRESSION, scratch_path, scratch_scope
 from wardlake.session import small_frame, union_all
 
 VERSIONS = "_versions"
-COMPRESSION = "zstd"
 MAX_UNMERGED_UPSERTS = 16
 SMALL_FOLDER_BYTES = 128 * 2**20
 ROW_INDEX = "_row_index"

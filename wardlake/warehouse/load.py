@@ -36,7 +36,7 @@ from wardlake.schema import (
     Feed,
     Table,
 )
-from wardlake.scratch import materialize
+from wardlake.scratch import COMPRESSION, materialize
 from wardlake.session import background_jobs, concurrently, small_frame, union_all
 from wardlake.sources.lineage import RECORD_KEY, as_staged
 from wardlake.sources.store import Draft
@@ -116,7 +116,8 @@ class FeedLoad(ABC):
         self.stored = run.draft[self.table.name]
         self.first_key = next_key(self.stored, self.table.key)
         self.history = run.draft.get(outcomes_table(self.feed))
-        self.rows = materialize(self.validate(as_staged(raw, self.feed), run.options.cleaning, run.options.as_of))
+        validated = self.validate(as_staged(raw, self.feed), run.options.cleaning, run.options.as_of)
+        self.rows = materialize(validated, compression=COMPRESSION)
 
     @abstractmethod
     def validate(self, staged: DataFrame, cleaning: CleaningOptions, as_of: date) -> DataFrame:
