@@ -132,3 +132,10 @@ def test_validated_rows_take_less_scratch_space_than_by_default(spark, source):
         validated = LabLoad(LoadRun(draft, 1, utc_now(), LoadOptions()), raw).rows
         assert validated.count() == 20_000
         assert largest_input(validated) < 0.8 * largest_input(materialize(validated))
+
+
+def test_repeats_are_sought_without_shuffling_the_values_that_are_only_checked(first_load):
+    loaded, writes = first_load
+    assert loaded.counts["patients"] == RowCounts(duplicate=1, loaded=1)
+    assert shuffles_of(writes, "email") == 1
+    assert shuffles_of(writes, "raw_id", "primary_diagnosis_code") == 1

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from wardlake.cleaning.feeds import STANDARD_CLEANING, CleaningOptions, standardize_admissions, standardize_patients
 from wardlake.cleaning.quarantine import quarantine_table
-from wardlake.functions.clinical import length_of_stay
 from wardlake.functions.text import strip
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.ordering import number_rows
@@ -258,8 +257,7 @@ class AdmissionLoad(FeedLoad):
 
     def validate(self, staged: DataFrame, cleaning: CleaningOptions, as_of: date) -> DataFrame:
         ids = ["source_admission_id", "source_patient_id", "source_doctor_id", "department_name"]
-        rows = validate_admissions(staged, cleaning, as_of)
-        return rows.select(*_DECIDING, *ids, length_of_stay().alias("length_of_stay"))
+        return validate_admissions(staged, cleaning, as_of).select(*_DECIDING, *ids, "length_of_stay")
 
     def decide(self) -> DataFrame:
         if CROSSWALK in self.draft:

@@ -32,7 +32,12 @@ def has_outcome(*outcomes: str) -> Column:
 
 def refuse(rows: DataFrame, outcome: str, faults: Mapping[str, Column]) -> DataFrame:
     """Give the undecided rows that have one of the faults this outcome, with the first fault as the reason."""
-    found = rows.withColumn("_fault", F.when(F.isnull("outcome"), first_that_holds(faults)))
+    return refuse_for(rows, outcome, first_that_holds(faults))
+
+
+def refuse_for(rows: DataFrame, outcome: str, reason: Column) -> DataFrame:
+    """Give the undecided rows that have a `reason` this outcome."""
+    found = rows.withColumn("_fault", F.when(F.isnull("outcome"), reason))
     decision = {
         "outcome": F.coalesce("outcome", F.when(F.isnotnull("_fault"), outcome)),
         "rejection_reason": F.coalesce("rejection_reason", "_fault"),
